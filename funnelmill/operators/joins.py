@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 # Parts that a group is cut into when a value of the whole group is attached to each of its rows.
 GROUP_PARTS = 4096
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+_FIELD_OVERHEAD_BYTES = 16
+
+
+def broadcast_if_small(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark stored ``keys`` for broadcast if their measured size allows it; otherwise the join shuffles."""
+    widths = [F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in keys.columns]
+    row_bytes = sum(widths, F.lit(_FIELD_OVERHEAD_BYTES * len(widths)))
+    size = keys.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    return F.broadcast(keys) if size <= max_bytes else keys
+
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` the way ``groupBy`` groups, null matching null. The left keys are kept."""

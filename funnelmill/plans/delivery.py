@@ -61,10 +61,10 @@ def publish_daily_report(
 
 def _withdraw_run(warehouse: Warehouse, run_id: str) -> None:
     warehouse.finish_rewrite(DAILY_METRICS)
-    stored = warehouse.read(DAILY_METRICS)
     of_run = F.col("run_id").eqNullSafe(run_id)
-    months = calendar_values(stored.where(of_run), DAILY_METRICS.partitioning.name)
-    warehouse.rewrite_partitions(DAILY_METRICS, months, stored.where(~of_run))
+    months = calendar_values(warehouse.read(DAILY_METRICS).where(of_run), DAILY_METRICS.partitioning.name)
+    others = warehouse.read_partitions(DAILY_METRICS, months).where(~of_run)
+    warehouse.rewrite_partitions(DAILY_METRICS, months, others)
 
 
 def export_reports(spark: SparkSession, reports: Reports, folder: str) -> None:

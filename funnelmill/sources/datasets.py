@@ -46,3 +46,9 @@ TARGETS = Dataset("metas_raw", schema_of(*RAW_TARGETS.fields))
 # Archives of CSV files, one row per record: daily full funnel exports, and the targets file.
 FUNNEL_ARCHIVE = Dataset("funnel_csv", schema_of(SEQ, EXPORT_DATE, _FILE_NO, *_CSV_TEXT))
 TARGETS_ARCHIVE = Dataset("metas_csv", schema_of(SEQ, *_CSV_TEXT))
+
+
+def read_all_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the full export, with a null ``export_date``, and those of all update exports."""
+    full, updates = FUNNEL.read(spark, data_dir), FUNNEL_UPDATES.read(spark, data_dir)
+    return full.unionByName(updates, allowMissingColumns=True)

@@ -62,6 +62,10 @@ class Warehouse:
         reader = self.spark.read if table.open_schema else self.spark.read.schema(table.stored_schema)
         return reader.parquet(self.path(table))
 
+    def read_partitions(self, table: Table, partitions: Collection[str]) -> DataFrame:
+        """Like :meth:`read`, but only the named partitions are opened."""
+        return self.read(table).where(F.col(table.partitioning.name).isin(*partitions))
+
     def published(self, table: Table) -> DataFrame:
         """The table's rows with the columns that readers are promised."""
         return self.read(table).select(*table.columns)
