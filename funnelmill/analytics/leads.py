@@ -19,19 +19,21 @@ SLICE = ("mes_ano", "account", "channel", "icp_score")
 # The order of a person's leads: by time, and by position in the export if simultaneous.
 TOUCH_ORDER = ("last_touch_date", "seq")
 
+# Each term, with the clean column that it comes from and how.
+_TERMS = {
+    "account": ("account_last_touch", F.col),
+    "channel": ("channel_last_touch", F.col),
+    "campaign": ("campaign_last_touch", F.col),
+    "contact": ("email", read_contact),
+    "data_referencia": ("last_touch_date", F.to_date),
+    "mes_ano": ("last_touch_date", month_of),
+}
+
 
 def as_leads(funnel: DataFrame) -> DataFrame:
-    """Add the shared terms to a corrected clean funnel. Spark computes only those that a query uses."""
-    return funnel.withColumns(
-        {
-            "account": F.col("account_last_touch"),
-            "channel": F.col("channel_last_touch"),
-            "campaign": F.col("campaign_last_touch"),
-            "contact": read_contact(F.col("email")),
-            "data_referencia": F.to_date("last_touch_date"),
-            "mes_ano": month_of(F.col("last_touch_date")),
-        }
-    )
+    """Add to a corrected clean funnel the terms that its columns allow. Spark computes only those in use."""
+    present = funnel.columns
+    return funnel.withColumns({term: derive(name) for term, (name, derive) in _TERMS.items() if name in present})
 
 
 def read_leads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def time_of_day(time: Column) -> Column:
     return F.concat(F.substring(clock, 1, 8), F.lit("."), F.rpad(F.substring(clock, 10, 6), 6, "0"))
 
 
-def month_of(day: Column) -> Column:
+def month_of(day: Column | str) -> Column:
     """The ``yyyy-MM`` of a date or a wall-clock time."""
     return F.substring_index(F.to_date(day).cast("string"), "-", 2)
 

@@ -70,6 +70,6 @@ def is_filled(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 
 
-def read_contact(email: Column) -> Column:
+def read_contact(email: Column | str) -> Column:
     """The person behind an address: lower case, without surrounding spaces, null if nothing is left."""
     return F.nullif(F.lower(F.trim(email)), F.lit(""))

@@ -73,12 +73,12 @@ def merge_exports(
     updated first, so that it too is repaired by that second run.
     """
     incoming = table.conform(current_leads(exports, rules))
-    if not warehouse.exists(table) and not before_writing:
-        warehouse.append(table, incoming)
-        return
     warehouse.create(table)
     warehouse.finish_rewrite(table)
     stored = warehouse.read(table)
+    if not before_writing and stored.isEmpty():
+        warehouse.append(table, incoming)
+        return
     with materialized(incoming) as incoming, materialized(_winners(incoming, stored)) as winners:
         added = winners.drop("stored")
         displaced = winners.where("stored IS NOT NULL").select("id", "stored.last_touch_date")

@@ -72,6 +72,24 @@ def with_earlier_maxima(
     )
 
 
+def number_rows(
+    rows: DataFrame, key: str, order: Sequence[str], name: str, large_group_rows: int = LARGE_GROUP_ROWS
+) -> DataFrame:
+    """Add each row's number within its group, from 1, as ``row_number`` would. ``order`` must be unique."""
+    number = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint")
+
+    def next_after(carried: Column, local: Column) -> Column:
+        return F.zeroifnull(carried) + F.zeroifnull(local) + 1
+
+    return by_group_size(
+        rows,
+        key,
+        lambda ordinary: ordinary.withColumn(name, number),
+        lambda large: _accumulate_in_chunks(large, key, order, {name: F.lit(1)}, F.sum, next_after),
+        large_group_rows,
+    )
+
+
 def range_sum(rows: DataFrame, name: str, value: Column, span: tuple[int, int], *, key: str, time: str) -> DataFrame:
     """Add the sum of ``value`` over the group's rows whose whole-number ``time`` is near this row's.
 

@@ -14,7 +14,8 @@ from funnelmill.tables import DAILY_METRICS
 
 DAY = "data_referencia"
 SEGMENT = ("account", "icp_score", "tipo_lead", "pais")
-AGGREGATE_COLUMNS = (DAY, *SEGMENT, "leads", "emails_unicos", "mqls", "sals", "ultimo_horario_conversao")
+GROUP = (DAY, *SEGMENT)
+AGGREGATE_COLUMNS = (*GROUP, "leads", "emails_unicos", "mqls", "sals", "ultimo_horario_conversao")
 
 # The funnel columns that the report is computed from.
 FUNNEL_COLUMNS = (
@@ -54,6 +55,11 @@ def monthly_targets(targets: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return of_channel.groupBy(*keys).agg(*stage_targets())
 
 
+def reportable(funnel: DataFrame) -> DataFrame:
+    """The clean rows that the daily report counts: those with an id and a last touch, of any channel."""
+    return funnel.where("id IS NOT NULL AND last_touch_date IS NOT NULL")
+
+
 def report_keys(rules: Rules = STANDARD) -> list[Column]:
     """The day and the segment that a clean row is reported under."""
     return [
@@ -70,7 +76,7 @@ def daily_aggregates(funnel: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
     The first shuffle is keyed by address as well, which spreads even the largest group.
     """
-    groups = funnel.where("id IS NOT NULL AND last_touch_date IS NOT NULL").groupBy(*report_keys(rules))
+    groups = reportable(funnel).groupBy(*report_keys(rules))
     counted = groups.agg(
         *stage_counts(),
         F.count_distinct("email").alias("emails_unicos"),
@@ -107,18 +113,26 @@ def with_month_to_date(paired: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     )
 
 
+def month_length(rules: Rules = STANDARD) -> Column:
+    """The number of days over which a report row's monthly targets are spread."""
+    return days_in_month(F.col(DAY)) if rules.true_month_length else F.lit(rules.days_per_month)
+
+
+def daily_targets(rules: Rules = STANDARD) -> dict[str, Column]:
+    """The share of each paired monthly target that falls on one day."""
+    return {f"{name}_diaria": per_day(F.col(name), month_length(rules)) for name in TARGET_OF_STAGE.values()}
+
+
+def conversion_rates() -> dict[str, Column]:
+    """MQLs per lead and SALs per MQL. Despite their names, these are fractions."""
+    return {"taxa_lead_mql_pct": ratio("mqls", "leads"), "taxa_mql_sal_pct": ratio("sals", "mqls")}
+
+
 def measure_against_targets(aggregates: DataFrame, targets: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Complete daily aggregates, which must cover whole months, to rows of the daily report."""
-    days = days_in_month(F.col(DAY)) if rules.true_month_length else F.lit(rules.days_per_month)
-    report = with_month_to_date(attach_targets(aggregates, targets, rules), rules).withColumns(
-        {
-            **{f"{target}_diaria": per_day(F.col(target), days) for target in TARGET_OF_STAGE.values()},
-            "taxa_lead_mql_pct": ratio("mqls", "leads"),
-            "taxa_mql_sal_pct": ratio("sals", "mqls"),
-            "leads_vs_meta_mtd_pct": ratio(F.col("leads_mtd") * days, "target_days"),
-        }
-    )
-    return DAILY_METRICS.typed(report)
+    running = with_month_to_date(attach_targets(aggregates, targets, rules), rules)
+    progress = {"leads_vs_meta_mtd_pct": ratio(F.col("leads_mtd") * month_length(rules), "target_days")}
+    return DAILY_METRICS.typed(running.withColumns(daily_targets(rules) | conversion_rates() | progress))
 
 
 def daily_metrics(funnel: DataFrame, targets: DataFrame, rules: Rules = STANDARD) -> DataFrame:

@@ -28,8 +28,13 @@ def top_campaigns(counts: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return top_k(campaign_ranks(counts), COUNTS, PAIR, rules.ranking_size)
 
 
+def of_ranked_type(funnel: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The clean rows of exactly the ranked lead type; case and spaces matter."""
+    return funnel.where(F.col("lead_type") == rules.ranked_lead_type)
+
+
 def top_campaigns_of_lead_type(funnel: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The campaigns with the most leads of exactly the ranked lead type."""
-    of_type = funnel.where((F.col("lead_type") == rules.ranked_lead_type) & F.isnotnull(CAMPAIGN))
+    """The campaigns with the most leads of the ranked lead type."""
+    of_type = of_ranked_type(funnel, rules).where(F.isnotnull(CAMPAIGN))
     counts = TOP_HR_CAMPAIGNS.typed(of_type.groupBy(CAMPAIGN).agg(F.count("id").alias("leads_hr")))
     return top_k(counts, ["leads_hr"], [CAMPAIGN], rules.ranking_size)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelmill.functions import csv_text
+from funnelmill.operators.inference import with_inferred_types
 from funnelmill.sources.scratch import materialize
 
 # A plain file up to this size is cut into records by one task. Any other is read line by line.
@@ -146,6 +147,12 @@ def bind_columns(records: DataFrame, columns: Sequence[str] | Mapping[str, str])
     return accepted.select(*carried, *bound)
 
 
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str], infer_types: bool = False) -> DataFrame:
+    """The ``columns`` of all accepted records under ``path``, as text or with inferred numeric types."""
+    rows = bind_columns(read_records(spark, path).drop("seq"), columns)
+    return with_inferred_types(rows) if infer_types else rows
+
+
 def write_export(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` with CSV files of ``rows``, each with a header."""
     rows.write.mode("overwrite").options(**_EXPORT_DIALECT).csv(folder)

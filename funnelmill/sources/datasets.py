@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 from funnelmill.model import BIGINT, TEXT, Field, schema_of
 from funnelmill.tables import EXPORT_DATE, RAW_FUNNEL, RAW_TARGETS, SEQ
 
-_FILE_NO = Field("file_no", BIGINT, "File of the export that holds the record.")
-_CSV_TEXT = (
+FILE_NO = Field("file_no", BIGINT, "File of the export that holds the record.")
+CSV_TEXT = (
     Field("csv_header", TEXT, "Header line of the record's file."),
     Field("csv_record", TEXT, "One record as CSV text."),
 )
@@ -44,8 +44,8 @@ FUNNEL_UPDATES = Dataset("funnel_updates", schema_of(SEQ, EXPORT_DATE, *RAW_FUNN
 TARGETS = Dataset("metas_raw", schema_of(*RAW_TARGETS.fields))
 
 # Archives of CSV files, one row per record: daily full funnel exports, and the targets file.
-FUNNEL_ARCHIVE = Dataset("funnel_csv", schema_of(SEQ, EXPORT_DATE, _FILE_NO, *_CSV_TEXT))
-TARGETS_ARCHIVE = Dataset("metas_csv", schema_of(SEQ, *_CSV_TEXT))
+FUNNEL_ARCHIVE = Dataset("funnel_csv", schema_of(SEQ, EXPORT_DATE, FILE_NO, *CSV_TEXT))
+TARGETS_ARCHIVE = Dataset("metas_csv", schema_of(SEQ, *CSV_TEXT))
 
 
 def read_all_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ class Warehouse:
     def create(self, *tables: Table) -> None:
         """Create the absent tables, typed and empty. Existing tables and their rows are left alone."""
         absent = [table for table in tables if not self.exists(table)]
-        run_together(self.spark, [partial(self._write_empty, table) for table in absent])
+        run_together(self.spark, [partial(self._create, table) for table in absent])
 
     def read(self, table: Table) -> DataFrame:
         """Everything that the table stores, bookkeeping included."""
@@ -79,6 +79,11 @@ class Warehouse:
         writer = self._writer(table, table.conform(rows)).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path(table))
 
+    def reload_partition(self, table: Table, partition: str, rows: DataFrame) -> None:
+        """Replace one partition with ``rows``, which must belong to it and not be read from it."""
+        stored = table.conform(rows).drop(table.partitioning.name)
+        stored.write.mode("overwrite").parquet(_partition_path(self.path(table), table, partition))
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows by column name, cast to the declared types."""
         self.finish_rewrite(table)
@@ -118,8 +123,9 @@ class Warehouse:
         writer = self._writer(table, staged).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path(table))
         for partition in pending["partitions"]:
-            if not StoredPath(self.spark, _partition_path(pending["staged"], table, partition)).exists():
-                self._write_empty(table, partition)
+            emptied = not self._has_partition(pending["staged"], table, partition)
+            if emptied and self._has_partition(self.path(table), table, partition):
+                self.reload_partition(table, partition, table.empty(self.spark))
         note.write_text("")
 
     def register(self, *tables: Table) -> None:
@@ -139,11 +145,15 @@ class Warehouse:
     def _rewrite_note(self, table: Table) -> StoredPath:
         return StoredPath(self.spark, f"{self.path(table)}/_staging/pending.json")
 
-    def _write_empty(self, table: Table, partition: str = UNDATED) -> None:
+    def _create(self, table: Table) -> None:
         """Write one file without rows, which carries the declared schema."""
-        empty = table.empty(self.spark).drop(*table.partition_columns)
-        path = _partition_path(self.path(table), table, partition) if table.partitioning else self.path(table)
-        empty.write.mode("overwrite").parquet(path)
+        if table.partitioning:
+            self.reload_partition(table, UNDATED, table.empty(self.spark))
+        else:
+            self.reload(table, table.empty(self.spark))
+
+    def _has_partition(self, folder: str, table: Table, partition: str) -> bool:
+        return StoredPath(self.spark, _partition_path(folder, table, partition)).exists()
 
     @staticmethod
     def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
