@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.dates import month_of
 from funnelmill.functions.parsing import read_contact
+from funnelmill.operators.rows import with_value
 from funnelmill.plans.cleaning import clean_funnel
 from funnelmill.rules import CORRECTED
 from funnelmill.sources.datasets import FUNNEL
@@ -25,8 +26,6 @@ _TERMS = {
     "channel": ("channel_last_touch", F.col),
     "campaign": ("campaign_last_touch", F.col),
     "contact": ("email", read_contact),
-    "data_referencia": ("last_touch_date", F.to_date),
-    "mes_ano": ("last_touch_date", month_of),
 }
 
 
@@ -42,8 +41,15 @@ def read_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dated(leads: DataFrame, *also_present: str) -> DataFrame:
-    """The dated leads, and of those only the ones that have a value in each ``also_present`` column."""
-    return leads.dropna(subset=["last_touch_date", *also_present])
+    """The dated leads with a value in each ``also_present`` column, with their day and month added."""
+    present = leads.dropna(subset=list(also_present)) if also_present else leads
+    calendar = {"data_referencia": F.to_date("last_touch_date"), "mes_ano": month_of("last_touch_date")}
+    return with_value(present, "last_touch_date").withColumns(calendar)
+
+
+def sliced(leads: DataFrame) -> DataFrame:
+    """The leads that belong to a slice."""
+    return dated(leads, "account", "channel", "icp_score")
 
 
 def stages_reached() -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelmill.analytics.leads import SLICE, dated, stages_reached
+from funnelmill.analytics.leads import SLICE, dated, sliced, stages_reached
 from funnelmill.functions.dates import days_in_month, epoch_micros
 from funnelmill.functions.measures import ratio
 from funnelmill.operators.positions import rows_at_positions
@@ -27,7 +27,7 @@ def slice_targets(raw_targets: DataFrame) -> DataFrame:
 
 
 def _actuals(leads: DataFrame) -> DataFrame:
-    counts = dated(leads, *SLICE).groupBy(*SLICE).agg(*stage_counts()).toDF(*SLICE, *STAGES)
+    counts = sliced(leads).groupBy(*SLICE).agg(*stage_counts()).toDF(*SLICE, *STAGES)
     return counts.unpivot(list(SLICE), list(STAGES), "stage", "actual").where("actual > 0")
 
 
@@ -72,7 +72,7 @@ def targets_reached(leads: DataFrame, targets: DataFrame) -> DataFrame:
     keys = [*SLICE, "stage"]
     reached = _actuals(leads).join(targets, keys).where("target BETWEEN 1 AND actual")
     wanted = reached.withColumns({"position": F.col("target"), "group_size": F.col("actual")})
-    counting = dated(leads, *SLICE).select(
+    counting = sliced(leads).select(
         *SLICE,
         F.explode(stages_reached()).alias("stage"),
         epoch_micros(F.col("last_touch_date")).alias("instant"),

@@ -4,6 +4,8 @@ Spark's CSV source binds every file to one schema by position, so it mixes up th
 whose files order them differently. These expressions bind each record to its own header instead.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,12 +48,24 @@ def split_fields(record: Column) -> Column:
 
 def count_fields(record: Column) -> Column:
     """The size of :func:`split_fields`, found without building the fields."""
-    quoted = F.regexp_replace(record, r'(?<![^,])"(?:[^"]++|"")*+"', "")
-    bare = F.when(record.contains('"'), quoted).otherwise(record)
-    return F.size(F.split(bare, ","))
 
+    def count_unquoted(text: Column) -> Column:
+        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","))) + 1
+
+    quoted = F.regexp_count(F.concat(record, F.lit(",")), F.lit(f"{_FIELD},"))
+    return F.when(record.contains('"'), quoted).otherwise(count_unquoted(record))
+
+
+def field_positions(header_names: Column, wanted: Sequence[str]) -> Column:
+    """The position of each ``wanted`` name in a header, from 1; 0 for a name that the header lacks."""
+    return F.transform(F.lit(list(wanted)), lambda name: F.array_position(header_names, name).cast("int"))
+
+
+def pick_fields(fields: Column, positions: Column) -> Column:
+    """The fields at ``positions``; null where there is none, or where it spells a missing value."""
+
+    def value_at(position: Column) -> Column:
+        field = F.get(fields, position - 1)
+        return F.when(~field.isin(*MISSING_VALUE_TOKENS), field)
 
-def field_named(name: str, header_names: Column, fields: Column) -> Column:
-    """The field under ``name``; null if the header or the record lacks it, or it spells a missing value."""
-    field = F.get(fields, F.array_position(header_names, name).cast("int") - 1)
-    return F.when(~field.isin(*MISSING_VALUE_TOKENS), field)
+    return F.transform(positions, value_at)

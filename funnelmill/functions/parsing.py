@@ -3,6 +3,9 @@
 Each value is read alone, surrounding spaces are ignored and unreadable text gives null. Spark's casts
 accept more than an export may hold (``2024`` is a date to them and ``1e3`` a number), so a pattern
 checks the form first and the cast only decides whether the value exists.
+
+The expressions are kept short on purpose. Spark generates one method for all columns of a row, and the
+JVM does not compile a method of more than 8,000 bytes.
 """
 
 from pyspark.sql import Column
@@ -16,33 +19,24 @@ WHOLE_NUMBER = r"[+-]?\d+(?:\.0+)?"
 TRUE = rf"(?=.*[1-9]){NUMBER}|(?i:true)"
 FALSE = r"[+-]?0+(?:\.0+)?|(?i:false)"
 
-_SHORTEST_TIME_WITH_OFFSET = len("2024-01-01 00:00:00+00:00")
-
 
 def has_form(text: Column, pattern: str) -> Column:
     """Whether the whole text, apart from surrounding spaces, matches ``pattern``."""
     return F.regexp_like(text, F.lit(rf"\A *(?:{pattern}) *\z"))
 
 
-def _written_time(text: Column) -> Column:
-    """The date and clock time as written, with any offset ignored."""
-    return F.when(has_form(text, TIME), F.trim(text).try_cast("timestamp_ntz"))
-
-
 def read_utc_time(text: Column) -> Column:
     """An ISO time as UTC wall-clock time. Text without an offset is UTC; a bare date is midnight."""
-    trimmed = F.trim(text)
-    written = _written_time(text)
-    has_offset = (F.substring(trimmed, -3, 1) == ":") & (F.length(trimmed) >= _SHORTEST_TIME_WITH_OFFSET)
-    offset = F.substring(trimmed, -6, 6).try_cast("interval hour to minute")
-    return F.when(has_offset, written - offset).otherwise(written)
+    as_written = F.when(has_form(text, TIME), text).try_cast("timestamp_ntz")
+    has_offset = F.regexp_like(text, F.lit(r"\A *+.{19,26}[+-]"))
+    offset = F.when(has_offset, F.substring(F.rtrim(text), -6, 6)).try_cast("interval hour to minute")
+    return as_written - F.coalesce(offset, F.expr("INTERVAL '00:00' HOUR TO MINUTE"))
 
 
 def read_date(text: Column, *, day_first: bool) -> Column:
     """The date written in an ISO time, never shifted, or a slashed date such as ``1/11/2023``."""
-    as_iso = F.regexp_replace(F.trim(text), SLASHED_DATE, "$3-$2-$1" if day_first else "$3-$1-$2")
-    slashed = F.when(has_form(text, SLASHED_DATE), as_iso.try_cast("date"))
-    return F.coalesce(F.to_date(_written_time(text)), slashed)
+    iso = F.regexp_replace(text, rf"\A *{SLASHED_DATE}", "$3-$2-$1" if day_first else "$3-$1-$2")
+    return F.when(has_form(text, f"{TIME}|{SLASHED_DATE}"), F.to_date(iso.try_cast("timestamp_ntz")))
 
 
 def read_integer(text: Column) -> Column:

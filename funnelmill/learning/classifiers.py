@@ -32,8 +32,9 @@ PENALTY = 10.0
 MAX_ITERATIONS = 20
 
 
-def _labelled(name: str, value: Column) -> Column:
-    return F.concat_ws("=", F.lit(name), value.cast("string"))
+def _term(name: str, value: Column) -> Column:
+    """A number that stands for one value of one feature; null has a number of its own."""
+    return F.hash(F.lit(name), value)
 
 
 def _domain() -> Column:
@@ -43,11 +44,11 @@ def _domain() -> Column:
 def _words(name: str, text: Column) -> Column:
     """The words of a text as terms, so that a new form or domain is judged by those that resemble it."""
     words = F.regexp_extract_all(F.lower(F.ifnull(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.transform(words, lambda word: _labelled(name, word))
+    return F.transform(words, lambda word: _term(name, word))
 
 
 def _terms(columns: Sequence[str]) -> Column:
-    values = F.array(*(_labelled(name, F.col(name)) for name in columns))
+    values = F.array(*(_term(name, F.col(name)) for name in columns))
     return F.concat(values, _words("domain", _domain()))
 
 
@@ -86,7 +87,7 @@ def propose_grades(leads: DataFrame, cutoff: date) -> DataFrame:
         known.alias("known_grade"),
         F.concat(_terms(ORIGIN), *forms).alias("terms"),
         (F.array_position(F.lit(list(GRADES)), known) - 1).cast("double").alias("label"),
-        (known.isNotNull() & (F.col("data_referencia") < cutoff)).eqNullSafe(True).alias("trains"),
+        (known.isNotNull() & (F.to_date("last_touch_date") < cutoff)).eqNullSafe(True).alias("trains"),
     )
     predicted = F.get(F.lit(list(GRADES)), F.col("prediction").cast("int")).alias("predicted_grade")
     return _fit_and_predict(examples).select("id", "known_grade", predicted)

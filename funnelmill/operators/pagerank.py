@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.operators.joins import with_group_value
+from funnelmill.operators.joins import broadcast_if_small, with_group_value
 from funnelmill.sources.scratch import materialize
 
 # Steps that run as one Spark plan before the scores are stored and checked.
-STEPS_PER_PASS = 8
+STEPS_PER_PASS = 4
 
 # The links of a node are dealt into shards of about this size, so that a hub keeps many tasks busy.
 LINKS_PER_SHARD = 100_000
 
 
 def pagerank(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, links_per_shard: int = LINKS_PER_SHARD
+    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, links_per_shard: int = LINKS_PER_SHARD
 ) -> DataFrame:
     """``node``, ``in_weight`` and ``score`` for both ends of ``links`` (``source``, ``target``, ``weight``).
 
@@ -23,7 +23,9 @@ def pagerank(
     """
     links = materialize(_sharded(links, links_per_shard))
     nodes = materialize(_nodes(links))
-    scores = nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)})
+    links = broadcast_if_small(links.select("source", "shard", "target", "weight"))
+    # Incoming weight is a close first guess, which saves passes.
+    scores = nodes.withColumns({"score": F.col("in_weight") + 1.0, "previous": F.lit(0.0)})
     while True:
         count, total, stranded, change = scores.selectExpr(
             "count(*)", "sum(score)", "sum(if(shards = 0, score, 0))", "sum(abs(score - previous))"

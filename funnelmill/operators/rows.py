@@ -14,6 +14,15 @@ def with_key(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(is_filled(F.col(key).cast("string")))
 
 
+def with_value(rows: DataFrame, name: str) -> DataFrame:
+    """Drop the rows in which a column that is costly to compute is null.
+
+    Spark would copy the column's expression into a plain filter and so evaluate it twice. It cannot
+    move a filter through a generator, which is why the value is passed through one.
+    """
+    return rows.withColumn(name, F.explode(F.array(name))).where(F.isnotnull(name))
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Keep the whole first row of each key.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.functions.dates import days_in_month, first_of_month, month_key, month_of, time_of_day
 from funnelmill.functions.measures import per_day, ratio, sum_where
+from funnelmill.operators.rows import with_value
 from funnelmill.rules import STANDARD, Rules
 from funnelmill.tables import DAILY_METRICS
 
@@ -57,7 +58,7 @@ def monthly_targets(targets: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 
 def reportable(funnel: DataFrame) -> DataFrame:
     """The clean rows that the daily report counts: those with an id and a last touch, of any channel."""
-    return funnel.where("id IS NOT NULL AND last_touch_date IS NOT NULL")
+    return with_value(funnel.where("id IS NOT NULL"), "last_touch_date")
 
 
 def report_keys(rules: Rules = STANDARD) -> list[Column]:

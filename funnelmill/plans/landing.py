@@ -45,7 +45,7 @@ def land_csv(warehouse: Warehouse, table: Table, path: str) -> int:
         )
         .first()
     )
-    warehouse.replace(table, csv_files.bind_columns(records, _column_names(table, found)))
+    warehouse.replace(table, csv_files.bind_columns(records, _column_names(table, found), warehouse.read(audit)))
     if rejected:
         log.warning("Rejected %d records with more fields than their header; see %s", rejected, warehouse.name(audit))
     return rejected

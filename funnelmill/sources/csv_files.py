@@ -20,6 +20,8 @@ SMALL_FILE_BYTES = 32 * 2**20
 _COMPRESSED_NAME = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 _BYTE_ORDER_MARK = "\ufeff"
 
+KNOWN_LAYOUTS = 64
+
 # Quotes are doubled, spaces are kept, null is an empty field and empty text is a pair of quotes.
 _EXPORT_DIALECT = {
     "header": True,
@@ -129,22 +131,38 @@ def header_names() -> Column:
     return csv_text.split_fields(csv_text.without_line_end(F.col("csv_header")))
 
 
-def bind_columns(records: DataFrame, columns: Sequence[str] | Mapping[str, str]) -> DataFrame:
+def bind_columns(
+    records: DataFrame, columns: Sequence[str] | Mapping[str, str], headers: DataFrame | None = None
+) -> DataFrame:
     """Replace the CSV text of each accepted record with text columns, bound by the record's own header.
 
     ``columns`` lists the header names to read, or maps each to the name that its column should get.
+    ``headers`` may offer a cheaper way than ``records`` to learn which values ``csv_header`` takes.
     """
     names = columns if isinstance(columns, Mapping) else {name: name for name in columns}
     carried = [name for name in records.columns if name not in ("csv_header", "csv_record")]
+    layout = _layout(records if headers is None else headers, list(names))
     fields = csv_text.split_fields(csv_text.without_line_end(F.col("csv_record")))
     # Going through a generator makes Spark split each record once, not again for the filter below.
-    split = F.inline(F.array(F.struct(header_names().alias("_names"), fields.alias("_fields"))))
-    accepted = records.where(~is_blank()).select(*carried, split).where("size(_fields) <= size(_names)")
-    bound = [
-        csv_text.field_named(name, F.col("_names"), F.col("_fields")).alias(alias)
-        for name, alias in names.items()
-    ]
-    return accepted.select(*carried, *bound)
+    split = F.inline(F.array(F.struct(layout.alias("_layout"), fields.alias("_fields"))))
+    accepted = records.where(~is_blank()).select(*carried, split).where("size(_fields) <= _layout.width")
+    picked = accepted.withColumn("_values", csv_text.pick_fields(F.col("_fields"), F.col("_layout.positions")))
+    bound = picked.selectExpr(*carried, *(f"get(_values, {index})" for index in range(len(names))))
+    return bound.toDF(*carried, *names.values())
+
+
+def _layout(headers: DataFrame, wanted: Sequence[str]) -> Column:
+    """The ``width`` of a record's header and the ``positions`` of the wanted names in it.
+
+    An export has few headers, so these are worked out once and looked up. Should there be more than
+    ``KNOWN_LAYOUTS``, the rest are worked out for each record.
+    """
+    positions = csv_text.field_positions(header_names(), wanted)
+    computed = F.struct(F.size(header_names()).alias("width"), positions.alias("positions"))
+    entries = []
+    for header, (width, found) in headers.select("csv_header").distinct().select("*", computed).take(KNOWN_LAYOUTS):
+        entries += [F.lit(header), F.expr(f"struct({width} AS width, array({', '.join(map(str, found))}) AS positions)")]
+    return F.coalesce(F.try_element_at(F.create_map(entries), "csv_header"), computed) if entries else computed
 
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str], infer_types: bool = False) -> DataFrame:

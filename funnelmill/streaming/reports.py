@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelmill.analytics.contacts import contact_sessions
-from funnelmill.analytics.leads import SLICE, as_leads
+from funnelmill.analytics.leads import SLICE, as_leads, dated
 from funnelmill.analytics.targets import targets_reached
 from funnelmill.incremental.current import BY_TOUCH_MONTH
 from funnelmill.incremental.refresh import restate_days
@@ -141,6 +141,6 @@ def _restate(
     if batch_id == 0:
         warehouse.reload(table, analyse(leads))
         return
-    with materialized(as_leads(posting.changes).select(*keys).dropna().distinct()) as changed:
+    with materialized(dated(as_leads(posting.changes)).select(*keys).dropna().distinct()) as changed:
         changed = broadcast_if_small(changed)
         restate_groups(warehouse, table, changed, analyse(leads.join(changed, list(keys), "semi")))

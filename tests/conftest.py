@@ -6,8 +6,8 @@ import pytest
 
 from funnelmill import Warehouse
 from funnelmill.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.odd_data import odd_tables
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -37,3 +37,15 @@ def sample_dir():
 def warehouse(spark, tmp_path):
     """An empty warehouse."""
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """A data folder full of repeats, ties, nulls and unreadable values."""
+    return data_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """A data folder whose datasets have no rows."""
+    return data_folder(tmp_path_factory.mktemp("empty"))
