@@ -137,8 +137,12 @@ class Warehouse:
                 if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
                     raise ValueError(f"The catalog already manages a table called {name}.")
                 self.spark.sql(f"DROP TABLE {name}")
-            schema = _with_comments(self.read(table).schema, table)
-            self.spark.catalog.createTable(name, self.path(table), "parquet", schema, table.description)
+            columns = _with_comments(self.read(table).schema, table).toDDL()
+            layout = f"PARTITIONED BY ({table.partitioning.name})" if table.partitioning else ""
+            self.spark.sql(
+                f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION :path COMMENT :description",
+                args={"path": StoredPath(self.spark, self.path(table)).absolute(), "description": table.description},
+            )
             if table.partitioning:
                 self.spark.catalog.recoverPartitions(name)
 

@@ -137,7 +137,7 @@ def _restate(
     batch_id: int,
 ) -> None:
     """Run ``analyse`` again for the groups of leads that a posting changed, and store what differs."""
-    leads = as_leads(posting.leads)
+    leads = dated(as_leads(posting.leads))
     if batch_id == 0:
         warehouse.reload(table, analyse(leads))
         return

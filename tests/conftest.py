@@ -7,7 +7,7 @@ import pytest
 from funnelmill import Warehouse
 from funnelmill.session import build_session
 from tests.odd_data import odd_tables
-from tests.support import data_folder
+from tests.support import data_folder, spark_settings
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +33,12 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    """A sample that is large enough for sketches to lose detail."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """An empty warehouse."""
@@ -49,3 +55,10 @@ def odd_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """A data folder whose datasets have no rows."""
     return data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def many_chunks(spark):
+    """Keep Spark from merging the partitions of a small input, so that large groups really are cut up."""
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        yield

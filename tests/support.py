@@ -1,17 +1,23 @@
 """Building small inputs and comparing results. All people, addresses and campaigns here are made up."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from funnelmill import Warehouse
+from funnelmill.model import Table
 from funnelmill.plain_sql import plain_sql
 from funnelmill.sources import datasets
 from funnelmill.sources.datasets import Dataset
@@ -43,10 +49,10 @@ def lead(seq: int, id: str | None, touched: str | None = "2024-02-10 12:00:00",
     } | values
 
 
-def target(stage: str, count: str | None, **values) -> dict:
+def target(stage: str, goal: str | None, **values) -> dict:
     """A raw target row for the slice that :func:`lead` falls into by default."""
     row = {"conta": "North", "canal_mkt": "Email", "perfil": "A", "mes": "2", "data": "01/02/2024"}
-    return row | {"etapa": stage, "meta": count} | values
+    return row | {"etapa": stage, "meta": goal} | values
 
 
 def _arrow(schema: StructType, rows: Iterable[Mapping | tuple]) -> pa.Table:
@@ -64,7 +70,9 @@ def add_file(data_dir: Path, dataset: Dataset, rows: Iterable[Mapping]) -> None:
     """Let one more file of a dataset arrive in a data folder."""
     folder = data_dir / f"{dataset.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(dataset.schema, rows), folder / f"{len(list(folder.iterdir())):04d}.parquet")
+    # A running stream must not see a half-written file, so the file gets its name last.
+    pq.write_table(_arrow(dataset.schema, rows), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir())):04d}.parquet")
 
 
 def data_folder(data_dir: Path, **rows: Iterable[Mapping]) -> str:
@@ -123,3 +131,39 @@ def _same_value(found, wanted) -> bool:
 def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path) -> None:
     """Compare a result with the plain SQL statement of that name."""
     assert_same_rows(actual, run_sql(plain_sql(statement), data_dir))
+
+
+def data_files(warehouse: Warehouse, table: Table, partition: str) -> set[str]:
+    """The names of a partition's files, which change whenever it is rewritten."""
+    names = {file.name for file in Path(warehouse.path(table)).glob(f"*={partition}/*.parquet")}
+    assert names
+    return names
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change some settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping(owner: object, method: str, on_call: int = 1, after: bool = False) -> Iterator[None]:
+    """Make the job in the block stop at one call of a method, just before it or just ``after`` it."""
+    original, calls = getattr(owner, method), count(1)
+
+    def interrupted(*args, **kwargs):
+        if next(calls) != on_call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise RuntimeError("stopped by the test")
+
+    with patch.object(owner, method, interrupted), pytest.raises(Exception, match="stopped by the test"):
+        yield
