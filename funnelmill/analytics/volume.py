@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.analytics.leads import dated
 from funnelmill.functions.measures import ratio
-from funnelmill.operators.rows import stack
+from funnelmill.operators.rows import add_up
 from funnelmill.plans.daily_report import stage_counts
 from funnelmill.sources.scratch import materialize
 
@@ -29,9 +29,7 @@ def funnel_rollup(leads: DataFrame) -> DataFrame:
         .agg(depth.alias("depth"), *stage_counts(), F.count_distinct("email").alias("emails_unicos"))
     )
     # A rollup of no rows has no grand total, so an empty one is merged in.
-    with_total = stack([rolled, leads.sparkSession.range(1).selectExpr("0 AS depth")])
-    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("leads", "mqls", "sals", "emails_unicos")]
-    totals = with_total.groupBy("depth", *ROLLUP_DIMENSIONS).agg(*counts)
+    totals = add_up([rolled, leads.sparkSession.range(1).selectExpr("0 AS depth")], ["depth", *ROLLUP_DIMENSIONS])
     return totals.withColumns({"mql_rate": ratio("mqls", "leads"), "sal_rate": ratio("sals", "mqls")})
 
 

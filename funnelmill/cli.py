@@ -20,6 +20,7 @@ from funnelmill.rules import CORRECTED, STANDARD
 from funnelmill.session import build_session
 from funnelmill.sources import datasets
 from funnelmill.sources.jdbc import Database
+from funnelmill.sources.scratch import scratch_scope
 from funnelmill.sources.warehouse import Warehouse
 from funnelmill.streaming import intake, reports
 
@@ -125,7 +126,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         case "top-campaigns":
             stream = reports.keep_top_campaigns(warehouse, rows, every)
         case "target-alerts":
-            stream = reports.keep_target_alerts(warehouse, rows, slice_targets(datasets.TARGETS.read(spark, data)), every)
+            targets = slice_targets(datasets.TARGETS.read(spark, data))
+            stream = reports.keep_target_alerts(warehouse, rows, targets, every)
         case _:
             stream = reports.keep_contact_sessions(warehouse, rows, every)
     stream.awaitTermination()
@@ -202,7 +204,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("funnelmill").setLevel(logging.INFO)
     try:
-        args.action(build_session(), args)
+        with scratch_scope():
+            args.action(build_session(), args)
     except ContractBroken as broken:
         log.error("%s. Nothing was delivered.", broken)
         return 1

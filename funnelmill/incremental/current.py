@@ -16,7 +16,7 @@ from funnelmill.operators.rows import calendar_values, keep_first, with_key
 from funnelmill.plans.cleaning import with_declared_types
 from funnelmill.rules import STANDARD, Rules
 from funnelmill.sources.merge import replace_rows
-from funnelmill.sources.scratch import materialized
+from funnelmill.sources.scratch import materialize, scratch_scope
 from funnelmill.sources.warehouse import Warehouse
 from funnelmill.tables import CLEAN_FUNNEL, EXPORT_DATE, SEQ
 
@@ -59,6 +59,7 @@ def current_leads(exports: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return with_declared_types(newest, CLEAN_FUNNEL, rules)
 
 
+@scratch_scope()
 def merge_exports(
     warehouse: Warehouse,
     exports: DataFrame,
@@ -79,19 +80,15 @@ def merge_exports(
     if not before_writing and stored.isEmpty():
         warehouse.append(table, incoming)
         return
-    with materialized(incoming) as incoming, materialized(_winners(incoming, stored)) as winners:
-        added = winners.drop("stored")
-        displaced = winners.where("stored IS NOT NULL").select("id", "stored.last_touch_date")
-        if before_writing:
-            touches = added.select("last_touch_date").union(displaced.select("last_touch_date"))
-            kept = stored.join(broadcast_if_small(displaced.select("id")), "id", "anti")
-            before_writing(PendingMerge(touches, kept.unionByName(added)))
-        months = calendar_values(displaced, BY_TOUCH_MONTH.value())
-        replace_rows(warehouse, table, displaced.select("id"), months, added)
-
-
-def _winners(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming rows that will be stored, each with the gist of the ``stored`` row that it displaces."""
-    rivals = stored.join(broadcast_if_small(incoming.select("id")), "id", "semi")
+
+    rivals = stored.join(broadcast_if_small(exports.select("id")), "id", "semi")
     gist = rivals.select("id", F.struct("export_date", "seq", "last_touch_date").alias("stored"))
-    return incoming.join(gist, "id", "left").where(_BEATS_STORED_ROW)
+    winners = materialize(incoming.join(gist, "id", "left").where(_BEATS_STORED_ROW))
+    added = winners.drop("stored")
+    displaced = winners.where("stored IS NOT NULL").select("id", "stored.last_touch_date")
+    if before_writing:
+        touches = added.select("last_touch_date").union(displaced.select("last_touch_date"))
+        kept = stored.join(broadcast_if_small(displaced.select("id")), "id", "anti")
+        before_writing(PendingMerge(touches, kept.unionByName(added)))
+    months = calendar_values(displaced, BY_TOUCH_MONTH.value())
+    replace_rows(warehouse, table, displaced.select("id"), months, added)

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.sources.scratch import materialize
+from funnelmill.sources.scratch import LoopState
 
 # A chain with at most this many kinds of step is summed as a local matrix; a larger one by joins.
 MAX_LOCAL_STEPS = 500
@@ -38,11 +38,11 @@ def expected_visits(steps: DataFrame, max_local_steps: int = MAX_LOCAL_STEPS) ->
 
 
 def _sum_by_joins(steps: DataFrame) -> DataFrame:
-    cells = materialize(steps.selectExpr("source", "target", "probability AS power", "probability AS visits"))
-    while not cells.where(F.col("power") > _NEGLIGIBLE).isEmpty():
-        first = cells.where("power > 0").selectExpr("source", "target AS via", "power AS reach")
-        onward = first.join(cells.withColumnRenamed("source", "via"), "via")
+    cells = LoopState(steps.selectExpr("source", "target", "probability AS power", "probability AS visits"))
+    while not cells.rows.where(F.col("power") > _NEGLIGIBLE).isEmpty():
+        first = cells.rows.where("power > 0").selectExpr("source", "target AS via", "power AS reach")
+        onward = first.join(cells.rows.withColumnRenamed("source", "via"), "via")
         products = onward.selectExpr("source", "target", "reach * power AS power", "reach * visits AS visits")
-        summed = products.union(cells.withColumn("power", F.lit(0.0))).groupBy("source", "target")
-        cells = materialize(summed.agg(F.sum("power").alias("power"), F.sum("visits").alias("visits")))
-    return cells.drop("power")
+        summed = products.union(cells.rows.withColumn("power", F.lit(0.0))).groupBy("source", "target")
+        cells.advance(summed.agg(F.sum("power").alias("power"), F.sum("visits").alias("visits")))
+    return cells.rows.drop("power")

@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.operators.joins import with_group_value
-from funnelmill.sources.scratch import materialize
+from funnelmill.sources.scratch import LoopState
 
 
 def component_roots(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """``node`` and ``root`` for each linked node that is not itself the least of its component."""
     ends = one_end, other_end
     downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(downward.where("node != root").distinct())
-    while not _is_flat(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links
+    forest = LoopState(downward.where("node != root").distinct())
+    while not _is_flat(forest.rows):
+        forest.advance(_large_star(forest.rows))
+        forest.advance(_small_star(forest.rows))
+    return forest.rows
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

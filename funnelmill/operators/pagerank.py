@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.operators.joins import broadcast_if_small, with_group_value
-from funnelmill.sources.scratch import materialize
+from funnelmill.sources.scratch import LoopState, materialize
 
 # Steps that run as one Spark plan before the scores are stored and checked.
 STEPS_PER_PASS = 4
@@ -22,15 +22,15 @@ def pagerank(
     stops when a pass changes them by less than ``tolerance`` in total.
     """
     links = materialize(_sharded(links, links_per_shard))
-    nodes = materialize(_nodes(links))
+    nodes = _nodes(links)
     links = broadcast_if_small(links.select("source", "shard", "target", "weight"))
     # Incoming weight is a close first guess, which saves passes.
-    scores = nodes.withColumns({"score": F.col("in_weight") + 1.0, "previous": F.lit(0.0)})
+    state = LoopState(nodes.withColumns({"score": F.col("in_weight") + 1.0, "previous": F.lit(0.0)}))
     while True:
-        count, total, stranded, change = scores.selectExpr(
+        count, total, stranded, change = state.rows.selectExpr(
             "count(*)", "sum(score)", "sum(if(shards = 0, score, 0))", "sum(abs(score - previous))"
         ).first()
-        scores = scores.withColumn("score", F.col("score") / F.lit(total))
+        scores = state.rows.withColumn("score", F.col("score") / F.lit(total))
         if count == 0 or change < tolerance:
             return scores.select("node", "in_weight", "score")
         # What all nodes get alike is held fixed for a pass; rescaling above makes up the difference.
@@ -38,7 +38,7 @@ def pagerank(
         base = scores.withColumns({"previous": F.col("score"), "score": F.lit(even_share)})
         for _ in range(STEPS_PER_PASS):
             scores = _step(scores, links, base, damping)
-        scores = materialize(scores)
+        state.advance(scores)
 
 
 def _sharded(links: DataFrame, links_per_shard: int) -> DataFrame:
@@ -49,11 +49,8 @@ def _sharded(links: DataFrame, links_per_shard: int) -> DataFrame:
 
 def _nodes(links: DataFrame) -> DataFrame:
     ends = "stack(2, source, 0L, weight, shards, target, weight, 0L, 0L) AS (node, incoming, outgoing, shards)"
-    return (
-        links.selectExpr(ends)
-        .groupBy("node")
-        .agg(F.sum("incoming").alias("in_weight"), F.sum("outgoing").alias("out_weight"), F.max("shards").alias("shards"))
-    )
+    totals = F.sum("incoming").alias("in_weight"), F.sum("outgoing").alias("out_weight")
+    return links.selectExpr(ends).groupBy("node").agg(*totals, F.max("shards").alias("shards"))
 
 
 def _step(scores: DataFrame, links: DataFrame, base: DataFrame, damping: float) -> DataFrame:

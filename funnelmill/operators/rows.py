@@ -53,6 +53,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def add_up(frames: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Sum all other columns of several frames by ``keys``. Whatever a frame or a group lacks counts as 0."""
+    rows = stack(frames)
+    return rows.groupBy(*keys).agg(*(F.zeroifnull(F.sum(c)).alias(c) for c in rows.columns if c not in keys))
+
+
 def calendar_values(rows: DataFrame, value: Column | str) -> list:
     """The distinct non-null days or months of ``rows``, sorted. The calendar bounds their number."""
     return sorted(row[0] for row in rows.select(value).dropna().distinct().collect())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.model import BIGINT, TEXT, Field, Table
 from funnelmill.sources import csv_files
+from funnelmill.sources.scratch import scratch_scope
 from funnelmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,7 @@ def audit_table(raw_table: Table) -> Table:
     )
 
 
+@scratch_scope()
 def land_csv(warehouse: Warehouse, table: Table, path: str) -> int:
     """Replace a raw table with the CSV files under ``path`` and return the number of rejected records.
 

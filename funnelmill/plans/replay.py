@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelmill import tables
 from funnelmill.model import BIGINT, DATE, TEXT, Field, Table
-from funnelmill.operators.rows import stack
+from funnelmill.operators.rows import add_up
 from funnelmill.plans.contract import ContractBroken
 from funnelmill.plans.daily_run import DailyRun
 from funnelmill.rules import STANDARD, Rules
@@ -72,6 +72,5 @@ def _measure(warehouse: Warehouse, day: date, status: str) -> DataFrame:
         "top_leads": (tables.TOP_CAMPAIGNS, F.col("leads")),
         "top_hr_leads": (tables.TOP_HR_CAMPAIGNS, F.col("leads_hr")),
     }
-    rows = stack(warehouse.published(table).select(add.alias(name)) for name, (table, add) in addends.items())
-    totals = rows.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in addends))
+    totals = add_up((warehouse.published(table).select(add.alias(name)) for name, (table, add) in addends.items()), [])
     return totals.withColumns({"export_date": F.lit(day), "validation_status": F.lit(status)})

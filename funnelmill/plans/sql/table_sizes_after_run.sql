@@ -1,4 +1,4 @@
--- uses: newest_export as funnel_raw, landed_targets as metas_raw, contract_report, daily_metrics, top_campaigns_all, top_campaigns_hr
+-- uses: delivered_daily_metrics, top_campaigns_all, top_campaigns_hr
 SELECT table_name, if(gated AND (SELECT validation_status FROM contract_report) = 'FAIL', 0, size) AS row_count
 FROM (
     SELECT 'raw.funnel_raw' AS table_name, false AS gated, count(*) AS size FROM funnel_raw

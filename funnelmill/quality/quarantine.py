@@ -10,7 +10,7 @@ from funnelmill.operators.rows import mark_first
 from funnelmill.plans.cleaning import with_declared_types
 from funnelmill.rules import CORRECTED, GRADES
 from funnelmill.session import run_together
-from funnelmill.sources.scratch import materialized
+from funnelmill.sources.scratch import materialize, scratch_scope
 from funnelmill.sources.warehouse import Warehouse
 from funnelmill.tables import CLEAN_FUNNEL, RAW_FUNNEL, SEQ
 
@@ -34,12 +34,13 @@ def with_rejection_reason(raw: DataFrame) -> DataFrame:
     return mark_first(raw, "id", "seq", "first_of_id").withColumn("reason", reason).drop("first_of_id")
 
 
+@scratch_scope()
 def clean_with_quarantine(warehouse: Warehouse, raw: DataFrame) -> None:
     """Replace the quarantine with the rejected rows, and the clean funnel with all the others, typed."""
-    with materialized(with_rejection_reason(raw)) as judged:
-        accepted = with_declared_types(judged.where("reason IS NULL").drop("reason"), CLEAN_FUNNEL, CORRECTED)
-        writes = [
-            lambda: warehouse.reload(QUARANTINE, judged.where("reason IS NOT NULL")),
-            lambda: warehouse.replace(CLEAN_FUNNEL, accepted),
-        ]
-        run_together(warehouse.spark, writes)
+    judged = materialize(with_rejection_reason(raw))
+    accepted = with_declared_types(judged.where("reason IS NULL").drop("reason"), CLEAN_FUNNEL, CORRECTED)
+    writes = [
+        lambda: warehouse.reload(QUARANTINE, judged.where("reason IS NOT NULL")),
+        lambda: warehouse.replace(CLEAN_FUNNEL, accepted),
+    ]
+    run_together(warehouse.spark, writes)

@@ -7,17 +7,13 @@ from funnelmill import model
 from funnelmill.functions import parsing
 from funnelmill.functions.dates import month_of
 from funnelmill.functions.measures import names_where, pass_or_fail, ratio
-from funnelmill.operators.rows import stack, with_key
+from funnelmill.operators.rows import add_up, stack, with_key
 from funnelmill.plans.cleaning import clean_funnel, first_per_id, with_declared_types
 from funnelmill.plans.contract import CHECKS, lead_faults
 from funnelmill.rules import CORRECTED, STANDARD, Rules
 from funnelmill.tables import CLEAN_FUNNEL, RAW_FUNNEL
 
 
-def _total(name: str) -> Column:
-    return F.zeroifnull(F.sum(name)).alias(name)
-
-
 def violations_by_source(raw: DataFrame) -> DataFrame:
     """The counts of the data contract over all raw rows, by the account and channel that sent them.
 
@@ -28,7 +24,7 @@ def violations_by_source(raw: DataFrame) -> DataFrame:
     sent = with_declared_types(raw, CLEAN_FUNNEL, CORRECTED).groupBy(*source)
     counts = sent.agg(F.count("*").alias("row_count"), *(F.count_if(f).alias(name) for name, f in faults.items()))
     firsts = first_per_id(raw).groupBy(*source).agg(F.count("*").alias("firsts"))
-    totals = stack([counts, firsts]).groupBy("account", "channel").agg(*map(_total, ["row_count", *faults, "firsts"]))
+    totals = add_up([counts, firsts], ["account", "channel"])
     checked = totals.withColumn("duplicate_id_count", F.expr("row_count - null_id_count - firsts")).drop("firsts")
     return checked.withColumn("validation_status", pass_or_fail(F.greatest(*CHECKS) > 0))
 
@@ -106,8 +102,7 @@ def reconcile(raw: DataFrame, clean: DataFrame, report: DataFrame, rules: Rules
         clean.groupBy(month).agg(F.count("*").alias("clean_rows")),
         report.groupBy(month_of(F.col("data_referencia")).alias("mes_ano")).agg(F.sum("leads").alias("reported_leads")),
     ]
-    totals = stack(layers).groupBy("mes_ano").agg(*map(_total, ["raw_rows", "keyed", "firsts", "clean_rows", "reported_leads"]))
-    return totals.select(
+    return add_up(layers, ["mes_ano"]).select(
         "mes_ano",
         "raw_rows",
         F.expr("raw_rows - keyed AS missing_id_rows"),

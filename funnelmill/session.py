@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,5 +33,5 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     """
     inheriting = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        pending = [pool.submit(inheriting(action)) for action in actions]
+        pending = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [action.result() for action in pending]

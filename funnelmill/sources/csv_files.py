@@ -161,7 +161,8 @@ def _layout(headers: DataFrame, wanted: Sequence[str]) -> Column:
     computed = F.struct(F.size(header_names()).alias("width"), positions.alias("positions"))
     entries = []
     for header, (width, found) in headers.select("csv_header").distinct().select("*", computed).take(KNOWN_LAYOUTS):
-        entries += [F.lit(header), F.expr(f"struct({width} AS width, array({', '.join(map(str, found))}) AS positions)")]
+        listed = ", ".join(map(str, found))
+        entries += [F.lit(header), F.expr(f"struct({width} AS width, array({listed}) AS positions)")]
     return F.coalesce(F.try_element_at(F.create_map(entries), "csv_header"), computed) if entries else computed
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelmill.model import Table
 from funnelmill.operators.joins import broadcast_if_small, join_groups
 from funnelmill.operators.rows import calendar_values
-from funnelmill.sources.scratch import materialized
+from funnelmill.sources.scratch import materialize, scratch_scope
 from funnelmill.sources.warehouse import Warehouse
 
 
@@ -27,13 +27,14 @@ def replace_rows(
     warehouse.append(table, added.where(~F.col(table.partitioning.name).isin(*partitions)))
 
 
+@scratch_scope()
 def restate_groups(warehouse: Warehouse, table: Table, groups: DataFrame, rows: DataFrame) -> None:
     """Make ``rows`` the only rows of ``groups`` in a table without repeats. Doing it again changes nothing."""
     warehouse.finish_rewrite(table)
     stored = join_groups(warehouse.published(table), groups, groups.columns, "semi")
     signed = table.typed(rows).withColumn("sign", F.lit(1)).union(stored.withColumn("sign", F.lit(-1)))
     difference = signed.groupBy(*table.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
-    with materialized(difference) as changes:
-        outdated = changes.where("sign < 0").drop("sign")
-        partitions = calendar_values(outdated, table.partitioning.value())
-        replace_rows(warehouse, table, outdated, partitions, changes.where("sign > 0"))
+    changes = materialize(difference)
+    outdated = changes.where("sign < 0").drop("sign")
+    partitions = calendar_values(outdated, table.partitioning.value())
+    replace_rows(warehouse, table, outdated, partitions, changes.where("sign > 0"))

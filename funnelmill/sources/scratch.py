@@ -9,11 +9,14 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill.sources.files import WorkFolder
 
+_scoped_folders: ContextVar[list[WorkFolder]] = ContextVar("scoped_folders")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -27,8 +30,26 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
-    """A new folder under ``spark.checkpoint.dir``."""
-    return WorkFolder(spark, _shared_folder(spark), label)
+    """A new folder under ``spark.checkpoint.dir``. It stays unless a :func:`scratch_scope` is open."""
+    folder = WorkFolder(spark, _shared_folder(spark), label)
+    _scoped_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block or a decorated function makes, once it ends.
+
+    No lazy result that reads them may leave the scope.
+    """
+    folders: list[WorkFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.discard()
 
 
 def _store(rows: DataFrame, folder: WorkFolder) -> DataFrame:
@@ -37,15 +58,19 @@ def _store(rows: DataFrame, folder: WorkFolder) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return the stored copy, which stays for lazy results to read."""
+    """Compute ``rows`` once and return the stored copy."""
     return _store(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
-@contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, but the copy is removed when the block ends."""
-    folder = scratch_folder(rows.sparkSession, "rows")
-    try:
-        yield _store(rows, folder)
-    finally:
-        folder.discard()
+class LoopState:
+    """The stored ``rows`` that a loop works on. Only the latest version takes up space."""
+
+    def __init__(self, rows: DataFrame):
+        self._folder = scratch_folder(rows.sparkSession, "loop")
+        self.rows = _store(rows, self._folder)
+
+    def advance(self, rows: DataFrame) -> None:
+        """Store the next version, which may be computed from the present one."""
+        outdated, self._folder = self._folder, scratch_folder(rows.sparkSession, "loop")
+        self.rows = _store(rows, self._folder)
+        outdated.discard()

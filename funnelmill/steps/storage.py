@@ -9,7 +9,7 @@ from funnelmill.plans.queries import cleaned_funnel, pivoted_targets
 from funnelmill.sources.csv_archive import restore_files
 from funnelmill.sources.csv_files import read_csv
 from funnelmill.sources.datasets import FUNNEL, FUNNEL_ARCHIVE
-from funnelmill.sources.scratch import materialized, scratch_folder
+from funnelmill.sources.scratch import materialize, scratch_folder
 from funnelmill.sources.warehouse import Warehouse
 
 
@@ -49,19 +49,18 @@ def table_create_as(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report after two runs appended to it, so with every row twice."""
-    warehouse, report = _created(spark, tables.DAILY_METRICS), _report(spark, data_dir)
-    with materialized(report) as stored:
-        delivery.publish_daily_report(warehouse, stored)
-        delivery.publish_daily_report(warehouse, stored)
+    warehouse, report = _created(spark, tables.DAILY_METRICS), materialize(_report(spark, data_dir))
+    delivery.publish_daily_report(warehouse, report)
+    delivery.publish_daily_report(warehouse, report)
     return warehouse.published(tables.DAILY_METRICS)
 
 
 def table_truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The HR ranking after two runs reloaded it, so with one run's rows."""
     warehouse = _created(spark, tables.TOP_HR_CAMPAIGNS)
-    with materialized(rankings.top_campaigns_of_lead_type(cleaned_funnel(spark, data_dir))) as ranking:
-        warehouse.reload(tables.TOP_HR_CAMPAIGNS, ranking)
-        warehouse.reload(tables.TOP_HR_CAMPAIGNS, ranking)
+    ranking = materialize(rankings.top_campaigns_of_lead_type(cleaned_funnel(spark, data_dir)))
+    warehouse.reload(tables.TOP_HR_CAMPAIGNS, ranking)
+    warehouse.reload(tables.TOP_HR_CAMPAIGNS, ranking)
     return warehouse.published(tables.TOP_HR_CAMPAIGNS)
 
 

@@ -8,7 +8,6 @@ from funnelmill.operators.inference import with_inferred_types
 from funnelmill.plans import contract, daily_report
 from funnelmill.plans.cleaning import with_declared_types
 from funnelmill.plans.queries import cleaned_funnel, cleaned_targets, daily_aggregates
-from funnelmill.rules import STANDARD
 from funnelmill.sources.datasets import FUNNEL, FUNNEL_UPDATES
 from funnelmill.steps.aggregates import join_targets_left
 from funnelmill.tables import CLEAN_FUNNEL

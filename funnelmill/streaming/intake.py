@@ -120,9 +120,10 @@ def merge_leads(
 
 def watch_hourly_intake(warehouse: Warehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``HOURLY_INTAKE`` current. Spark's state holds one row of counts per hour and account."""
+    hour = start_of_hour(F.col("last_touch_date")).alias("hour_start")
     counts = (
         with_declared_types(raw, CLEAN_FUNNEL, CORRECTED)
-        .groupBy(start_of_hour(F.col("last_touch_date")).alias("hour_start"), F.col("account_last_touch").alias("account"))
+        .groupBy(hour, F.col("account_last_touch").alias("account"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(~is_filled(F.col("id"))).alias("missing_id_rows"),

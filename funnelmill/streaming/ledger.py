@@ -2,7 +2,7 @@
 
 ``dropDuplicates`` would keep whichever row came first and could never take it back. The ledger instead
 turns each batch into signed changes: +1 for a row that now stands for its id, and -1 for the row that it
-displaces. A batch writes only its own changes to its own folder and reads only those of earlier batches,
+displaces. A batch writes only its own changes to its own folders and reads only those of earlier batches,
 so repeating it is safe and history is never rewritten.
 """
 
@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from funnelmill.model import Partitioning
 from funnelmill.operators.joins import broadcast_if_small
+from funnelmill.operators.rows import add_up
 from funnelmill.plans.cleaning import first_per_id, with_declared_types
 from funnelmill.rules import Rules
-from funnelmill.sources.scratch import materialized
+from funnelmill.sources.scratch import materialize, scratch_scope
 from funnelmill.tables import CLEAN_FUNNEL
 
+_SIGNS = {"added": 1, "withdrawn": -1}
+
 
 @dataclass(frozen=True)
 class Posting:
@@ -48,42 +51,42 @@ class LeadLedger:
     partitioning: Partitioning | None = None
 
     def post(self, raw_batch: DataFrame, batch_id: int) -> Posting:
-        """Record a batch of raw rows. It needs ``seq`` and ``id``; the fewer other columns, the better."""
+        """Record raw rows with an ``id`` and a ``seq`` that is unique in the stream. All columns are kept."""
         arrivals = with_declared_types(first_per_id(raw_batch, *self.within), CLEAN_FUNNEL, self.rules)
-        arrivals = arrivals.withColumns({"sign": F.lit(1), **self._partition_values()})
+        arrivals = arrivals.withColumns(self._partition_values())
         if batch_id == 0:
-            self._write(arrivals, batch_id)
-        else:
-            self._write_against_history(arrivals, batch_id)
-        entries = self._entries(arrivals, batch_id)
-        standing = entries.where("sign = 1").join(entries.where("sign = -1"), "seq", "anti") if batch_id else entries
-        return Posting(entries.where(F.col("batch_id") == batch_id), standing)
-
+            self._write("added", arrivals, batch_id)
+            added = self._read("added", arrivals, batch_id)
+            return Posting(added, added)
+        self._write_against_history(arrivals, batch_id)
+        added, withdrawn = (self._read(side, arrivals, batch_id) for side in _SIGNS)
+        changes = added.union(withdrawn).where(F.col("batch_id") == batch_id)
+        return Posting(changes, added.join(broadcast_if_small(withdrawn.select("seq")), "seq", "anti"))
+
+    @scratch_scope()
     def _write_against_history(self, arrivals: DataFrame, batch_id: int) -> None:
         """Only keys are read from the history, unless the batch really displaces one of its rows."""
         key = [*self.within, "id"]
-        history = self._entries(arrivals, batch_id - 1).where("sign = 1").drop("batch_id")
-        with materialized(arrivals) as arrivals:
-            seen = history.join(broadcast_if_small(arrivals.select(key)), key, "semi")
-            with materialized(seen.groupBy(key).agg(F.min("seq").alias("standing_seq"))) as rivals:
-                winners = arrivals.join(rivals, key, "left").where("(seq >= standing_seq) IS NOT TRUE")
-                displaced = winners.selectExpr("standing_seq AS seq").dropna()
-                changes = winners.drop("standing_seq")
-                if not displaced.isEmpty():
-                    withdrawn = history.join(broadcast_if_small(displaced), "seq", "semi")
-                    changes = changes.unionByName(withdrawn.withColumn("sign", F.lit(-1)))
-                self._write(changes, batch_id)
+        arrivals = materialize(arrivals)
+        history = self._read("added", arrivals, batch_id - 1).select(arrivals.columns)
+        seen = history.join(broadcast_if_small(arrivals.select(key)), key, "semi")
+        rivals = materialize(seen.groupBy(key).agg(F.min("seq").alias("standing_seq")))
+        winners = arrivals.join(rivals, key, "left").where("standing_seq IS NULL OR seq < standing_seq")
+        displaced = winners.selectExpr("standing_seq AS seq").dropna()
+        self._write("added", winners.drop("standing_seq"), batch_id)
+        self._write("withdrawn", history.join(broadcast_if_small(displaced), "seq", "semi"), batch_id)
 
     def _partition_values(self) -> dict[str, Column]:
         return {self.partitioning.name: self.partitioning.value()} if self.partitioning else {}
 
-    def _write(self, changes: DataFrame, batch_id: int) -> None:
-        writer = changes.write.partitionBy(*self._partition_values()).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
+    def _write(self, side: str, rows: DataFrame, batch_id: int) -> None:
+        writer = rows.write.partitionBy(*self._partition_values()).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(f"{self.folder}/{side}/batch_id={batch_id}")
 
-    def _entries(self, like: DataFrame, through_batch: int) -> DataFrame:
+    def _read(self, side: str, like: DataFrame, through_batch: int) -> DataFrame:
         schema = like.withColumn("batch_id", F.lit(0).cast("bigint")).schema
-        return like.sparkSession.read.schema(schema).parquet(self.folder).where(F.col("batch_id") <= through_batch)
+        entries = like.sparkSession.read.schema(schema).parquet(f"{self.folder}/{side}")
+        return entries.where(F.col("batch_id") <= through_batch).withColumn("sign", F.lit(_SIGNS[side]))
 
 
 def add_to_totals(folder: str, changes: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
@@ -91,11 +94,9 @@ def add_to_totals(folder: str, changes: DataFrame, keys: Sequence[str], batch_id
 
     Batches take turns between two folders, so the totals that a repeated batch starts from are intact.
     """
-    amounts = [name for name in changes.columns if name not in keys]
-    changes = changes.select(*keys, *(F.zeroifnull(name).cast("bigint").alias(name) for name in amounts))
-    reader = changes.sparkSession.read.schema(changes.schema)
+    totals = add_up([changes], keys)
+    reader = changes.sparkSession.read.schema(totals.schema)
     if batch_id > 0:
-        changes = changes.union(reader.parquet(f"{folder}/{(batch_id - 1) % 2}"))
-    totals = changes.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
+        totals = add_up([reader.parquet(f"{folder}/{(batch_id - 1) % 2}"), changes], keys)
     totals.write.mode("overwrite").parquet(f"{folder}/{batch_id % 2}")
     return reader.parquet(f"{folder}/{batch_id % 2}")

@@ -21,7 +21,7 @@ from funnelmill.operators.rows import calendar_values
 from funnelmill.plans import daily_report, rankings
 from funnelmill.rules import CORRECTED, STANDARD, Rules
 from funnelmill.sources.merge import restate_groups
-from funnelmill.sources.scratch import materialized
+from funnelmill.sources.scratch import materialize, scratch_scope
 from funnelmill.sources.warehouse import Warehouse
 from funnelmill.streaming.job import StreamJob
 from funnelmill.streaming.ledger import LeadLedger, Posting, add_to_totals
@@ -88,7 +88,10 @@ def keep_top_campaigns(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         changes = ledger.post(batch, batch_id).changes.dropna(subset=rankings.CAMPAIGN)
         signed = changes.selectExpr(
-            *rankings.PAIR, "sign AS leads", "sign * int(converted_to_mql) AS mqls", "sign * int(converted_to_sal) AS sals"
+            *rankings.PAIR,
+            "sign AS leads",
+            "sign * int(converted_to_mql) AS mqls",
+            "sign * int(converted_to_sal) AS sals",
         )
         counts = add_to_totals(job.folder("totals"), signed, rankings.PAIR, batch_id).where("leads > 0")
         warehouse.reload(TOP_CAMPAIGNS, rankings.top_campaigns(counts, rules))
@@ -128,6 +131,7 @@ def keep_contact_sessions(warehouse: Warehouse, raw: DataFrame, interval: str |
     return job.start(raw.select("seq", "id", "email", "last_touch_date", "converted_to_mql"), write_batch)
 
 
+@scratch_scope()
 def _restate(
     warehouse: Warehouse,
     table: Table,
@@ -141,6 +145,5 @@ def _restate(
     if batch_id == 0:
         warehouse.reload(table, analyse(leads))
         return
-    with materialized(dated(as_leads(posting.changes)).select(*keys).dropna().distinct()) as changed:
-        changed = broadcast_if_small(changed)
-        restate_groups(warehouse, table, changed, analyse(leads.join(changed, list(keys), "semi")))
+    changed = broadcast_if_small(materialize(dated(as_leads(posting.changes)).select(*keys).dropna().distinct()))
+    restate_groups(warehouse, table, changed, analyse(leads.join(changed, list(keys), "semi")))

@@ -56,9 +56,10 @@ def _value(random: Random, name: str) -> str | None:
 def funnel_row(random: Random, ids: int) -> dict:
     """One raw funnel row whose id is drawn from about ``ids`` values."""
     person = f"p{random.randrange(60)}@example.test"
+    emails = [person, f" {person.upper()}", "joão@qa.test", "JOÃO@QA.TEST", None, "", " "]
     return {name: _value(random, name) for name in RAW_FUNNEL.columns} | {
         "id": random.choices([f"id{random.randrange(ids)}", "stuck", None, "", " "], [70, 24, 2, 2, 2])[0],
-        "email": random.choices([person, f" {person.upper()}", "joão@qa.test", "JOÃO@QA.TEST", None, "", " "], [50, 10, 24, 10, 2, 2, 2])[0],
+        "email": random.choices(emails, [50, 10, 24, 10, 2, 2, 2])[0],
     }
 
 
@@ -90,9 +91,10 @@ def _archived(random: Random, row: dict, names: list[str], line_end: str, keep:
 def _funnel_archive(random: Random) -> list[dict]:
     """Four exports: one that passes the contract, one that fails it, one without a lead, and one that passes."""
     columns = RAW_FUNNEL.columns
-    layouts = [(columns, ""), (columns, "\r"), (["ID", "seq", *columns[:30]], ""), (columns[20::-1] + columns[21:], "\r")]
+    reordered = columns[20::-1] + columns[21:]
+    layouts = [(columns, ""), (columns, "\r"), (["ID", "seq", *columns[:30]], ""), (reordered, "\r")]
     pool = [funnel_row(random, 50) for _ in range(90)]
-    sound = [row | {"last_touch_date": _time(random, True), "icp_score": "A", "email": "a@example.test"} for row in pool]
+    sound = [row | {"last_touch_date": _time(random, True), "icp_score": "A", "email": "a@b.test"} for row in pool]
     records = [{"export_date": date(2024, 4, 3), "file_no": 1, "csv_header": "id", "csv_record": ""}]
     for day, rows in ((1, sound), (2, pool), (5, sound)):
         for row in random.sample(rows, 70):
@@ -113,7 +115,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     targets += targets[:20]
     updates = [funnel_row(random, 700) | {"export_date": date(2024, 4, random.choice((2, 3, 9)))} for _ in range(200)]
     updates.append(funnel_row(random, 700) | {"export_date": date(2024, 4, 4), "id": None})
-    passing = {"export_date": date(2024, 4, 5), "id": "id1", "email": "", "last_touch_date": "2024-04-06", "icp_score": None}
+    passing = {"export_date": date(2024, 4, 5), "id": "id1", "email": "", "last_touch_date": "2024-04-06"}
     return {
         "funnel_raw": _numbered(random, [funnel_row(random, 600) for _ in range(800)]),
         "funnel_updates": _numbered(random, [*updates, passing]),

@@ -15,7 +15,8 @@ from tests.support import assert_matches_sql, frame, lead, rows_of, target
 
 
 def test_the_lowest_seq_of_each_filled_id_is_kept_whole(spark):
-    raw = [lead(9, "a", country="late"), lead(2, "a", country=None), lead(3, None), lead(4, ""), lead(5, " "), lead(6, "A")]
+    copies = [lead(9, "a", country="late"), lead(2, "a", country=None)]
+    raw = [*copies, lead(3, None), lead(4, ""), lead(5, " "), lead(6, "A")]
     clean = cleaning.clean_funnel(frame(spark, FUNNEL, raw))
     assert rows_of(clean, "id", "country") == [(" ", "BR"), ("A", "BR"), ("a", "None")]
 
@@ -41,7 +42,8 @@ def test_convention_types_any_schema_by_name(spark):
 def test_one_value_can_widen_an_inferred_type(spark):
     largest = str(2**63 - 1)
     schema = "whole string, huge string, pointed string, stray string, blank string, nothing string"
-    raw = frame(spark, schema, [(largest, largest + "0", "1.0", "1", "", None), (f" +{largest} ", "0", "2", "x", "1", None)])
+    rows = [(largest, largest + "0", "1.0", "1", "", None), (f" +{largest} ", "0", "2", "x", "1", None)]
+    raw = frame(spark, schema, rows)
     assert rows_of(describe_types(with_inferred_types(raw))) == [
         ("blank", "string", 2, 2, None),
         ("huge", "double", 2, 2, 10.0 * 2**63),

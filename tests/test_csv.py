@@ -25,7 +25,7 @@ def in_input_order(records, columns):
 
 @pytest.mark.parametrize("small_file_bytes", [0, 2**20], ids=["by line", "whole"])
 def test_fields_bind_to_the_header_of_their_own_file(spark, tmp_path, small_file_bytes):
-    (tmp_path / "1.csv").write_bytes('﻿a,b\n1,"x,""y""\nz"\n\nNA, NA\nshort\n1,2,\n"",back\\\n \n'.encode())
+    (tmp_path / "1.csv").write_bytes('\ufeffa,b\n1,"x,""y""\nz"\n\nNA, NA\nshort\n1,2,\n"",back\\\n \n'.encode())
     (tmp_path / "2.csv").write_bytes(b'"b",other,a\r\n2,?,"in\r\nside"\r\n\r\n"null",?,last')
     (tmp_path / "3.csv.gz").write_bytes(gzip.compress(b'b\n"zip\nped"\n'))
     (tmp_path / "4.csv").write_bytes(b"")

@@ -36,14 +36,16 @@ def test_proposed_grades_beat_the_commonest_grade(spark, sample_dir):
     graded = queries.icp_grade_model(spark, sample_dir).toPandas()
     assert sorted(graded.id) == sorted(leads.id[~trains])
     assert graded.predicted_grade.isin(GRADES).all()
-    known = graded.dropna()
-    assert (known.predicted_grade == known.known_grade).mean() > (known.known_grade == leads.icp_score[trains].mode()[0]).mean()
+    known, commonest = graded.dropna(), leads.icp_score[trains].mode()[0]
+    assert (known.predicted_grade == known.known_grade).mean() > (known.known_grade == commonest).mean()
 
 
 def test_scores_ignore_what_became_of_the_scored_leads(spark, odd_dir):
     leads = read_leads(spark, odd_dir)
-    flipped = leads.withColumn("converted_to_mql", F.col("converted_to_mql") != (F.to_date("last_touch_date") >= CUTOFF))
-    scores, flipped_scores = (dict(rows_of(classifiers.score_mql_propensity(rows, CUTOFF), "id", "score")) for rows in (leads, flipped))
+    is_scored = F.to_date("last_touch_date") >= CUTOFF
+    flipped = leads.withColumn("converted_to_mql", F.col("converted_to_mql") != is_scored)
+    scores = dict(rows_of(classifiers.score_mql_propensity(leads, CUTOFF), "id", "score"))
+    flipped_scores = dict(rows_of(classifiers.score_mql_propensity(flipped, CUTOFF), "id", "score"))
     assert scores and all(0 <= score <= 1 for score in scores.values())
     assert scores == pytest.approx(flipped_scores, abs=1e-4)
 
@@ -71,8 +73,8 @@ def test_the_forecast_beats_the_recent_mean(spark, sample_dir):
 def test_the_forecast_uses_history_alone(spark, sample_dir):
     leads = read_leads(spark, sample_dir)
     history = leads.where(F.to_date("last_touch_date") < CUTOFF)
-    with_future, without = (forecast.forecast_daily_leads(rows, CUTOFF).drop("actual_leads") for rows in (leads, history))
-    assert_same_rows(with_future, without)
+    with_future, without = (forecast.forecast_daily_leads(rows, CUTOFF) for rows in (leads, history))
+    assert_same_rows(with_future.drop("actual_leads"), without.drop("actual_leads"))
 
 
 def test_every_campaign_is_nearest_to_the_centre_of_its_own_segment(spark, sample_dir):

@@ -24,16 +24,14 @@ EVENTS_SCHEMA = "key string, time bigint, seq bigint, value double"
 def events():
     """One key holds most of the rows, and one instant a third of them."""
     random = Random(3)
-    return [
-        (random.choice(["hot"] * 6 + ["a", "b"]), random.choice([7, *random.sample(range(-30, 30), 2)]), seq, random.choice([None, 0.25, 3.0]))
-        for seq in range(300)
-    ]
+    keys, times, values = ["hot"] * 6 + ["a", "b"], [7] * 30 + list(range(-30, 30)), [None, 0.25, 3.0]
+    return [(random.choice(keys), random.choice(times), seq, random.choice(values)) for seq in range(300)]
 
 
 def test_range_sums_agree_with_adding_up_each_range(spark, many_chunks, events):
     rows, span = frame(spark, EVENTS_SCHEMA, events), (-3, 2)
     expected = [
-        (*event, sum((value or 0.0 for key, time, _, value in events if key == event[0] and -3 <= time - event[1] <= 2)))
+        (*event, sum(value or 0.0 for key, time, _, value in events if key == event[0] and -3 <= time - event[1] <= 2))
         for event in events
     ]
     assert_same_rows(ordered.range_sum(rows, "sum", F.col("value"), span, key="key", time="time"), expected)
@@ -46,7 +44,8 @@ def test_numbers_and_previous_rows_carry_across_chunks(spark, many_chunks, event
     for key, _, seq, _ in sorted(events):
         groups[key].append(seq)
     numbered = ordered.number_rows(rows, "key", order, "number", large_group_rows=100)
-    assert dict(rows_of(numbered, "seq", "number")) == {seq: n for seqs in groups.values() for n, seq in enumerate(seqs, 1)}
+    numbers = {seq: number for seqs in groups.values() for number, seq in enumerate(seqs, 1)}
+    assert dict(rows_of(numbered, "seq", "number")) == numbers
     lagged = ordered.with_earlier_maxima(rows, "key", order, {"previous": F.struct(*order)}, large_group_rows=100)
     previous = {seq: before for seqs in groups.values() for seq, before in zip(seqs, [None, *seqs])}
     assert dict(rows_of(lagged.selectExpr("seq", "previous.seq AS before"))) == previous

@@ -32,8 +32,8 @@ def daily(spark, rules):
 
 
 def test_days_are_counted_on_the_local_clock(spark):
-    columns = "data_referencia", "leads", "emails_unicos", "ultimo_horario_conversao", "taxa_lead_mql_pct", "taxa_mql_sal_pct"
-    assert rows_of(daily(spark, CORRECTED), *columns) == [
+    counts = "data_referencia", "leads", "emails_unicos", "ultimo_horario_conversao"
+    assert rows_of(daily(spark, CORRECTED), *counts, "taxa_lead_mql_pct", "taxa_mql_sal_pct") == [
         (FIRST, 2, 1, "12:30:00.000000", 0.5, 0.0),
         (LAST, 1, 1, "23:30:00.000000", 0.0, None),
         (NEXT, 1, 1, "00:00:00.000000", 1.0, 1.0),
@@ -66,13 +66,15 @@ def test_corrections_can_be_adopted_one_at_a_time(spark, switches, progress):
 
 
 def test_an_absent_stage_is_zero_and_a_wholly_unreadable_one_is_null(spark):
-    raw = [target("LEAD", "many"), target("LEAD", "10", perfil="B"), target("LEAD", "20", perfil="B"), target("SAL", "5", canal_mkt="email")]
+    raw = [target("LEAD", "many"), target("LEAD", "10", perfil="B"), target("LEAD", "20", perfil="B")]
+    raw.append(target("SAL", "5", canal_mkt="email"))
     pivot = daily_report.monthly_targets(cleaning.clean_targets(frame(spark, TARGETS, raw)))
     assert rows_of(pivot) == [("North", "2024-02", "A", None, 0, 0), ("North", "2024-02", "B", 30, 0, 0)]
 
 
 def test_the_report_is_ordered_with_nulls_last(spark, odd_dir):
-    keys = [tuple((value is None, value) for value in row[:3]) for row in queries.daily_metrics_corrected(spark, odd_dir).collect()]
+    report = queries.daily_metrics_corrected(spark, odd_dir).collect()
+    keys = [tuple((value is None, value) for value in row[:3]) for row in report]
     assert keys == sorted(keys)
 
 
@@ -84,9 +86,13 @@ def test_ranks_count_all_pairs_and_ties_at_the_cut_go_by_name(spark):
     assert ranks == [("z", 1, 2, 1), *((name, 2, 2, 1) for name in "abcd")]
 
 
-@pytest.mark.parametrize(("rules", "expected"), [(STANDARD, [("None", 1), ("spring", 1)]), (CORRECTED, [("spring", 1)])])
+@pytest.mark.parametrize(
+    ("rules", "expected"),
+    [(STANDARD, [("None", 1), ("spring", 1)]), (CORRECTED, [("spring", 1)])],
+)
 def test_a_missing_campaign_competes_only_under_the_standard_rules(spark, rules, expected):
-    raw = frame(spark, FUNNEL, [lead(1, "a", None), lead(2, "b", campaign_last_touch=None), lead(3, "c", lead_type="hr")])
+    rows = [lead(1, "a", None), lead(2, "b", campaign_last_touch=None), lead(3, "c", lead_type="hr")]
+    raw = frame(spark, FUNNEL, rows)
     assert rows_of(rankings.top_campaigns_of_lead_type(cleaning.clean_funnel(raw, rules), rules)) == expected
 
 

@@ -18,7 +18,8 @@ def test_unique_email_estimates(spark, data_dir):
     leads = table("dated_leads", data_dir).dropna(subset=["campaign", "email"])
     exact = {}
     for campaign, month, email in zip(leads.campaign, leads.mes_ano, leads.email):
-        for group in ("campaign_month", campaign, month), ("campaign", campaign, None), ("month", None, month), ("total", None, None):
+        finer = ("campaign_month", campaign, month), ("campaign", campaign, None), ("month", None, month)
+        for group in (*finer, ("total", None, None)):
             exact.setdefault(group, []).append(email)
 
     estimates = rows_of(queries.approx_unique_emails(spark, data_dir))
@@ -55,5 +56,6 @@ def test_heavy_keys(spark, data_dir):
 
 def test_heavy_keys_are_found_when_many_full_sketches_are_merged(spark):
     value = "CASE WHEN id % 500 = 0 THEN 'spread' WHEN id < 1300 THEN '' WHEN id % 3 > 0 THEN string(id) END AS value"
-    found = dict(rows_of(sketches.heavy_keys(spark.range(600_000, numPartitions=12).selectExpr(value), ["value"]), "key_value", "rows_estimate"))
+    raw = spark.range(600_000, numPartitions=12).selectExpr(value)
+    found = dict(rows_of(sketches.heavy_keys(raw, ["value"]), "key_value", "rows_estimate"))
     assert found == pytest.approx({"spread": 1200, "": 1297}, abs=600)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from funnelmill import Warehouse
 from funnelmill.model import DATE, INTEGER, TEXT, Field, Partitioning, Table
+from funnelmill.session import run_together
 from funnelmill.sources.datasets import FUNNEL
 from funnelmill.sources.jdbc import Database, embedded_database
-from funnelmill.sources.scratch import materialized
+from funnelmill.sources.scratch import materialize, scratch_scope
 from funnelmill.tables import RAW_FUNNEL
 from tests.support import assert_same_rows, data_files, frame, rows_of, spark_settings, stopping
 
@@ -80,11 +81,14 @@ def test_registered_tables_can_be_queried_with_sql(spark, tmp_path):
     assert spark.catalog.listColumns("gold.scores")[1].description == "The day's points."
 
 
-def test_intermediate_results_live_in_the_checkpoint_folder(spark):
-    with materialized(spark.range(3)) as rows:
-        file = Path(rows.inputFiles()[0].removeprefix("file://"))
+def test_a_scope_removes_only_its_own_results_from_the_checkpoint_folder(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        [inside] = run_together(spark, [lambda: materialize(outside)])
+        file = Path(inside.inputFiles()[0].removeprefix("file://"))
         assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists()
+    assert outside.count() == 3
 
 
 def test_values_survive_the_database_exactly(spark, odd_dir):
