@@ -12,6 +12,7 @@ from funnelmill.operators.ranking import best_first
 from funnelmill.plans.daily_report import stage_counts
 from funnelmill.plans.rankings import COUNTS
 from funnelmill.rules import CORRECTED
+from funnelmill.sources.scratch import materialize
 
 
 def top_per_account_month(leads: DataFrame, places: int = CORRECTED.ranking_size) -> DataFrame:
@@ -21,7 +22,7 @@ def top_per_account_month(leads: DataFrame, places: int = CORRECTED.ranking_size
     """
     keys = ["mes_ano", "account"]
     of_ranked_type = F.count_if(F.col("lead_type") == CORRECTED.ranked_lead_type).alias("leads_hr")
-    counts = dated(leads, "campaign").groupBy(*keys, "campaign").agg(*stage_counts(), of_ranked_type)
+    counts = materialize(dated(leads, "campaign").groupBy(*keys, "campaign").agg(*stage_counts(), of_ranked_type))
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*best_first(COUNTS, ["campaign"])))
     best = counts.withColumn("place", place).where(F.col("place") <= places)
     totals = counts.groupBy(*keys).agg(F.sum("leads").alias("all_leads"))

@@ -17,17 +17,17 @@ MISSING_VALUE_TOKENS = (
 
 # Possessive quantifiers keep matching linear in time and flat in stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
-_RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
 
 
 def split_records(file_text: Column) -> Column:
-    """The non-empty lines of a file as an array; a line break inside quotes ends nothing."""
-    return F.regexp_extract_all(file_text, F.lit(_RECORD), 0)
+    """The lines of a file as an array; a line break inside quotes ends nothing."""
+    return F.regexp_extract_all(file_text, F.lit(_RECORD))
 
 
 def first_record(file_text: Column) -> Column:
     """The first element of :func:`split_records`, found without splitting the rest."""
-    return F.regexp_extract(file_text, _RECORD, 0)
+    return F.regexp_extract(file_text, _RECORD, 1)
 
 
 def without_line_end(line: Column) -> Column:

@@ -35,6 +35,8 @@ def start_report(warehouse: Warehouse, exports: DataFrame, targets: DataFrame) -
 
 def refresh_report(warehouse: Warehouse, exports: DataFrame, targets: DataFrame) -> None:
     """Bring the report up to date with further raw ``exports``, however late their leads are."""
+    if not warehouse.exists(REPORTED_LEADS):
+        raise ValueError("The report has to be started before it can be refreshed.")
 
     def restate(merge: PendingMerge) -> None:
         restate_days(warehouse, merge.touches, merge.result, targets)

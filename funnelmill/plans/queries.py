@@ -40,6 +40,12 @@ def pivoted_targets(spark: SparkSession, data_dir: str, rules: Rules = STANDARD)
     return daily_report.monthly_targets(cleaned_targets(spark, data_dir, rules), rules)
 
 
+def unpublished_report(spark: SparkSession, data_dir: str, rules: Rules = STANDARD) -> DataFrame:
+    """The daily report, computed on the fly."""
+    funnel, targets = cleaned_funnel(spark, data_dir, rules), pivoted_targets(spark, data_dir, rules)
+    return daily_report.daily_metrics(funnel, targets, rules)
+
+
 def _replaced(table: Table, rows: DataFrame) -> DataFrame:
     warehouse = Warehouse.scratch(rows.sparkSession)
     warehouse.replace(table, rows)
@@ -167,8 +173,7 @@ def validate_clean_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def declared_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the column tests that the clean funnel and the daily report declare."""
-    funnel = cleaned_funnel(spark, data_dir)
-    report = daily_report.daily_metrics(funnel, pivoted_targets(spark, data_dir))
+    funnel, report = cleaned_funnel(spark, data_dir), unpublished_report(spark, data_dir)
     tested = {tables.CLEAN_FUNNEL: funnel, tables.DAILY_METRICS: report}
     return stack(contract.declared_test_results(table, rows) for table, rows in tested.items())
 
@@ -186,8 +191,7 @@ def daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_metrics(spark: SparkSession, data_dir: str, rules: Rules = STANDARD) -> DataFrame:
     """Publish the daily report, with no gate, and return it by day, account and grade."""
     warehouse = Warehouse.scratch(spark)
-    funnel, targets = cleaned_funnel(spark, data_dir, rules), pivoted_targets(spark, data_dir, rules)
-    delivery.publish_daily_report(warehouse, daily_report.daily_metrics(funnel, targets, rules), rules)
+    delivery.publish_daily_report(warehouse, unpublished_report(spark, data_dir, rules), rules)
     return daily_report.in_report_order(warehouse.published(tables.DAILY_METRICS))
 
 

@@ -1,13 +1,14 @@
 """Setting bad funnel rows aside, so that the good ones can be delivered instead of failing the run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.column_tests import is_outside
 from funnelmill.functions.parsing import is_filled, read_utc_time
 from funnelmill.model import TEXT, Field, Table
+from funnelmill.operators.joins import broadcast_if_small
 from funnelmill.operators.rows import mark_first
-from funnelmill.plans.cleaning import with_declared_types
+from funnelmill.plans.cleaning import first_per_id, with_declared_types
 from funnelmill.rules import CORRECTED, GRADES
 from funnelmill.session import run_together
 from funnelmill.sources.scratch import materialize, scratch_scope
@@ -22,25 +23,31 @@ QUARANTINE = Table(
 )
 
 
-def with_rejection_reason(raw: DataFrame) -> DataFrame:
-    """Add the first ``reason`` to reject each row, or null. A rejected first copy still claims its id."""
-    reason = (
-        F.when(~is_filled(F.col("id")), "missing_id")
-        .when(~F.col("first_of_id"), "duplicate_id")
-        .when(F.isnull("email"), "null_email")
+def _own_fault() -> Column:
+    """The first fault in a raw row's own values, or null."""
+    return (
+        F.when(F.isnull("email"), "null_email")
         .when(read_utc_time(F.col("last_touch_date")).isNull(), "bad_last_touch")
         .when(is_outside(F.col("icp_score"), GRADES), "invalid_icp_score")
     )
-    return mark_first(raw, "id", "seq", "first_of_id").withColumn("reason", reason).drop("first_of_id")
+
+
+def rejections(raw: DataFrame) -> DataFrame:
+    """The ``seq`` and the first ``reason`` of each row to reject. A rejected first copy still claims its id."""
+    reason = F.when(~is_filled(F.col("id")), "missing_id").when(~F.col("is_first"), "duplicate_id")
+    judged = mark_first(raw, "id", "seq", "is_first").select("seq", reason.otherwise(_own_fault()).alias("reason"))
+    return judged.where("reason IS NOT NULL")
 
 
 @scratch_scope()
 def clean_with_quarantine(warehouse: Warehouse, raw: DataFrame) -> None:
     """Replace the quarantine with the rejected rows, and the clean funnel with all the others, typed."""
-    judged = materialize(with_rejection_reason(raw))
-    accepted = with_declared_types(judged.where("reason IS NULL").drop("reason"), CLEAN_FUNNEL, CORRECTED)
-    writes = [
-        lambda: warehouse.reload(QUARANTINE, judged.where("reason IS NOT NULL")),
-        lambda: warehouse.replace(CLEAN_FUNNEL, accepted),
-    ]
-    run_together(warehouse.spark, writes)
+
+    def store_rejected() -> None:
+        warehouse.reload(QUARANTINE, raw.join(broadcast_if_small(materialize(rejections(raw))), "seq"))
+
+    def store_accepted() -> None:
+        accepted = first_per_id(raw).where(_own_fault().isNull())
+        warehouse.replace(CLEAN_FUNNEL, with_declared_types(accepted, CLEAN_FUNNEL, CORRECTED))
+
+    run_together(warehouse.spark, [store_rejected, store_accepted])

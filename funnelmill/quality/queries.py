@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelmill.plans import daily_report
-from funnelmill.plans.queries import cleaned_funnel, pivoted_targets
+from funnelmill.plans.queries import cleaned_funnel, unpublished_report
 from funnelmill.quality import raw_funnel
 from funnelmill.quality.consistency import consistency_checks
+from funnelmill.quality.corrections import compare_reports
 from funnelmill.quality.drift import schema_drift
 from funnelmill.quality.quarantine import QUARANTINE, clean_with_quarantine
 from funnelmill.quality.targets import target_problems
@@ -49,11 +49,15 @@ def validate_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows, clean rows and reported leads per month, and how much the standard report over-counts."""
-    clean = cleaned_funnel(spark, data_dir)
-    report = daily_report.daily_metrics(clean, pivoted_targets(spark, data_dir))
+    clean, report = cleaned_funnel(spark, data_dir), unpublished_report(spark, data_dir)
     return raw_funnel.reconcile(FUNNEL.read(spark, data_dir), clean, report)
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each account's monthly leads, MQLs and SALs change from the standard to the corrected report."""
+    return compare_reports(unpublished_report(spark, data_dir), unpublished_report(spark, data_dir, CORRECTED))
+
+
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers and records of the archived exports, measured against the funnel's layout."""
     return schema_drift(FUNNEL_ARCHIVE.read(spark, data_dir), RAW_FUNNEL.columns)

@@ -14,9 +14,6 @@ CSV_TEXT = (
     Field("csv_record", TEXT, "One record as CSV text."),
 )
 
-# A backlog is worked off in batches of at most this size, so a failure repeats a bounded amount of work.
-MAX_BATCH_BYTES = 256 * 2**30
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -29,10 +26,13 @@ class Dataset:
         """All rows."""
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
-    def stream(self, spark: SparkSession, data_dir: str, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-        """All rows as a stream, including those of files that arrive later."""
+    def stream(self, spark: SparkSession, data_dir: str, **options: str | int) -> DataFrame:
+        """All rows as a stream, including those of files that arrive later.
+
+        A backlog is one batch, which is cheapest, unless ``options`` such as ``maxBytesPerTrigger`` cut it up.
+        """
+        reader = spark.readStream.schema(self.schema).options(**options)
         # The file source insists on a folder unless it is given a pattern, so the name is written as one.
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", max_batch_bytes)
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
 

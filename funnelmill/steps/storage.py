@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelmill import tables
 from funnelmill.model import Table
 from funnelmill.plans import daily_report, delivery, rankings
-from funnelmill.plans.queries import cleaned_funnel, pivoted_targets
+from funnelmill.plans.queries import cleaned_funnel, pivoted_targets, unpublished_report
 from funnelmill.sources.csv_archive import restore_files
 from funnelmill.sources.csv_files import read_csv
 from funnelmill.sources.datasets import FUNNEL, FUNNEL_ARCHIVE
@@ -19,10 +19,6 @@ def _created(spark: SparkSession, table: Table) -> Warehouse:
     return warehouse
 
 
-def _report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_report.daily_metrics(cleaned_funnel(spark, data_dir), pivoted_targets(spark, data_dir))
-
-
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel columns of the CSV files of all archived exports."""
     return read_csv(spark, restore_files(FUNNEL_ARCHIVE.read(spark, data_dir)), tables.RAW_FUNNEL.columns)
@@ -49,7 +45,7 @@ def table_create_as(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report after two runs appended to it, so with every row twice."""
-    warehouse, report = _created(spark, tables.DAILY_METRICS), materialize(_report(spark, data_dir))
+    warehouse, report = _created(spark, tables.DAILY_METRICS), materialize(unpublished_report(spark, data_dir))
     delivery.publish_daily_report(warehouse, report)
     delivery.publish_daily_report(warehouse, report)
     return warehouse.published(tables.DAILY_METRICS)
@@ -67,5 +63,5 @@ def table_truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily report as read back from its CSV export."""
     folder = scratch_folder(spark, "export").location
-    delivery.export_reports(spark, {tables.DAILY_METRICS: _report(spark, data_dir)}, folder)
+    delivery.export_reports(spark, {tables.DAILY_METRICS: unpublished_report(spark, data_dir)}, folder)
     return delivery.read_exported_report(spark, folder, tables.DAILY_METRICS)

@@ -75,6 +75,11 @@ def test_a_refresh_rewrites_only_affected_months_and_survives_a_stop(spark, ware
     assert data_files(warehouse, DAILY_METRICS, "2023-12") == untouched
 
 
+def test_a_report_that_was_never_started_is_not_refreshed(spark, warehouse, targets):
+    with pytest.raises(ValueError, match="has to be started"):
+        refresh.refresh_report(warehouse, frame(spark, FUNNEL_UPDATES, UPDATES), targets)
+
+
 def test_a_backfill_can_empty_its_month_and_leaves_the_others(spark, warehouse, targets):
     refresh.start_report(warehouse, frame(spark, FUNNEL, FULL), targets)
     leads = current_leads(frame(spark, FUNNEL_UPDATES, FULL + UPDATES), CORRECTED)
