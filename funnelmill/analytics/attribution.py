@@ -11,13 +11,14 @@ from funnelmill.functions.dates import MICROS_PER_HOUR, epoch_micros
 from funnelmill.functions.measures import ratio
 from funnelmill.operators import ordered
 from funnelmill.operators.chains import expected_visits
+from funnelmill.operators.joins import LARGE_GROUP_ROWS
 from funnelmill.sources.scratch import materialize
 
 LOOKBACK_HOURS = 720
 
 
 def linear_attribution(
-    leads: DataFrame, lookback_hours: int = LOOKBACK_HOURS, large_group_rows: int = ordered.LARGE_GROUP_ROWS
+    leads: DataFrame, lookback_hours: int = LOOKBACK_HOURS, large_group_rows: int = LARGE_GROUP_ROWS
 ) -> DataFrame:
     """Split each MQL evenly over its contact's touches in the lookback, and sum the shares by campaign.
 
@@ -56,7 +57,7 @@ def _journey_steps(leads: DataFrame, large_group_rows: int) -> DataFrame:
     return steps.where("finished IS NOT TRUE").withColumn("source", F.col("previous.channel"))
 
 
-def markov_attribution(leads: DataFrame, large_group_rows: int = ordered.LARGE_GROUP_ROWS) -> DataFrame:
+def markov_attribution(leads: DataFrame, large_group_rows: int = LARGE_GROUP_ROWS) -> DataFrame:
     """Credit channels by the share of conversions that a first-order Markov chain loses without them.
 
     Removing a channel loses the journeys that reach it and would succeed from there. Their number is the

@@ -7,7 +7,7 @@ from funnelmill.analytics.leads import TOUCH_ORDER, dated
 from funnelmill.functions.dates import MICROS_PER_HOUR, epoch_micros, micros_between, month_of
 from funnelmill.functions.parsing import read_contact
 from funnelmill.operators.components import component_roots
-from funnelmill.operators.joins import with_group_value
+from funnelmill.operators.joins import join_salted, with_group_value
 from funnelmill.rules import GRADES
 from funnelmill.sources.scratch import materialize
 
@@ -99,8 +99,11 @@ def identity_clusters(raw: DataFrame) -> DataFrame:
     linking_id = F.when(F.trim("id") != "", F.col("id")).alias("id")
     sightings = raw.select(linking_id, read_contact(F.col("email")).alias("contact")).dropna(subset="contact")
     identified = sightings.dropna(subset="id")
-    ends = identified.groupBy("id").agg(F.min("contact").alias("least"), F.max("contact").alias("greatest"))
-    links = identified.join(materialize(ends.where("least != greatest").select("id", "least")), "id")
+    ids = identified.groupBy("id").agg(
+        F.min("contact").alias("least"), F.max("contact").alias("greatest"), F.count("*").alias("count")
+    )
+    linking = materialize(ids.where("least != greatest"))
+    links = join_salted(identified, linking.select("id", "least"), linking.select("id", "count"))
 
     roots = component_roots(links, "contact", "least")
     members = roots.selectExpr("explode(array(node, root)) AS contact", "root AS person").distinct()

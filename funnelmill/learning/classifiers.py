@@ -23,8 +23,10 @@ ORIGIN = (
     "channel_first_touch", "channel_last_touch", "campaign_first_touch", "campaign_last_touch",
 )
 
-# The hash space has about one slot for every four training leads, within these powers of two.
-HASH_BITS = (12, 18)
+# The hash space lies within these powers of two, and is kept a little smaller than the number of terms.
+# Spark stores a model with many unused slots as a sparse matrix, which is many times slower to apply.
+HASH_BITS = (14, 18)
+SLOTS_PER_TERM = 0.8
 
 # The L2 penalty on the summed loss. A value needs a few dozen leads before it carries much weight.
 PENALTY = 10.0
@@ -56,10 +58,11 @@ def _fit_and_predict(examples: DataFrame) -> DataFrame:
     """Learn ``label`` from ``terms`` where ``trains``; give the other rows ``chances`` and a ``prediction``."""
     examples = materialize(examples)
     training, others = examples.where("trains"), examples.where("NOT trains")
-    size = training.count()
+    terms = training.select(F.posexplode("terms").alias("position", "term"))
+    size, vocabulary = terms.agg(F.count_if(F.col("position") == 0), F.approx_count_distinct("term")).first()
     if size == 0:
         return others.where(F.lit(False)).selectExpr("*", "array(0D) AS chances", "0D AS prediction")
-    bits = min(max((size // 4).bit_length(), HASH_BITS[0]), HASH_BITS[1])
+    bits = min(max(int(vocabulary * SLOTS_PER_TERM).bit_length() - 1, HASH_BITS[0]), HASH_BITS[1])
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**bits, binary=True)
     regression = LogisticRegression(regParam=PENALTY / size, standardization=False, maxIter=MAX_ITERATIONS)
     model = regression.fit(hashing.transform(training))

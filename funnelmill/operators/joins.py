@@ -5,6 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelmill.sources.scratch import materialize
+
+# The most rows of one key that a task is asked to handle.
+LARGE_GROUP_ROWS = 100_000
+
 # Parts that a group is cut into when a value of the whole group is attached to each of its rows.
 GROUP_PARTS = 4096
 
@@ -27,6 +32,29 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), matching, how).drop(*renamed.values())
 
 
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    sizes: DataFrame,
+    how: str = "inner",
+    large_group_rows: int = LARGE_GROUP_ROWS,
+) -> DataFrame:
+    """An inner or left join that deals the ``rows`` of each hot key out to as many tasks as they need.
+
+    ``sizes`` has the join keys and a ``count``, which is at least the number of rows with each key. Only
+    the ``lookup`` rows of hot keys are copied.
+    """
+    keys = [name for name in sizes.columns if name != "count"]
+    salts = F.ceil(F.col("count") / large_group_rows).alias("_salts")
+    hot = materialize(sizes.where(F.col("count") > large_group_rows).select(*keys, salts))
+    if hot.isEmpty():
+        return rows.join(lookup, keys, how)
+    hot, salts = broadcast_if_small(hot), F.ifnull("_salts", F.lit(1))
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
+    copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
 def with_group_value(
     rows: DataFrame,
     key: str,

@@ -9,11 +9,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from funnelmill.operators.joins import broadcast_if_small
+from funnelmill.operators.joins import LARGE_GROUP_ROWS, broadcast_if_small
 from funnelmill.sources.scratch import materialize
 
-LARGE_GROUP_ROWS = 100_000
-
 Transform = Callable[[DataFrame], DataFrame]
 
 

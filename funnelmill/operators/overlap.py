@@ -8,7 +8,7 @@ meet through another, while a member that is in every set, such as a test addres
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.operators.joins import with_group_value
+from funnelmill.operators.joins import join_salted, with_group_value
 from funnelmill.sources.scratch import materialize
 
 # The sets of one member are dealt into blocks of about this size; a task pairs up two blocks at a time.
@@ -20,17 +20,18 @@ def overlapping_sets(memberships: DataFrame, name: str, member: str, sets_per_bl
 
     ``memberships`` says that ``member`` is in the set ``name``. Rows may repeat but not hold nulls.
     """
-    distinct = memberships.select(F.col(name).alias("name"), F.col(member).alias("member")).distinct()
+    distinct = materialize(memberships.select(name, member).toDF("name", "member").distinct())
     members = materialize(with_group_value(distinct, "member", "sets", F.sum, F.lit(1), "name"))
     busiest = F.max(F.struct("sets", "member")).alias("busiest")
-    sets = materialize(members.groupBy("name").agg(F.count("*").alias("size"), busiest))
+    most_partners = (F.sum("sets") - F.max("sets")).alias("most_partners")
+    sets = materialize(members.groupBy("name").agg(F.count("*").alias("size"), busiest, most_partners))
 
     shareable = members.where("sets > 1")
     prefixes = shareable.join(sets.select("name", "busiest.member"), ["name", "member"], "anti")
     pairs = _count_meetings(prefixes, sets_per_block)
     for side in "ab":
         of_side = sets.selectExpr(f"name AS set_{side}", f"size AS size_{side}", f"busiest AS busiest_{side}")
-        pairs = pairs.join(of_side, f"set_{side}")
+        pairs = join_salted(pairs, of_side, sets.selectExpr(f"name AS set_{side}", "most_partners AS count"))
 
     # Of the two members held back, only the less busy one can be in the other set as well.
     probes = pairs.selectExpr(

@@ -6,8 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelmill.operators.joins import join_groups
-from funnelmill.operators.ordered import LARGE_GROUP_ROWS
+from funnelmill.operators.joins import LARGE_GROUP_ROWS, join_groups
 from funnelmill.sources.scratch import materialize
 
 # A whole number is resolved in three steps, from its high bits to its low ones.

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from funnelmill.operators import ordered
 from funnelmill.operators.chains import expected_visits
 from funnelmill.operators.components import component_roots
+from funnelmill.operators.joins import join_salted
 from funnelmill.operators.overlap import overlapping_sets
 from funnelmill.operators.pagerank import pagerank
 from funnelmill.operators.positions import rows_at_positions
 from tests.brute_force import solve_pagerank
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, spark_settings
 
 EVENTS_SCHEMA = "key string, time bigint, seq bigint, value double"
 
@@ -28,6 +29,16 @@ def events():
     return [(random.choice(keys), random.choice(times), seq, random.choice(values)) for seq in range(300)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_hot_key_and_changes_no_row(spark, many_chunks, events, how):
+    rows = frame(spark, EVENTS_SCHEMA, [*events, (None, 0, -1, None)])
+    lookup = frame(spark, "key string, label string", [("hot", "x"), ("hot", "y"), ("a", "z"), (None, "never")])
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = join_salted(rows, lookup, rows.groupBy("key").count(), how, large_group_rows=50)
+        assert_same_rows(joined, rows.join(lookup, "key", how))
+        assert joined.select("key", F.spark_partition_id()).distinct().where("key = 'hot'").count() > 1
+
+
 def test_range_sums_agree_with_adding_up_each_range(spark, many_chunks, events):
     rows, span = frame(spark, EVENTS_SCHEMA, events), (-3, 2)
     expected = [
