@@ -65,13 +65,13 @@ def log_report(report: Row) -> None:
     log.log(level, "Data contract %s: %s", report.validation_status, _describe(report))
 
 
-def enforce_contract(funnel: DataFrame, rules: Rules = STANDARD) -> Row:
-    """The gate: log the :func:`contract_report` and return its row, or raise :class:`ContractBroken`."""
-    report = contract_report(funnel, rules).first()
-    log_report(report)
-    if report.validation_status == "FAIL":
-        raise ContractBroken(report)
-    return report
+def enforce_contract(report: DataFrame) -> Row:
+    """The gate: log a :func:`contract_report` and return its row, or raise :class:`ContractBroken`."""
+    counts = report.first()
+    log_report(counts)
+    if counts.validation_status == "FAIL":
+        raise ContractBroken(counts)
+    return counts
 
 
 def declared_test_results(table: Table, rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from funnelmill import tables
 from funnelmill.plans import cleaning, daily_report, rankings
-from funnelmill.plans.contract import enforce_contract
+from funnelmill.plans.contract import contract_report, enforce_contract
 from funnelmill.plans.delivery import publish_daily_report
 from funnelmill.plans.landing import land_csv
 from funnelmill.rules import STANDARD, Rules
@@ -92,7 +92,7 @@ class DailyRun:
 
     def check_contract(self) -> None:
         """Stop the run unless the clean funnel meets the data contract."""
-        enforce_contract(self.warehouse.published(tables.CLEAN_FUNNEL), self.rules)
+        enforce_contract(contract_report(self.warehouse.published(tables.CLEAN_FUNNEL), self.rules))
 
     def pivot_targets(self) -> None:
         """Recreate the monthly targets."""

@@ -10,6 +10,7 @@ from funnelmill.plans.cleaning import with_declared_types
 from funnelmill.plans.queries import cleaned_funnel
 from funnelmill.rules import CORRECTED, GRADES
 from funnelmill.sources.datasets import FUNNEL
+from funnelmill.sources.scratch import materialize
 from funnelmill.tables import CLEAN_FUNNEL
 
 
@@ -46,10 +47,10 @@ def contract_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the gate lets the clean funnel through, and otherwise the error that it ends the run with."""
-    error = None
+    """The contract report, with the error that the gate ends the run with; null if it lets the run go on."""
+    report, error = materialize(contract_report(spark, data_dir)), None
     try:
-        contract.enforce_contract(cleaned_funnel(spark, data_dir))
+        contract.enforce_contract(report)
     except contract.ContractBroken as broken:
         error = str(broken)
-    return spark.range(1).select(F.lit(error is None).alias("delivered"), F.lit(error).cast("string").alias("error"))
+    return report.withColumn("error", F.lit(error).cast("string"))

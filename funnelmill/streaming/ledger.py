@@ -3,18 +3,22 @@
 ``dropDuplicates`` would keep whichever row came first and could never take it back. The ledger instead
 turns each batch into signed changes: +1 for a row that now stands for its id, and -1 for the row that it
 displaces. A batch writes only its own changes to its own folders and reads only those of earlier batches,
-so repeating it is safe and history is never rewritten.
+so repeating it is safe.
+
+Batches are grouped into eras, which take turns between two folders. An era starts from a copy of the rows
+that still stand, so neither small files nor withdrawn rows pile up.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from funnelmill.model import Partitioning
 from funnelmill.operators.joins import broadcast_if_small
-from funnelmill.operators.rows import add_up
+from funnelmill.operators.rows import add_up, stack
 from funnelmill.plans.cleaning import first_per_id, with_declared_types
 from funnelmill.rules import Rules
 from funnelmill.sources.scratch import materialize, scratch_scope
@@ -36,6 +40,45 @@ class Posting:
     leads: DataFrame
 
 
+@dataclass(frozen=True)
+class _Era:
+    """The rows that the batches of one era added and withdrew, as ``<side>/batch_id=<n>`` in a folder."""
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    partition_columns: Sequence[str]
+
+    def start_from(self, standing: DataFrame, batch_id: int) -> None:
+        """Replace whatever the folder holds with ``standing``, as if one batch had added it all."""
+        rows = standing.select(*self.schema.names, F.lit(batch_id).alias("batch_id"))
+        self._overwrite(rows, "added", "batch_id")
+        self._overwrite(rows.limit(0), "withdrawn", "batch_id")
+
+    def write(self, side: str, rows: DataFrame, batch_id: int) -> None:
+        """Set the rows that one batch added or withdrew."""
+        self._overwrite(rows.select(self.schema.names), f"{side}/batch_id={batch_id}")
+
+    def read(self, side: str, through_batch: int) -> DataFrame:
+        """The rows added or withdrawn so far, with their ``batch_id`` and ``sign``."""
+        reader = self.spark.read.schema(StructType([*self.schema, StructField("batch_id", LongType())]))
+        entries = reader.parquet(f"{self.folder}/{side}").where(F.col("batch_id") <= through_batch)
+        return entries.withColumn("sign", F.lit(_SIGNS[side]))
+
+    def changes(self, batch_id: int) -> DataFrame:
+        """The rows that one batch added or withdrew."""
+        return stack(self.read(side, batch_id) for side in _SIGNS).where(F.col("batch_id") == batch_id)
+
+    def standing(self, through_batch: int) -> DataFrame:
+        """The rows that were added and not withdrawn."""
+        withdrawn = broadcast_if_small(self.read("withdrawn", through_batch).select("seq"))
+        return self.read("added", through_batch).join(withdrawn, "seq", "anti")
+
+    def _overwrite(self, rows: DataFrame, path: str, *outer_partitions: str) -> None:
+        writer = rows.write.partitionBy(*outer_partitions, *self.partition_columns).mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(f"{self.folder}/{path}")
+
+
 @dataclass(frozen=True)
 class LeadLedger:
     """The changes to the set of leads, batch by batch.
@@ -43,50 +86,48 @@ class LeadLedger:
     Attributes:
         within: Columns that make a separate set of ids for each of their values.
         partitioning: Lets a report read only part of the history.
+        era_batches: The number of batches in an era. It cannot change once the ledger is in use.
     """
 
     folder: str
     rules: Rules
     within: tuple[str, ...] = ()
     partitioning: Partitioning | None = None
+    era_batches: int = 200
 
     def post(self, raw_batch: DataFrame, batch_id: int) -> Posting:
         """Record raw rows with an ``id`` and a ``seq`` that is unique in the stream. All columns are kept."""
         arrivals = with_declared_types(first_per_id(raw_batch, *self.within), CLEAN_FUNNEL, self.rules)
         arrivals = arrivals.withColumns(self._partition_values())
+        era = self._era(batch_id, arrivals)
         if batch_id == 0:
-            self._write("added", arrivals, batch_id)
-            added = self._read("added", arrivals, batch_id)
+            era.write("added", arrivals, batch_id)
+            added = era.read("added", batch_id)
             return Posting(added, added)
-        self._write_against_history(arrivals, batch_id)
-        added, withdrawn = (self._read(side, arrivals, batch_id) for side in _SIGNS)
-        changes = added.union(withdrawn).where(F.col("batch_id") == batch_id)
-        return Posting(changes, added.join(broadcast_if_small(withdrawn.select("seq")), "seq", "anti"))
+        if batch_id % self.era_batches == 0:
+            era.start_from(self._era(batch_id - 1, arrivals).standing(batch_id - 1), batch_id - 1)
+        self._write_changes(era, arrivals, batch_id)
+        return Posting(era.changes(batch_id), era.standing(batch_id))
 
     @scratch_scope()
-    def _write_against_history(self, arrivals: DataFrame, batch_id: int) -> None:
+    def _write_changes(self, era: _Era, arrivals: DataFrame, batch_id: int) -> None:
         """Only keys are read from the history, unless the batch really displaces one of its rows."""
         key = [*self.within, "id"]
         arrivals = materialize(arrivals)
-        history = self._read("added", arrivals, batch_id - 1).select(arrivals.columns)
+        history = era.read("added", batch_id - 1)
         seen = history.join(broadcast_if_small(arrivals.select(key)), key, "semi")
         rivals = materialize(seen.groupBy(key).agg(F.min("seq").alias("standing_seq")))
         winners = arrivals.join(rivals, key, "left").where("standing_seq IS NULL OR seq < standing_seq")
         displaced = winners.selectExpr("standing_seq AS seq").dropna()
-        self._write("added", winners.drop("standing_seq"), batch_id)
-        self._write("withdrawn", history.join(broadcast_if_small(displaced), "seq", "semi"), batch_id)
+        era.write("added", winners, batch_id)
+        era.write("withdrawn", history.join(broadcast_if_small(displaced), "seq", "semi"), batch_id)
 
     def _partition_values(self) -> dict[str, Column]:
         return {self.partitioning.name: self.partitioning.value()} if self.partitioning else {}
 
-    def _write(self, side: str, rows: DataFrame, batch_id: int) -> None:
-        writer = rows.write.partitionBy(*self._partition_values()).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(f"{self.folder}/{side}/batch_id={batch_id}")
-
-    def _read(self, side: str, like: DataFrame, through_batch: int) -> DataFrame:
-        schema = like.withColumn("batch_id", F.lit(0).cast("bigint")).schema
-        entries = like.sparkSession.read.schema(schema).parquet(f"{self.folder}/{side}")
-        return entries.where(F.col("batch_id") <= through_batch).withColumn("sign", F.lit(_SIGNS[side]))
+    def _era(self, batch_id: int, like: DataFrame) -> _Era:
+        folder = f"{self.folder}/{batch_id // self.era_batches % 2}"
+        return _Era(like.sparkSession, folder, like.schema, list(self._partition_values()))
 
 
 def add_to_totals(folder: str, changes: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:

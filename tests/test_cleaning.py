@@ -71,7 +71,7 @@ def test_the_contract_counts_each_fault_of_any_table(spark):
         ("last_touch_date", "not_null", 3),
     ]
     with pytest.raises(contract.ContractBroken, match="null_email_count=3.*duplicate_id_count=2"):
-        contract.enforce_contract(table)
+        contract.enforce_contract(contract.contract_report(table))
 
 
 @pytest.mark.parametrize(
@@ -91,9 +91,9 @@ def test_the_rules_decide_what_breaks_the_contract(spark, raw, standard, correct
 
 
 def test_the_gate_query_gives_the_error(spark, odd_dir, empty_dir):
-    assert rows_of(checks.contract_gate(spark, empty_dir)) == [(True, None)]
-    [(delivered, error)] = rows_of(checks.contract_gate(spark, odd_dir))
-    assert not delivered and "invalid_icp_score_count" in error
+    assert rows_of(checks.contract_gate(spark, empty_dir), "validation_status", "error") == [("PASS", None)]
+    [(status, error)] = rows_of(checks.contract_gate(spark, odd_dir), "validation_status", "error")
+    assert status == "FAIL" and "invalid_icp_score_count" in error
 
 
 def test_quarantine_accepts_or_rejects_every_row(spark, warehouse, odd_dir):
@@ -103,4 +103,4 @@ def test_quarantine_accepts_or_rejects_every_row(spark, warehouse, odd_dir):
     accepted, rejected = warehouse.read(CLEAN_FUNNEL), warehouse.read(QUARANTINE)
     assert sorted(rows_of(accepted, "seq") + rows_of(rejected, "seq")) == rows_of(raw, "seq")
     assert rejected.drop("reason").exceptAll(raw).isEmpty()
-    assert contract.enforce_contract(accepted, CORRECTED).validation_status == "PASS"
+    assert contract.enforce_contract(contract.contract_report(accepted, CORRECTED)).validation_status == "PASS"

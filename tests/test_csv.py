@@ -1,4 +1,7 @@
-"""CSV files are read exactly, whatever their headers, quoting, line ends and size."""
+"""CSV files are read exactly, whatever their headers, quoting, line ends and size.
+
+The file contents are made up for the tests, and some are malformed on purpose.
+"""
 
 import gzip
 from datetime import date

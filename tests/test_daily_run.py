@@ -1,4 +1,4 @@
-"""The daily job end to end: reruns, the gate, restarts and the command line."""
+"""The daily job end to end: reruns, the gate, restarts and the command line. All records are made up."""
 
 from dataclasses import replace
 

@@ -1,4 +1,7 @@
-"""Reading values from text, and calendar arithmetic that ignores the session's time zone."""
+"""Reading values from text, and calendar arithmetic that ignores the session's time zone.
+
+The texts are made up for the tests, and many are corrupted on purpose.
+"""
 
 from datetime import date, datetime
 from functools import partial

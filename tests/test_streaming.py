@@ -4,14 +4,15 @@ from datetime import date
 
 import pytest
 
-from funnelmill import cli
-from funnelmill.incremental.current import CURRENT_FUNNEL
+from funnelmill import CORRECTED, cli
+from funnelmill.incremental.current import BY_TOUCH_MONTH, CURRENT_FUNNEL
 from funnelmill.sources.datasets import FUNNEL, FUNNEL_ARCHIVE, FUNNEL_UPDATES
 from funnelmill.streaming import intake, reports
 from funnelmill.streaming.job import StreamJob
+from funnelmill.streaming.ledger import LeadLedger
 from funnelmill.tables import DAILY_METRICS, TOP_CAMPAIGNS
 from tests.odd_data import odd_tables
-from tests.support import add_file, assert_matches_sql, data_folder, lead, rows_of
+from tests.support import add_file, assert_matches_sql, data_folder, frame, lead, rows_of
 
 STREAMS = {
     "raw-funnel": (FUNNEL_ARCHIVE, intake.FUNNEL_FEED, "csv_rows"),
@@ -57,6 +58,16 @@ def test_the_table_is_right_after_every_batch(warehouse, tmp_path, monkeypatch,
         assert_matches_sql(warehouse.published(table), statement, data_dir)
 
 
+def test_the_ledger_keeps_its_leads_across_eras_and_repeated_batches(spark, tmp_path):
+    ledger = LeadLedger(str(tmp_path), CORRECTED, partitioning=BY_TOUCH_MONTH, era_batches=2)
+    for batch_id in (0, 1, 2, 2, 3, 4, 4):
+        rows = [lead(10 - batch_id, "earlier"), lead(20 + batch_id, "later"), lead(30 + batch_id, f"new{batch_id}")]
+        posting = ledger.post(frame(spark, FUNNEL, rows), batch_id)
+        assert rows_of(posting.leads, "seq") == [(10 - batch_id,), (20,), *((30 + n,) for n in range(batch_id + 1))]
+    assert rows_of(posting.changes, "seq", "sign") == [(6, 1), (7, -1), (34, 1)]
+    assert sorted(folder.name for folder in tmp_path.glob("0/added/batch_id=*")) == ["batch_id=3", "batch_id=4"]
+
+
 def test_a_late_first_row_releases_an_export_or_calls_it_back(spark, warehouse, tmp_path):
     def released_after(*rows):
         add_file(tmp_path, FUNNEL_UPDATES, rows)
