@@ -46,14 +46,15 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
 
 
-def count_fields(record: Column) -> Column:
-    """The size of :func:`split_fields`, found without building the fields."""
+def count_character(text: Column, character: str) -> Column:
+    """How often an ASCII character occurs."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
-    def count_unquoted(text: Column) -> Column:
-        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","))) + 1
 
+def count_fields(record: Column) -> Column:
+    """The size of :func:`split_fields`, found without building the fields."""
     quoted = F.regexp_count(F.concat(record, F.lit(",")), F.lit(f"{_FIELD},"))
-    return F.when(record.contains('"'), quoted).otherwise(count_unquoted(record))
+    return F.when(record.contains('"'), quoted).otherwise(count_character(record, ",") + 1)
 
 
 def field_positions(header_names: Column, wanted: Sequence[str]) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from funnelmill.functions import csv_text
 from funnelmill.operators.inference import with_inferred_types
+from funnelmill.operators.joins import broadcast_if_small
 from funnelmill.sources.scratch import materialize
 
 # A plain file up to this size is cut into records by one task. Any other is read line by line.
@@ -20,6 +21,7 @@ SMALL_FILE_BYTES = 32 * 2**20
 _COMPRESSED_NAME = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 _BYTE_ORDER_MARK = "\ufeff"
 
+MAX_RECORD_BYTES = 256 * 2**20
 KNOWN_LAYOUTS = 64
 
 # Quotes are doubled, spaces are kept, null is an empty field and empty text is a pair of quotes.
@@ -37,9 +39,8 @@ def read_records(spark: SparkSession, path: str, small_file_bytes: int = SMALL_F
 
     ``seq`` is a struct that sorts by file path and then by place in the file.
     """
-    small = (F.col("_metadata.file_size") <= small_file_bytes) & ~F.col("_metadata.file_name").rlike(
-        _COMPRESSED_NAME
-    )
+    compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    small = ~compressed & (F.col("_metadata.file_size") <= small_file_bytes)
     records = _split_small_files(spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(small))
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~small)
     if not lines.isEmpty():
@@ -64,36 +65,31 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     A line with an odd number of quotes toggles between outside and inside a quoted field. Both running
     counts are taken within each block of a file, and then raised by the totals of the blocks before it.
     """
-    lines = materialize(
-        lines.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").alias("line"),
-            (F.regexp_count("value", F.lit('"')) % 2).alias("toggle"),
-        )
+    placed = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line"),
+        (csv_text.count_character(F.col("value"), '"') % 2).alias("toggle"),
     )
+    in_block = Window.partitionBy("file", "block").orderBy("read_order")
+    running = {"lines": F.row_number().over(in_block), "toggles": F.sum("toggle").over(in_block)}
+    counted = materialize(placed.withColumns(running))
+
     in_file = Window.partitionBy("file").orderBy("block")
-    blocks = (
-        lines.groupBy("file", "block")
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum("toggle").alias("toggles"),
-            F.min_by("line", "read_order").alias("first_line"),
-        )
-        .select(
-            "file",
-            "block",
-            F.first("first_line").over(in_file).alias("csv_header"),
-            (F.sum("lines").over(in_file) - F.col("lines")).alias("lines_before"),
-            (F.sum("toggles").over(in_file) - F.col("toggles")).alias("toggles_before"),
-        )
+    totals = counted.groupBy("file", "block").agg(
+        F.max("lines").alias("lines"),
+        F.max("toggles").alias("toggles"),
+        F.collect_list(F.when(F.col("lines") == 1, F.col("line")))[0].alias("first_line"),
     )
-    in_block = Window.partitionBy("file", "block").orderBy("read_order")
-    counted = lines.withColumns(
-        {"lines": F.row_number().over(in_block), "toggles": F.sum("toggle").over(in_block)}
+    blocks = totals.select(
+        "file",
+        "block",
+        F.first("first_line").over(in_file).alias("csv_header"),
+        (F.sum("lines").over(in_file) - F.col("lines")).alias("lines_before"),
+        (F.sum("toggles").over(in_file) - F.col("toggles")).alias("toggles_before"),
     )
-    return counted.join(blocks, ["file", "block"]).selectExpr(
+    return counted.join(broadcast_if_small(materialize(blocks)), ["file", "block"]).selectExpr(
         "file",
         "csv_header",
         "line",
@@ -104,16 +100,20 @@ def _number_lines(lines: DataFrame) -> DataFrame:
 
 
 def _rejoin_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Glue together the lines of each record that has a line break in a quoted field."""
+    """Glue together the lines of each record that has a line break in a quoted field.
+
+    A stray quote would turn the rest of a file into one record, so a record's size is checked first.
+    """
     is_whole = (F.col("toggle") == 0) & (F.col("toggles") % 2 == 0)
     whole = lines.where(is_whole).selectExpr("file", "csv_header", "position", "line AS csv_record")
+    pieces = materialize(lines.where(~is_whole)).groupBy("file", "csv_header", F.expr("(toggles + 1) DIV 2"))
+    start = F.min("position").alias("position")
+    sizes = pieces.agg(start, F.sum(F.octet_length("line")).alias("bytes"), F.sum("toggle").alias("toggles"))
+    if runaway := sizes.where(f"bytes > {MAX_RECORD_BYTES} OR toggles = 1").first():
+        raise ValueError(f"A quote in line {runaway.position + 1} of {runaway.file} is not closed.")
     in_order = F.array_sort(F.collect_list(F.struct("position", "line")))
-    glued = (
-        lines.where(~is_whole)
-        .groupBy("file", "csv_header", F.expr("(toggles + 1) DIV 2").alias("toggle_pair"))
-        .agg(F.min("position").alias("position"), F.array_join(in_order["line"], "\n").alias("csv_record"))
-    )
-    return whole.unionByName(glued.drop("toggle_pair"))
+    glued = pieces.agg(start, F.array_join(in_order["line"], "\n").alias("csv_record"))
+    return whole.union(glued.select(whole.columns))
 
 
 def is_blank() -> Column:

@@ -52,6 +52,12 @@ def test_a_large_file_is_split_even_inside_quoted_line_breaks(spark, tmp_path):
         assert in_input_order(csv_files.read_records(spark, str(tmp_path), 700), ["n", "text"]) == rows
 
 
+def test_an_unclosed_quote_in_a_large_file_is_an_error(spark, tmp_path):
+    (tmp_path / "torn.csv").write_text('a\nfine\n"torn\nswallowed\n')
+    with pytest.raises(ValueError, match="line 3 of .*torn.csv"):
+        csv_files.read_records(spark, str(tmp_path), small_file_bytes=0)
+
+
 def test_a_very_long_field_is_kept_whole(spark, tmp_path):
     text = 'say "hi",\n' * 100_000
     (tmp_path / "long.csv").write_text("a,b\n" + csv_line([text, "1"]))
