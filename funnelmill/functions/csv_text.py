@@ -15,9 +15,11 @@ MISSING_VALUE_TOKENS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# Possessive quantifiers keep matching linear in time and flat in stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
+# A quote opens a quoted field only at the start of a field. Possessive quantifiers keep matching linear
+# in time and flat in stack, however long a field is.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
+_RECORD = rf'((?:[^"\n]++|(?<![^,\n]){_QUOTED}|")*+)(?:\n|\z)'
 
 
 def split_records(file_text: Column) -> Column:
@@ -32,7 +34,7 @@ def first_record(file_text: Column) -> Column:
 
 def without_line_end(line: Column) -> Column:
     """A line without the carriage return that a CRLF file leaves at its end."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
 
 
 def _unquote(field: Column) -> Column:
@@ -40,10 +42,11 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def split_fields(record: Column) -> Column:
-    """The unquoted fields of a record as an array. A trailing empty field is a field."""
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))
+def split_fields(line: Column) -> Column:
+    """The unquoted fields of a line as an array. A trailing empty field is a field."""
+    text = without_line_end(line)
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(text, ","))
 
 
 def count_character(text: Column, character: str) -> Column:
@@ -53,20 +56,15 @@ def count_character(text: Column, character: str) -> Column:
 
 def count_fields(record: Column) -> Column:
     """The size of :func:`split_fields`, found without building the fields."""
-    quoted = F.regexp_count(F.concat(record, F.lit(",")), F.lit(f"{_FIELD},"))
+    quoted = F.regexp_count(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
     return F.when(record.contains('"'), quoted).otherwise(count_character(record, ",") + 1)
 
 
 def field_positions(header_names: Column, wanted: Sequence[str]) -> Column:
-    """The position of each ``wanted`` name in a header, from 1; 0 for a name that the header lacks."""
-    return F.transform(F.lit(list(wanted)), lambda name: F.array_position(header_names, name).cast("int"))
+    """The index of each ``wanted`` name in a header; -1 for a name that the header lacks."""
+    return F.transform(F.lit(list(wanted)), lambda name: F.array_position(header_names, name).cast("int") - 1)
 
 
-def pick_fields(fields: Column, positions: Column) -> Column:
-    """The fields at ``positions``; null where there is none, or where it spells a missing value."""
-
-    def value_at(position: Column) -> Column:
-        field = F.get(fields, position - 1)
-        return F.when(~field.isin(*MISSING_VALUE_TOKENS), field)
-
-    return F.transform(positions, value_at)
+def null_if_missing(field: Column) -> Column:
+    """A field, or null if it spells a missing value."""
+    return F.when(~field.isin(*MISSING_VALUE_TOKENS), field)

@@ -54,7 +54,7 @@ def land_csv(warehouse: Warehouse, table: Table, path: str) -> int:
 
 
 def _audit(records: DataFrame) -> DataFrame:
-    rejected = F.when(csv_files.surplus_fields() > 0, F.col("csv_record")).alias("rejected_record")
+    rejected = F.when(csv_files.is_over_long(), F.col("csv_record")).alias("rejected_record")
     filled = records.where(~csv_files.is_blank())
     return filled.groupBy("seq.file", "csv_header", rejected).agg(F.count("*").alias("records"))
 

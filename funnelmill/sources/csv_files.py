@@ -121,14 +121,16 @@ def is_blank() -> Column:
     return F.col("csv_record").isin("", "\r")
 
 
-def surplus_fields() -> Column:
-    """How many more fields a record has than its header. Records with a surplus are rejected."""
-    return csv_text.count_fields(F.col("csv_record")) - csv_text.count_fields(F.col("csv_header"))
+def is_over_long() -> Column:
+    """Whether a record has more fields than its header. Such records are rejected."""
+    record, width = F.col("csv_record"), csv_text.count_fields(F.col("csv_header"))
+    # Counting commas is cheap and clears nearly every record.
+    return (csv_text.count_character(record, ",") >= width) & (csv_text.count_fields(record) > width)
 
 
 def header_names() -> Column:
     """The column names in a record's header, as an array."""
-    return csv_text.split_fields(csv_text.without_line_end(F.col("csv_header")))
+    return csv_text.split_fields(F.col("csv_header"))
 
 
 def bind_columns(
@@ -142,12 +144,11 @@ def bind_columns(
     names = columns if isinstance(columns, Mapping) else {name: name for name in columns}
     carried = [name for name in records.columns if name not in ("csv_header", "csv_record")]
     layout = _layout(records if headers is None else headers, list(names))
-    fields = csv_text.split_fields(csv_text.without_line_end(F.col("csv_record")))
+    values = F.transform(csv_text.split_fields(F.col("csv_record")), csv_text.null_if_missing)
     # Going through a generator makes Spark split each record once, not again for the filter below.
-    split = F.inline(F.array(F.struct(layout.alias("_layout"), fields.alias("_fields"))))
-    accepted = records.where(~is_blank()).select(*carried, split).where("size(_fields) <= _layout.width")
-    picked = accepted.withColumn("_values", csv_text.pick_fields(F.col("_fields"), F.col("_layout.positions")))
-    bound = picked.selectExpr(*carried, *(f"get(_values, {index})" for index in range(len(names))))
+    split = F.inline(F.array(F.struct(layout.alias("_layout"), values.alias("_values"))))
+    accepted = records.where(~is_blank()).select(*carried, split).where("size(_values) <= _layout.width")
+    bound = accepted.selectExpr(*carried, *(f"get(_values, get(_layout.positions, {n}))" for n in range(len(names))))
     return bound.toDF(*carried, *names.values())
 
 

@@ -93,7 +93,7 @@ def land_records(warehouse: Warehouse, records: DataFrame, interval: str | None
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch, partition = batch.withColumn("batch_id", F.lit(batch_id)), str(batch_id)
         accepted = csv_files.bind_columns(batch, RAW_FUNNEL.columns)
-        rejected = batch.where(csv_files.surplus_fields() > 0)
+        rejected = batch.where(csv_files.is_over_long())
         writes = [
             lambda: warehouse.reload_partition(FUNNEL_FEED, partition, accepted),
             lambda: warehouse.reload_partition(FUNNEL_FEED_REJECTS, partition, rejected),
