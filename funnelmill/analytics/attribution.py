@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.analytics.leads import TOUCH_ORDER, dated
@@ -57,35 +57,35 @@ def _journey_steps(leads: DataFrame, large_group_rows: int) -> DataFrame:
     return steps.where("finished IS NOT TRUE").withColumn("source", F.col("previous.channel"))
 
 
-def markov_attribution(leads: DataFrame, large_group_rows: int = LARGE_GROUP_ROWS) -> DataFrame:
-    """Credit channels by the share of conversions that a first-order Markov chain loses without them.
+def _removal_losses(moves: DataFrame) -> DataFrame:
+    """For each ``channel``, its own ``successes`` and the successful journeys ``lost`` if it were removed.
 
-    Removing a channel loses the journeys that reach it and would succeed from there. Their number is the
+    Those are the journeys that reach the channel and would succeed from there. Their number is the
     channel's visits, divided by the visits per journey that gets there, times the chance of success from
     it. So one table of expected visits serves all channels, and no chain is solved twice.
     """
+    channels = moves.groupBy("target").agg(F.sum("moves").alias("seen"), F.sum("successes").alias("successes"))
+    leaving = moves.join(channels.selectExpr("target AS source", "seen"), "source")
+    later_visits = expected_visits(leaving.withColumn("probability", ratio("moves", "seen")))
+    visits = later_visits.union(channels.selectExpr("target AS source", "target", "1D AS visits"))
+
+    def own(name: str) -> Column:
+        return F.when(F.col("source") == F.col("target"), F.col(name))
+
+    reaching = F.max(own("seen")) / F.sum(own("visits"))
+    chance = F.sum(F.col("visits") * ratio("successes", "seen"))
+    by_channel = visits.join(channels, "target").groupBy(F.col("source").alias("channel"))
+    return by_channel.agg(F.max(own("successes")).alias("successes"), (reaching * chance).alias("lost"))
+
+
+def markov_attribution(leads: DataFrame, large_group_rows: int = LARGE_GROUP_ROWS) -> DataFrame:
+    """Credit channels by the share of conversions that a first-order Markov chain loses without them."""
     steps = _journey_steps(leads, large_group_rows)
-    moves = materialize(
-        steps.groupBy("source", F.col("channel").alias("target")).agg(
-            F.count("*").alias("moves"), F.count_if("converted_to_mql").alias("successes")
-        )
-    )
-    channels = moves.groupBy(F.col("target").alias("channel")).agg(
-        F.sum("moves").alias("seen"), F.sum("successes").alias("successes")
-    )
-    leaving = moves.drop("successes").join(channels, F.expr("source = channel"))
-    later = expected_visits(leaving.withColumn("probability", ratio("moves", "seen")))
-    visits = later.union(channels.selectExpr("channel AS source", "channel AS target", "1D AS visits"))
-    outlook = (
-        visits.join(channels.withColumnRenamed("channel", "target"), "target")
-        .groupBy(F.col("source").alias("channel"))
-        .agg(
-            F.expr("sum(visits * successes / seen) AS chance"),
-            F.expr("max(seen) FILTER (WHERE source = target) / sum(visits) FILTER (WHERE source = target) AS reach"),
-        )
+    moves = steps.groupBy("source", F.col("channel").alias("target")).agg(
+        F.count("*").alias("moves"), F.count_if("converted_to_mql").alias("successes")
     )
-    losses = materialize(outlook.selectExpr("channel", "reach * chance AS lost"))
-    successes, all_lost = moves.agg(F.sum("successes")).scalar(), losses.agg(F.sum("lost")).scalar()
+    losses = materialize(_removal_losses(materialize(moves)))
+    successes, all_lost = (losses.agg(F.sum(name)).scalar() for name in ("successes", "lost"))
     journeys = steps.groupBy("channel").agg(F.count_distinct("contact").alias("journeys"))
     return journeys.join(losses, "channel").select(
         "channel",

@@ -16,6 +16,7 @@ from funnelmill.plans import delivery, replay
 from funnelmill.plans.contract import ContractBroken
 from funnelmill.plans.daily_run import STAGE_NAMES, DailyRun
 from funnelmill.plans.queries import pivoted_targets
+from funnelmill.quality.quarantine import clean_with_quarantine
 from funnelmill.rules import CORRECTED, STANDARD
 from funnelmill.session import build_session
 from funnelmill.sources import datasets
@@ -67,6 +68,12 @@ def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
     run.run(args.stop_after)
 
 
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the clean funnel without its bad rows, so that a corrected run that failed can be resumed."""
+    warehouse = _warehouse(spark, args)
+    clean_with_quarantine(warehouse, warehouse.read(tables.RAW_FUNNEL))
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the published reports to CSV files or to a database, replacing an earlier copy."""
     published = {table: _warehouse(spark, args).published(table) for table in tables.REPORTS}
@@ -176,6 +183,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-id", help="give the id of a stopped run to resume it")
     run.add_argument("--stop-after", choices=STAGE_NAMES, default=STAGE_NAMES[-1])
 
+    command("quarantine", _quarantine, warehouse)
+
     export = command("export", _export, warehouse)
     destination = export.add_mutually_exclusive_group(required=True)
     destination.add_argument("--csv", help="folder that gets one folder per report")

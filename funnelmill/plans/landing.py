@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelmill.functions.measures import sum_where
 from funnelmill.model import BIGINT, TEXT, Field, Table
 from funnelmill.sources import csv_files
 from funnelmill.sources.scratch import scratch_scope
@@ -39,15 +40,13 @@ def land_csv(warehouse: Warehouse, table: Table, path: str) -> int:
     records = csv_files.read_records(warehouse.spark, path)
     audit = audit_table(table)
     warehouse.reload(audit, _audit(records))
-    found, rejected = (
-        warehouse.read(audit)
-        .agg(
-            F.array_distinct(F.flatten(F.collect_set(csv_files.header_names()))),
-            F.zeroifnull(F.sum(F.when(F.col("rejected_record").isNotNull(), F.col("records")))),
-        )
-        .first()
-    )
-    warehouse.replace(table, csv_files.bind_columns(records, _column_names(table, found), warehouse.read(audit)))
+    findings = warehouse.read(audit)
+    found, rejected = findings.agg(
+        F.array_distinct(F.flatten(F.collect_set(csv_files.header_names()))),
+        F.zeroifnull(sum_where(F.isnotnull("rejected_record"), F.col("records"))),
+    ).first()
+    numbered = csv_files.with_seq(records, files=findings)
+    warehouse.replace(table, csv_files.bind_columns(numbered, _column_names(table, found), headers=findings))
     if rejected:
         log.warning("Rejected %d records with more fields than their header; see %s", rejected, warehouse.name(audit))
     return rejected
@@ -56,7 +55,7 @@ def land_csv(warehouse: Warehouse, table: Table, path: str) -> int:
 def _audit(records: DataFrame) -> DataFrame:
     rejected = F.when(csv_files.is_over_long(), F.col("csv_record")).alias("rejected_record")
     filled = records.where(~csv_files.is_blank())
-    return filled.groupBy("seq.file", "csv_header", rejected).agg(F.count("*").alias("records"))
+    return filled.groupBy("file", "csv_header", rejected).agg(F.count("*").alias("records"))
 
 
 def _column_names(table: Table, found: Iterable[str]) -> dict[str, str]:

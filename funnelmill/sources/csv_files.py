@@ -24,6 +24,9 @@ _BYTE_ORDER_MARK = "\ufeff"
 MAX_RECORD_BYTES = 256 * 2**20
 KNOWN_LAYOUTS = 64
 
+# Leaves room for 68 billion lines in each of 134 million files.
+_POSITION_BITS = 36
+
 # Quotes are doubled, spaces are kept, null is an empty field and empty text is a pair of quotes.
 _EXPORT_DIALECT = {
     "header": True,
@@ -35,19 +38,24 @@ _EXPORT_DIALECT = {
 
 
 def read_records(spark: SparkSession, path: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
-    """The records under a file, folder or pattern, as ``seq``, ``csv_header`` and ``csv_record``.
-
-    ``seq`` is a struct that sorts by file path and then by place in the file.
-    """
+    """The records under a file, folder or pattern: ``file``, ``position``, ``csv_header`` and ``csv_record``."""
     compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
     small = ~compressed & (F.col("_metadata.file_size") <= small_file_bytes)
     records = _split_small_files(spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(small))
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~small)
     if not lines.isEmpty():
         records = records.unionByName(_rejoin_quoted_lines(_number_lines(lines)))
-    return records.where("position > 0").select(
-        F.struct("file", "position").alias("seq"), "csv_header", "csv_record"
-    )
+    return records.where("position > 0")
+
+
+def with_seq(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Replace ``file`` and ``position`` with one number, ``seq``, that sorts by path and then by position.
+
+    ``files`` names every ``file``. That list is no longer than the one Spark holds to plan the scan.
+    """
+    ranks = files.agg(F.sort_array(F.collect_set("file")).alias("files")).select(F.posexplode("files"))
+    seq = F.shiftleft(F.col("rank").cast("bigint"), _POSITION_BITS) + F.col("position")
+    return records.join(ranks.toDF("rank", "file"), "file").select(seq.alias("seq"), "csv_header", "csv_record")
 
 
 def _split_small_files(files: DataFrame) -> DataFrame:
@@ -169,7 +177,7 @@ def _layout(headers: DataFrame, wanted: Sequence[str]) -> Column:
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str], infer_types: bool = False) -> DataFrame:
     """The ``columns`` of all accepted records under ``path``, as text or with inferred numeric types."""
-    rows = bind_columns(read_records(spark, path).drop("seq"), columns)
+    rows = bind_columns(read_records(spark, path).drop("file", "position"), columns)
     return with_inferred_types(rows) if infer_types else rows
 
 

@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     """A local session in a zone with daylight saving, which no result may depend on."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.buffer.pageSize": "2m",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "America/Los_Angeles",

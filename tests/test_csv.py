@@ -23,7 +23,8 @@ AWKWARD_CHARACTERS = 'ab ,"\n\r\\#\tç\U0001f600'
 
 
 def in_input_order(records, columns):
-    return [tuple(row) for row in csv_files.bind_columns(records, columns).orderBy("seq").select(columns).collect()]
+    rows = csv_files.bind_columns(csv_files.with_seq(records, files=records), columns)
+    return [tuple(row) for row in rows.orderBy("seq").select(columns).collect()]
 
 
 @pytest.mark.parametrize("small_file_bytes", [0, 2**20], ids=["by line", "whole"])

@@ -7,6 +7,7 @@ import pytest
 from funnelmill import CORRECTED, STANDARD, Warehouse, cli, tables
 from funnelmill.plans.contract import ContractBroken
 from funnelmill.plans.daily_run import STAGE_NAMES, DailyRun
+from funnelmill.quality.quarantine import QUARANTINE
 from tests.support import rows_of, stopping
 
 HEADER = "id,email,last_touch_date,account_last_touch,campaign_last_touch,icp_score,lead_type\n"
@@ -64,6 +65,16 @@ def test_a_broken_export_is_stored_but_never_delivered(run, broken_run, caplog):
     assert "null_last_touch_date_count=1" in caplog.text
 
 
+def test_a_broken_export_can_be_delivered_without_its_quarantined_rows(broken_run):
+    run = replace(broken_run, rules=CORRECTED)
+    with pytest.raises(ContractBroken):
+        run.run()
+    assert cli.main(["quarantine", "--warehouse", run.warehouse.location]) == 0
+    assert run.run()[0] == "check_contract"
+    assert rows_of(run.warehouse.read(QUARANTINE), "id", "reason") == [("x", "bad_last_touch")]
+    assert reports(run.warehouse) == (1, [("autumn", 1)], [("autumn", 1)])
+
+
 def test_a_run_stopped_after_every_stage_does_each_once(run):
     assert [run.run(stop_after=stage) for stage in STAGE_NAMES] == [[stage] for stage in STAGE_NAMES]
     assert run.run() == []
