@@ -22,8 +22,7 @@ def to_local_time(utc_time: Column, zone: str) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end``, negative if ``end`` comes first."""
-    seconds = (end - start).cast("decimal(18,6)")
-    return (seconds * 1_000_000).cast("bigint")
+    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def epoch_micros(time: Column) -> Column:

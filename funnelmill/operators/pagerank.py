@@ -21,7 +21,7 @@ def pagerank(
     A node without outgoing links passes its score evenly to all nodes. Scores sum to 1, and iteration
     stops when a pass changes them by less than ``tolerance`` in total.
     """
-    links = materialize(_sharded(links, links_per_shard))
+    links = materialize(_sharded(materialize(links), links_per_shard))
     nodes = _nodes(links)
     links = broadcast_if_small(links.select("source", "shard", "target", "weight"))
     # Incoming weight is a close first guess, which saves passes.

@@ -84,7 +84,7 @@ def data_folder(data_dir: Path, **rows: Iterable[Mapping]) -> str:
 
 def run_sql(query: str, data_dir: str | Path) -> pa.Table:
     """The result of a DuckDB query over the datasets of a data folder."""
-    with duckdb.connect() as database:
+    with duckdb.connect(config={"temp_directory": ""}) as database:
         for dataset in DATASETS:
             path = Path(data_dir, f"{dataset.name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
