@@ -201,8 +201,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", help="keep running and look for new files this often, such as '5 minutes'")
 
-    query = command("query", _query, data)
-    query.add_argument("name", choices=sorted(find_queries()), metavar="name", help="one of: %(choices)s")
+    query, queries = command("query", _query, data), find_queries()
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name:33} {function.__doc__.splitlines()[0]}" for name, function in queries.items())
+    query.add_argument("name", choices=queries, metavar="name", help="one of the queries below")
     query.add_argument("--output", help="new folder for the result as Parquet")
     return parser
 

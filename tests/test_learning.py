@@ -70,6 +70,14 @@ def test_the_forecast_beats_the_recent_mean(spark, sample_dir):
     assert (result.forecast_leads - result.actual_leads).abs().sum() < (flat - result.actual_leads).abs().sum()
 
 
+def test_the_forecast_repeats_the_weekly_pattern_but_not_a_burst(spark, tmp_path):
+    mondays = [f"2024-02-{day:02d} 12:00:00" for day in (5, 12, 19, 26)]
+    times = mondays * 2 + ["2024-02-14 12:00:00"] * 50 + ["soon", None, "1970-01-01"]
+    rows = [lead(seq, str(seq), touched, account_last_touch=None) for seq, touched in enumerate(times)]
+    result = queries.daily_leads_forecast(spark, data_folder(tmp_path, funnel_raw=rows))
+    assert rows_of(result) == [(None, "A", date(2024, 3, day), 0, 2.0 * (day % 7 == 4)) for day in range(1, 32)]
+
+
 def test_the_forecast_uses_history_alone(spark, sample_dir):
     leads = read_leads(spark, sample_dir)
     history = leads.where(F.to_date("last_touch_date") < CUTOFF)
@@ -90,6 +98,14 @@ def test_every_campaign_is_nearest_to_the_centre_of_its_own_segment(spark, sampl
     assert list(nearest) == list(result.segment)
 
 
+def test_campaigns_with_the_same_mix_share_a_segment(spark, tmp_path):
+    mixes = {"a1": "A" * 10, "a2": "A" * 20, "d1": "D" * 10, "d2": "D" * 12, "odd": "E" * 10, "tiny": "B" * 9}
+    graded = [(campaign, grade) for campaign, grades in mixes.items() for grade in grades]
+    rows = [lead(seq, str(seq), campaign_last_touch=name, icp_score=grade) for seq, (name, grade) in enumerate(graded)]
+    result = queries.campaign_segments(spark, data_folder(tmp_path, funnel_raw=rows)).toPandas()
+    assert sorted(result.groupby("segment").campaign.agg(sorted)) == [["a1", "a2"], ["d1", "d2"], ["odd"]]
+
+
 def test_recommendations_beat_the_biggest_campaigns_on_later_conversions(spark, sample_dir):
     leads = table("dated_leads", sample_dir).dropna(subset=["contact", "campaign"])
     earlier, later = leads[leads.day < CUTOFF], leads[leads.day.between(CUTOFF, date(2024, 3, 14))]
