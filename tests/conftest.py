@@ -14,13 +14,12 @@ from tests.support import data_folder, spark_settings
 def spark(tmp_path_factory):
     """A local session in a zone with daylight saving, which no result may depend on.
 
-    The JVM is tuned for thousands of tiny jobs.
+    The other settings suit thousands of tiny jobs.
     """
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.buffer.pageSize": "2m",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "6g",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",
