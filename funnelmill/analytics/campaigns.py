@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelmill.analytics.leads import dated
 from funnelmill.functions.measures import ratio
-from funnelmill.operators.joins import join_groups
+from funnelmill.operators.joins import broadcast_if_small, join_groups
 from funnelmill.operators.overlap import overlapping_sets
 from funnelmill.operators.pagerank import pagerank
 from funnelmill.operators.ranking import best_first
@@ -32,9 +32,9 @@ def top_per_account_month(leads: DataFrame, places: int = CORRECTED.ranking_size
 
 def mql_lift(leads: DataFrame) -> DataFrame:
     """Each campaign's MQLs against those that its mix of grades would give at the overall rates."""
-    cells = leads.groupBy("campaign", "icp_score").agg(*stage_counts())
+    cells = materialize(leads.groupBy("campaign", "icp_score").agg(*stage_counts()))
     rates = cells.groupBy("icp_score").agg(ratio(F.sum("mqls"), F.sum("leads")).alias("grade_rate"))
-    rated = join_groups(cells.where("campaign IS NOT NULL"), rates, ["icp_score"])
+    rated = join_groups(cells.where("campaign IS NOT NULL"), broadcast_if_small(rates), ["icp_score"])
     campaigns = rated.groupBy("campaign").agg(
         F.sum("leads").alias("leads"),
         F.sum("mqls").alias("mqls"),

@@ -17,12 +17,14 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 _FIELD_OVERHEAD_BYTES = 16
 
 
-def broadcast_if_small(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark stored ``keys`` for broadcast if their measured size allows it; otherwise the join shuffles."""
-    widths = [F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in keys.columns]
-    row_bytes = sum(widths, F.lit(_FIELD_OVERHEAD_BYTES * len(widths)))
-    size = keys.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-    return F.broadcast(keys) if size <= max_bytes else keys
+def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a join side for broadcast if its measured size allows it; otherwise the join shuffles.
+
+    Measuring reads the side once more, so it should be stored or cheap to compute.
+    """
+    widths = [f"zeroifnull(octet_length(string(`{name}`))) + {_FIELD_OVERHEAD_BYTES}" for name in side.columns]
+    size = side.selectExpr(f"zeroifnull(sum({' + '.join(widths)}))").first()[0]
+    return F.broadcast(side) if size <= max_bytes else side
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelmill.operators.joins import LARGE_GROUP_ROWS, join_groups
+from funnelmill.operators.joins import LARGE_GROUP_ROWS, broadcast_if_small, join_groups
 from funnelmill.sources.scratch import materialize
 
 # A whole number is resolved in three steps, from its high bits to its low ones.
@@ -38,7 +38,7 @@ def rows_at_positions(
         scope, band = [*keys, *bands], f"_band_{len(bands)}"
         rows = rows.withColumn(band, F.shiftright(F.col(name).cast("bigint"), shift))
         wanted = materialize(_locate(wanted, rows, scope, band))
-        rows = join_groups(rows, wanted, [*scope, band], "semi")
+        rows = join_groups(rows, broadcast_if_small(wanted), [*scope, band], "semi")
         bands.append(band)
     numbered = rows.withColumn("_place", F.row_number().over(Window.partitionBy(*keys, *bands).orderBy(*order)))
     return join_groups(wanted, numbered, [*keys, *bands, "_place"]).drop(*bands, "_place", "_size")
