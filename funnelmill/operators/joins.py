@@ -48,10 +48,10 @@ def join_salted(
     """
     keys = [name for name in sizes.columns if name != "count"]
     salts = F.ceil(F.col("count") / large_group_rows).alias("_salts")
-    hot = materialize(sizes.where(F.col("count") > large_group_rows).select(*keys, salts))
+    hot = sizes.where(F.col("count") > large_group_rows).select(*keys, salts)
     if hot.isEmpty():
         return rows.join(lookup, keys, how)
-    hot, salts = broadcast_if_small(hot), F.ifnull("_salts", F.lit(1))
+    hot, salts = broadcast_if_small(materialize(hot)), F.ifnull("_salts", F.lit(1))
     dealt = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
     copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

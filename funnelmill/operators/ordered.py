@@ -19,7 +19,13 @@ def by_group_size(
     rows: DataFrame, key: str, ordinary: Transform, large: Transform, large_group_rows: int = LARGE_GROUP_ROWS
 ) -> DataFrame:
     """Apply ``large`` to the groups of the non-null ``key`` that are large, and ``ordinary`` to the rest."""
-    rows = materialize(rows)
+    return split_by_group_size(materialize(rows), key, ordinary, large, large_group_rows)
+
+
+def split_by_group_size(
+    rows: DataFrame, key: str, ordinary: Transform, large: Transform, large_group_rows: int = LARGE_GROUP_ROWS
+) -> DataFrame:
+    """:func:`by_group_size` for rows that are stored already, so that they can be read more than once."""
     large_keys = materialize(rows.groupBy(key).count().where(F.col("count") > large_group_rows).select(key))
     if large_keys.isEmpty():
         return ordinary(rows)
@@ -70,20 +76,23 @@ def with_earlier_maxima(
     )
 
 
+def chunked_earlier_sum(rows: DataFrame, key: str, order: Sequence[str], name: str, value: Column) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of a large group; 0 on its first row."""
+    return _accumulate_in_chunks(
+        rows, key, order, {name: value}, F.sum, lambda carried, local: F.zeroifnull(carried) + F.zeroifnull(local)
+    )
+
+
 def number_rows(
     rows: DataFrame, key: str, order: Sequence[str], name: str, large_group_rows: int = LARGE_GROUP_ROWS
 ) -> DataFrame:
     """Add each row's number within its group, from 1, as ``row_number`` would. ``order`` must be unique."""
     number = F.row_number().over(Window.partitionBy(key).orderBy(*order)).cast("bigint")
-
-    def next_after(carried: Column, local: Column) -> Column:
-        return F.zeroifnull(carried) + F.zeroifnull(local) + 1
-
     return by_group_size(
         rows,
         key,
         lambda ordinary: ordinary.withColumn(name, number),
-        lambda large: _accumulate_in_chunks(large, key, order, {name: F.lit(1)}, F.sum, next_after),
+        lambda large: chunked_earlier_sum(large, key, order, name, F.lit(1)).withColumn(name, F.col(name) + 1),
         large_group_rows,
     )
 
