@@ -17,19 +17,22 @@ MISSING_VALUE_TOKENS = (
 
 # A quote opens a quoted field only at the start of a field. Possessive quantifiers keep matching linear
 # in time and flat in stack, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
-_RECORD = rf'((?:[^"\n]++|(?<![^,\n]){_QUOTED}|")*+)(?:\n|\z)'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD_AND_COMMA = rf'((?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+),'
+_LEFT_OPEN = rf'\A(?:{_FIELD_AND_COMMA})*+"{_INSIDE_QUOTES}\z'
 
+_BYTE_ORDER_MARK = "\ufeff"
 
-def split_records(file_text: Column) -> Column:
-    """The lines of a file as an array; a line break inside quotes ends nothing."""
-    return F.regexp_extract_all(file_text, F.lit(_RECORD))
 
+def ends_inside_quotes(line: Column, *, starts_inside: bool) -> Column:
+    """Whether a quoted field is open at the end of a line."""
+    text = F.concat(F.lit('"'), line) if starts_inside else line
+    return F.when(line.contains('"'), F.regexp_like(text, F.lit(_LEFT_OPEN))).otherwise(starts_inside)
 
-def first_record(file_text: Column) -> Column:
-    """The first element of :func:`split_records`, found without splitting the rest."""
-    return F.regexp_extract(file_text, _RECORD, 1)
+
+def without_byte_order_mark(header: Column) -> Column:
+    """A file's first line without the mark that some programs put before it."""
+    return F.ltrim(header, F.lit(_BYTE_ORDER_MARK))
 
 
 def without_line_end(line: Column) -> Column:
@@ -37,15 +40,21 @@ def without_line_end(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
 
 
+def _terminated(record: Column) -> Column:
+    """A record with a comma after its last field too, and before that a closing quote if one is missing."""
+    return F.concat(record, F.when(ends_inside_quotes(record, starts_inside=False), '",').otherwise(","))
+
+
 def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """What stands between a field's quotes, followed by anything after the closing one."""
+    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_INSIDE_QUOTES})"(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
 def split_fields(line: Column) -> Column:
     """The unquoted fields of a line as an array. A trailing empty field is a field."""
     text = without_line_end(line)
-    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    fields = F.regexp_extract_all(_terminated(text), F.lit(_FIELD_AND_COMMA))
     return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(text, ","))
 
 
@@ -56,7 +65,7 @@ def count_character(text: Column, character: str) -> Column:
 
 def count_fields(record: Column) -> Column:
     """The size of :func:`split_fields`, found without building the fields."""
-    quoted = F.regexp_count(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    quoted = F.regexp_count(_terminated(record), F.lit(_FIELD_AND_COMMA))
     return F.when(record.contains('"'), quoted).otherwise(count_character(record, ",") + 1)
 
 

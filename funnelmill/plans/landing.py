@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from funnelmill.functions.measures import sum_where
 from funnelmill.model import BIGINT, TEXT, Field, Table
 from funnelmill.sources import csv_files
+from funnelmill.sources.csv_records import read_records
 from funnelmill.sources.scratch import scratch_scope
 from funnelmill.sources.warehouse import Warehouse
 
@@ -37,7 +38,7 @@ def land_csv(warehouse: Warehouse, table: Table, path: str) -> int:
     The table gets its declared columns, null where a file lacks them, and then every other column that
     some header names. Rejected records are logged and kept in the :func:`audit_table`.
     """
-    records = csv_files.read_records(warehouse.spark, path)
+    records = read_records(warehouse.spark, path)
     audit = audit_table(table)
     warehouse.reload(audit, _audit(records))
     findings = warehouse.read(audit)
@@ -45,8 +46,7 @@ def land_csv(warehouse: Warehouse, table: Table, path: str) -> int:
         F.array_distinct(F.flatten(F.collect_set(csv_files.header_names()))),
         F.zeroifnull(sum_where(F.isnotnull("rejected_record"), F.col("records"))),
     ).first()
-    numbered = csv_files.with_seq(records, files=findings)
-    warehouse.replace(table, csv_files.bind_columns(numbered, _column_names(table, found), headers=findings))
+    warehouse.replace(table, csv_files.bind_columns(records.drop("file"), _column_names(table, found), findings))
     if rejected:
         log.warning("Rejected %d records with more fields than their header; see %s", rejected, warehouse.name(audit))
     return rejected

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from funnelmill.operators.rows import calendar_values
 from funnelmill.sources.scratch import scratch_folder
 
-# A file is restored in parts of at most this many records, so no task writes or reads a large one alone.
-RECORDS_PER_PART = 40_000
-
 
 def export_dates(archive: DataFrame) -> list[date]:
     """The days for which the archive holds an export, oldest first."""
@@ -28,14 +25,16 @@ def _sortable(number: Column) -> Column:
     return F.lpad((number.cast("decimal(20,0)") + F.expr(f"{2**63}BD")).cast("string"), 20, "0")
 
 
-def restore_files(export: DataFrame, records_per_part: int = RECORDS_PER_PART) -> str:
+def restore_files(export: DataFrame) -> str:
     """Write the records of one archived export back to CSV files in a new scratch folder, and return it.
 
     The text is unchanged, every part starts with its header, and the paths sort by ``file_no`` and
     ``seq``, so the order in which the records were exported is the order in which they are loaded.
+    Range partitioning cuts large files into parts of a task's size, whatever gaps ``seq`` has.
     """
     file_no = F.col("file_no") if "file_no" in export.columns else F.lit(0)
-    banded = export.withColumns({"file_no": file_no, "band": F.expr(f"seq DIV {records_per_part}")})
+    ranged = export.withColumn("file_no", file_no).repartitionByRange("file_no", "seq")
+    banded = ranged.withColumn("band", F.spark_partition_id())
     in_band = Window.partitionBy("file_no", "band").orderBy("seq")
     marked = banded.withColumn("opens", ~F.equal_null(F.lag("csv_header").over(in_band), F.col("csv_header")))
     first_seq = F.max(F.when(F.col("opens"), F.col("seq"))).over(in_band)

@@ -1,32 +1,22 @@
 """Reading and writing comma-separated UTF-8 files with headers.
 
-Reading has two steps. :func:`read_records` cuts files into records, each with its file's header and its
+Reading has two steps. ``read_records`` cuts files into records, each with its file's header and its
 place in the input. :func:`bind_columns` turns records into columns; streams and archives share it.
 """
 
 from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelmill.functions import csv_text
 from funnelmill.operators.inference import with_inferred_types
-from funnelmill.operators.joins import broadcast_if_small
-from funnelmill.sources.scratch import materialize
+from funnelmill.sources.csv_records import read_records
 
-# A plain file up to this size is cut into records by one task. Any other is read line by line.
-SMALL_FILE_BYTES = 32 * 2**20
-_COMPRESSED_NAME = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
-_BYTE_ORDER_MARK = "\ufeff"
-
-MAX_RECORD_BYTES = 256 * 2**20
 KNOWN_LAYOUTS = 64
 
-# Leaves room for 68 billion lines in each of 134 million files.
-_POSITION_BITS = 36
-
 # Quotes are doubled, spaces are kept, null is an empty field and empty text is a pair of quotes.
 _EXPORT_DIALECT = {
     "header": True,
@@ -37,93 +27,6 @@ _EXPORT_DIALECT = {
 }
 
 
-def read_records(spark: SparkSession, path: str, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
-    """The records under a file, folder or pattern: ``file``, ``position``, ``csv_header`` and ``csv_record``."""
-    compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
-    small = ~compressed & (F.col("_metadata.file_size") <= small_file_bytes)
-    records = _split_small_files(spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(small))
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~small)
-    if not lines.isEmpty():
-        records = records.unionByName(_rejoin_quoted_lines(_number_lines(lines)))
-    return records.where("position > 0")
-
-
-def with_seq(records: DataFrame, files: DataFrame) -> DataFrame:
-    """Replace ``file`` and ``position`` with one number, ``seq``, that sorts by path and then by position.
-
-    ``files`` names every ``file``. That list is no longer than the one Spark holds to plan the scan.
-    """
-    ranks = files.agg(F.sort_array(F.collect_set("file")).alias("files")).select(F.posexplode("files"))
-    seq = F.shiftleft(F.col("rank").cast("bigint"), _POSITION_BITS) + F.col("position")
-    return records.join(ranks.toDF("rank", "file"), "file").select(seq.alias("seq"), "csv_header", "csv_record")
-
-
-def _split_small_files(files: DataFrame) -> DataFrame:
-    text = F.ltrim(F.col("value"), F.lit(_BYTE_ORDER_MARK))
-    headed = files.select(
-        F.col("_metadata.file_path").alias("file"), csv_text.first_record(text).alias("csv_header"), "value"
-    )
-    records = F.posexplode(csv_text.split_records(text)).alias("position", "csv_record")
-    return headed.select("file", "csv_header", records).withColumn("position", F.col("position").cast("long"))
-
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Give each line its file's header, its position, and the number of quote toggles through it.
-
-    A line with an odd number of quotes toggles between outside and inside a quoted field. Both running
-    counts are taken within each block of a file, and then raised by the totals of the blocks before it.
-    """
-    placed = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line"),
-        (csv_text.count_character(F.col("value"), '"') % 2).alias("toggle"),
-    )
-    in_block = Window.partitionBy("file", "block").orderBy("read_order")
-    running = {"lines": F.row_number().over(in_block), "toggles": F.sum("toggle").over(in_block)}
-    counted = materialize(placed.withColumns(running))
-
-    in_file = Window.partitionBy("file").orderBy("block")
-    totals = counted.groupBy("file", "block").agg(
-        F.max("lines").alias("lines"),
-        F.max("toggles").alias("toggles"),
-        F.collect_list(F.when(F.col("lines") == 1, F.col("line")))[0].alias("first_line"),
-    )
-    blocks = totals.select(
-        "file",
-        "block",
-        F.first("first_line").over(in_file).alias("csv_header"),
-        (F.sum("lines").over(in_file) - F.col("lines")).alias("lines_before"),
-        (F.sum("toggles").over(in_file) - F.col("toggles")).alias("toggles_before"),
-    )
-    return counted.join(broadcast_if_small(materialize(blocks)), ["file", "block"]).selectExpr(
-        "file",
-        "csv_header",
-        "line",
-        "toggle",
-        "lines_before + lines - 1 AS position",
-        "toggles_before + toggles AS toggles",
-    )
-
-
-def _rejoin_quoted_lines(lines: DataFrame) -> DataFrame:
-    """Glue together the lines of each record that has a line break in a quoted field.
-
-    A stray quote would turn the rest of a file into one record, so a record's size is checked first.
-    """
-    is_whole = (F.col("toggle") == 0) & (F.col("toggles") % 2 == 0)
-    whole = lines.where(is_whole).selectExpr("file", "csv_header", "position", "line AS csv_record")
-    pieces = materialize(lines.where(~is_whole)).groupBy("file", "csv_header", F.expr("(toggles + 1) DIV 2"))
-    start = F.min("position").alias("position")
-    sizes = pieces.agg(start, F.sum(F.octet_length("line")).alias("bytes"), F.sum("toggle").alias("toggles"))
-    if runaway := sizes.where(f"bytes > {MAX_RECORD_BYTES} OR toggles = 1").first():
-        raise ValueError(f"A quote in line {runaway.position + 1} of {runaway.file} is not closed.")
-    in_order = F.array_sort(F.collect_list(F.struct("position", "line")))
-    glued = pieces.agg(start, F.array_join(in_order["line"], "\n").alias("csv_record"))
-    return whole.union(glued.select(whole.columns))
-
-
 def is_blank() -> Column:
     """Whether a record is empty apart from its line end. Such records are skipped."""
     return F.col("csv_record").isin("", "\r")
@@ -131,14 +34,18 @@ def is_blank() -> Column:
 
 def is_over_long() -> Column:
     """Whether a record has more fields than its header. Such records are rejected."""
-    record, width = F.col("csv_record"), csv_text.count_fields(F.col("csv_header"))
+    record, width = F.col("csv_record"), csv_text.count_fields(_header())
     # Counting commas is cheap and clears nearly every record.
     return (csv_text.count_character(record, ",") >= width) & (csv_text.count_fields(record) > width)
 
 
 def header_names() -> Column:
     """The column names in a record's header, as an array."""
-    return csv_text.split_fields(F.col("csv_header"))
+    return csv_text.split_fields(_header())
+
+
+def _header() -> Column:
+    return csv_text.without_byte_order_mark(F.col("csv_header"))
 
 
 def bind_columns(
@@ -177,7 +84,7 @@ def _layout(headers: DataFrame, wanted: Sequence[str]) -> Column:
 
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str], infer_types: bool = False) -> DataFrame:
     """The ``columns`` of all accepted records under ``path``, as text or with inferred numeric types."""
-    rows = bind_columns(read_records(spark, path).drop("file", "position"), columns)
+    rows = bind_columns(read_records(spark, path).drop("file", "seq"), columns)
     return with_inferred_types(rows) if infer_types else rows
 
 

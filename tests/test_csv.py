@@ -3,8 +3,11 @@
 The file contents are made up for the tests, and some are malformed on purpose.
 """
 
+import csv
 import gzip
+import io
 from datetime import date
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -12,8 +15,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from funnelmill.plans.landing import audit_table, land_csv
-from funnelmill.sources import csv_files
+from funnelmill.sources import csv_files, csv_records
 from funnelmill.sources.csv_archive import restore_files
+from funnelmill.sources.csv_records import read_records
 from funnelmill.sources.datasets import FUNNEL_ARCHIVE
 from funnelmill.tables import RAW_FUNNEL
 from tests.odd_data import csv_line
@@ -23,17 +27,16 @@ AWKWARD_CHARACTERS = 'ab ,"\n\r\\#\tç\U0001f600'
 
 
 def in_input_order(records, columns):
-    rows = csv_files.bind_columns(csv_files.with_seq(records, files=records), columns)
+    rows = csv_files.bind_columns(records, columns)
     return [tuple(row) for row in rows.orderBy("seq").select(columns).collect()]
 
 
-@pytest.mark.parametrize("small_file_bytes", [0, 2**20], ids=["by line", "whole"])
-def test_fields_bind_to_the_header_of_their_own_file(spark, tmp_path, small_file_bytes):
+def test_fields_bind_to_the_header_of_their_own_file(spark, tmp_path):
     (tmp_path / "1.csv").write_bytes('\ufeffa,b\n1,"x,""y""\nz"\n\nNA, NA\nshort\n1,2,\n"",back\\\n \n'.encode())
     (tmp_path / "2.csv").write_bytes(b'"b",other,a\r\n2,?,"in\r\nside"\r\n\r\n"null",?,last')
     (tmp_path / "3.csv.gz").write_bytes(gzip.compress(b'b\n"zip\nped"\n'))
     (tmp_path / "4.csv").write_bytes(b"")
-    assert in_input_order(csv_files.read_records(spark, str(tmp_path), small_file_bytes), ["a", "b"]) == [
+    assert in_input_order(read_records(spark, str(tmp_path)), ["a", "b"]) == [
         ("1", 'x,"y"\nz'),
         (None, " NA"),
         ("short", None),
@@ -50,13 +53,54 @@ def test_a_large_file_is_split_even_inside_quoted_line_breaks(spark, tmp_path):
     rows = [(str(n), "".join(random.choices(AWKWARD_CHARACTERS, k=random.choice((1, 9, 900))))) for n in range(300)]
     (tmp_path / "large.csv").write_bytes("".join(csv_line(row) + "\r\n" for row in [("n", "text"), *rows]).encode())
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
-        assert in_input_order(csv_files.read_records(spark, str(tmp_path), 700), ["n", "text"]) == rows
+        assert in_input_order(read_records(spark, str(tmp_path)), ["n", "text"]) == rows
 
 
-def test_an_unclosed_quote_in_a_large_file_is_an_error(spark, tmp_path):
+def test_an_unclosed_quote_that_would_swallow_lines_is_an_error(spark, tmp_path):
     (tmp_path / "torn.csv").write_text('a\nfine\n"torn\nswallowed\n')
     with pytest.raises(ValueError, match="line 3 of .*torn.csv"):
-        csv_files.read_records(spark, str(tmp_path), small_file_bytes=0)
+        read_records(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("compressed, block_bytes", [(False, 2**20), (True, 2**20), (False, 7)])
+def test_size_and_compression_change_neither_rows_nor_rejects(spark, warehouse, tmp_path, compressed, block_bytes):
+    texts = [
+        '"two\nlines",id,email\nx,1,a\nx,2,b\n',
+        'id,email\n3,5" nail\n4,c\n5,7" nail\n6,d,surplus\n',
+        'id,email\n7,5" nail\n8,"e"f\n',
+        'id,email\n9,"torn, too',
+        "\N{BYTE ORDER MARK}" + '"id",email\n10,g\n',
+    ]
+    (tmp_path / "export").mkdir()
+    for number, text in enumerate(texts):
+        name, data = (f"{number}.csv.gz", gzip.compress(text.encode())) if compressed else (f"{number}", text.encode())
+        (tmp_path / "export" / name).write_bytes(data)
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        assert land_csv(warehouse, RAW_FUNNEL, str(tmp_path / "export")) == 1
+    emails = ["a", "b", '5" nail', "c", '7" nail', '5" nail', "ef", "torn, too", "g"]
+    landed = warehouse.read(RAW_FUNNEL).orderBy("seq").select("id", "email").collect()
+    assert landed == list(zip("1 2 3 4 5 7 8 9 10".split(), emails))
+
+
+def test_stray_quotes_are_read_as_the_standard_library_reads_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "_STRETCH_BITS", 2)
+    columns = [f"c{number}" for number in range(40)]
+    text = "".join(Random(2).choices('ab,,""\n', k=6000)) + 'end"\n'
+    (tmp_path / "noise.csv").write_text(",".join(columns) + "\n" + text)
+    records = (record for record in csv.reader(io.StringIO(text, newline="")) if record)
+    wanted = [tuple(field or None for field in record + [""] * (40 - len(record))) for record in records]
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 500}):
+        assert in_input_order(read_records(spark, str(tmp_path)), columns) == wanted
+
+
+def test_an_archived_header_may_start_with_a_byte_order_mark(spark):
+    records = frame(spark, "csv_header string, csv_record string", [("\N{BYTE ORDER MARK}id,email", "7,a")])
+    assert rows_of(csv_files.bind_columns(records, ["id"])) == [("7",)]
+
+
+def test_gaps_in_seq_make_no_further_parts(spark):
+    archive = [(100_000 * number, date(2024, 4, 1), number % 2, "a", "x") for number in range(99)]
+    assert len(list(Path(restore_files(frame(spark, FUNNEL_ARCHIVE, archive))).glob("part=*"))) == 2
 
 
 def test_a_very_long_field_is_kept_whole(spark, tmp_path):
@@ -72,15 +116,15 @@ def test_any_number_of_different_headers_is_bound(spark):
     assert_same_rows(bound, [(f"value {n}",) for n in range(count)])
 
 
-def test_restored_files_load_in_export_order(spark):
+def test_restored_files_load_in_export_order(spark, many_chunks):
     places = [(-3, 9), (2, -8), (2, -7), (2, 1), (2, 2), (2, 3), (2, 10), (2, 2**62), (10, 0)]
     headers = ["a,b", "b,a"]
     archive = [
         (seq, date(2024, 4, 1), file_no, headers[index % 2], f"{index},{index}")
         for index, (file_no, seq) in enumerate(places)
     ]
-    folder = restore_files(frame(spark, FUNNEL_ARCHIVE, archive[::-1]), records_per_part=4)
-    assert in_input_order(csv_files.read_records(spark, folder), ["a"]) == [(str(n),) for n in range(len(places))]
+    folder = restore_files(frame(spark, FUNNEL_ARCHIVE, archive[::-1]))
+    assert in_input_order(read_records(spark, folder), ["a"]) == [(str(n),) for n in range(len(places))]
 
 
 def test_landing_keeps_unknown_columns_and_reports_rejects(warehouse, tmp_path, caplog):
