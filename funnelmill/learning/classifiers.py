@@ -23,15 +23,15 @@ ORIGIN = (
     "channel_first_touch", "channel_last_touch", "campaign_first_touch", "campaign_last_touch",
 )
 
-# The hash space lies within these powers of two, and is kept a little smaller than the number of terms.
-# Spark stores a model with many unused slots as a sparse matrix, which is many times slower to apply.
-HASH_BITS = (14, 18)
-SLOTS_PER_TERM = 0.8
+# The number of weights that terms are hashed to, whatever the data. Raise it for millions of campaigns or domains.
+FEATURE_SLOTS = 2**17
 
 # The L2 penalty on the summed loss. A value needs a few dozen leads before it carries much weight.
 PENALTY = 10.0
 
-MAX_ITERATIONS = 20
+# A fit ends when it improves by less than this share. One that is still going after the last iteration is an error.
+TOLERANCE = 1e-6
+MAX_ITERATIONS = 5_000
 
 
 def _term(name: str, value: Column) -> Column:
@@ -54,22 +54,24 @@ def _terms(columns: Sequence[str]) -> Column:
     return F.concat(values, _words("domain", _domain()))
 
 
-def _fit_and_predict(examples: DataFrame) -> DataFrame:
+def _fit_and_predict(examples: DataFrame, feature_slots: int) -> DataFrame:
     """Learn ``label`` from ``terms`` where ``trains``; give the other rows ``chances`` and a ``prediction``."""
     examples = materialize(examples)
     training, others = examples.where("trains"), examples.where("NOT trains")
-    terms = training.select(F.posexplode("terms").alias("position", "term"))
-    size, vocabulary = terms.agg(F.count_if(F.col("position") == 0), F.approx_count_distinct("term")).first()
+    size = training.count()
     if size == 0:
         return others.where(F.lit(False)).selectExpr("*", "array(0D) AS chances", "0D AS prediction")
-    bits = min(max(int(vocabulary * SLOTS_PER_TERM).bit_length() - 1, HASH_BITS[0]), HASH_BITS[1])
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**bits, binary=True)
-    regression = LogisticRegression(regParam=PENALTY / size, standardization=False, maxIter=MAX_ITERATIONS)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=feature_slots, binary=True)
+    regression = LogisticRegression(
+        regParam=PENALTY / size, standardization=False, tol=TOLERANCE, maxIter=MAX_ITERATIONS
+    )
     model = regression.fit(hashing.transform(training))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"The model did not converge in {MAX_ITERATIONS} iterations.")
     return model.transform(hashing.transform(others)).withColumn("chances", vector_to_array(F.col("probability")))
 
 
-def score_mql_propensity(leads: DataFrame, cutoff: date) -> DataFrame:
+def score_mql_propensity(leads: DataFrame, cutoff: date, feature_slots: int = FEATURE_SLOTS) -> DataFrame:
     """Learn from the leads before ``cutoff`` which become MQLs, and ``score`` the later ones from 0 to 1."""
     banded = dated(leads).withColumn("conversions_band", F.floor(F.log2("qty_conversions")))
     examples = banded.select(
@@ -78,10 +80,11 @@ def score_mql_propensity(leads: DataFrame, cutoff: date) -> DataFrame:
         F.col("converted_to_mql").cast("double").alias("label"),
         (F.col("data_referencia") < cutoff).alias("trains"),
     )
-    return _fit_and_predict(examples).selectExpr("id", "label = 1 AS is_mql", "get(chances, 1) AS score")
+    scored = _fit_and_predict(examples, feature_slots)
+    return scored.selectExpr("id", "label = 1 AS is_mql", "get(chances, 1) AS score")
 
 
-def propose_grades(leads: DataFrame, cutoff: date) -> DataFrame:
+def propose_grades(leads: DataFrame, cutoff: date, feature_slots: int = FEATURE_SLOTS) -> DataFrame:
     """Learn the grade from the validly graded leads before ``cutoff``, and predict it for all others."""
     known = F.when(F.col("icp_score").isin(*GRADES), F.col("icp_score"))
     forms = [_words(name, F.col(name)) for name in ("identifier_first_touch", "identifier_last_touch")]
@@ -93,4 +96,4 @@ def propose_grades(leads: DataFrame, cutoff: date) -> DataFrame:
         (known.isNotNull() & (F.to_date("last_touch_date") < cutoff)).eqNullSafe(True).alias("trains"),
     )
     predicted = F.get(F.lit(list(GRADES)), F.col("prediction").cast("int")).alias("predicted_grade")
-    return _fit_and_predict(examples).select("id", "known_grade", predicted)
+    return _fit_and_predict(examples, feature_slots).select("id", "known_grade", predicted)

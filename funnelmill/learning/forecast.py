@@ -1,8 +1,8 @@
 """Forecasting daily leads per account and grade.
 
 Most series are too thin to show a weekly pattern of their own, so the forecast is made top-down. The total
-for a weekday is its median over recent weeks, which a mailing burst or an outage does not move, and each
-series gets its recent share of that total.
+for a weekday is its weighted median over all history, which a mailing burst or an outage does not move, and each
+series gets its weighted share of that total. A day's weight falls with its age.
 """
 
 from calendar import monthrange
@@ -16,26 +16,34 @@ from funnelmill.operators.joins import join_groups
 from funnelmill.sources.scratch import materialize
 
 SERIES = ("account", "icp_score")
-HISTORY_DAYS = 28
 
+# A series is forecast if it had a lead in this many last days.
+ACTIVE_DAYS = 28
 
-def forecast_daily_leads(leads: DataFrame, start: date) -> DataFrame:
+HALF_LIFE_DAYS = 14
+
+
+def forecast_daily_leads(leads: DataFrame, start: date, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
     """Forecast and actual leads from ``start`` to the end of its month, for each recently active series.
 
     Only leads before ``start`` inform the forecast.
     """
     horizon = monthrange(start.year, start.month)[1] - start.day + 1
-    nearby = dated(leads).withColumn("offset", F.datediff("data_referencia", F.lit(start)))
-    nearby = nearby.where(F.col("offset").between(-HISTORY_DAYS, horizon - 1))
-    daily = materialize(nearby.groupBy(*SERIES, "offset").count())
+    placed = dated(leads).withColumn("offset", F.datediff("data_referencia", F.lit(start)))
+    daily = materialize(placed.where(F.col("offset") < horizon).groupBy(*SERIES, "offset").count())
     history = daily.where("offset < 0")
 
-    idle_days = leads.sparkSession.range(-HISTORY_DAYS, 0).selectExpr("int(id) AS offset", "0L AS count")
+    # Weights are whole numbers, because a percentile takes them as frequencies.
+    weight = F.floor(2**30 * F.pow(2.0, F.col("offset") / half_life_days)) + 1
+    first_day = history.agg(F.least(F.min("offset"), F.lit(-ACTIVE_DAYS)).alias("first"))
+    idle_days = first_day.selectExpr("explode(sequence(first, -1)) AS offset", "0L AS count")
     totals = history.select("offset", "count").union(idle_days).groupBy("offset").agg(F.sum("count").alias("count"))
     weekday = F.pmod("offset", F.lit(7)).alias("weekday")
-    weekdays = totals.groupBy(weekday).agg(F.median("count").alias("usual_total"))
-    shares = history.groupBy(*SERIES).agg(F.sum("count").alias("recent"))
-    shares = shares.withColumn("share", F.col("recent") / history.agg(F.sum("count")).scalar())
+    weekdays = totals.groupBy(weekday).agg(F.percentile("count", 0.5, weight).alias("usual_total"))
+    volume = F.sum(F.col("count").cast("double") * weight)
+    series = history.groupBy(*SERIES).agg(volume.alias("volume"), F.max("offset").alias("last"))
+    active = series.where(F.col("last") >= -ACTIVE_DAYS)
+    shares = active.withColumn("share", F.col("volume") / history.agg(volume).scalar())
 
     days = shares.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
     expected = days.select("*", weekday).join(weekdays, "weekday")

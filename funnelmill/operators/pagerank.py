@@ -8,6 +8,7 @@ from funnelmill.sources.scratch import LoopState, materialize
 
 # Steps that run as one Spark plan before the scores are stored and checked.
 STEPS_PER_PASS = 4
+MAX_PASSES = 500
 
 # The links of a node are dealt into shards of about this size, so that a hub keeps many tasks busy.
 LINKS_PER_SHARD = 100_000
@@ -26,7 +27,7 @@ def pagerank(
     links = broadcast_if_small(links.select("source", "shard", "target", "weight"))
     # Incoming weight is a close first guess, which saves passes.
     state = LoopState(nodes.withColumns({"score": F.col("in_weight") + 1.0, "previous": F.lit(0.0)}))
-    while True:
+    for _ in range(MAX_PASSES):
         count, total, stranded, change = state.rows.selectExpr(
             "count(*)", "sum(score)", "sum(if(shards = 0, score, 0))", "sum(abs(score - previous))"
         ).first()
@@ -39,6 +40,7 @@ def pagerank(
         for _ in range(STEPS_PER_PASS):
             scores = _step(scores, links, base, damping)
         state.advance(scores)
+    raise RuntimeError(f"PageRank did not converge in {MAX_PASSES} passes.")
 
 
 def _sharded(links: DataFrame, links_per_shard: int) -> DataFrame:

@@ -145,3 +145,16 @@ def test_odd_rows_get_a_result_and_no_rows_get_none(spark, odd_dir, empty_dir, q
     results = [row[-1] for row in query(spark, odd_dir).collect()]
     assert results and None not in results
     assert query(spark, empty_dir).collect() == []
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(classifiers, "MAX_ITERATIONS", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        queries.mql_propensity(spark, odd_dir)
+
+
+def test_the_oldest_leads_inform_the_forecast(spark, sample_dir):
+    leads = read_leads(spark, sample_dir)
+    recent = leads.where(F.to_date("last_touch_date") >= date(2023, 11, 1))
+    whole, cut = (rows_of(forecast.forecast_daily_leads(rows, CUTOFF), "forecast_leads") for rows in (leads, recent))
+    assert not np.allclose(whole, cut, rtol=1e-7)
