@@ -22,12 +22,11 @@ DROP_RATIO = 0.5
 def funnel_rollup(leads: DataFrame) -> DataFrame:
     """Counts, exact unique addresses and rates at each ``depth`` from the grand total to the country."""
     depth = len(ROLLUP_DIMENSIONS) - F.bit_count(F.grouping_id())
-    rolled = (
-        dated(leads)
-        .withColumnRenamed("country", "pais")
-        .rollup(*ROLLUP_DIMENSIONS)
-        .agg(depth.alias("depth"), *stage_counts(), F.count_distinct("email").alias("emails_unicos"))
-    )
+    # A rollup copies its input once per depth, so each address is added up first.
+    addresses = dated(leads).withColumnRenamed("country", "pais").groupBy(*ROLLUP_DIMENSIONS, "email")
+    sums = (F.sum(name).alias(name) for name in ("leads", "mqls", "sals"))
+    levels = addresses.agg(*stage_counts()).rollup(*ROLLUP_DIMENSIONS)
+    rolled = levels.agg(depth.alias("depth"), *sums, F.count_distinct("email").alias("emails_unicos"))
     # A rollup of no rows has no grand total, so an empty one is merged in.
     totals = add_up([rolled, leads.sparkSession.range(1).selectExpr("0 AS depth")], ["depth", *ROLLUP_DIMENSIONS])
     return totals.withColumns({"mql_rate": ratio("mqls", "leads"), "sal_rate": ratio("sals", "mqls")})

@@ -4,20 +4,23 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
 from importlib import import_module
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelmill import tables
 from funnelmill.analytics.targets import slice_targets
-from funnelmill.incremental import current, refresh
+from funnelmill.incremental import current, daily_update, erasure, refresh
 from funnelmill.plans import delivery, replay
 from funnelmill.plans.contract import ContractBroken
 from funnelmill.plans.daily_run import STAGE_NAMES, DailyRun
 from funnelmill.plans.queries import pivoted_targets
 from funnelmill.quality.quarantine import clean_with_quarantine
-from funnelmill.rules import CORRECTED, STANDARD
+from funnelmill.rules import CORRECTED, STANDARD, Rules
 from funnelmill.session import build_session
 from funnelmill.sources import datasets
 from funnelmill.sources.jdbc import Database
@@ -50,20 +53,21 @@ def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, args.warehouse, dict(args.layer))
+    return Warehouse(spark, args.warehouse, dict(args.layer), dict(args.table_name), args.register)
+
+
+def _rules(args: argparse.Namespace) -> Rules:
+    return replace(args.rules, time_formats=tuple(args.time_format))
 
 
 def _create_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the layers and their tables where absent."""
-    warehouse = _warehouse(spark, args)
-    warehouse.create(*tables.LAYER_TABLES)
-    if args.register:
-        warehouse.register(*tables.LAYER_TABLES)
+    _warehouse(spark, args).create(*tables.LAYER_TABLES)
 
 
 def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the two CSV inputs, clean and check them, and publish the three reports."""
-    run = DailyRun(_warehouse(spark, args), args.funnel, args.targets, args.rules, args.run_id or uuid4().hex)
+    run = DailyRun(_warehouse(spark, args), args.funnel, args.targets, _rules(args), args.run_id or uuid4().hex)
     log.info("Starting run %s", run.run_id)
     run.run(args.stop_after)
 
@@ -80,14 +84,32 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.csv:
         delivery.export_reports(spark, published, args.csv)
         return
-    database = Database(spark, args.jdbc, table_names=dict(args.table))
+    lines = args.jdbc_properties.read_text(encoding="utf-8").splitlines() if args.jdbc_properties else []
+    properties = dict(line.split("=", 1) for line in lines if line.strip() and not line.startswith("#"))
+    database = Database(spark, args.jdbc, properties, dict(args.table))
     for table, rows in published.items():
         database.reload(table, rows)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge raw exports, stored as Parquet, into the current funnel."""
-    current.merge_exports(_warehouse(spark, args), spark.read.parquet(args.exports), args.rules)
+    current.merge_exports(_warehouse(spark, args), spark.read.parquet(args.exports), _rules(args))
+
+
+def _start_updates(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the leads and the corrected reports of the full export, for daily updates to build on."""
+    targets = pivoted_targets(spark, args.data, CORRECTED)
+    daily_update.start_updates(_warehouse(spark, args), datasets.FUNNEL.read(spark, args.data), targets)
+
+
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Check one update export, merge it if it passes, and keep the three reports current."""
+    daily_update.apply_update(_warehouse(spark, args), spark.read.parquet(args.export), args.date)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase people from the raw and clean funnel, and restate the reports without them."""
+    erasure.erase(_warehouse(spark, args), spark.read.text(args.addresses).toDF("email"))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -107,7 +129,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the daily job on every archived export, oldest first."""
     archives = datasets.FUNNEL_ARCHIVE.read(spark, args.data), datasets.TARGETS_ARCHIVE.read(spark, args.data)
-    replay.replay_exports(_warehouse(spark, args), *archives, args.rules)
+    replay.replay_exports(_warehouse(spark, args), *archives, _rules(args))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -118,7 +140,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         "upsert-leads": datasets.FUNNEL_UPDATES,
         "contract-gate": datasets.FUNNEL_UPDATES,
     }.get(args.name, datasets.FUNNEL)
-    rows = source.stream(spark, data)
+    limit = {"maxBytesPerTrigger": args.batch_mb * 2**20} if args.batch_mb else {}
+    rows = source.stream(spark, data, **limit)
     match args.name:
         case "raw-funnel":
             stream = intake.land_records(warehouse, rows, every)
@@ -160,6 +183,9 @@ def _parser() -> argparse.ArgumentParser:
     warehouse, data, rules = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     warehouse.add_argument("--warehouse", required=True, help="folder that holds the layers")
     warehouse.add_argument("--layer", type=_pair, action="append", default=[], help="rename a layer: raw=bronze")
+    warehouse.add_argument("--table-name", type=_pair, action="append", default=[], help="rename a table: old=new")
+    warehouse.add_argument("--register", action="store_true", help="keep the tables listed in the Spark catalog")
+    rules.add_argument("--time-format", action="append", default=[], help="also read times like 'dd/MM/yyyy HH:mm'")
     data.add_argument("--data", required=True, help="folder that holds the input datasets")
     rules.add_argument(
         "--corrected", dest="rules", action="store_const", const=CORRECTED, default=STANDARD,
@@ -174,8 +200,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    create = command("create-tables", _create_tables, warehouse)
-    create.add_argument("--register", action="store_true", help="also list them in the Spark catalog")
+    command("create-tables", _create_tables, warehouse)
 
     run = command("daily-run", _daily_run, warehouse, rules)
     run.add_argument("--funnel", required=True, help="CSV file, folder or pattern of the funnel export")
@@ -189,9 +214,15 @@ def _parser() -> argparse.ArgumentParser:
     destination = export.add_mutually_exclusive_group(required=True)
     destination.add_argument("--csv", help="folder that gets one folder per report")
     destination.add_argument("--jdbc", help="JDBC URL of the database")
+    export.add_argument("--jdbc-properties", type=Path, help="file of NAME=VALUE lines, such as user and password")
     export.add_argument("--table", type=_pair, action="append", default=[], help="report=name in the database")
 
     command("merge", _merge, warehouse, rules).add_argument("exports", help="Parquet file or folder")
+    command("start-updates", _start_updates, warehouse, data)
+    daily = command("update", _update, warehouse)
+    daily.add_argument("export", help="Parquet file or folder with the raw rows of one export")
+    daily.add_argument("--date", type=date.fromisoformat, required=True, help="day of the export, yyyy-MM-dd")
+    command("erase", _erase, warehouse).add_argument("addresses", help="text file with one address per line")
     update = command("refresh", _refresh, warehouse, data)
     update.add_argument("--start", action="store_true", help="first publish the report for the full export")
     command("backfill", _backfill, warehouse, data).add_argument("month", help="yyyy-MM")
@@ -200,6 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, warehouse, data)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", help="keep running and look for new files this often, such as '5 minutes'")
+    stream.add_argument("--batch-mb", type=int, help="work off a backlog in batches of about this many megabytes")
 
     query, queries = command("query", _query, data), find_queries()
     query.formatter_class = argparse.RawDescriptionHelpFormatter

@@ -8,6 +8,9 @@ The expressions are kept short on purpose. Spark generates one method for all co
 JVM does not compile a method of more than 8,000 bytes.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,18 +22,39 @@ WHOLE_NUMBER = r"[+-]?\d+(?:\.0+)?"
 TRUE = rf"(?=.*[1-9]){NUMBER}|(?i:true)"
 FALSE = r"[+-]?0+(?:\.0+)?|(?i:false)"
 
+_TIME_FIELD = re.compile("yyyy|MM|dd|HH|mm|ss")
+
 
 def has_form(text: Column, pattern: str) -> Column:
     """Whether the whole text, apart from surrounding spaces, matches ``pattern``."""
     return F.regexp_like(text, F.lit(rf"\A *(?:{pattern}) *\z"))
 
 
-def read_utc_time(text: Column) -> Column:
-    """An ISO time as UTC wall-clock time. Text without an offset is UTC; a bare date is midnight."""
+def read_utc_time(text: Column, formats: Sequence[str] = ()) -> Column:
+    """An ISO time as UTC wall-clock time. Text without an offset is UTC; a bare date is midnight.
+
+    Other text is read by the first of ``formats`` that fits it; see :func:`read_formatted_time`.
+    """
     as_written = F.when(has_form(text, TIME), text).try_cast("timestamp_ntz")
     has_offset = F.regexp_like(text, F.lit(r"\A *+.{19,26}[+-]"))
     offset = F.when(has_offset, F.substring(F.rtrim(text), -6, 6)).try_cast("interval hour to minute")
-    return as_written - F.coalesce(offset, F.expr("INTERVAL '00:00' HOUR TO MINUTE"))
+    iso = as_written - F.coalesce(offset, F.expr("INTERVAL '00:00' HOUR TO MINUTE"))
+    return F.coalesce(iso, *(read_formatted_time(text, form) for form in formats)) if formats else iso
+
+
+def read_formatted_time(text: Column, form: str) -> Column:
+    """A time written with ``yyyy``, ``MM``, ``dd`` and perhaps ``HH``, ``mm`` and ``ss``, one digit for each letter.
+
+    Any other character of the format stands for itself.
+    """
+    fields = _TIME_FIELD.findall(form)
+    if len(set(fields)) < len(fields) or not {"yyyy", "MM", "dd"} <= set(fields):
+        raise ValueError(f"A time format needs yyyy, MM and dd, and no field twice, unlike {form!r}.")
+    pattern = _TIME_FIELD.sub(lambda field: rf"(\d{{{len(field[0])}}})", re.escape(form))
+    groups = {field: f"${number}" for number, field in enumerate(fields, 1)}
+    reordered = _TIME_FIELD.sub(lambda field: groups.get(field[0], "00"), "yyyy-MM-dd HH:mm:ss")
+    iso = F.regexp_replace(text, rf"\A *{pattern} *\z", reordered)
+    return F.when(has_form(text, pattern) & ~iso.startswith("0000"), iso).try_cast("timestamp_ntz")
 
 
 def read_date(text: Column, *, day_first: bool) -> Column:

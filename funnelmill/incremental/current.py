@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from funnelmill.model import Partitioning, Table
 from funnelmill.operators.joins import broadcast_if_small
-from funnelmill.operators.rows import calendar_values, keep_first, with_key
+from funnelmill.operators.rows import keep_first, with_key
 from funnelmill.plans.cleaning import with_declared_types
 from funnelmill.rules import STANDARD, Rules
-from funnelmill.sources.merge import replace_rows
 from funnelmill.sources.scratch import materialize, scratch_scope
 from funnelmill.sources.warehouse import Warehouse
 from funnelmill.tables import CLEAN_FUNNEL, EXPORT_DATE, SEQ
@@ -29,6 +28,7 @@ CURRENT_FUNNEL = Table(
     (*CLEAN_FUNNEL.fields, EXPORT_DATE),
     bookkeeping=(SEQ,),
     partitioning=BY_TOUCH_MONTH,
+    key=("id",),
 )
 
 _BEATS_STORED_ROW = """
@@ -51,12 +51,16 @@ class PendingMerge:
     result: DataFrame
 
 
-def current_leads(exports: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """One clean row per id: from the newest export that has the id, and within it the lowest ``seq``."""
+def current_rows(exports: DataFrame) -> DataFrame:
+    """One raw row per id: from the newest export that has the id, and within it the lowest ``seq``."""
     if "export_date" not in exports.columns:
         exports = exports.withColumn("export_date", F.lit(None).cast("date"))
-    newest = keep_first(with_key(exports, "id"), ["id"], [F.desc_nulls_last("export_date"), "seq"])
-    return with_declared_types(newest, CLEAN_FUNNEL, rules)
+    return keep_first(with_key(exports, "id"), ["id"], [F.desc_nulls_last("export_date"), "seq"])
+
+
+def current_leads(exports: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The :func:`current_rows` as clean rows."""
+    return with_declared_types(current_rows(exports), CLEAN_FUNNEL, rules)
 
 
 @scratch_scope()
@@ -71,24 +75,23 @@ def merge_exports(
 
     A row only ever gives way to a better one, so exports can be merged in any order or grouping, and a
     merge that stopped is completed by running it again. ``before_writing`` lets a derived table be
-    updated first, so that it too is repaired by that second run.
+    updated first, so that it too is repaired by that second run. Only key columns are read from the
+    table, and only the winning rows and the keys of those that they displace are written.
     """
     incoming = table.conform(current_leads(exports, rules))
     warehouse.create(table)
-    warehouse.finish_rewrite(table)
-    stored = warehouse.read(table)
+    stored = warehouse.locate(table)
     if not before_writing and stored.isEmpty():
         warehouse.append(table, incoming)
         return
 
     rivals = stored.join(broadcast_if_small(exports.select("id")), "id", "semi")
-    gist = rivals.select("id", F.struct("export_date", "seq", "last_touch_date").alias("stored"))
+    gist = rivals.select("id", F.struct("export_date", "seq", "last_touch_date", "slot").alias("stored"))
     winners = materialize(incoming.join(gist, "id", "left").where(_BEATS_STORED_ROW))
     added = winners.drop("stored")
-    displaced = winners.where("stored IS NOT NULL").select("id", "stored.last_touch_date")
+    displaced = winners.where("stored IS NOT NULL").select("id", "stored.last_touch_date", "stored.slot")
     if before_writing:
         touches = added.select("last_touch_date").union(displaced.select("last_touch_date"))
         kept = stored.join(broadcast_if_small(displaced.select("id")), "id", "anti")
-        before_writing(PendingMerge(touches, kept.unionByName(added)))
-    months = calendar_values(displaced, BY_TOUCH_MONTH.value())
-    replace_rows(warehouse, table, displaced.select("id"), months, added)
+        before_writing(PendingMerge(touches, kept.drop("slot").unionByName(added)))
+    warehouse.amend(table, added, displaced)

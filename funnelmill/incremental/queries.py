@@ -1,19 +1,30 @@
 """The incremental jobs as queries over a data folder. Each stores its tables in a new scratch warehouse."""
 
+from collections.abc import Mapping
+from contextlib import suppress
+from dataclasses import replace
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelmill.incremental import history, refresh
-from funnelmill.incremental.current import CURRENT_FUNNEL, current_leads, merge_exports
+from funnelmill.functions.dates import month_of
+from funnelmill.functions.parsing import read_contact
+from funnelmill.incremental import daily_update, erasure, history, refresh
+from funnelmill.incremental.current import CURRENT_FUNNEL, current_leads, current_rows, merge_exports
+from funnelmill.model import Table
+from funnelmill.operators.rows import stack
 from funnelmill.plans import daily_report
-from funnelmill.plans.delivery import publish_daily_report
+from funnelmill.plans.contract import ContractBroken
+from funnelmill.plans.delivery import publish_daily_report, rebuild_from_raw, totals
 from funnelmill.plans.queries import cleaned_funnel, pivoted_targets
 from funnelmill.rules import CORRECTED
 from funnelmill.sources.csv_archive import export_dates
 from funnelmill.sources.csv_files import bind_columns
-from funnelmill.sources.datasets import FUNNEL, FUNNEL_ARCHIVE, FUNNEL_UPDATES, read_all_exports
+from funnelmill.sources.datasets import FUNNEL, FUNNEL_ARCHIVE, FUNNEL_UPDATES, TARGETS, read_all_exports
+from funnelmill.sources.scratch import materialize
 from funnelmill.sources.warehouse import Warehouse
-from funnelmill.tables import DAILY_METRICS, RAW_FUNNEL
+from funnelmill.tables import DAILY_METRICS, LAYER_TABLES, MONTHLY_TARGETS, RAW_FUNNEL, RAW_TARGETS
 
 
 def upsert_clean_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +69,64 @@ def diff_funnel_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = FUNNEL_ARCHIVE.read(spark, data_dir)
     exports = bind_columns(archive, RAW_FUNNEL.columns).withColumn("seq", F.struct("file_no", "seq"))
     return history.diff_full_exports(exports, export_dates(archive))
+
+
+def run_incremental_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check and merge each update export in turn, and describe the warehouse after each."""
+    warehouse, updates = Warehouse.scratch(spark), FUNNEL_UPDATES.read(spark, data_dir)
+    warehouse.create(daily_update.UPDATE_LOG)
+    daily_update.start_updates(warehouse, FUNNEL.read(spark, data_dir), pivoted_targets(spark, data_dir, CORRECTED))
+    for day in export_dates(updates):
+        with suppress(ContractBroken):
+            daily_update.apply_update(warehouse, updates.where(F.col("export_date") == day), day)
+    return warehouse.published(daily_update.UPDATE_LOG)
+
+
+def erase_contacts(spark: SparkSession, data_dir: str, domain: str = "inbox.test") -> DataFrame:
+    """Erase everyone with an address at one domain, and measure the stored tables before and after."""
+    warehouse, raw = Warehouse.scratch(spark), FUNNEL.read(spark, data_dir)
+    warehouse.replace(RAW_FUNNEL, raw)
+    warehouse.replace(RAW_TARGETS, TARGETS.read(spark, data_dir))
+    rebuild_from_raw(warehouse, CORRECTED)
+
+    def measure(table: Table, moment: str) -> DataFrame:
+        sizes = warehouse.read(table).agg(F.lit(warehouse.name(table)), *totals(table))
+        return sizes.toDF("table_name", f"rows_{moment}", f"leads_{moment}")
+
+    before = materialize(stack(measure(table, "before") for table in erasure.ERASED_TABLES))
+    erasure.erase(warehouse, raw.where(read_contact("email").endswith(f"@{domain}")))
+    both = before.join(stack(measure(table, "after") for table in erasure.ERASED_TABLES), "table_name")
+    return both.select("table_name", "rows_before", "rows_after", "leads_before", "leads_after")
+
+
+def query_warehouse_by_name(
+    spark: SparkSession,
+    data_dir: str,
+    layer_names: Mapping[str, str] | None = None,
+    table_names: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Report on the full export and then on the current leads, and measure every table through SQL after each run.
+
+    By default tables get the prefix ``mkt_``, and layers get new names so that no entry of the catalog is replaced.
+    """
+    stored, suffix = (*LAYER_TABLES, MONTHLY_TARGETS), uuid4().hex[:12]
+    warehouse = replace(
+        Warehouse.scratch(spark),
+        layer_names=layer_names or {table.layer: f"{table.layer}_{suffix}" for table in stored},
+        table_names=table_names or {table.name: f"mkt_{table.name}" for table in stored},
+        in_catalog=True,
+    )
+
+    def measure(table: Table, run_no: int) -> DataFrame:
+        month = month_of(F.col(daily_report.DAY)) if table == DAILY_METRICS else F.lit(None).cast("string")
+        months = spark.sql("SELECT * FROM IDENTIFIER(?)", [warehouse.name(table)]).groupBy(month.alias("mes_ano"))
+        labels = F.lit(run_no).alias("run_no"), F.lit(warehouse.short_name(table)).alias("table_name")
+        return months.agg(*totals(table)).select(*labels, "*")
+
+    current, measured = current_rows(read_all_exports(spark, data_dir)).drop("export_date"), []
+    for run_no, raw in enumerate([FUNNEL.read(spark, data_dir), current], 1):
+        warehouse.replace(RAW_FUNNEL, raw)
+        warehouse.replace(RAW_TARGETS, TARGETS.read(spark, data_dir))
+        rebuild_from_raw(warehouse)
+        measured.append(materialize(stack(measure(table, run_no) for table in stored)))
+    return stack(measured)

@@ -55,7 +55,6 @@ def restate_days(warehouse: Warehouse, touches: DataFrame, leads: DataFrame, tar
         return
     months = {day.rpartition("-")[0] for day in days}
     warehouse.create(DAILY_METRICS)
-    warehouse.finish_rewrite(DAILY_METRICS)
     published = warehouse.read_partitions(DAILY_METRICS, months).select(*daily_report.AGGREGATE_COLUMNS)
     of_days = leads.where(F.col(BY_TOUCH_MONTH.name).isin(months) & F.to_date("last_touch_date").isin(days))
     aggregates = published.where(~F.col(daily_report.DAY).isin(days)).unionByName(

@@ -58,7 +58,7 @@ class Table:
     Attributes:
         fields: The columns that readers are promised.
         bookkeeping: Further stored columns that only the jobs use.
-        open_schema: Each load brings its own schema, so the stored columns may differ from ``fields``.
+        key: Columns, never null, that tell apart the rows of a partitioned table that is changed row by row.
     """
 
     layer: str
@@ -67,7 +67,7 @@ class Table:
     fields: tuple[Field, ...]
     bookkeeping: tuple[Field, ...] = ()
     partitioning: Partitioning | None = None
-    open_schema: bool = False
+    key: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:

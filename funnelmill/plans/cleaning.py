@@ -26,7 +26,7 @@ def with_declared_types(raw: DataFrame, table: model.Table, rules: Rules = STAND
         return value if rules.keep_nulls else F.ifnull(value, F.lit(NULL_TEXT))
 
     def local_time(value: Column) -> Column:
-        return to_local_time(read_utc_time(value), rules.time_zone)
+        return to_local_time(read_utc_time(value, rules.time_formats), rules.time_zone)
 
     readers = {
         model.TEXT: text,
@@ -61,7 +61,8 @@ def clean_targets(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 def clean_by_convention(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """One row per id of any export, with instants and flags chosen by column name and other text kept."""
     flags = dict.fromkeys(columns_matching(raw, FLAG_NAMES), partial(read_flag, strict=rules.strict_flags))
-    times = dict.fromkeys(columns_matching(raw, TIME_NAMES), lambda text: to_instant(read_utc_time(text)))
+    read_time = partial(read_utc_time, formats=rules.time_formats)
+    times = dict.fromkeys(columns_matching(raw, TIME_NAMES), lambda text: to_instant(read_time(text)))
     return convert_present(first_per_id(raw), times | flags)
 
 

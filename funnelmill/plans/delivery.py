@@ -4,12 +4,12 @@ from collections.abc import Mapping
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelmill import tables
 from funnelmill.model import Table, schema_of
 from funnelmill.operators.ranking import best_first
-from funnelmill.operators.rows import calendar_values
 from funnelmill.plans import daily_report, rankings
 from funnelmill.plans.cleaning import clean_funnel, clean_targets
 from funnelmill.rules import STANDARD, Rules
@@ -34,37 +34,67 @@ _RANKING_ORDER = {
 def build_reports(raw_funnel: DataFrame, raw_targets: DataFrame, rules: Rules = STANDARD) -> Reports:
     """The three reports straight from raw rows, with no gate. The funnel is read and cleaned once."""
     funnel = materialize(clean_funnel(raw_funnel.select(*REPORTED_COLUMNS), rules))
-    targets = daily_report.monthly_targets(clean_targets(raw_targets, rules), rules)
+    return reports_of(funnel, daily_report.monthly_targets(clean_targets(raw_targets, rules), rules), rules)
+
+
+def reports_of(funnel: DataFrame, monthly_targets: DataFrame, rules: Rules = STANDARD) -> Reports:
+    """The three reports of a stored clean funnel."""
+    return {DAILY_METRICS: daily_report.daily_metrics(funnel, monthly_targets, rules), **rankings_of(funnel, rules)}
+
+
+def rankings_of(funnel: DataFrame, rules: Rules = STANDARD) -> Reports:
+    """The two rankings of a stored clean funnel."""
     return {
-        DAILY_METRICS: daily_report.daily_metrics(funnel, targets, rules),
         TOP_CAMPAIGNS: rankings.top_campaigns(rankings.campaign_counts(funnel), rules),
         TOP_HR_CAMPAIGNS: rankings.top_campaigns_of_lead_type(funnel, rules),
     }
 
 
+def rebuild_from_raw(warehouse: Warehouse, rules: Rules = STANDARD) -> None:
+    """Replace the clean layer from the stored raw tables and publish the three reports, with no gate."""
+    warehouse.replace(tables.CLEAN_FUNNEL, clean_funnel(warehouse.read(tables.RAW_FUNNEL), rules))
+    warehouse.replace(tables.CLEAN_TARGETS, clean_targets(warehouse.read(tables.RAW_TARGETS), rules))
+    warehouse.replace(tables.MONTHLY_TARGETS, daily_report.monthly_targets(warehouse.read(tables.CLEAN_TARGETS), rules))
+    reports = reports_of(warehouse.read(tables.CLEAN_FUNNEL), warehouse.read(tables.MONTHLY_TARGETS), rules)
+    publish_reports(warehouse, reports, rules)
+
+
+def publish_reports(warehouse: Warehouse, reports: Reports, rules: Rules = STANDARD) -> None:
+    """Publish reports side by side as the daily job does, each whole or not at all."""
+
+    def publish(table: Table, rows: DataFrame) -> None:
+        if table == DAILY_METRICS:
+            publish_daily_report(warehouse, rows, rules)
+        else:
+            warehouse.reload(table, rows)
+
+    run_together(warehouse.spark, [partial(publish, table, rows) for table, rows in reports.items()])
+
+
+def totals(table: Table) -> list[Column]:
+    """Aggregates that measure a table: its ``row_count``, and its ``total_leads`` if it is a report."""
+    leads = F.zeroifnull(F.sum("leads_hr" if table == TOP_HR_CAMPAIGNS else "leads"))
+    total = leads if table in tables.REPORTS else F.lit(None).cast("bigint")
+    return [F.count("*").alias("row_count"), total.alias("total_leads")]
+
+
 def publish_daily_report(
     warehouse: Warehouse, report: DataFrame, rules: Rules = STANDARD, run_id: str | None = None
 ) -> None:
     """Append the daily report to its table, or reload the table if the rules say so.
 
     Every run appends its whole report, days already published included. Rows that an earlier attempt
-    with the same ``run_id`` left behind, complete or not, are withdrawn first.
+    with the same ``run_id`` published are withdrawn in the same step.
     """
     report = report.withColumn("run_id", F.lit(run_id or uuid4().hex))
+    of_run = F.col("run_id").eqNullSafe(run_id)
     if rules.reload_daily_report:
         warehouse.reload(DAILY_METRICS, report)
-        return
-    if run_id and warehouse.exists(DAILY_METRICS):
-        _withdraw_run(warehouse, run_id)
-    warehouse.append(DAILY_METRICS, report)
-
-
-def _withdraw_run(warehouse: Warehouse, run_id: str) -> None:
-    warehouse.finish_rewrite(DAILY_METRICS)
-    of_run = F.col("run_id").eqNullSafe(run_id)
-    months = calendar_values(warehouse.read(DAILY_METRICS).where(of_run), DAILY_METRICS.partitioning.name)
-    others = warehouse.read_partitions(DAILY_METRICS, months).where(~of_run)
-    warehouse.rewrite_partitions(DAILY_METRICS, months, others)
+    elif run_id and warehouse.exists(DAILY_METRICS) and not warehouse.read(DAILY_METRICS).where(of_run).isEmpty():
+        others = warehouse.read(DAILY_METRICS).where(~of_run)
+        warehouse.reload(DAILY_METRICS, others.unionByName(DAILY_METRICS.conform(report)))
+    else:
+        warehouse.append(DAILY_METRICS, report)
 
 
 def export_reports(spark: SparkSession, reports: Reports, folder: str) -> None:

@@ -108,7 +108,7 @@ def create_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.create(*tables.LAYER_TABLES)
 
     def describe(table: Table) -> DataFrame:
-        stored = spark.read.parquet(warehouse.path(table)).drop(*table.hidden_columns)
+        stored = warehouse.published(table)
         return stored.agg(
             F.lit(warehouse.layer(table)).alias("layer"),
             F.lit(table.name).alias("table_name"),
@@ -123,24 +123,24 @@ def load_raw_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the CSV files of the newest funnel export."""
     warehouse = Warehouse.scratch(spark)
     land_csv(warehouse, tables.RAW_FUNNEL, restore_files(newest_export(FUNNEL_ARCHIVE.read(spark, data_dir))))
-    return warehouse.published(tables.RAW_FUNNEL)
+    return warehouse.read(tables.RAW_FUNNEL).select(tables.RAW_FUNNEL.columns)
 
 
 def load_raw_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the CSV file of the targets, uncleaned."""
     warehouse = Warehouse.scratch(spark)
     land_csv(warehouse, tables.RAW_TARGETS, restore_files(TARGETS_ARCHIVE.read(spark, data_dir)))
-    return warehouse.published(tables.RAW_TARGETS)
+    return warehouse.read(tables.RAW_TARGETS).select(tables.RAW_TARGETS.columns)
 
 
 def load_clean_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean funnel: one typed row per id, with times on the local clock."""
-    return _replaced(tables.CLEAN_FUNNEL, cleaning.clean_funnel(FUNNEL.read(spark, data_dir)))
+    return _replaced(tables.CLEAN_FUNNEL, cleaning.clean_funnel(FUNNEL.read_as_stored(spark, data_dir)))
 
 
 def load_clean_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean targets: no exact repeats, and typed months, values and dates."""
-    return _replaced(tables.CLEAN_TARGETS, cleaned_targets(spark, data_dir))
+    return _replaced(tables.CLEAN_TARGETS, cleaning.clean_targets(TARGETS.read_as_stored(spark, data_dir)))
 
 
 def clean_funnel_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,18 +150,18 @@ def clean_funnel_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_funnel_by_convention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the deduplicated funnel with each column's type chosen from its name."""
-    return _replaced(tables.CLEAN_FUNNEL, cleaning.clean_by_convention(FUNNEL.read(spark, data_dir)))
+    return _replaced(tables.CLEAN_FUNNEL, cleaning.clean_by_convention(FUNNEL.read_as_stored(spark, data_dir)))
 
 
 def clean_targets_by_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the deduplicated targets with inferred types, and describe their columns."""
-    inferred = cleaning.clean_by_inference(TARGETS.read(spark, data_dir))
+    inferred = cleaning.clean_by_inference(TARGETS.read_as_stored(spark, data_dir))
     return describe_types(_replaced(tables.CLEAN_TARGETS, inferred))
 
 
 def infer_funnel_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all raw funnel rows with inferred types, and describe their columns."""
-    return describe_types(_replaced(tables.RAW_FUNNEL, with_inferred_types(FUNNEL.read(spark, data_dir))))
+    return describe_types(_replaced(tables.RAW_FUNNEL, with_inferred_types(FUNNEL.read_as_stored(spark, data_dir))))
 
 
 def validate_clean_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +173,9 @@ def validate_clean_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def declared_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the column tests that the clean funnel and the daily report declare."""
-    funnel, report = cleaned_funnel(spark, data_dir), unpublished_report(spark, data_dir)
+    needed = {*daily_report.FUNNEL_COLUMNS, *(field.name for field in tables.CLEAN_FUNNEL.fields if field.tests)}
+    funnel = materialize(cleaned_funnel(spark, data_dir).select(sorted(needed)))
+    report = daily_report.daily_metrics(funnel, pivoted_targets(spark, data_dir))
     tested = {tables.CLEAN_FUNNEL: funnel, tables.DAILY_METRICS: report}
     return stack(contract.declared_test_results(table, rows) for table, rows in tested.items())
 
@@ -218,12 +220,7 @@ def top_campaigns_hr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report_totals(table: Table, rows: DataFrame) -> DataFrame:
-    leads = "leads" if "leads" in table.columns else "leads_hr"
-    return rows.agg(
-        F.lit(table.name).alias("report"),
-        F.count("*").alias("row_count"),
-        F.zeroifnull(F.sum(leads)).alias("total_leads"),
-    )
+    return rows.agg(F.lit(table.name).alias("report"), *delivery.totals(table))
 
 
 def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:

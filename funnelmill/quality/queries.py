@@ -1,18 +1,26 @@
 """The data-quality audits as queries over a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelmill.plans.queries import cleaned_funnel, unpublished_report
+from funnelmill.plans import cleaning, daily_report
+from funnelmill.plans.queries import cleaned_funnel, pivoted_targets, unpublished_report
 from funnelmill.quality import raw_funnel
 from funnelmill.quality.consistency import consistency_checks
 from funnelmill.quality.corrections import compare_reports
 from funnelmill.quality.drift import schema_drift
 from funnelmill.quality.quarantine import QUARANTINE, clean_with_quarantine
 from funnelmill.quality.targets import target_problems
-from funnelmill.rules import CORRECTED
+from funnelmill.quality.times import recovered_times
+from funnelmill.rules import CORRECTED, Rules
 from funnelmill.sources.datasets import FUNNEL, FUNNEL_ARCHIVE, TARGETS
+from funnelmill.sources.scratch import materialize
 from funnelmill.sources.warehouse import Warehouse
-from funnelmill.tables import RAW_FUNNEL
+from funnelmill.tables import CLEAN_FUNNEL, RAW_FUNNEL
+
+# Times without seconds, as spreadsheets write them. An ambiguous slashed date is read month first.
+MINUTE_FORMATS = ("yyyy-MM-dd HH:mm", "MM/dd/yyyy HH:mm", "dd/MM/yyyy HH:mm")
 
 
 def quarantine_funnel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +57,8 @@ def validate_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows, clean rows and reported leads per month, and how much the standard report over-counts."""
-    clean, report = cleaned_funnel(spark, data_dir), unpublished_report(spark, data_dir)
+    clean = materialize(cleaned_funnel(spark, data_dir).select(*daily_report.FUNNEL_COLUMNS))
+    report = daily_report.daily_metrics(clean, pivoted_targets(spark, data_dir))
     return raw_funnel.reconcile(FUNNEL.read(spark, data_dir), clean, report)
 
 
@@ -61,3 +70,11 @@ def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers and records of the archived exports, measured against the funnel's layout."""
     return schema_drift(FUNNEL_ARCHIVE.read(spark, data_dir), RAW_FUNNEL.columns)
+
+
+def recover_unreadable_times(spark: SparkSession, data_dir: str, formats: Sequence[str] = MINUTE_FORMATS) -> DataFrame:
+    """Store the clean funnel with extra time formats, and list what they recover and what stays unreadable."""
+    warehouse, rules = Warehouse.scratch(spark), Rules(time_formats=tuple(formats))
+    raw = FUNNEL.read_as_stored(spark, data_dir)
+    warehouse.replace(CLEAN_FUNNEL, cleaning.clean_funnel(raw, rules))
+    return recovered_times(raw, warehouse.read(CLEAN_FUNNEL), rules)

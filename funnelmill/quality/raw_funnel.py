@@ -8,7 +8,7 @@ from funnelmill.functions import parsing
 from funnelmill.functions.dates import month_of
 from funnelmill.functions.measures import names_where, pass_or_fail, ratio
 from funnelmill.operators.rows import add_up, stack, with_key
-from funnelmill.plans.cleaning import clean_funnel, first_per_id, with_declared_types
+from funnelmill.plans.cleaning import first_per_id, with_declared_types
 from funnelmill.plans.contract import CHECKS, lead_faults
 from funnelmill.rules import CORRECTED, STANDARD, Rules
 from funnelmill.tables import CLEAN_FUNNEL, RAW_FUNNEL
@@ -96,9 +96,11 @@ def reconcile(raw: DataFrame, clean: DataFrame, report: DataFrame, rules: Rules
     """Account for the raw rows of each month on their way through ``clean`` to the daily ``report``."""
     month = month_of(F.col("last_touch_date")).alias("mes_ano")
     landed = with_declared_types(raw.withColumn("keyed", parsing.is_filled(F.col("id"))), CLEAN_FUNNEL, rules)
+    # The first copies are found without the cleaner, so that a fault in it shows as a difference.
+    firsts = landed.where("keyed").groupBy("id").agg(F.min_by("last_touch_date", "seq").alias("last_touch_date"))
     layers = [
         landed.groupBy(month).agg(F.count("*").alias("raw_rows"), F.count_if("keyed").alias("keyed")),
-        clean_funnel(raw, rules).groupBy(month).agg(F.count("*").alias("firsts")),
+        firsts.groupBy(month).agg(F.count("*").alias("firsts")),
         clean.groupBy(month).agg(F.count("*").alias("clean_rows")),
         report.groupBy(month_of(F.col("data_referencia")).alias("mes_ano")).agg(F.sum("leads").alias("reported_leads")),
     ]

@@ -19,6 +19,7 @@ class Rules:
 
     Attributes:
         time_zone: Zone of all wall-clock times and report days. ``Etc/GMT+3`` is a fixed UTC-3.
+        time_formats: Further ways of writing a UTC time, such as ``dd/MM/yyyy HH:mm``, tried in this order.
         target_channel: The channel whose targets the daily report is measured against.
         days_per_month: The days over which a monthly target is spread.
         lead_type_length: The daily report groups by this many leading characters of the lead type.
@@ -37,6 +38,7 @@ class Rules:
     """
 
     time_zone: str = "Etc/GMT+3"
+    time_formats: tuple[str, ...] = ()
     target_channel: str = "Email"
     days_per_month: int = 30
     lead_type_length: int = 10

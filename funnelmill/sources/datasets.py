@@ -14,6 +14,9 @@ CSV_TEXT = (
     Field("csv_record", TEXT, "One record as CSV text."),
 )
 
+# Unless told otherwise, Spark skips a new file that was last modified a week before the newest one.
+_ANY_FILE_AGE = "365000d"
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -23,15 +26,19 @@ class Dataset:
     schema: StructType
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """All rows."""
+        """All rows, with the declared columns."""
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
+    def read_as_stored(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """All rows, with whatever columns the files have."""
+        return spark.read.parquet(f"{data_dir}/{self.name}.parquet", mergeSchema=True)
+
     def stream(self, spark: SparkSession, data_dir: str, **options: str | int) -> DataFrame:
         """All rows as a stream, including those of files that arrive later.
 
         A backlog is one batch, which is cheapest, unless ``options`` such as ``maxBytesPerTrigger`` cut it up.
         """
-        reader = spark.readStream.schema(self.schema).options(**options)
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", _ANY_FILE_AGE).options(**options)
         # The file source insists on a folder unless it is given a pattern, so the name is written as one.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 

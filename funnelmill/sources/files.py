@@ -9,8 +9,11 @@ class StoredPath:
     """A path on the Hadoop file system that its scheme names."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if self._files.getUri().getScheme() == "file":
+            # A checksum in a second file would make a marker unreadable if a job is killed between the two.
+            self._files = self._files.getRawFileSystem()
 
     def absolute(self) -> str:
         """The path in full, with its scheme."""
@@ -20,6 +23,15 @@ class StoredPath:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files under the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def partitions(self, column: str) -> list[str]:
+        """The values in the names of a folder's ``<column>=<value>`` subfolders."""
+        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+
     def read_text(self) -> str:
         """The content of a small file; empty text if there is no such file."""
         if not self.exists():

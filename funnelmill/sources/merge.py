@@ -1,40 +1,17 @@
-"""Changing some rows of a partitioned warehouse table. Only partitions that lose a row are rewritten."""
-
-from collections.abc import Collection
+"""Replacing some rows of a warehouse table by writing only what differs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.model import Table
-from funnelmill.operators.joins import broadcast_if_small, join_groups
-from funnelmill.operators.rows import calendar_values
+from funnelmill.operators.rows import stack
 from funnelmill.sources.scratch import materialize, scratch_scope
 from funnelmill.sources.warehouse import Warehouse
 
 
-def replace_rows(
-    warehouse: Warehouse, table: Table, outdated: DataFrame, partitions: Collection[str], added: DataFrame
-) -> None:
-    """Remove the rows of ``partitions`` that match ``outdated`` in all its columns, and add ``added``.
-
-    Neither frame may be computed from the table, which changes while they are read.
-    """
-    added = table.conform(added)
-    if partitions:
-        stored = warehouse.read_partitions(table, partitions)
-        kept = join_groups(stored, broadcast_if_small(outdated), outdated.columns, "anti")
-        warehouse.rewrite_partitions(table, partitions, kept.unionByName(added))
-    warehouse.append(table, added.where(~F.col(table.partitioning.name).isin(*partitions)))
-
-
 @scratch_scope()
-def restate_groups(warehouse: Warehouse, table: Table, groups: DataFrame, rows: DataFrame) -> None:
-    """Make ``rows`` the only rows of ``groups`` in a table without repeats. Doing it again changes nothing."""
-    warehouse.finish_rewrite(table)
-    stored = join_groups(warehouse.published(table), groups, groups.columns, "semi")
-    signed = table.typed(rows).withColumn("sign", F.lit(1)).union(stored.withColumn("sign", F.lit(-1)))
-    difference = signed.groupBy(*table.columns).agg(F.sum("sign").alias("sign")).where("sign != 0")
-    changes = materialize(difference)
-    outdated = changes.where("sign < 0").drop("sign")
-    partitions = calendar_values(outdated, table.partitioning.value())
-    replace_rows(warehouse, table, outdated, partitions, changes.where("sign > 0"))
+def restate_rows(warehouse: Warehouse, table: Table, outdated: DataFrame, rows: DataFrame) -> None:
+    """Put ``rows`` in the place of the ``outdated`` ones, which were found with ``Warehouse.locate``."""
+    both = stack([table.typed(rows), outdated.select(*table.columns, "slot")]).groupBy(*table.columns)
+    changes = materialize(both.agg(F.count("*").alias("sides"), F.max("slot").alias("slot")).where("sides = 1"))
+    warehouse.amend(table, changes.where("slot IS NULL"), changes.where("slot IS NOT NULL"))

@@ -1,35 +1,40 @@
-"""The warehouse: plain Parquet tables at ``<location>/<layer>/<table>``.
+"""The warehouse: Parquet tables at ``<location>/<layer>/<table>`` whose writes are all or nothing.
 
-All state is on storage, so any session can pick up where another stopped. Parquet has no transactions:
-a table takes one writer at a time, and an interrupted write is repaired by running it again.
+All state is on storage, so any session can pick up where another stopped. A table takes one writer at a
+time. Rows that a write replaces stay readable until the next write, so new rows may be computed from old ones.
 """
 
-import json
-import logging
-import secrets
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
-from functools import partial
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
-from funnelmill.model import UNDATED, Table
-from funnelmill.session import run_together
-from funnelmill.sources.files import StoredPath, WorkFolder
+from funnelmill.model import INTEGER, Table
+from funnelmill.sources.files import StoredPath
 from funnelmill.sources.scratch import scratch_folder
+from funnelmill.sources.versions import Part, Version
 
-log = logging.getLogger(__name__)
+# Once a table uses more slots than this, its newer parts are folded into one.
+MAX_SLOTS = 32
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under one folder. ``layer_names`` renames the layers raw, clean and delivery."""
+    """The tables under one folder.
+
+    Attributes:
+        layer_names: Other names for the layers raw, clean and delivery.
+        table_names: Other names for tables, by their own.
+        in_catalog: Every write also brings the table's entry in the Spark catalog up to date.
+    """
 
     spark: SparkSession
     location: str
     layer_names: Mapping[str, str] = field(default_factory=dict)
+    table_names: Mapping[str, str] = field(default_factory=dict)
+    in_catalog: bool = False
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -40,134 +45,201 @@ class Warehouse:
         """What the table's layer is called here."""
         return self.layer_names.get(table.layer, table.layer)
 
+    def short_name(self, table: Table) -> str:
+        """What the table is called here."""
+        return self.table_names.get(table.name, table.name)
+
     def name(self, table: Table) -> str:
         """The table's name with its layer, such as ``clean.clean_funnel``."""
-        return f"{self.layer(table)}.{table.name}"
+        return f"{self.layer(table)}.{self.short_name(table)}"
 
     def path(self, table: Table) -> str:
         """The table's folder."""
-        return f"{self.location}/{self.layer(table)}/{table.name}"
+        return f"{self.location}/{self.layer(table)}/{self.short_name(table)}"
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been created."""
-        return StoredPath(self.spark, self.path(table)).exists()
+        return self._version(table).number > 0
 
     def create(self, *tables: Table) -> None:
         """Create the absent tables, typed and empty. Existing tables and their rows are left alone."""
-        absent = [table for table in tables if not self.exists(table)]
-        run_together(self.spark, [partial(self._create, table) for table in absent])
+        for table in tables:
+            version = self._version(table)
+            if not version.number:
+                self._switch(table, version)
+            elif self.in_catalog:
+                self.register(table)
 
     def read(self, table: Table) -> DataFrame:
         """Everything that the table stores, bookkeeping included."""
-        reader = self.spark.read if table.open_schema else self.spark.read.schema(table.stored_schema)
-        return reader.parquet(self.path(table))
+        rows = self.locate(table)
+        return rows.drop("slot") if table.partitioning else rows
+
+    def locate(self, table: Table) -> DataFrame:
+        """Like :meth:`read`, but a partitioned table's rows come with the ``slot`` that :meth:`amend` asks for."""
+        version = self._version(table)
+        if not version.number:
+            raise FileNotFoundError(f"There is no table at {self.path(table)}.")
+        return self._rows(table, version, version.parts)
 
     def read_partitions(self, table: Table, partitions: Collection[str]) -> DataFrame:
         """Like :meth:`read`, but only the named partitions are opened."""
         return self.read(table).where(F.col(table.partitioning.name).isin(*partitions))
 
     def published(self, table: Table) -> DataFrame:
-        """The table's rows with the columns that readers are promised."""
-        return self.read(table).select(*table.columns)
+        """The table's rows without bookkeeping."""
+        return self.read(table).drop(*table.hidden_columns)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace the table's rows and its schema."""
-        rows.write.mode("overwrite").parquet(self.path(table))
+        version = self._version(table)
+        parts = self._write(table, rows, next(version.free_slots()))
+        self._switch(table, replace(version, schema=rows.schema.jsonValue(), parts=parts, removals=[]))
 
     def reload(self, table: Table, rows: DataFrame) -> None:
         """Replace the table's rows and keep its declared schema."""
-        writer = self._writer(table, table.conform(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path(table))
-
-    def reload_partition(self, table: Table, partition: str, rows: DataFrame) -> None:
-        """Replace one partition with ``rows``, which must belong to it and not be read from it."""
-        stored = table.conform(rows).drop(table.partitioning.name)
-        stored.write.mode("overwrite").parquet(_partition_path(self.path(table), table, partition))
+        self.replace(table, table.conform(rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows by column name, cast to the declared types."""
-        self.finish_rewrite(table)
-        # Hadoop's committer publishes every finished task that it finds under the job's attempt number.
-        # A number of its own keeps this job from publishing what a killed job left behind.
-        writer = self._writer(table, table.conform(rows))
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.mode("append").parquet(self.path(table))
+        version = self._version(table)
+        added = self._write(table, table.conform(rows), next(version.free_slots()))
+        self._switch(table, replace(version, parts=version.parts + added))
 
     def rewrite_partitions(self, table: Table, partitions: Collection[str], rows: DataFrame) -> None:
-        """Give ``partitions`` exactly those of ``rows`` that belong to them, which may be none.
-
-        ``rows`` may be computed from the table itself. They are staged in full and noted down before
-        the table changes, so :meth:`finish_rewrite` can complete the work after a stop at any point.
-        """
+        """Give ``partitions`` exactly those of ``rows`` that belong to them, which may be none."""
+        if table.key:
+            raise ValueError(f"The rows of {self.name(table)} are changed by their key, not by partition.")
         if not partitions:
             return
-        self.finish_rewrite(table)
-        staging = WorkFolder(self.spark, f"{self.path(table)}/_staging", "rewrite")
+        version = self._version(table)
         wanted = table.conform(rows).where(F.col(table.partitioning.name).isin(*partitions))
-        self._writer(table, wanted).parquet(staging.location)
-        note = {"staged": staging.location, "partitions": sorted(partitions)}
-        self._rewrite_note(table).write_text(json.dumps(note))
-        self.finish_rewrite(table)
-        staging.discard()
-
-    def finish_rewrite(self, table: Table) -> None:
-        """Copy the staged partitions of an unfinished rewrite into the table, if there is one."""
-        note = self._rewrite_note(table)
-        try:
-            pending = json.loads(note.read_text())
-        except json.JSONDecodeError:
-            # No note, or one that was cut short: either way the table has not been touched.
-            return
-        log.info("Rewriting partitions %s of %s", pending["partitions"], self.name(table))
-        staged = self.spark.read.schema(table.stored_schema).parquet(pending["staged"])
-        writer = self._writer(table, staged).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path(table))
-        for partition in pending["partitions"]:
-            emptied = not self._has_partition(pending["staged"], table, partition)
-            if emptied and self._has_partition(self.path(table), table, partition):
-                self.reload_partition(table, partition, table.empty(self.spark))
-        note.write_text("")
+        added = self._write(table, wanted, next(version.free_slots()))
+        rest = (part._replace(partitions=sorted(set(part.partitions) - set(partitions))) for part in version.parts)
+        self._switch(table, replace(version, parts=[part for part in rest if part.partitions] + added))
+
+    def amend(self, table: Table, added: DataFrame, removed: DataFrame) -> None:
+        """Add some rows to a table with a key, and take out others that were found with :meth:`locate`.
+
+        Only the new rows and the keys of the removed ones are written; readers leave the latter out.
+        """
+        version = self._version(table)
+        slots = version.free_slots()
+        parts = version.parts + self._write(table, table.conform(added), next(slots))
+        placed = removed.withColumn(table.partitioning.name, table.partitioning.value())
+        removals = version.removals + self._write_removals(table, placed, next(slots))
+        self._switch(table, replace(version, parts=parts, removals=removals))
+
+    def blank_free_slots(self, table: Table) -> None:
+        """Overwrite the slots that are no longer in use with no rows. After a reload, no outdated row is left."""
+        version = self._version(table)
+        for slot in set(map(int, StoredPath(self.spark, self.path(table)).partitions("slot"))) - version.slots():
+            self._write(table, table.empty(self.spark), slot)
 
     def register(self, *tables: Table) -> None:
-        """List existing tables in the Spark catalog, with their descriptions, for use from SQL."""
+        """List the present rows of tables in the Spark catalog, as views with descriptions, for use from SQL."""
         for table in tables:
-            name = f"`{self.layer(table)}`.`{table.name}`"
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.layer(table)}`")
-            if self.spark.catalog.tableExists(name):
-                if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                    raise ValueError(f"The catalog already manages a table called {name}.")
-                self.spark.sql(f"DROP TABLE {name}")
-            columns = _with_comments(self.read(table).schema, table).toDDL()
-            layout = f"PARTITIONED BY ({table.partitioning.name})" if table.partitioning else ""
+            version, layer = self._version(table), _identifier(self.layer(table))
+            columns = [c for c in StructType.fromJson(version.schema) if c.name not in table.hidden_columns]
+            comments = {field.name: field.description for field in table.fields}
+            described = ", ".join(f"{_identifier(c.name)} COMMENT {_text(comments.get(c.name, ''))}" for c in columns)
+            nulls = ", ".join(f"CAST(NULL AS {c.dataType.simpleString()}) AS {_identifier(c.name)}" for c in columns)
+            names = ", ".join(_identifier(column.name) for column in columns)
+            selects = [f"SELECT {names} FROM {self._part_sql(table, version, part)}" for part in version.parts]
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
             self.spark.sql(
-                f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION :path COMMENT :description",
-                args={"path": StoredPath(self.spark, self.path(table)).absolute(), "description": table.description},
+                f"CREATE OR REPLACE VIEW {layer}.{_identifier(self.short_name(table))} ({described})"
+                f" COMMENT {_text(table.description)} AS {' UNION ALL '.join(selects) or f'SELECT {nulls} LIMIT 0'}"
             )
-            if table.partitioning:
-                self.spark.catalog.recoverPartitions(name)
-
-    def _rewrite_note(self, table: Table) -> StoredPath:
-        return StoredPath(self.spark, f"{self.path(table)}/_staging/pending.json")
-
-    def _create(self, table: Table) -> None:
-        """Write one file without rows, which carries the declared schema."""
-        if table.partitioning:
-            self.reload_partition(table, UNDATED, table.empty(self.spark))
-        else:
-            self.reload(table, table.empty(self.spark))
-
-    def _has_partition(self, folder: str, table: Table, partition: str) -> bool:
-        return StoredPath(self.spark, _partition_path(folder, table, partition)).exists()
 
-    @staticmethod
-    def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(*table.partition_columns)
+    def _version(self, table: Table) -> Version:
+        """The version in force; number 0 if the table has not been created."""
+        if version := Version.load(self.spark, self.path(table)):
+            return version
+        if StoredPath(self.spark, f"{self.path(table)}/_SUCCESS").exists():
+            raise FileExistsError(f"{self.path(table)} holds plain Parquet. Append its rows to a new warehouse.")
+        return Version(0, table.stored_schema.jsonValue(), [], [])
 
+    def _slot(self, table: Table, slot: int) -> str:
+        return f"{self.path(table)}/slot={slot}"
 
-def _partition_path(folder: str, table: Table, partition: str) -> str:
-    return f"{folder}/{table.partitioning.name}={partition}"
-
-
-def _with_comments(schema: T.StructType, table: Table) -> T.StructType:
-    comments = {field.name: {"comment": field.description} for field in table.fields + table.bookkeeping}
-    return T.StructType([T.StructField(c.name, c.dataType, True, comments.get(c.name)) for c in schema])
+    def _rows(self, table: Table, version: Version, parts: Sequence[Part]) -> DataFrame:
+        schema, reader = StructType.fromJson(version.schema), self.spark.read
+        folders = [self._slot(table, part.slot) for part in parts]
+        if table.partitioning:
+            schema, reader = schema.add("slot", INTEGER), reader.option("basePath", self.path(table))
+            column = table.partitioning.name
+            folders = [f"{slot}/{column}={value}" for slot, part in zip(folders, parts) for value in part.partitions]
+        if not folders:
+            return self.spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*")
+        rows = reader.schema(schema).parquet(*folders)
+        if not version.removals:
+            return rows
+        return rows.join(self._removals(table, version), _address(table), "anti").select(rows.columns)
+
+    def _removals(self, table: Table, version: Version) -> DataFrame:
+        schema = StructType([table.stored_schema.add("slot", INTEGER)[name] for name in _address(table)])
+        return self.spark.read.schema(schema).parquet(*(self._slot(table, slot) for slot in version.removals))
+
+    def _part_sql(self, table: Table, version: Version, part: Part) -> str:
+        """What :meth:`_rows` reads of one part, as a ``FROM`` clause."""
+
+        def files(slot: int) -> str:
+            return f"parquet.{_identifier(StoredPath(self.spark, self._slot(table, slot)).absolute())}"
+
+        clause = files(part.slot)
+        if version.removals:
+            keys = (f"SELECT * FROM {files(slot)} WHERE slot = {part.slot}" for slot in version.removals)
+            clause += f" ANTI JOIN ({' UNION ALL '.join(keys)}) USING ({', '.join(table.key)})"
+        if table.partitioning:
+            clause += f" WHERE string({table.partitioning.name}) IN ({', '.join(map(_text, part.partitions))})"
+        return clause
+
+    def _write(self, table: Table, rows: DataFrame, slot: int) -> list[Part]:
+        """Fill a free slot and return its part, or none if a partitioned table gets no rows."""
+        writer = rows.write.partitionBy(*table.partition_columns).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self._slot(table, slot))
+        folder = StoredPath(self.spark, self._slot(table, slot))
+        partitions = folder.partitions(table.partitioning.name) if table.partitioning else []
+        return [Part(slot, partitions, folder.size())] if partitions or not table.partitioning else []
+
+    def _write_removals(self, table: Table, removed: DataFrame, slot: int) -> list[int]:
+        if removed.isEmpty():
+            return []
+        removed.select(_address(table)).write.mode("overwrite").parquet(self._slot(table, slot))
+        return [slot]
+
+    def _switch(self, table: Table, changed: Version) -> None:
+        """Put a changed version in force. Until this point a write has no effect on readers."""
+        version = replace(changed, number=changed.number + 1)
+        version.save(self.spark, self.path(table))
+        if self.in_catalog:
+            self.register(table)
+        if len(version.slots()) > MAX_SLOTS:
+            self._fold(table, version)
+
+    def _fold(self, table: Table, version: Version) -> None:
+        """Merge the parts from the first one that the later ones outweigh, so a row is copied only log n times."""
+        sizes, slots = [part.size for part in version.parts], version.free_slots()
+        outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        first = min(next(outweighed, len(sizes)), MAX_SLOTS // 2)
+        kept, removals = version.parts[:first], []
+        rows = self._rows(table, version, version.parts[first:])
+        folded = self._write(table, rows.drop("slot") if table.partitioning else rows, next(slots))
+        if version.removals:
+            still_due = self._removals(table, version).where(F.col("slot").isin([part.slot for part in kept]))
+            removals = self._write_removals(table, still_due, next(slots))
+        self._switch(table, replace(version, parts=kept + folded, removals=removals))
+
+
+def _address(table: Table) -> list[str]:
+    """The columns that name one stored row of a table with a key."""
+    return ["slot", table.partitioning.name, *table.key]
+
+
+def _identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

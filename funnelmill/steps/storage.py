@@ -26,7 +26,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows and columns of the stored raw funnel."""
-    return FUNNEL.read(spark, data_dir)
+    return FUNNEL.read_as_stored(spark, data_dir)
 
 
 def table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:

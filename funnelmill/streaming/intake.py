@@ -22,13 +22,12 @@ from funnelmill.sources.datasets import CSV_TEXT, FILE_NO
 from funnelmill.sources.warehouse import Warehouse
 from funnelmill.streaming.job import StreamJob
 from funnelmill.streaming.ledger import LeadLedger, add_to_totals
-from funnelmill.tables import CLEAN_FUNNEL, EXPORT_DATE, RAW_FUNNEL, SEQ
+from funnelmill.tables import BY_EXPORT, CLEAN_FUNNEL, EXPORT_DATE, RAW_FUNNEL, SEQ
 
 log = logging.getLogger(__name__)
 
 _BATCH_ID = Field("batch_id", BIGINT, "The batch of the stream that wrote the row.")
 _BY_BATCH = Partitioning("batch", "batch_id", lambda number: number.cast("string"))
-_BY_EXPORT = Partitioning("export", "export_date", lambda day: day.cast("string"))
 
 FUNNEL_FEED = Table(
     "raw",
@@ -83,7 +82,7 @@ RELEASED_LEADS = Table(
     "The leads of the update exports that pass the data contract.",
     (EXPORT_DATE, *CLEAN_FUNNEL.fields),
     bookkeeping=(SEQ,),
-    partitioning=_BY_EXPORT,
+    partitioning=BY_EXPORT,
 )
 
 
@@ -95,8 +94,8 @@ def land_records(warehouse: Warehouse, records: DataFrame, interval: str | None
         accepted = csv_files.bind_columns(batch, RAW_FUNNEL.columns)
         rejected = batch.where(csv_files.is_over_long())
         writes = [
-            lambda: warehouse.reload_partition(FUNNEL_FEED, partition, accepted),
-            lambda: warehouse.reload_partition(FUNNEL_FEED_REJECTS, partition, rejected),
+            lambda: warehouse.rewrite_partitions(FUNNEL_FEED, [partition], accepted),
+            lambda: warehouse.rewrite_partitions(FUNNEL_FEED_REJECTS, [partition], rejected),
         ]
         run_together(warehouse.spark, writes)
         if count := warehouse.read_partitions(FUNNEL_FEED_REJECTS, [partition]).count():
@@ -142,7 +141,7 @@ def gate_exports(warehouse: Warehouse, updates: DataFrame, interval: str | None
     An export may span batches, so a later row can release an export or call it back.
     """
     job = StreamJob(warehouse, "gate_exports", interval)
-    ledger = LeadLedger(job.folder("ledger"), CORRECTED, ("export_date",), _BY_EXPORT)
+    ledger = LeadLedger(job.folder("ledger"), CORRECTED, ("export_date",), BY_EXPORT)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         posting, faults, sign = ledger.post(batch, batch_id), lead_faults(), F.col("sign")
@@ -153,9 +152,9 @@ def gate_exports(warehouse: Warehouse, updates: DataFrame, interval: str | None
         ]
         totals = add_to_totals(job.folder("totals"), stack(changes), ["export_date"], batch_id)
         failed = (F.greatest(*faults) > 0) | (F.col("leads") == 0)
-        touched = calendar_values(posting.changes, _BY_EXPORT.name)
-        passing = calendar_values(totals.where(~failed), _BY_EXPORT.value())
-        released = posting.leads.where(F.col(_BY_EXPORT.name).isin(set(touched) & set(passing)))
+        touched = calendar_values(posting.changes, BY_EXPORT.name)
+        passing = calendar_values(totals.where(~failed), BY_EXPORT.value())
+        released = posting.leads.where(F.col(BY_EXPORT.name).isin(set(touched) & set(passing)))
         warehouse.rewrite_partitions(RELEASED_LEADS, touched, released)
         warehouse.reload(EXPORT_STATUS, totals.withColumn("validation_status", pass_or_fail(failed)))
 

@@ -3,7 +3,8 @@
 ``dropDuplicates`` would keep whichever row came first and could never take it back. The ledger instead
 turns each batch into signed changes: +1 for a row that now stands for its id, and -1 for the row that it
 displaces. A batch writes only its own changes to its own folders and reads only those of earlier batches,
-so repeating it is safe.
+so repeating it is safe. The keys of all rows are also kept in an index that is bucketed by id, so a batch of any
+size finds its rivals without shuffling the history.
 
 Batches are grouped into eras, which take turns between two folders. An era starts from a copy of the rows
 that still stand, so neither small files nor withdrawn rows pile up.
@@ -18,9 +19,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from funnelmill.model import Partitioning
 from funnelmill.operators.joins import broadcast_if_small
-from funnelmill.operators.rows import add_up, stack
+from funnelmill.operators.rows import add_up, calendar_values, stack
 from funnelmill.plans.cleaning import first_per_id, with_declared_types
 from funnelmill.rules import Rules
+from funnelmill.sources.buckets import read_bucketed, write_bucketed
+from funnelmill.sources.files import StoredPath
 from funnelmill.sources.scratch import materialize, scratch_scope
 from funnelmill.tables import CLEAN_FUNNEL
 
@@ -47,6 +50,7 @@ class _Era:
     spark: SparkSession
     folder: str
     schema: StructType
+    key: Sequence[str]
     partition_columns: Sequence[str]
 
     def start_from(self, standing: DataFrame, batch_id: int) -> None:
@@ -54,6 +58,8 @@ class _Era:
         rows = standing.select(*self.schema.names, F.lit(batch_id).alias("batch_id"))
         self._overwrite(rows, "added", "batch_id")
         self._overwrite(rows.limit(0), "withdrawn", "batch_id")
+        self._buckets().write_text(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.add_to_index(batch_id, "")
 
     def write(self, side: str, rows: DataFrame, batch_id: int) -> None:
         """Set the rows that one batch added or withdrew."""
@@ -65,6 +71,17 @@ class _Era:
         entries = reader.parquet(f"{self.folder}/{side}").where(F.col("batch_id") <= through_batch)
         return entries.withColumn("sign", F.lit(_SIGNS[side]))
 
+    def add_to_index(self, batch_id: int, subfolder: str) -> None:
+        """Set one part of the index to the keys of the rows that a batch added."""
+        keys = self.read("added", batch_id).where(F.col("batch_id") == batch_id).select(self._index_schema().names)
+        write_bucketed(keys, f"{self.folder}/index/{subfolder}", self.key, int(self._buckets().read_text()))
+
+    def index(self, through_batch: int) -> DataFrame:
+        """The key, ``seq`` and partition of every row added so far, bucketed by the key."""
+        buckets = int(self._buckets().read_text())
+        keys = read_bucketed(self.spark, f"{self.folder}/index", self._index_schema(), self.key, buckets)
+        return keys.where(F.col("batch_id") <= through_batch)
+
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that one batch added or withdrew."""
         return stack(self.read(side, batch_id) for side in _SIGNS).where(F.col("batch_id") == batch_id)
@@ -74,6 +91,13 @@ class _Era:
         withdrawn = broadcast_if_small(self.read("withdrawn", through_batch).select("seq"))
         return self.read("added", through_batch).join(withdrawn, "seq", "anti")
 
+    def _buckets(self) -> StoredPath:
+        return StoredPath(self.spark, f"{self.folder}/index-buckets")
+
+    def _index_schema(self) -> StructType:
+        names = [*self.key, "seq", *self.partition_columns]
+        return StructType([*(self.schema[name] for name in names), StructField("batch_id", LongType())])
+
     def _overwrite(self, rows: DataFrame, path: str, *outer_partitions: str) -> None:
         writer = rows.write.partitionBy(*outer_partitions, *self.partition_columns).mode("overwrite")
         writer.option("partitionOverwriteMode", "static").parquet(f"{self.folder}/{path}")
@@ -101,7 +125,7 @@ class LeadLedger:
         arrivals = arrivals.withColumns(self._partition_values())
         era = self._era(batch_id, arrivals)
         if batch_id == 0:
-            era.write("added", arrivals, batch_id)
+            era.start_from(arrivals, batch_id)
             added = era.read("added", batch_id)
             return Posting(added, added)
         if batch_id % self.era_batches == 0:
@@ -112,22 +136,30 @@ class LeadLedger:
     @scratch_scope()
     def _write_changes(self, era: _Era, arrivals: DataFrame, batch_id: int) -> None:
         """Only keys are read from the history, unless the batch really displaces one of its rows."""
-        key = [*self.within, "id"]
         arrivals = materialize(arrivals)
-        history = era.read("added", batch_id - 1)
-        seen = history.join(broadcast_if_small(arrivals.select(key)), key, "semi")
-        rivals = materialize(seen.groupBy(key).agg(F.min("seq").alias("standing_seq")))
-        winners = arrivals.join(rivals, key, "left").where("standing_seq IS NULL OR seq < standing_seq")
-        displaced = winners.selectExpr("standing_seq AS seq").dropna()
+        rivals = materialize(standing_rivals(era.index(batch_id - 1), arrivals, era.key))
+        winners = arrivals.join(rivals, era.key, "left").where("rival IS NULL OR seq < rival.seq")
         era.write("added", winners, batch_id)
-        era.write("withdrawn", history.join(broadcast_if_small(displaced), "seq", "semi"), batch_id)
+        era.add_to_index(batch_id, str(batch_id))
+
+        displaced, history = winners.where("rival IS NOT NULL").select("rival.*"), era.read("added", batch_id - 1)
+        for folders in ("batch_id", *era.partition_columns):
+            history = history.where(F.col(folders).isin(calendar_values(displaced, folders)))
+        era.write("withdrawn", history.join(broadcast_if_small(displaced.select("seq")), "seq", "semi"), batch_id)
 
     def _partition_values(self) -> dict[str, Column]:
         return {self.partitioning.name: self.partitioning.value()} if self.partitioning else {}
 
     def _era(self, batch_id: int, like: DataFrame) -> _Era:
-        folder = f"{self.folder}/{batch_id // self.era_batches % 2}"
-        return _Era(like.sparkSession, folder, like.schema, list(self._partition_values()))
+        folder = StoredPath(like.sparkSession, f"{self.folder}/{batch_id // self.era_batches % 2}").absolute()
+        return _Era(like.sparkSession, folder, like.schema, [*self.within, "id"], list(self._partition_values()))
+
+
+def standing_rivals(index: DataFrame, arrivals: DataFrame, key: list[str]) -> DataFrame:
+    """For each arriving key that a bucketed index knows, its entry with the least ``seq``, as ``rival``."""
+    entry = F.struct(*(name for name in index.columns if name not in key))
+    seen = index.join(arrivals.select(key).hint("shuffle_hash"), key, "semi")
+    return seen.groupBy(key).agg(F.min_by(entry, "seq").alias("rival"))
 
 
 def add_to_totals(folder: str, changes: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:

@@ -3,16 +3,16 @@
 Each keeps a ledger of just the columns that it needs, and restates only what a batch's changes touch.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from funnelmill.analytics.contacts import contact_sessions
+from funnelmill.analytics.contacts import SESSION_GAP_HOURS, contact_sessions
 from funnelmill.analytics.leads import SLICE, as_leads, dated
 from funnelmill.analytics.targets import targets_reached
+from funnelmill.functions.dates import month_of
 from funnelmill.incremental.current import BY_TOUCH_MONTH
 from funnelmill.incremental.refresh import restate_days
 from funnelmill.model import BIGINT, LOCAL_TIME, TEXT, Field, Partitioning, Table
@@ -20,7 +20,7 @@ from funnelmill.operators.joins import broadcast_if_small
 from funnelmill.operators.rows import calendar_values
 from funnelmill.plans import daily_report, rankings
 from funnelmill.rules import CORRECTED, STANDARD, Rules
-from funnelmill.sources.merge import restate_groups
+from funnelmill.sources.merge import restate_rows
 from funnelmill.sources.scratch import materialize, scratch_scope
 from funnelmill.sources.warehouse import Warehouse
 from funnelmill.streaming.job import StreamJob
@@ -43,6 +43,7 @@ TARGET_ALERTS = Table(
         Field("reached_at", LOCAL_TIME, "Last touch of that lead."),
     ),
     partitioning=Partitioning("alert_month", "reached_at"),
+    key=(*SLICE, "stage"),
 )
 
 CONTACT_SESSIONS = Table(
@@ -57,6 +58,7 @@ CONTACT_SESSIONS = Table(
         Field("mqls", BIGINT, "MQLs among them."),
     ),
     partitioning=Partitioning("end_month", "session_end"),
+    key=("contact", "session_start"),
 )
 
 
@@ -109,10 +111,10 @@ def keep_target_alerts(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         posting = ledger.post(batch, batch_id)
-        months = calendar_values(posting.changes, BY_TOUCH_MONTH.name)
-        leads = posting.leads.where(F.col(BY_TOUCH_MONTH.name).isin(months))
-        alerts = partial(targets_reached, targets=slice_targets)
-        _restate(warehouse, TARGET_ALERTS, SLICE, alerts, Posting(posting.changes, leads), batch_id)
+        if batch_id == 0:
+            warehouse.reload(TARGET_ALERTS, targets_reached(as_leads(posting.leads), slice_targets))
+        else:
+            _restate_alerts(warehouse, posting, slice_targets)
 
     warehouse.create(TARGET_ALERTS)
     slice_columns = "last_touch_date", "account_last_touch", "channel_last_touch", "icp_score"
@@ -122,28 +124,50 @@ def keep_target_alerts(
 def keep_contact_sessions(warehouse: Warehouse, raw: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``CONTACT_SESSIONS`` current. A late row may join two sessions, or split one by displacing a lead."""
     job = StreamJob(warehouse, "contact_sessions", interval)
-    ledger = LeadLedger(job.folder("ledger"), CORRECTED)
+    ledger = LeadLedger(job.folder("ledger"), CORRECTED, partitioning=BY_TOUCH_MONTH)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        _restate(warehouse, CONTACT_SESSIONS, ["contact"], contact_sessions, ledger.post(batch, batch_id), batch_id)
+        posting = ledger.post(batch, batch_id)
+        if batch_id == 0:
+            warehouse.reload(CONTACT_SESSIONS, contact_sessions(as_leads(posting.leads)))
+        else:
+            _restate_sessions(warehouse, posting)
 
     warehouse.create(CONTACT_SESSIONS)
     return job.start(raw.select("seq", "id", "email", "last_touch_date", "converted_to_mql"), write_batch)
 
 
 @scratch_scope()
-def _restate(
-    warehouse: Warehouse,
-    table: Table,
-    keys: Sequence[str],
-    analyse: Callable[[DataFrame], DataFrame],
-    posting: Posting,
-    batch_id: int,
-) -> None:
-    """Run ``analyse`` again for the groups of leads that a posting changed, and store what differs."""
-    leads = dated(as_leads(posting.leads))
-    if batch_id == 0:
-        warehouse.reload(table, analyse(leads))
+def _restate_alerts(warehouse: Warehouse, posting: Posting, slice_targets: DataFrame) -> None:
+    """Judge again the slices in which a lead changed."""
+    slices = materialize(dated(as_leads(posting.changes)).select(*SLICE).dropna().distinct())
+    of_months = posting.leads.where(F.col(BY_TOUCH_MONTH.name).isin(calendar_values(slices, "mes_ano")))
+    changed = broadcast_if_small(slices)
+    alerts = targets_reached(dated(as_leads(of_months)).join(changed, list(SLICE), "semi"), slice_targets)
+    restate_rows(warehouse, TARGET_ALERTS, warehouse.locate(TARGET_ALERTS).join(changed, list(SLICE), "semi"), alerts)
+
+
+@scratch_scope()
+def _restate_sessions(warehouse: Warehouse, posting: Posting) -> None:
+    """Rebuild the sessions within one gap of a contact's changes, from the leads of the months that they cover."""
+    gap, since, until = F.lit(timedelta(hours=SESSION_GAP_HOURS)), F.col("since"), F.col("until")
+
+    def spans(intervals: DataFrame) -> DataFrame:
+        named = intervals.toDF("contact", "since", "until")
+        return materialize(named.groupBy("contact").agg(F.min(since).alias("since"), F.max(until).alias("until")))
+
+    changed = spans(dated(as_leads(posting.changes), "contact").select("contact", "last_touch_date", "last_touch_date"))
+    first_month, last_start = changed.agg(month_of(F.min(since) - gap), (F.max(until) + gap).cast("string")).first()
+    if first_month is None:
         return
-    changed = broadcast_if_small(materialize(dated(as_leads(posting.changes)).select(*keys).dropna().distinct()))
-    restate_groups(warehouse, table, changed, analyse(leads.join(changed, list(keys), "semi")))
+    start, end = F.col("session_start"), F.col("session_end")
+    nearby = warehouse.locate(CONTACT_SESSIONS).where((F.col("end_month") >= first_month) & (start <= last_start))
+    within_gap = (end >= since - gap) & (start <= until + gap)
+    outdated = materialize(nearby.join(broadcast_if_small(changed), "contact").where(within_gap))
+
+    covered = spans(changed.union(outdated.select("contact", start, end)))
+    month_starts = F.sequence(F.trunc(F.to_date(since), "month"), F.to_date(until), F.expr("INTERVAL 1 MONTH"))
+    months = calendar_values(covered.select(F.explode(month_starts).alias("day")), month_of(F.col("day")))
+    of_months = as_leads(posting.leads.where(F.col(BY_TOUCH_MONTH.name).isin(months)))
+    leads = of_months.join(broadcast_if_small(covered), "contact").where(F.col("last_touch_date").between(since, until))
+    restate_rows(warehouse, CONTACT_SESSIONS, outdated, contact_sessions(leads))

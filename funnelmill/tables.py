@@ -11,6 +11,8 @@ SEQ = Field("seq", BIGINT, "Position of the record in its export; the lowest win
 EXPORT_DATE = Field("export_date", DATE, "Day of the export that the row came from; null for the first load.")
 RUN_ID = Field("run_id", TEXT, "The run that appended the row.")
 
+BY_EXPORT = Partitioning("export", "export_date", lambda day: day.cast("string"))
+
 _FUNNEL_FIELDS = (
     Field("id", TEXT, "Key of the conversion.", (UNIQUE, NOT_NULL)),
     Field("email", TEXT, "Address of the person, who may convert many times."),
@@ -69,7 +71,6 @@ RAW_FUNNEL = Table(
     "The funnel export as landed, one row per record.",
     _as_text(_FUNNEL_FIELDS),
     bookkeeping=(SEQ,),
-    open_schema=True,
 )
 
 RAW_TARGETS = Table(
@@ -77,7 +78,7 @@ RAW_TARGETS = Table(
     "metas_raw",
     "The monthly targets as landed, one row per record.",
     _as_text(_TARGET_FIELDS),
-    open_schema=True,
+    bookkeeping=(SEQ,),
 )
 
 CLEAN_FUNNEL = Table(
@@ -86,7 +87,6 @@ CLEAN_FUNNEL = Table(
     "One typed row per conversion.",
     _FUNNEL_FIELDS,
     bookkeeping=(SEQ,),
-    open_schema=True,
 )
 
 CLEAN_TARGETS = Table(
@@ -94,7 +94,6 @@ CLEAN_TARGETS = Table(
     "clean_metas",
     "Typed targets without exact repeats.",
     _TARGET_FIELDS,
-    open_schema=True,
 )
 
 MONTHLY_TARGETS = Table(
@@ -109,7 +108,6 @@ MONTHLY_TARGETS = Table(
         Field("meta_mql", BIGINT, "MQLs to reach in the month."),
         Field("meta_sal", BIGINT, "SALs to reach in the month."),
     ),
-    open_schema=True,
 )
 
 DAILY_METRICS = Table(

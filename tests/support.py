@@ -1,6 +1,8 @@
 """Building small inputs and comparing results. All people, addresses and campaigns here are made up."""
 
 import math
+import os
+import time
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
@@ -66,12 +68,13 @@ def frame(spark: SparkSession, schema: Dataset | str, rows: Iterable[Mapping | t
     return spark.createDataFrame(_arrow(struct, rows), struct)
 
 
-def add_file(data_dir: Path, dataset: Dataset, rows: Iterable[Mapping]) -> None:
-    """Let one more file of a dataset arrive in a data folder."""
+def add_file(data_dir: Path, dataset: Dataset, rows: Iterable[Mapping], days_old: int = 0) -> None:
+    """Let one more file of a dataset, last modified some days ago, arrive in a data folder."""
     folder = data_dir / f"{dataset.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     # A running stream must not see a half-written file, so the file gets its name last.
     pq.write_table(_arrow(dataset.schema, rows), folder / "_arriving")
+    os.utime(folder / "_arriving", (time.time() - days_old * 86_400,) * 2)
     (folder / "_arriving").rename(folder / f"{len(list(folder.iterdir())):04d}.parquet")
 
 
@@ -135,7 +138,7 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path)
 
 def data_files(warehouse: Warehouse, table: Table, partition: str) -> set[str]:
     """The names of a partition's files, which change whenever it is rewritten."""
-    names = {file.name for file in Path(warehouse.path(table)).glob(f"*={partition}/*.parquet")}
+    names = {file for file in warehouse.read(table).inputFiles() if f"={partition}/" in file}
     assert names
     return names
 

@@ -6,12 +6,13 @@ import pytest
 
 from funnelmill import CORRECTED, STANDARD
 from funnelmill.operators.inference import describe_types, with_inferred_types
-from funnelmill.plans import cleaning, contract
+from funnelmill.plans import cleaning, contract, queries
 from funnelmill.quality.quarantine import QUARANTINE, clean_with_quarantine
+from funnelmill.quality.queries import recover_unreadable_times
 from funnelmill.sources.datasets import FUNNEL, TARGETS
-from funnelmill.steps import checks, values
+from funnelmill.steps import checks, storage, values
 from funnelmill.tables import CLEAN_FUNNEL
-from tests.support import assert_matches_sql, frame, lead, rows_of, target
+from tests.support import assert_matches_sql, data_folder, frame, lead, rows_of, target
 
 
 def test_the_lowest_seq_of_each_filled_id_is_kept_whole(spark):
@@ -104,3 +105,28 @@ def test_quarantine_accepts_or_rejects_every_row(spark, warehouse, odd_dir):
     assert sorted(rows_of(accepted, "seq") + rows_of(rejected, "seq")) == rows_of(raw, "seq")
     assert rejected.drop("reason").exceptAll(raw).isEmpty()
     assert contract.enforce_contract(contract.contract_report(accepted, CORRECTED)).validation_status == "PASS"
+
+
+def test_the_cleaning_queries_follow_the_stored_schema(spark, tmp_path):
+    raw = frame(spark, FUNNEL, [lead(1, "a")]).withColumnRenamed("converted_to_mql", "is_vip")
+    raw.write.parquet(f"{tmp_path}/funnel_raw.parquet")
+    frame(spark, "meta string, note string", [("7", "x"), ("7", "y")]).write.parquet(f"{tmp_path}/metas_raw.parquet")
+    assert storage.table_scan(spark, str(tmp_path)).columns == raw.columns
+    for query, flag in ((queries.load_clean_funnel, "0"), (queries.clean_funnel_by_convention, False)):
+        stored = query(spark, str(tmp_path))
+        assert (stored.columns, rows_of(stored, "is_vip")) == (raw.columns[1:], [(flag,)])
+    assert rows_of(queries.load_clean_targets(spark, str(tmp_path))) == [(7, "x"), (7, "y")]
+
+
+def test_extra_formats_recover_only_possible_times(spark, tmp_path):
+    cases = [
+        (" 2024-03-10 02:30 ", 1, datetime(2024, 3, 9, 23, 30)),
+        ("02/03/2024 10:00", 2, datetime(2024, 2, 3, 7)),
+        ("13/02/2024 10:00", 3, datetime(2024, 2, 13, 7)),
+        *((text, None, None) for text in ("", "2/3/2024 10:00", "30/02/2024 10:00", "2024-01-01 24:00")),
+        ("01/01/0000 10:00", None, None),
+    ]
+    rows = [lead(seq, str(seq), case[0]) for seq, case in enumerate(cases)]
+    data_dir = data_folder(tmp_path, funnel_raw=[*rows, lead(20, "0", "a copy"), lead(21, "x"), lead(22, "y", None)])
+    wanted = [(str(seq), "last_touch_date", *case) for seq, case in enumerate(cases)]
+    assert rows_of(recover_unreadable_times(spark, data_dir)) == wanted

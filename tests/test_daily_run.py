@@ -106,3 +106,12 @@ def test_the_command_line_runs_the_job_and_fails_at_the_gate(run, broken_run, tm
     assert cli.main(["export", "--csv", str(tmp_path / "out"), *place]) == 0
     [ranking] = (tmp_path / "out" / "top_campaigns_hr").glob("*.csv")
     assert ranking.read_text() == "campaign_last_touch,leads_hr\nspring,2\n"
+
+
+def test_a_registered_run_shows_a_new_month_to_sql_under_the_chosen_name(spark, run, tmp_path):
+    (tmp_path / "april.csv").write_text(HEADER + record("c", "28/04/2024 14:03"))
+    options = ["--register", "--layer", "delivery=shown", "--table-name", "daily_metrics=days"]
+    options += ["--time-format", "dd/MM/yyyy HH:mm", "--targets", run.targets_csv]
+    for export in (run.funnel_csv, str(tmp_path / "april.csv")):
+        assert cli.main(["daily-run", "--funnel", export, "--warehouse", run.warehouse.location, *options]) == 0
+    assert rows_of(spark.sql("SELECT month(data_referencia) FROM shown.days")) == [(2,), (3,), (4,)]

@@ -1,12 +1,14 @@
 """Merges, refreshes and backfills can be repeated, reordered and stopped."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from funnelmill import CORRECTED, Warehouse
-from funnelmill.incremental import current, refresh
+from funnelmill.incremental import refresh
 from funnelmill.incremental.current import CURRENT_FUNNEL, current_leads, merge_exports
 from funnelmill.plans.cleaning import clean_targets
 from funnelmill.plans.daily_report import monthly_targets
@@ -46,7 +48,7 @@ def test_exports_can_be_merged_in_any_order_and_again(spark, warehouse, odd_dir)
 
 @pytest.mark.parametrize(
     ("method", "on_call", "after"),
-    [("finish_rewrite", 3, False), ("rewrite_partitions", 1, True), ("append", 1, True)],
+    [("_write", 1, True), ("_switch", 1, False), ("amend", 1, True)],
 )
 def test_a_stopped_merge_is_completed_by_running_it_again(spark, warehouse, method, on_call, after):
     merge_exports(warehouse, frame(spark, FUNNEL, FULL))
@@ -64,10 +66,18 @@ def test_a_stopped_merge_is_completed_by_running_it_again(spark, warehouse, meth
     assert data_files(warehouse, CURRENT_FUNNEL, "2023-12") == untouched
 
 
+def test_a_merge_writes_no_more_than_it_changes(spark, warehouse):
+    merge_exports(warehouse, frame(spark, FUNNEL, FULL + [lead(seq, f"id{seq}") for seq in range(10, 1000)]))
+    before = set(Path(warehouse.location).rglob("*.parquet"))
+    merge_exports(warehouse, frame(spark, FUNNEL_UPDATES, UPDATES))
+    written = set(Path(warehouse.location).rglob("*.parquet")) - before
+    assert len(UPDATES) <= sum(pq.read_metadata(file).num_rows for file in written) <= 2 * len(UPDATES)
+
+
 def test_a_refresh_rewrites_only_affected_months_and_survives_a_stop(spark, warehouse, targets):
     refresh.start_report(warehouse, frame(spark, FUNNEL, FULL), targets)
     untouched, updates = data_files(warehouse, DAILY_METRICS, "2023-12"), frame(spark, FUNNEL_UPDATES, UPDATES)
-    with stopping(current, "replace_rows"):
+    with stopping(Warehouse, "amend"):
         refresh.refresh_report(warehouse, updates, targets)
     for _ in range(2):
         refresh.refresh_report(warehouse, updates, targets)

@@ -10,7 +10,11 @@ from funnelmill.operators.joins import broadcast_if_small
 from funnelmill.plans import daily_report
 from funnelmill.plans import queries as plans
 from funnelmill.quality import queries as quality
-from tests.support import spark_settings
+from funnelmill.rules import CORRECTED
+from funnelmill.sources import scratch
+from funnelmill.sources.datasets import FUNNEL
+from funnelmill.streaming.ledger import LeadLedger
+from tests.support import frame, lead, spark_settings
 
 
 @pytest.fixture
@@ -23,6 +27,31 @@ def plan(spark, capsys):
     return explain
 
 
+@pytest.fixture
+def stored_plans(plan, monkeypatch):
+    """The plan of every intermediate result that gets stored."""
+    plans, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", lambda rows, folder: plans.append(plan(rows)) or store(rows, folder))
+    return plans
+
+
+def test_landing_reads_its_files_once_and_gathers_nothing_in_one_task(spark, odd_dir, stored_plans):
+    plans.load_raw_funnel(spark, odd_dir)
+    [reading] = [text for text in stored_plans if "FileScan text" in text]
+    assert "Exchange" not in reading
+    assert not re.search("SinglePartition|Cartesian|NestedLoop", "".join(stored_plans))
+
+
+def test_a_later_batch_does_not_shuffle_the_history_even_without_broadcasts(spark, tmp_path, stored_plans):
+    ledger = LeadLedger(str(tmp_path), CORRECTED)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        for batch_id in range(2):
+            ledger.post(frame(spark, FUNNEL, [lead(batch_id, "a")]).select("seq", "id"), batch_id)
+    [lookup] = [text for text in stored_plans if "/index" in text]
+    assert "Bucketed: true" in lookup
+    assert lookup.count("Exchange") == 1
+
+
 def test_the_daily_report_scans_only_its_columns_once_and_limits_copies_before_the_shuffle(spark, odd_dir, plan):
     text = plan(daily_report.daily_metrics(plans.cleaned_funnel(spark, odd_dir), plans.pivoted_targets(spark, odd_dir)))
     [scanned] = re.findall(r"funnel_raw.*ReadSchema: struct<(.*)>", text)

@@ -1,6 +1,7 @@
 """The Parquet warehouse, scratch space and the JDBC connector."""
 
 import shutil
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -49,7 +50,7 @@ def test_a_reload_drops_every_old_partition(spark, scored):
 
 def test_an_append_does_not_publish_what_a_killed_job_left(spark, scored):
     table = Path(scored.path(SCORES))
-    shutil.copytree(table / "month=2024-01", table / "_temporary/0/task_202401010000_0001_m_000000/month=2024-01")
+    shutil.copytree(table / "slot=0", table / "slot=1/_temporary/0/task_202401010000_0001_m_000000")
     scored.append(SCORES, frame(spark, "day date, points int", [(MARCH, 9)]))
     assert rows_of(scored.published(SCORES), "points") == [(1,), (2,), (3,), (4,), (9,)]
 
@@ -60,15 +61,35 @@ def test_a_rewrite_may_read_its_table_and_empty_a_partition(scored):
     scored.rewrite_partitions(SCORES, ["2024-01", "2024-02"], doubled)
     assert rows_of(scored.published(SCORES)) == [(None, 4), (JANUARY, 2), (MARCH, 3)]
     assert data_files(scored, SCORES, "2024-03") == untouched
-    assert not list(Path(scored.path(SCORES), "_staging").glob("rewrite-*"))
 
 
-def test_a_rewrite_that_lost_a_partition_midway_is_completed(scored):
-    with stopping(Warehouse, "finish_rewrite", on_call=2):
-        scored.rewrite_partitions(SCORES, ["2024-01"], scored.read(SCORES).withColumn("points", F.lit(7)))
-    scored.reload_partition(SCORES, "2024-01", SCORES.empty(scored.spark))
-    scored.finish_rewrite(SCORES)
-    assert rows_of(scored.published(SCORES), "points") == [(2,), (3,), (4,), (7,)]
+@pytest.mark.parametrize("write", ["reload", "append", "rewrite_partitions"])
+def test_a_write_that_fails_midway_leaves_the_old_rows(spark, scored, write):
+    before = rows_of(scored.published(SCORES))
+    overflowing = spark.range(0, 2, 1, 2).select(F.lit(JANUARY).alias("day"), (F.col("id") * 2**40).alias("points"))
+    with pytest.raises(Exception, match="CAST_OVERFLOW"):
+        getattr(scored, write)(SCORES, *[["2024-01"]] * (write == "rewrite_partitions"), overflowing)
+    assert rows_of(scored.published(SCORES)) == before
+
+
+def test_a_version_that_was_cut_short_is_not_in_force(scored):
+    scored.rewrite_partitions(SCORES, ["2024-01"], scored.read(SCORES).withColumn("points", F.lit(7)))
+    newest = Path(scored.path(SCORES), "_version-0.json")
+    newest.write_text(newest.read_text()[:-5])
+    assert rows_of(scored.published(SCORES), "points") == [(1,), (2,), (3,), (4,)]
+
+
+def test_amended_rows_are_right_for_all_readers_while_parts_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("funnelmill.sources.warehouse.MAX_SLOTS", 4)
+    warehouse = Warehouse(spark, str(tmp_path), {"delivery": "amended"}, in_catalog=True)
+    table, others = replace(SCORES, key=("day",)), [(date(2023, month, 1), 0) for month in range(1, 6)]
+    warehouse.reload(table, frame(spark, "day date, points int", [*others, (JANUARY, 0)]))
+    for points in (1, 0, 2, 3):
+        outdated = warehouse.locate(table).where(F.col("day") == JANUARY)
+        warehouse.amend(table, frame(spark, "day date, points int", [(JANUARY, points)]), outdated)
+        wanted = [*others, (JANUARY, points)]
+        assert rows_of(warehouse.published(table)) == rows_of(spark.table("amended.scores")) == wanted
+    assert len(list(Path(warehouse.path(table)).glob("slot=*"))) <= 7
 
 
 def test_registered_tables_can_be_queried_with_sql(spark, tmp_path):
@@ -99,6 +120,13 @@ def test_values_survive_the_database_exactly(spark, odd_dir):
         assert_same_rows(database.read(RAW_FUNNEL, split_by="seq"), raw)
 
 
+def test_an_absent_schema_is_created_once(spark):
+    with embedded_database(spark) as database:
+        for _ in range(2):
+            database.create_schema(NOTES)
+        database.execute("SET SCHEMA delivery")
+
+
 def test_a_failed_database_reload_keeps_the_old_rows(spark):
     with embedded_database(spark) as database:
         database.append(NOTES, frame(spark, "points bigint, note string", [(1, "kept")]))

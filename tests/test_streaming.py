@@ -46,10 +46,10 @@ def test_the_table_is_right_after_every_batch(warehouse, tmp_path, monkeypatch,
     dataset, table, statement = STREAMS[name]
     everything = odd_tables()
     data_dir, rows = data_folder(tmp_path, metas_raw=everything["metas_raw"]), everything[dataset.name]
-    command = ["stream", name, "--data", data_dir, "--warehouse", warehouse.location]
+    command = ["stream", name, "--data", data_dir, "--warehouse", warehouse.location, "--batch-mb", "1"]
     third = len(rows) // 3
     for index, arrivals in enumerate([rows[:third], rows[third:-20], rows[-20:]]):
-        add_file(tmp_path, dataset, arrivals)
+        add_file(tmp_path, dataset, arrivals, days_old=365 * (index == 2))
         if index == 1:
             with monkeypatch.context() as failing, pytest.raises(Exception, match="stopped by the test"):
                 fail_after_writing(failing)
