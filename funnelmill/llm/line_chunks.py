@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.llm.frames import document_key, in_shared_groups, spare_name
+from funnelmill.llm.frames import document_key, in_shared_groups, lookup_side, spare_name
 from funnelmill.sources.scratch import materialize
 
 
@@ -35,24 +35,16 @@ def remove_repeated_chunks(
     """
     if min(window_lines, average_lines, min_lines) < 1:
         raise ValueError("Windows and chunks need at least one line.")
-    key, suspects, survivors = (spare_name(docs, name) for name in ("key", "suspects", "survivors"))
-    keyed, lines = docs.withColumn(key, document_key(id_column, text_column)), F.split(text_column, "\n")
-
-    cut = _let(lines, lambda lines: _hashed_chunks(lines, window_lines, average_lines, min_lines))
-    chunks = materialize(keyed.select(key, F.inline(cut)))
-    repeated = in_shared_groups(chunks, ["hash"]).select(key, "span").distinct()
-    marked = keyed.join(materialize(_spans_by_document(repeated, key, suspects)), key, "left")
-
-    def with_content(lines: Column) -> Column:
-        return F.transform(suspects, lambda span: F.struct(span.alias("span"), _content(lines, span).alias("content")))
-
-    copies = marked.select(key, F.inline(F.when(F.isnotnull(suspects), _let(lines, with_content))))
-    place = F.struct(key, "span")
-    equal = copies.groupBy("content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    staying = equal.where(F.lit(keep_first) | (F.col("first") == F.col("last"))).select("first.*")
-    judged = marked.join(_spans_by_document(staying, key, survivors), key, "left")
-
-    removed = F.array_except(F.ifnull(suspects, F.array()), F.ifnull(survivors, F.array()))
+    key, lines = document_key(id_column, text_column), F.split(text_column, "\n")
+    texts = docs.select(key.alias("key"), F.col(text_column).alias("text"))
+    cut = _let(F.split("text", "\n"), lambda lines: _hashed_chunks(lines, window_lines, average_lines, min_lines))
+    repeated = in_shared_groups(materialize(texts.select("key", F.inline(cut))), ["hash"])
+    suspects = materialize(_spans_by_document(repeated.select("key", "span").distinct(), "suspects"))
+    removals = materialize(_confirmed(texts, suspects, keep_first))
+
+    name = spare_name(docs, "removal")
+    judged = docs.join(lookup_side(removals.select(F.struct("*").alias(name))), key == F.col(name)["key"], "left")
+    removed = F.ifnull(F.col(name)["spans"], F.array())
     shortened = _let(lines, lambda lines: _without(lines, removed))
     results = {
         text_column: F.when(F.size(removed) > 0, shortened).otherwise(F.col(text_column)),
@@ -60,7 +52,21 @@ def remove_repeated_chunks(
             removed, lambda span: F.struct(_start(span).alias("first_line"), _length(span).alias("n_lines"))
         ),
     }
-    return judged.withColumns(results).drop(key, suspects, survivors)
+    return judged.withColumns(results).drop(name)
+
+
+def _confirmed(texts: DataFrame, suspects: DataFrame, keep_first: bool) -> DataFrame:
+    """For each document, the ``spans`` among its suspects whose bytes really are repeated."""
+
+    def with_content(lines: Column) -> Column:
+        return F.transform("suspects", lambda span: F.struct(span.alias("span"), _content(lines, span).alias("bytes")))
+
+    marked = texts.join(lookup_side(suspects), "key")
+    copies, place = marked.select("key", F.inline(_let(F.split("text", "\n"), with_content))), F.struct("key", "span")
+    equal = copies.groupBy("bytes").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    staying = equal.where(F.lit(keep_first) | (F.col("first") == F.col("last"))).select("first.*")
+    judged = suspects.join(_spans_by_document(staying, "staying"), "key", "left")
+    return judged.select("key", F.array_except("suspects", F.ifnull("staying", F.array())).alias("spans"))
 
 
 def chunk_ends(lines: Column, window_lines: int, average_lines: int) -> Column:
@@ -127,8 +133,8 @@ def _hashed_chunks(lines: Column, window_lines: int, average_lines: int, min_lin
     return F.transform(F.filter(_let(chunk_ends(lines, window_lines, average_lines), spans), long_enough), hashed)
 
 
-def _spans_by_document(chunks: DataFrame, key: str, name: str) -> DataFrame:
-    return chunks.groupBy(key).agg(F.sort_array(F.collect_list("span")).alias(name))
+def _spans_by_document(chunks: DataFrame, name: str) -> DataFrame:
+    return chunks.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias(name))
 
 
 def _without(lines: Column, removed: Column) -> Column:
