@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.llm.frames import document_key, lookup_side, spare_name
+from funnelmill.llm.frames import document_key, limit_arrow_batches, lookup_side, spare_name
 from funnelmill.llm.simhash import HammingIndex, fingerprints
 from funnelmill.llm.words import WHITESPACE, Hashed, hash_shingles, prefix_sums, slabs, text_bytes
 from funnelmill.sources.scratch import materialize
@@ -73,6 +73,7 @@ def find_leaks(
     A document or item that is null or has fewer words than a shingle matches nothing. Null is an id like
     any other, repeated rows count once, and other columns are ignored. ``block_bytes`` affects only speed.
     """
+    limit_arrow_batches(docs.sparkSession)
     items = benchmark.select("item_id", text_bytes("text").alias("text"))
     texts = docs.select(document_key(id_column, text_column).alias("document"), text_bytes(text_column).alias("text"))
     suspects = materialize(_suspects(texts, items, rule))

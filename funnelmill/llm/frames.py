@@ -2,13 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from funnelmill.operators.joins import broadcast_if_small, join_salted
 from funnelmill.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BATCH_BYTES = 2 * 2**20
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts passed to Python in small batches, unless the session has a limit of its own.
+
+    Spark's default batch holds tens of megabytes of text, and both sides keep several copies outside the heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, MAX_BATCH_BYTES)
 
 
 def lookup_side(stored: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from math import isclose, log
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
@@ -119,7 +120,8 @@ def _constrained_strata(sized: DataFrame, targets: Targets) -> tuple[DataFrame,
     for margin, by_value in zip(margins, targets.values()):
         wanted = {value: goal for value, goal in by_value.items() if goal > 0}
         schema = StructType().add(margin.name, IntegerType()).add("value", margin.dataType)
-        numbers = sized.sparkSession.createDataFrame(list(enumerate(wanted, len(goals))), schema)
+        numbered = pa.table({margin.name: len(goals) + np.arange(len(wanted)), "value": list(wanted)})
+        numbers = sized.sparkSession.createDataFrame(numbered, schema)
         strata = strata.join(numbers, F.col("stratum")[margin.name].eqNullSafe(F.col("value"))).drop("value")
         goals += wanted.values()
     return materialize(strata.withColumn("constraints", F.array(*margins.names))), np.array(goals, float)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from funnelmill.llm.bottom_k import Likeness, connect, reaches
-from funnelmill.llm.frames import block_pairs, in_shared_groups, lookup_side, one_row_per_id
+from funnelmill.llm.frames import block_pairs, in_shared_groups, limit_arrow_batches, lookup_side, one_row_per_id
 from funnelmill.llm.words import shingle_sets, slabs, text_bytes
 from funnelmill.operators.components import component_roots
 from funnelmill.operators.joins import join_salted
@@ -56,6 +56,7 @@ def near_duplicate_groups(
     Rows without an id are left out, a repeated id stands for its least text, and other columns are ignored.
     """
     likeness = Likeness.of(threshold, shingle_words, sketch_size)
+    limit_arrow_batches(docs.sparkSession)
     named = docs.select(F.col(id_column).cast("bigint").alias("id"), text_bytes(text_column).alias("text"))
     texts = one_row_per_id(named, "id", "text")
     sketches = materialize(_shingled(texts, shingle_words, sketch_size))

@@ -11,9 +11,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from funnelmill.llm.frames import limit_arrow_batches
 from funnelmill.llm.words import GOLDEN, hash_runs, hash_words, slabs, text_bytes
 from funnelmill.sources.scratch import materialize
 
@@ -48,6 +49,7 @@ class QualityModel:
 
     def score(self, text: Column | str) -> Column:
         """The chance that a whole text has label 1. A null or empty text has no features and scores 0.5."""
+        limit_arrow_batches(SparkSession.active())
         # Averaging and the output layer are both linear, so tasks need only each bucket's two logits.
         logits = np.ascontiguousarray((self.vectors @ self.output).T)
 
