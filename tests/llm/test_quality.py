@@ -28,7 +28,8 @@ def test_held_out_documents_are_classified_well(spark, sample_dir):
     assert len(rows) == len(stored_rows(sample_dir, "documents"))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        right = [row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean(right) > 0.9
     assert "Exchange" not in plan_of(scores)
 
 

@@ -14,7 +14,8 @@ VECTORS = "vec_id bigint, embedding array<double>, label int"
 def test_links_across_cells_and_blocks_are_counted_once(spark):
     random = np.random.default_rng(4)
     crowd = [1, 2, 3, 4] + random.normal(0, 0.5, (300, 4))
-    points = random.permutation(np.vstack([random.normal(size=(900, 4)), crowd, crowd[:3].repeat(20, 0), 2 * crowd[:9]]))
+    scattered = random.normal(size=(900, 4))
+    points = random.permutation(np.vstack([scattered, crowd, crowd[:3].repeat(20, 0), 2 * crowd[:9]]))
     labels = random.integers(2, size=len(points))
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.98) & (labels == labels[:, None]) & ~np.eye(len(points), dtype=bool)
