@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from funnelmill import tables
 from funnelmill.functions.parsing import read_contact
