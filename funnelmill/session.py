@@ -14,6 +14,10 @@ Result = TypeVar("Result")
 SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job has its session to itself, and a class loader per session slows every compilation of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One load or stream batch generates more than the default 100 classes, so the next would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
         "spark.buffer.pageSize": "2m",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.driver.memory": "6g",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
