@@ -7,6 +7,7 @@ that average. It is fitted on a bounded sample of labelled texts and scores a co
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -26,6 +27,9 @@ CHARACTER_NGRAMS = (3, 4, 5)
 # Without that, stuttering would have to be learned anew for every word.
 REPEAT_NGRAMS = (2, 3, 4)
 
+# Character n-grams take about 100 bytes a character, so those of a long text are made piece by piece.
+_PIECE_CHARACTERS = 2**16
+
 
 @dataclass(frozen=True)
 class Training:
@@ -55,19 +59,44 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def chance(texts: pa.Array) -> pa.Array:
-            means = (logits.take(own, axis=1).sum(axis=1, dtype=float) / max(len(own), 1) for own in features(texts))
-            return pa.array([_softmax(mean)[1] for mean in means], pa.float64())
+            return pa.array([_softmax(_mean_logits(logits, pieces))[1] for pieces in features(texts)], pa.float64())
 
         return chance(text_bytes(text))
 
 
-def features(texts: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
-    """The bucket of every word n-gram and character n-gram of each text. Only the latter keep their case."""
+def features(texts: pa.Array | pa.ChunkedArray) -> Iterator[Iterator[np.ndarray]]:
+    """For each text, in pieces, the bucket of every word and character n-gram. Only the latter keep their case."""
     for _, slab in slabs(texts):
         words = hash_words(slab)
         for text, (start, end) in zip(slab, pairwise(words.bounds)):
-            hashes = np.concatenate([*_word_ngrams(words.hashes[start:end]), *_character_ngrams(text)])
-            yield (hashes >> 64 - BUCKET_BITS).view(np.int64)
+            yield _pieces(text, words.hashes[start:end])
+
+
+def _pieces(text: bytes, words: np.ndarray) -> Iterator[np.ndarray]:
+    padded = f" {text.decode(errors='replace')} "
+    for start in range(0, len(padded), _PIECE_CHARACTERS):
+        word_ngrams = _word_ngrams(words) if start == 0 else ()
+        hashes = np.concatenate([*word_ngrams, *_character_ngrams(padded, start)])
+        yield (hashes >> 64 - BUCKET_BITS).view(np.int64)
+
+
+def _mean_logits(logits: np.ndarray, pieces: Iterator[np.ndarray]) -> np.ndarray:
+    total, count = np.zeros(len(logits)), 0
+    for buckets in pieces:
+        total += logits.take(buckets, axis=1).sum(axis=1, dtype=float)
+        count += len(buckets)
+    return total / max(count, 1)
+
+
+def bucket_counts(pieces: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of one text of :func:`features`, and how often each occurs."""
+
+    def add(one: tuple, other: tuple) -> tuple:
+        buckets, counts = map(np.concatenate, zip(one, other))
+        distinct, places = np.unique(buckets, return_inverse=True)
+        return distinct, np.bincount(places, counts)
+
+    return reduce(add, (np.unique(buckets.astype(np.int32), return_counts=True) for buckets in pieces))
 
 
 def _word_ngrams(words: np.ndarray) -> Iterator[np.ndarray]:
@@ -78,14 +107,15 @@ def _word_ngrams(words: np.ndarray) -> Iterator[np.ndarray]:
         yield np.full(repeats, length, np.uint64) * GOLDEN
 
 
-def _character_ngrams(text: bytes) -> Iterator[np.ndarray]:
-    padded = f" {text.decode(errors='replace')} "
-    characters = np.frombuffer(padded.encode("utf-32-le"), np.uint32).astype(np.uint64)
+def _character_ngrams(text: str, start: int) -> Iterator[np.ndarray]:
+    """The n-grams that begin in the piece at ``start``. They may end in the next one."""
+    reach = text[start : start + _PIECE_CHARACTERS + max(CHARACTER_NGRAMS) - 1]
+    characters = np.frombuffer(reach.encode("utf-32-le"), np.uint32).astype(np.uint64)
     grams = characters * GOLDEN
     for length in range(2, max(CHARACTER_NGRAMS) + 1):
         grams = (grams[:-1] ^ characters[length - 1 :]) * GOLDEN
         if length in CHARACTER_NGRAMS:
-            yield grams
+            yield grams[:_PIECE_CHARACTERS]
 
 
 def train_quality_model(
@@ -100,8 +130,8 @@ def train_quality_model(
     """Fit a model to the texts that ``labels`` marks 0 or 1. Nothing but a text enters its score.
 
     A hash of the id picks the sample, so the model does not depend on how rows are partitioned. Null ids, empty
-    texts, other labels and ids with both labels are not learned from. A repeated id counts once, with its least
-    text. Without any example, the model scores everything 0.5.
+    texts, texts larger than the whole sample may be, other labels and ids with both labels are not learned from.
+    A repeated id counts once, with its least text. Without any example, the model scores everything 0.5.
     """
     label = F.col(label_column).cast("double")
     marked = labels.where(label.isin(0, 1)).groupBy(F.col(id_column).alias("id")).agg(F.avg(label).alias("label"))
@@ -109,7 +139,7 @@ def train_quality_model(
     known = marked.where("label IN (0, 1)").join(texts.select("id").distinct(), "id")
     drawn = known.withColumn("draw", F.xxhash64("id", F.lit(training.seed)))
     chosen = F.broadcast(materialize(drawn.orderBy("draw", "id").limit(training.max_examples)))
-    least_text = F.min(F.when(F.length("text") > 0, F.col("text"))).alias("text")
+    least_text = F.min(F.when(F.length("text").between(1, training.max_bytes), F.col("text"))).alias("text")
     sample = materialize(texts.join(chosen, "id").groupBy("draw", "label").agg(least_text).dropna())
 
     sizes = sample.select("draw", F.length("text").alias("bytes"))
@@ -139,9 +169,9 @@ def _descend(texts: pa.ChunkedArray, labels: np.ndarray, training: Training) ->
     rates = np.linspace(training.learning_rate, 0, training.epochs * len(labels), endpoint=False, dtype=np.float32)
     for epoch_rates in rates.reshape(training.epochs, len(labels)):
         order = random.permutation(len(labels))
-        for own, label, rate in zip(features(texts.take(order)), labels[order], epoch_rates):
-            buckets, counts = np.unique(own.astype(np.int32), return_counts=True)
-            shares, rows = (counts / len(own)).astype(np.float32), vectors.take(buckets, axis=0)
+        for pieces, label, rate in zip(features(texts.take(order)), labels[order], epoch_rates):
+            buckets, counts = bucket_counts(pieces)
+            shares, rows = (counts / counts.sum()).astype(np.float32), vectors.take(buckets, axis=0)
             mean = shares @ rows
             error = _softmax(mean @ output)
             error[label] -= 1

@@ -3,9 +3,12 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from funnelmill.llm.quality import Training, keep_good_documents, train_quality_model
+from funnelmill.llm import quality
+from funnelmill.llm.quality import Training, bucket_counts, features, keep_good_documents, train_quality_model
 from funnelmill.llm.queries import is_held_out, quality_model, quality_scores, read_table
 from tests.llm.support import DOCS, made_up_words, plan_of, stored_rows
 from tests.support import frame, rows_of
@@ -61,6 +64,20 @@ def test_the_sample_keeps_to_both_bounds(spark):
     assert train_quality_model(docs, labels, Training(max_bytes=35)).examples == 3
 
 
+def test_a_text_that_is_too_large_for_the_sample_does_not_end_it(spark):
+    docs = frame(spark, DOCS, [(id, "ten bytes!" * (50 if id % 2 else 1)) for id in range(50)])
+    labels = frame(spark, LABELS, [(id, 1) for id in range(50)])
+    assert train_quality_model(docs, labels, Training(max_bytes=300)).examples == 25
+
+
+@pytest.mark.parametrize("piece_characters", [1, 2, 7, 100])
+def test_cutting_a_text_into_pieces_changes_no_feature(monkeypatch, piece_characters):
+    texts = pa.array([b"", b"a", b"\xff\xfe", prose(Random(12)).encode(), b"la la la " * 30])
+    whole = [np.stack(bucket_counts(pieces)).tolist() for pieces in features(texts)]
+    monkeypatch.setattr(quality, "_PIECE_CHARACTERS", piece_characters)
+    assert [np.stack(bucket_counts(pieces)).tolist() for pieces in features(texts)] == whole
+
+
 def test_without_labels_nothing_is_rejected(spark):
     docs = frame(spark, DOCS, [(1, "text")])
     model = train_quality_model(docs, frame(spark, LABELS, []))
