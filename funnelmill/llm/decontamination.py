@@ -113,16 +113,16 @@ def flag_contaminated(
 ) -> DataFrame:
     """Add ``contaminated``, the number of ``leaked_items`` and the closest ``leak`` of :func:`find_leaks` to every row.
 
-    Existing columns of these names are replaced.
+    Existing columns of these names are replaced. Unless the caller keeps the texts, the join never shuffles them.
     """
     leaks = find_leaks(docs, benchmark, rule, id_column=id_column, text_column=text_column)
     closest = F.min_by(F.struct("item_id", *_MATCH.names), F.struct(-F.col("similarity"), "item_id"))
     summary = leaks.groupBy("document").agg(F.count("*").alias("items"), closest.alias("closest"))
-    name = spare_name(docs, "found")
+    name, key = spare_name(docs, "found"), spare_name(docs, "key")
     found, packed = F.col(name), lookup_side(summary.select(F.struct("*").alias(name)))
     flags = {"contaminated": found.isNotNull(), "leaked_items": F.zeroifnull(found["items"]), "leak": found["closest"]}
-    joined = docs.join(packed, document_key(id_column, text_column) == found["document"], "left")
-    return joined.withColumns(flags).drop(name)
+    keyed = docs.withColumn(key, document_key(id_column, text_column))
+    return keyed.join(packed, F.col(key) == found["document"], "left").withColumns(flags).drop(name, key)
 
 
 def drop_contaminated(

@@ -1,5 +1,6 @@
 """Planted benchmark items are found as an exhaustive search finds them, and clean documents stay."""
 
+import re
 from collections import Counter
 from random import Random
 
@@ -9,7 +10,7 @@ import pytest
 from funnelmill.llm.decontamination import LeakRule, drop_contaminated, find_leaks, flag_contaminated
 from funnelmill.llm.queries import benchmark_leaks
 from funnelmill.llm.simhash import HammingIndex, fingerprints
-from tests.llm.support import DOCS, edited, made_up_words, stored_rows
+from tests.llm.support import DOCS, edited, made_up_words, plan_of, stored_rows
 from tests.support import assert_same_rows, frame, rows_of
 
 ITEMS = "item_id bigint, text string"
@@ -64,7 +65,7 @@ def test_leaks_are_those_of_an_exhaustive_search(spark):
     assert_same_rows(found, [pair for pair in pairs if pair[2] >= 0.8])
 
 
-def test_odd_rows_are_judged_by_their_own_text(spark):
+def test_odd_rows_are_judged_by_their_own_text(spark, either_join):
     item, long = "What is the made-up answer to this?", " ".join(made_up_words(Random(10), 200_000))
     benchmark = frame(spark, ITEMS, [(1, item), (1, item), (None, item), (2, None), (3, ""), (4, "too short")])
     clean = [(1, None, "a", 0), (2, "", "b", 0), (3, "too short", None, 0), (None, long, "c", 0), (5, "own", "d", 0)]
@@ -83,3 +84,9 @@ def test_the_sample_documents_that_quote_an_item_are_flagged(spark, sample_dir):
     wanted = sorted((doc["doc_id"], any(item in doc["text"] for item in items)) for doc in docs)
     assert rows_of(benchmark_leaks(spark, sample_dir), "doc_id", "contaminated") == wanted
     assert any(flagged for _, flagged in wanted)
+
+
+def test_flags_are_joined_by_a_hash_that_is_taken_before_the_shuffle(spark, sample_dir, no_broadcasts):
+    exchanges = re.findall("Exchange .*", plan_of(benchmark_leaks(spark, sample_dir)))
+    assert len(exchanges) > 1
+    assert not any("text#" in exchange for exchange in exchanges)

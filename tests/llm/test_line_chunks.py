@@ -58,7 +58,7 @@ def test_a_shifted_passage_is_found_even_if_all_hashes_collide(spark, monkeypatc
     assert all(sum(chunk.n_lines for chunk in row.removed_chunks) >= 25 for row in cleaned[1:30])
 
 
-def test_nulls_repeated_rows_and_other_columns_pass_through(spark):
+def test_nulls_repeated_rows_and_other_columns_pass_through(spark, either_join):
     text = corpus()[0]
     rest = without_repeats({0: text, 1: text})[1][1]
     rows = [(None, text, 1, "a"), (None, text, 2, "b"), (7, text, 3, None), (7, "own", 4, "c"), (8, None, 5, "d")]

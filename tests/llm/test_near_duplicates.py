@@ -51,7 +51,7 @@ def test_the_sample_matches_its_sql(spark, sample_dir):
     assert_same_rows(duplicate_documents(spark, sample_dir), run_sql(DUPLICATE_DOCUMENTS_SQL, sample_dir))
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+def test_one_whole_row_of_each_group_stays(spark, either_join):
     kept = [("x", 1, "a b", 0), (None, 3, None, 1), ("y", 4, None, 2), ("z", None, "a b", 3), ("k", 5, "c", 4)]
     dropped = [("x", 1, "a b", 0), ("w", 2, "A  b", 5), ("a", 5, "d", 6)]
     docs = frame(spark, "id string, doc_id bigint, text string, `row.kept` int", kept + dropped)
