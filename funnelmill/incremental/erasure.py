@@ -3,19 +3,25 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from funnelmill import tables
+from funnelmill.functions.csv_text import field_positions, split_fields
 from funnelmill.functions.parsing import read_contact
 from funnelmill.operators.joins import broadcast_if_small
 from funnelmill.plans.delivery import rebuild_from_raw
+from funnelmill.plans.landing import audit_table
 from funnelmill.quality.quarantine import QUARANTINE
 from funnelmill.rules import CORRECTED
 from funnelmill.session import run_together
+from funnelmill.sources.csv_files import header_names
 from funnelmill.sources.scratch import materialize, scratch_scope
 from funnelmill.sources.warehouse import Warehouse
 
 ERASED_TABLES = (tables.RAW_FUNNEL, tables.CLEAN_FUNNEL, *tables.REPORTS)
 
+_AUDIT = audit_table(tables.RAW_FUNNEL)
+
 
 @scratch_scope()
 def erase(warehouse: Warehouse, addresses: DataFrame) -> None:
@@ -25,18 +31,30 @@ def erase(warehouse: Warehouse, addresses: DataFrame) -> None:
     one. Blank ids link nothing. The reports are restated under the corrected rules, and the files of earlier
     versions are blanked. A run that stopped is completed by repeating it.
 
-    Rejected CSV records, and the tables that merges and streams keep, are not searched.
+    A rejected CSV record goes if it has such an id, or a listed address in any field, since its fields may have
+    shifted. The tables that merges and streams keep are not searched.
     """
     contact = read_contact("email").alias("contact")
     listed = broadcast_if_small(materialize(addresses.select(contact).dropna().distinct()))
     keys = warehouse.read(tables.RAW_FUNNEL).select("seq", "id", contact)
     own = materialize(keys.join(listed, "contact", "semi"))
-    linked = keys.join(broadcast_if_small(own.where("trim(id) != ''").select("id").distinct()), "id", "semi")
-    erased = broadcast_if_small(materialize(own.select("seq").union(linked.select("seq"))))
+    ids = broadcast_if_small(own.where("trim(id) != ''").select("id").distinct())
+    erased = broadcast_if_small(materialize(own.select("seq").union(keys.join(ids, "id", "semi").select("seq"))))
 
     # The raw funnel comes last, because a repeated run finds the rows to erase there.
-    holding = [table for table in (QUARANTINE, tables.RAW_FUNNEL) if warehouse.exists(table)]
+    holding = [table for table in (_AUDIT, QUARANTINE, tables.RAW_FUNNEL) if warehouse.exists(table)]
     for table in holding:
-        warehouse.replace(table, warehouse.read(table).join(erased, "seq", "anti"))
+        rows = warehouse.read(table)
+        rest = _without_records(rows, listed, ids) if table == _AUDIT else rows.join(erased, "seq", "anti")
+        warehouse.replace(table, rest)
     rebuild_from_raw(warehouse, CORRECTED)
     run_together(warehouse.spark, [partial(warehouse.blank_free_slots, table) for table in {*holding, *ERASED_TABLES}])
+
+
+def _without_records(audit: DataFrame, contacts: DataFrame, ids: DataFrame) -> DataFrame:
+    """A load's audit without the rejected records that hold one of the contacts or ids."""
+    key, fields = ["file", "csv_header", "rejected_record"], split_fields(F.col("rejected_record"))
+    identified = audit.withColumn("id", F.get(fields, field_positions(header_names(), ["id"])[0]))
+    cells = audit.withColumn("field", F.explode(fields)).withColumn("contact", read_contact("field"))
+    found = identified.join(ids, "id", "semi").select(key).union(cells.join(contacts, "contact", "semi").select(key))
+    return audit.join(found, key, "anti")

@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 from funnelmill import CORRECTED, STANDARD, Warehouse, cli, tables
 from funnelmill.incremental import queries
 from funnelmill.incremental.daily_update import REJECTED_EXPORTS, UPDATE_LOG
+from funnelmill.incremental.erasure import erase
 from funnelmill.plans.delivery import build_reports, rebuild_from_raw
+from funnelmill.plans.landing import audit_table, land_csv
 from funnelmill.sources.datasets import FUNNEL, TARGETS
 from tests.support import assert_same_rows, data_folder, frame, lead, rows_of, stopping, target
 
@@ -69,6 +71,19 @@ def test_erased_people_are_in_no_file_even_if_the_erasure_stopped(spark, warehou
     assert "example.test" in str(stored) and "secret" not in str(stored).lower()
 
 
+def test_rejected_records_of_erased_people_go_too(spark, warehouse, tmp_path):
+    accepted = ["secret@x.test,a", "b@example.test,b"]
+    rejected = ['shifted,c," Secret@x.test"', "old-secret@x.test,a,surplus", "d@example.test,d,surplus"]
+    (tmp_path / "export.csv").write_text("\n".join(["email,id", *accepted, *rejected]))
+    land_csv(warehouse, tables.RAW_FUNNEL, str(tmp_path / "export.csv"))
+    warehouse.replace(tables.RAW_TARGETS, frame(spark, TARGETS, GOALS))
+    erase(warehouse, frame(spark, "email string", [("secret@x.test",)]))
+    audit = warehouse.read(audit_table(tables.RAW_FUNNEL))
+    assert rows_of(audit, "rejected_record", "records") == [(None, 2), (rejected[2], 1)]
+    stored = [pq.ParquetFile(file).read().to_pylist() for file in (tmp_path / "warehouse").rglob("*.parquet")]
+    assert "secret" not in str(stored).lower()
+
+
 def test_an_erasure_is_measured_before_and_after(spark, tmp_path):
     data_dir = data_folder(tmp_path, funnel_raw=[*FULL, lead(4, "a", email="A@Inbox.test ")], metas_raw=GOALS)
     assert rows_of(queries.erase_contacts(spark, data_dir)) == [
