@@ -1,7 +1,8 @@
 """Removing runs of lines that repeat across a corpus, with built-in Spark functions only.
 
-A text is cut into chunks wherever a rolling hash of its last few lines hits a chosen residue. Boundaries
+A text is cut after each line at which a rolling hash of the last few lines has a local minimum. Boundaries
 thus depend on content and not on position: a passage is cut alike wherever it stands, apart from its edges.
+Two minima are never close together, so no chunk is too short to be removed and a passage goes without holes.
 Only hashes and positions are shuffled to find the chunks that may repeat. Those are then compared by their bytes.
 """
 
@@ -18,7 +19,6 @@ def remove_repeated_chunks(
     docs: DataFrame,
     *,
     window_lines: int = 2,
-    average_lines: int = 3,
     min_lines: int = 2,
     keep_first: bool = True,
     id_column: str = "doc_id",
@@ -26,18 +26,18 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """Every row, with the repeated chunks cut out of its text and listed in ``removed_chunks``.
 
-    That column has the ``first_line`` (from 0) and ``n_lines`` of each; an existing one is replaced. Chunks are
-    ``average_lines`` long on average, and one with fewer than ``min_lines`` lines that are not blank always stays.
+    That column has the ``first_line`` (from 0) and ``n_lines`` of each; an existing one is replaced. A chunk has at
+    least ``min_lines`` lines that are not blank, and ``2 * min_lines - 1`` on average; a shorter text always stays.
     With ``keep_first``, so does the first copy by id and line. Lines end at line feeds and texts are read whole.
 
     Null and empty texts stay as they are, and a text that loses all its lines becomes empty. A null id sorts
     first. Rows with equal id and text hold the same copy of a chunk, so they keep or lose it together.
     """
-    if min(window_lines, average_lines, min_lines) < 1:
+    if min(window_lines, min_lines) < 1:
         raise ValueError("Windows and chunks need at least one line.")
     key, lines = document_key(id_column, text_column), F.split(text_column, "\n")
     texts = docs.select(key.alias("key"), F.col(text_column).alias("text"))
-    cut = _let(F.split("text", "\n"), lambda lines: _hashed_chunks(lines, window_lines, average_lines, min_lines))
+    cut = _let(F.split("text", "\n"), lambda lines: _hashed_chunks(lines, window_lines, min_lines))
     repeated = in_shared_groups(materialize(texts.select("key", F.inline(cut))), ["hash"])
     suspects = materialize(_spans_by_document(repeated.select("key", "span").distinct(), "suspects"))
     removals = materialize(_confirmed(texts, suspects, keep_first))
@@ -69,23 +69,38 @@ def _confirmed(texts: DataFrame, suspects: DataFrame, keep_first: bool) -> DataF
     return judged.select("key", F.array_except("suspects", F.ifnull("staying", F.array())).alias("spans"))
 
 
-def chunk_ends(lines: Column, window_lines: int, average_lines: int) -> Column:
-    """The number of lines up to the end of each chunk.
+def chunk_ends(lines: Column, window_lines: int, min_lines: int) -> Column:
+    """The number of lines up to the end of each chunk; null for a text that is too short for one.
 
-    The rolling hash is a cyclic polynomial: the exclusive or of the window's line hashes, each rotated by its age.
+    Blank lines have no say in the boundaries. They belong to the chunk before them.
     """
 
-    def ends(hashes: Column) -> Column:
-        def closes_chunk(count: Column) -> Column:
-            rolled = F.get(hashes, count - 1)
-            for age in range(1, window_lines):
-                older = F.zeroifnull(F.get(hashes, count - 1 - age))
-                rolled = rolled.bitwiseXOR(F.shiftleft(older, age).bitwiseOR(F.shiftrightunsigned(older, 64 - age)))
-            return (F.pmod(rolled, average_lines) == 0) | (count == F.size(hashes))
+    def ends(filled: Column) -> Column:
+        def opens_chunk(rolled: Column, before: Column) -> Column:
+            opens, last = before.between(min_lines, F.size(filled) - min_lines), F.get(rolled, before - 1)
+            for step in range(1, min_lines):
+                opens &= (last < F.get(rolled, before - 1 - step)) & (last <= F.get(rolled, before - 1 + step))
+            return opens
 
-        return F.filter(F.transform(hashes, lambda _, place: place + 1), closes_chunk)
+        hashes = F.transform(filled, lambda place: F.xxhash64(F.get(lines, place)))
+        rolling = _let(hashes, lambda hashes: _rolling_hashes(hashes, window_lines))
+        cuts = _let(rolling, lambda rolled: F.filter(filled, lambda _, before: opens_chunk(rolled, before)))
+        return F.when(F.size(filled) >= min_lines, F.array_append(cuts, F.size(lines)))
 
-    return _let(F.transform(lines, lambda line: F.xxhash64(line)), ends)
+    places = F.transform(lines, lambda line, place: F.when(F.btrim(line, F.lit(" \t\r")) != "", place))
+    return _let(F.array_compact(places), ends)
+
+
+def _rolling_hashes(hashes: Column, window_lines: int) -> Column:
+    """A cyclic polynomial for each window: the exclusive or of its line hashes, each rotated by its age."""
+
+    def roll(rolled: Column, place: Column) -> Column:
+        for age in range(1, window_lines):
+            older = F.zeroifnull(F.get(hashes, place - age))
+            rolled = rolled.bitwiseXOR(F.shiftleft(older, age).bitwiseOR(F.shiftrightunsigned(older, 64 - age)))
+        return rolled
+
+    return F.transform(hashes, roll)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -118,19 +133,16 @@ def _chunk_hash(lines: Column) -> Column:
     return F.xxhash64(lines)
 
 
-def _hashed_chunks(lines: Column, window_lines: int, average_lines: int, min_lines: int) -> Column:
-    """The ``span`` and ``hash`` of each chunk that has enough lines to be removed."""
+def _hashed_chunks(lines: Column, window_lines: int, min_lines: int) -> Column:
+    """The ``span`` and ``hash`` of each chunk."""
 
     def spans(ends: Column) -> Column:
         return F.transform(ends, lambda end, place: _span(F.zeroifnull(F.get(ends, place - 1)), end))
 
-    def long_enough(span: Column) -> Column:
-        return F.size(F.filter(_lines_in(lines, span), lambda line: F.btrim(line, F.lit(" \t\r")) != "")) >= min_lines
-
     def hashed(span: Column) -> Column:
         return F.struct(span.alias("span"), _chunk_hash(_lines_in(lines, span)).alias("hash"))
 
-    return F.transform(F.filter(_let(chunk_ends(lines, window_lines, average_lines), spans), long_enough), hashed)
+    return F.transform(_let(chunk_ends(lines, window_lines, min_lines), spans), hashed)
 
 
 def _spans_by_document(chunks: DataFrame, name: str) -> DataFrame:

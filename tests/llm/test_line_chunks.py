@@ -19,19 +19,23 @@ def made_up_lines(random: Random, count: int) -> list[str]:
     return [" ".join(made_up_words(random, 6)) for _ in range(count)]
 
 
-def chunks_of(lines: list[str]) -> list[tuple[int, int]]:
-    hashes = [xxh64_intdigest(line.encode(), 42) for line in lines]
-    rolled = [new ^ (old << 1 | old >> 63) % 2**64 for old, new in pairwise([0, *hashes])]
-    ends = [end for end, value in enumerate(rolled, 1) if (value - (value >> 63 << 64)) % 3 == 0 or end == len(lines)]
-    return list(pairwise([0, *ends]))
-
-
-def without_repeats(texts: dict[int, str], keep_first: bool = True) -> list[tuple]:
+def chunks_of(lines: list[str], min_lines: int) -> list[tuple[int, int]]:
+    filled = [place for place, line in enumerate(lines) if line.strip(" \t\r")]
+    hashes = [xxh64_intdigest(lines[place].encode(), 42) for place in filled]
+    unsigned = [new ^ (old << 1 | old >> 63) % 2**64 for old, new in pairwise([0, *hashes])]
+    rolled, cuts = [value - (value >> 63 << 64) for value in unsigned], []
+    for before in range(min_lines, len(filled) - min_lines + 1):
+        around = rolled[before - min_lines : before + min_lines - 1]
+        if around.index(min(around)) == min_lines - 1:
+            cuts.append(filled[before])
+    return list(pairwise([0, *cuts, len(lines)])) if len(filled) >= min_lines else []
+
+
+def without_repeats(texts: dict[int, str], keep_first: bool = True, min_lines: int = 2) -> list[tuple]:
     lines, places = {id: text.split("\n") for id, text in sorted(texts.items())}, defaultdict(list)
     for id, own in lines.items():
-        for start, end in chunks_of(own):
-            if sum(bool(line.strip(" \t\r")) for line in own[start:end]) >= 2:
-                places[tuple(own[start:end])].append([(id, number) for number in range(start, end)])
+        for start, end in chunks_of(own, min_lines):
+            places[tuple(own[start:end])].append([(id, number) for number in range(start, end)])
     gone = {line for copies in places.values() if len(copies) > 1 for copy in copies[keep_first:] for line in copy}
     return [(id, "\n".join(line for n, line in enumerate(own) if (id, n) not in gone)) for id, own in lines.items()]
 
@@ -44,10 +48,17 @@ def corpus() -> dict[int, str]:
     return {id: "\n".join(lines) for id, lines in enumerate(hosts + odd)}
 
 
-@pytest.mark.parametrize("keep_first", [True, False])
-def test_chunks_are_removed_as_a_plain_search_would(spark, keep_first):
-    cleaned = remove_repeated_chunks(frame(spark, DOCS, corpus().items()), keep_first=keep_first)
-    assert rows_of(cleaned, "doc_id", "text") == without_repeats(corpus(), keep_first)
+@pytest.mark.parametrize("keep_first, min_lines", [(True, 2), (False, 2), (True, 1), (True, 4)])
+def test_chunks_are_removed_as_a_plain_search_would(spark, keep_first, min_lines):
+    cleaned = remove_repeated_chunks(frame(spark, DOCS, corpus().items()), keep_first=keep_first, min_lines=min_lines)
+    assert rows_of(cleaned, "doc_id", "text") == without_repeats(corpus(), keep_first, min_lines)
+
+
+def test_a_copy_loses_every_line_even_between_blank_ones(spark):
+    random = Random(4)
+    texts = [gap.join(made_up_lines(random, count)) for count in range(2, 30) for gap in ("\n", "\n\n", "\r\n \r\n")]
+    cleaned = remove_repeated_chunks(frame(spark, DOCS, enumerate(texts * 2)))
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(texts + [""] * len(texts)))
 
 
 def test_a_shifted_passage_is_found_even_if_all_hashes_collide(spark, monkeypatch):
@@ -56,6 +67,8 @@ def test_a_shifted_passage_is_found_even_if_all_hashes_collide(spark, monkeypatc
     assert [(row.doc_id, row.text) for row in cleaned] == without_repeats(corpus())
     assert not cleaned[0].removed_chunks
     assert all(sum(chunk.n_lines for chunk in row.removed_chunks) >= 25 for row in cleaned[1:30])
+    neighbours = (pair for row in cleaned[1:30] for pair in pairwise(row.removed_chunks))
+    assert all(one.first_line + one.n_lines == other.first_line for one, other in neighbours)
 
 
 def test_nulls_repeated_rows_and_other_columns_pass_through(spark, either_join):
