@@ -17,14 +17,15 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 _FIELD_OVERHEAD_BYTES = 16
 
 
-def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark a join side for broadcast if its measured size allows it; otherwise the join shuffles.
+def measured_bytes(rows: DataFrame) -> int:
+    """About what the rows take in memory. Measuring reads them once more, so they should be stored or cheap."""
+    widths = [f"zeroifnull(octet_length(string(`{name}`))) + {_FIELD_OVERHEAD_BYTES}" for name in rows.columns]
+    return rows.selectExpr(f"zeroifnull(sum({' + '.join(widths)}))").first()[0]
 
-    Measuring reads the side once more, so it should be stored or cheap to compute.
-    """
-    widths = [f"zeroifnull(octet_length(string(`{name}`))) + {_FIELD_OVERHEAD_BYTES}" for name in side.columns]
-    size = side.selectExpr(f"zeroifnull(sum({' + '.join(widths)}))").first()[0]
-    return F.broadcast(side) if size <= max_bytes else side
+
+def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a join side for broadcast if :func:`measured_bytes` allows it; otherwise the join shuffles."""
+    return F.broadcast(side) if measured_bytes(side) <= max_bytes else side
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
