@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.llm.frames import document_key, limit_arrow_batches, lookup_side, spare_name
+from funnelmill.llm.frames import document_key, join_findings, limit_arrow_batches, lookup_side, spare_name
 from funnelmill.llm.simhash import HammingIndex, fingerprints
 from funnelmill.llm.words import WHITESPACE, Hashed, hash_shingles, prefix_sums, slabs, text_bytes
 from funnelmill.sources.scratch import materialize
@@ -135,8 +135,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, in which :func:`find_leaks` finds nothing."""
     leaks = find_leaks(docs, benchmark, rule, id_column=id_column, text_column=text_column)
-    leaking = lookup_side(leaks.select("document"))
-    return docs.join(leaking, document_key(id_column, text_column) == leaking["document"], "anti")
+    return join_findings(docs, document_key(id_column, text_column), leaks.select("document"), "anti")
 
 
 def _blocks(rows: DataFrame, block_bytes: int) -> tuple[Column, Column]:

@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from funnelmill.operators.joins import broadcast_if_small, join_salted
+from funnelmill.operators.joins import broadcast_if_small, join_salted, measured_bytes
 from funnelmill.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_BATCH_BYTES = 2 * 2**20
 
+# The most rows, of 64 bits each, in the bitmap that is broadcast in place of findings that are too large.
+BITMAP_WORDS = 2**20
+
 
 def limit_arrow_batches(spark: SparkSession) -> None:
     """Have texts passed to Python in small batches, unless the session has a limit of its own.
@@ -40,6 +43,37 @@ def document_key(id_column: str, text_column: str) -> Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
 
 
+def join_findings(rows: DataFrame, key: Column, findings: DataFrame, how: str) -> DataFrame:
+    """An inner, semi, left or anti join of a corpus with stored ``findings`` about some of its rows.
+
+    Their first column is matched with ``key`` and left out of the result. Small findings are broadcast. Of larger
+    ones only a bitmap of the keys is, and rows that it does not mark skip the shuffle, at the price of a second scan
+    in a left or anti join. A million findings mark 1.5% of the other rows, and fifty million about half of them.
+    A full bitmap saves nothing, but the result is always that of the plain join.
+    """
+    name, word, bits = (spare_name(rows, name) for name in ("finding", "word", "bits"))
+    found, matching = findings.toDF(name, *findings.columns[1:]), key == F.col(name)
+    if measured_bytes(found) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(found), matching, how).drop(name)
+
+    found_word, found_bit = _bitmap_place(F.col(name))
+    bitmap = F.broadcast(materialize(found.groupBy(found_word.alias(word)).agg(F.bit_or(found_bit).alias(bits))))
+    # Equal values of different types have different hashes.
+    own_word, own_bit = _bitmap_place(key.cast(found.schema[name].dataType))
+    marked = (own_word == F.col(word)) & (own_bit.bitwiseAND(F.col(bits)) != 0)
+    joined = rows.join(bitmap, marked, "semi").join(found, matching, how).drop(name)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(rows.join(bitmap, marked, "anti"), allowMissingColumns=True)
+
+
+def _bitmap_place(key: Column) -> tuple[Column, Column]:
+    """The word of the bitmap that stands for a key, and its bit in that word."""
+    hashed = F.xxhash64(key)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    return F.pmod(F.shiftright(hashed, 6), BITMAP_WORDS), bit
+
+
 def one_row_per_id(rows: DataFrame, id_column: str, *order: str) -> DataFrame:
     """Of the rows that share a non-null id, the least by ``order``. Only rows of repeated ids are compared."""
     named = rows.where(F.isnotnull(id_column))
@@ -47,10 +81,10 @@ def one_row_per_id(rows: DataFrame, id_column: str, *order: str) -> DataFrame:
     repeated = materialize(counts.where("count > 1").select(F.col("id").alias(id_column)))
     if repeated.isEmpty():
         return named
-    repeated, row = lookup_side(repeated), F.struct("*")
+    key, row = F.col(id_column), F.struct("*")
     least = F.min_by(row, F.struct(*order, F.to_json(row))).alias(spare_name(rows, "row"))
-    chosen = named.join(repeated, id_column, "semi").groupBy(id_column).agg(least)
-    single = named.join(repeated, id_column, "anti")
+    chosen = join_findings(named, key, repeated, "semi").groupBy(id_column).agg(least)
+    single = join_findings(named, key, repeated, "anti")
     return single.unionByName(chosen.select(f"{chosen.columns[1]}.*")).to(rows.schema.toNullable())
 
 

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.llm.frames import document_key, in_shared_groups, lookup_side, spare_name
+from funnelmill.llm.frames import document_key, in_shared_groups, join_findings, spare_name
 from funnelmill.sources.scratch import materialize
 
 
@@ -43,8 +43,8 @@ def remove_repeated_chunks(
     removals = materialize(_confirmed(texts, suspects, keep_first))
 
     name = spare_name(docs, "removal")
-    judged = docs.join(lookup_side(removals.select(F.struct("*").alias(name))), key == F.col(name)["key"], "left")
-    removed = F.ifnull(F.col(name)["spans"], F.array())
+    judged = join_findings(docs, key, removals.withColumnRenamed("spans", name), "left")
+    removed = F.ifnull(name, F.array())
     shortened = _let(lines, lambda lines: _without(lines, removed))
     results = {
         text_column: F.when(F.size(removed) > 0, shortened).otherwise(F.col(text_column)),
@@ -61,7 +61,7 @@ def _confirmed(texts: DataFrame, suspects: DataFrame, keep_first: bool) -> DataF
     def with_content(lines: Column) -> Column:
         return F.transform("suspects", lambda span: F.struct(span.alias("span"), _content(lines, span).alias("bytes")))
 
-    marked = texts.join(lookup_side(suspects), "key")
+    marked = join_findings(texts, F.col("key"), suspects, "inner")
     copies, place = marked.select("key", F.inline(_let(F.split("text", "\n"), with_content))), F.struct("key", "span")
     equal = copies.groupBy("bytes").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     staying = equal.where(F.lit(keep_first) | (F.col("first") == F.col("last"))).select("first.*")

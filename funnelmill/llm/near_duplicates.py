@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from funnelmill.llm.bottom_k import Likeness, connect, reaches
-from funnelmill.llm.frames import block_pairs, in_shared_groups, limit_arrow_batches, lookup_side, one_row_per_id
+from funnelmill.llm.frames import block_pairs, in_shared_groups, join_findings, limit_arrow_batches, one_row_per_id
 from funnelmill.llm.words import shingle_sets, slabs, text_bytes
 from funnelmill.operators.components import component_roots
 from funnelmill.operators.joins import join_salted
@@ -64,7 +64,7 @@ def near_duplicate_groups(
     worded = sketches.where("size > 0")
     equal = in_shared_groups(worded.select("id", "digest"), ["digest"], F.min("id").alias("node"))
     copies = materialize(equal.where("id != node").select("id", "node"))
-    distinct = worded.join(lookup_side(copies.select("id")), "id", "anti")
+    distinct = join_findings(worded, F.col("id"), copies.select("id"), "anti")
     roots = component_roots(_links(distinct, texts, likeness, block_documents), "id", "root")
 
     rooted_copies = join_salted(copies, roots, copies.groupBy("node").count(), "left")
@@ -83,8 +83,8 @@ def drop_near_duplicates(
     """One whole row of each group of :func:`near_duplicate_groups`, and the rows without an id."""
     single = one_row_per_id(docs, id_column, text_column)
     groups = near_duplicate_groups(single, threshold, id_column=id_column, text_column=text_column, **options)
-    dropped = lookup_side(materialize(groups.where(~F.col("kept")).select(id_column)))
-    kept = single.join(dropped, single[id_column] == dropped[id_column], "anti")
+    dropped = materialize(groups.where(~F.col("kept")).select(id_column))
+    kept = join_findings(single, F.col(id_column), dropped, "anti")
     return kept.union(docs.where(F.isnull(id_column)))
 
 
@@ -132,7 +132,7 @@ def _cells(sets: DataFrame, least_share: Fraction, block_documents: int) -> Data
 def _links(sketches: DataFrame, texts: DataFrame, likeness: Likeness, block_documents: int) -> DataFrame:
     """Links from ``id`` to ``root`` that connect whatever the near-duplicate pairs connect."""
     members = _cells(sketches, likeness.least_estimate, block_documents)
-    texts = materialize(texts.join(lookup_side(members.select("id")), "id", "semi"))
+    texts = materialize(join_findings(texts, F.col("id"), members.select("id"), "semi"))
     links = _meet_leaders(members.where("blocks = 1"), texts, likeness)
     crowded = members.where("blocks > 1")
     if crowded.isEmpty():
