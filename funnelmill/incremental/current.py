@@ -4,14 +4,14 @@ An export is a set of raw rows with one ``export_date``. Rows without that colum
 belong to the first full load, which counts as the oldest export.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.model import Partitioning, Table
-from funnelmill.operators.joins import broadcast_if_small
+from funnelmill.operators.joins import filter_by_keys
 from funnelmill.operators.rows import keep_first, with_key
 from funnelmill.plans.cleaning import with_declared_types
 from funnelmill.rules import STANDARD, Rules
@@ -45,22 +45,33 @@ class PendingMerge:
     Attributes:
         touches: The ``last_touch_date`` of every row that it adds or displaces.
         result: The stored table as it will be.
+        kept: The stored rows that stay.
+        added: The rows that it adds.
+        displaced: The recalled columns of the rows that give way to them.
+        offered: Each incoming ``id``, winning or not, and whether it is ``known`` to the table.
     """
 
     touches: DataFrame
     result: DataFrame
+    kept: DataFrame
+    added: DataFrame
+    displaced: DataFrame
+    offered: DataFrame
 
 
-def current_rows(exports: DataFrame) -> DataFrame:
-    """One raw row per id: from the newest export that has the id, and within it the lowest ``seq``."""
+def current_rows(exports: DataFrame, wide: bool = False) -> DataFrame:
+    """One raw row per id: from the newest export that has the id, and within it the lowest ``seq``.
+
+    For ``wide``, see :func:`keep_first`.
+    """
     if "export_date" not in exports.columns:
         exports = exports.withColumn("export_date", F.lit(None).cast("date"))
-    return keep_first(with_key(exports, "id"), ["id"], [F.desc_nulls_last("export_date"), "seq"])
+    return keep_first(with_key(exports, "id"), ["id"], [F.desc_nulls_last("export_date"), "seq"], wide)
 
 
-def current_leads(exports: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+def current_leads(exports: DataFrame, rules: Rules = STANDARD, wide: bool = False) -> DataFrame:
     """The :func:`current_rows` as clean rows."""
-    return with_declared_types(current_rows(exports), CLEAN_FUNNEL, rules)
+    return with_declared_types(current_rows(exports, wide), CLEAN_FUNNEL, rules)
 
 
 @scratch_scope()
@@ -70,28 +81,30 @@ def merge_exports(
     rules: Rules = STANDARD,
     table: Table = CURRENT_FUNNEL,
     before_writing: Callable[[PendingMerge], None] | None = None,
+    recalled: Sequence[str] = (),
 ) -> None:
     """Insert the new ids of raw ``exports`` into ``table``, and replace the rows that they supersede.
 
     A row only ever gives way to a better one, so exports can be merged in any order or grouping, and a
     merge that stopped is completed by running it again. ``before_writing`` lets a derived table be
-    updated first, so that it too is repaired by that second run. Only key columns are read from the
-    table, and only the winning rows and the keys of those that they displace are written.
+    updated first, so that it too is repaired by that second run. Only key columns and the ``recalled``
+    ones are read from the table, and only the winning rows and the keys of those that they displace are written.
     """
-    incoming = table.conform(current_leads(exports, rules))
     warehouse.create(table)
     stored = warehouse.locate(table)
     if not before_writing and stored.isEmpty():
-        warehouse.append(table, incoming)
+        warehouse.append(table, current_leads(exports, rules, wide=True))
         return
 
-    rivals = stored.join(broadcast_if_small(exports.select("id")), "id", "semi")
-    gist = rivals.select("id", F.struct("export_date", "seq", "last_touch_date", "slot").alias("stored"))
-    winners = materialize(incoming.join(gist, "id", "left").where(_BEATS_STORED_ROW))
-    added = winners.drop("stored")
-    displaced = winners.where("stored IS NOT NULL").select("id", "stored.last_touch_date", "stored.slot")
+    incoming = table.conform(current_leads(exports, rules))
+    rivals = filter_by_keys(stored, exports.select("id"), "semi")
+    remembered = dict.fromkeys(["id", "export_date", "seq", "last_touch_date", "slot", *recalled])
+    offered = materialize(incoming.join(rivals.select("id", F.struct(*remembered).alias("stored")), "id", "left"))
+    winners = offered.where(_BEATS_STORED_ROW)
+    added, displaced = winners.drop("stored"), winners.where("stored IS NOT NULL").select("stored.*")
     if before_writing:
         touches = added.select("last_touch_date").union(displaced.select("last_touch_date"))
-        kept = stored.join(broadcast_if_small(displaced.select("id")), "id", "anti")
-        before_writing(PendingMerge(touches, kept.drop("slot").unionByName(added)))
+        kept = filter_by_keys(stored, displaced.select("id"), "anti").drop("slot")
+        ids = offered.selectExpr("id", "stored IS NOT NULL AS known")
+        before_writing(PendingMerge(touches, kept.unionByName(added), kept, added, displaced, ids))
     warehouse.amend(table, added, displaced)

@@ -13,11 +13,11 @@ from funnelmill import tables
 from funnelmill.incremental.current import CURRENT_FUNNEL, PendingMerge, current_leads, merge_exports
 from funnelmill.incremental.refresh import restate_days
 from funnelmill.model import BIGINT, TEXT, Field, Table
-from funnelmill.operators.joins import broadcast_if_small
 from funnelmill.operators.rows import add_up
-from funnelmill.plans import contract, delivery
+from funnelmill.plans import contract, daily_report, delivery
 from funnelmill.rules import CORRECTED
 from funnelmill.session import run_together
+from funnelmill.sources.files import StoredPath
 from funnelmill.sources.scratch import materialize, scratch_scope
 from funnelmill.sources.warehouse import Warehouse
 
@@ -52,10 +52,11 @@ UPDATE_LOG = Table(
 
 def start_updates(warehouse: Warehouse, raw_funnel: DataFrame, monthly_targets: DataFrame) -> None:
     """Store the leads of a full export, the monthly targets and the three reports, with no gate."""
-    warehouse.reload(CURRENT_FUNNEL, current_leads(raw_funnel, CORRECTED))
+    warehouse.reload(CURRENT_FUNNEL, current_leads(raw_funnel, CORRECTED, wide=True))
     warehouse.replace(tables.MONTHLY_TARGETS, monthly_targets)
     reports = delivery.reports_of(warehouse.read(CURRENT_FUNNEL), warehouse.read(tables.MONTHLY_TARGETS), CORRECTED)
     delivery.publish_reports(warehouse, reports, CORRECTED)
+    _agreement(warehouse).write_text(_revisions(warehouse))
 
 
 @scratch_scope()
@@ -63,6 +64,8 @@ def apply_update(warehouse: Warehouse, export: DataFrame, day: date) -> None:
     """Merge the raw rows of the export of ``day``, restate the reports, and add a row to the ``UPDATE_LOG``.
 
     A run that stopped is completed by repeating it. Leads that it had merged are then logged as replaced.
+    The daily report is corrected by what the merge changes. It is computed afresh if it or the funnel has been
+    written since the last complete run.
 
     Raises:
         ContractBroken: The export failed. Its rows are kept in ``REJECTED_EXPORTS`` and none is merged.
@@ -76,15 +79,31 @@ def apply_update(warehouse: Warehouse, export: DataFrame, day: date) -> None:
         _log(warehouse, day, "FAIL", 0, 0)
         raise
 
+    agreed, counts = _agreement(warehouse).read_text() == _revisions(warehouse), {}
+
     def restate(merge: PendingMerge) -> None:
-        targets = warehouse.read(tables.MONTHLY_TARGETS)
-        days = partial(restate_days, warehouse, merge.touches, merge.result, targets)
-        rankings = partial(delivery.rankings_of, merge.result, CORRECTED)
-        run_together(warehouse.spark, [days, lambda: delivery.publish_reports(warehouse, rankings(), CORRECTED)])
-
-    replaced = warehouse.read(CURRENT_FUNNEL).join(broadcast_if_small(export.select("id")), "id", "semi").count()
-    merge_exports(warehouse, export, CORRECTED, before_writing=restate)
-    _log(warehouse, day, "PASS", leads.count() - replaced, replaced)
+        targets, reports = warehouse.read(tables.MONTHLY_TARGETS), delivery.rankings_of(merge.result, CORRECTED)
+        if agreed:
+            days = partial(restate_days, warehouse, merge.touches, merge.result, targets, merge)
+        else:
+            afresh = daily_report.daily_metrics(merge.result, targets, CORRECTED)
+            days = partial(delivery.publish_daily_report, warehouse, afresh, CORRECTED)
+        rankings = partial(delivery.publish_reports, warehouse, reports, CORRECTED)
+        tally = merge.offered.selectExpr("count_if(NOT known) AS inserted", "count_if(known) AS replaced")
+        counts.update(run_together(warehouse.spark, [tally.first, days, rankings])[0].asDict())
+
+    merge_exports(warehouse, export, CORRECTED, before_writing=restate, recalled=daily_report.FUNNEL_COLUMNS)
+    _agreement(warehouse).write_text(_revisions(warehouse))
+    _log(warehouse, day, "PASS", **counts)
+
+
+def _agreement(warehouse: Warehouse) -> StoredPath:
+    """The marker with the :func:`_revisions` at which the daily report was last known to agree with the funnel."""
+    return StoredPath(warehouse.spark, f"{warehouse.path(CURRENT_FUNNEL)}/_reported")
+
+
+def _revisions(warehouse: Warehouse) -> str:
+    return str({warehouse.name(table): warehouse.revision(table) for table in (CURRENT_FUNNEL, tables.DAILY_METRICS)})
 
 
 def _log(warehouse: Warehouse, day: date, status: str, inserted: int, replaced: int) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelmill import tables
 from funnelmill.functions.csv_text import field_positions, split_fields
 from funnelmill.functions.parsing import read_contact
-from funnelmill.operators.joins import broadcast_if_small
+from funnelmill.operators.bitmaps import with_keys, without_keys
 from funnelmill.plans.delivery import rebuild_from_raw
 from funnelmill.plans.landing import audit_table
 from funnelmill.quality.quarantine import QUARANTINE
@@ -35,17 +35,17 @@ def erase(warehouse: Warehouse, addresses: DataFrame) -> None:
     shifted. The tables that merges and streams keep are not searched.
     """
     contact = read_contact("email").alias("contact")
-    listed = broadcast_if_small(materialize(addresses.select(contact).dropna().distinct()))
+    listed = materialize(addresses.select(contact).dropna().distinct())
     keys = warehouse.read(tables.RAW_FUNNEL).select("seq", "id", contact)
-    own = materialize(keys.join(listed, "contact", "semi"))
-    ids = broadcast_if_small(own.where("trim(id) != ''").select("id").distinct())
-    erased = broadcast_if_small(materialize(own.select("seq").union(keys.join(ids, "id", "semi").select("seq"))))
+    own = materialize(with_keys(keys, listed).drop("contact"))
+    ids = own.where("trim(id) != ''").select("id").distinct()
+    erased = materialize(own.select("seq").union(with_keys(keys, ids).select("seq")))
 
     # The raw funnel comes last, because a repeated run finds the rows to erase there.
     holding = [table for table in (_AUDIT, QUARANTINE, tables.RAW_FUNNEL) if warehouse.exists(table)]
     for table in holding:
         rows = warehouse.read(table)
-        rest = _without_records(rows, listed, ids) if table == _AUDIT else rows.join(erased, "seq", "anti")
+        rest = _without_records(rows, listed, ids) if table == _AUDIT else without_keys(rows, erased)
         warehouse.replace(table, rest)
     rebuild_from_raw(warehouse, CORRECTED)
     run_together(warehouse.spark, [partial(warehouse.blank_free_slots, table) for table in {*holding, *ERASED_TABLES}])
@@ -56,5 +56,5 @@ def _without_records(audit: DataFrame, contacts: DataFrame, ids: DataFrame) -> D
     key, fields = ["file", "csv_header", "rejected_record"], split_fields(F.col("rejected_record"))
     identified = audit.withColumn("id", F.get(fields, field_positions(header_names(), ["id"])[0]))
     cells = audit.withColumn("field", F.explode(fields)).withColumn("contact", read_contact("field"))
-    found = identified.join(ids, "id", "semi").select(key).union(cells.join(contacts, "contact", "semi").select(key))
+    found = with_keys(identified, ids).select(key).union(with_keys(cells, contacts).select(key))
     return audit.join(found, key, "anti")

@@ -123,7 +123,7 @@ def query_warehouse_by_name(
         labels = F.lit(run_no).alias("run_no"), F.lit(warehouse.short_name(table)).alias("table_name")
         return months.agg(*totals(table)).select(*labels, "*")
 
-    current, measured = current_rows(read_all_exports(spark, data_dir)).drop("export_date"), []
+    current, measured = current_rows(read_all_exports(spark, data_dir), wide=True).drop("export_date"), []
     for run_no, raw in enumerate([FUNNEL.read(spark, data_dir), current], 1):
         warehouse.replace(RAW_FUNNEL, raw)
         warehouse.replace(RAW_TARGETS, TARGETS.read(spark, data_dir))

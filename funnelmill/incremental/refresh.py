@@ -9,9 +9,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.functions.dates import month_of
+from funnelmill.functions.dates import month_of, time_of_day
+from funnelmill.functions.measures import sum_where
 from funnelmill.incremental.current import BY_TOUCH_MONTH, CURRENT_FUNNEL, PendingMerge, current_leads, merge_exports
-from funnelmill.operators.rows import calendar_values
+from funnelmill.operators.bitmaps import split_marked
+from funnelmill.operators.joins import join_groups
+from funnelmill.operators.rows import calendar_values, stack
 from funnelmill.plans import daily_report
 from funnelmill.plans.delivery import publish_daily_report
 from funnelmill.rules import CORRECTED
@@ -44,11 +47,14 @@ def refresh_report(warehouse: Warehouse, exports: DataFrame, targets: DataFrame)
     merge_exports(warehouse, exports, CORRECTED, REPORTED_LEADS, before_writing=restate)
 
 
-def restate_days(warehouse: Warehouse, touches: DataFrame, leads: DataFrame, targets: DataFrame) -> None:
+def restate_days(
+    warehouse: Warehouse, touches: DataFrame, leads: DataFrame, targets: DataFrame, merge: PendingMerge | None = None
+) -> None:
     """Recount the days of ``touches`` from ``leads``, which are partitioned by month of last touch.
 
     The other days of those months keep their published counts and get new month-to-date values. No other
-    month is read or written.
+    month is read or written. If the report is known to lack exactly one ``merge``, which recalls the report's
+    columns, the days' counts are corrected by what that changes, and their other leads are not shuffled.
     """
     days = calendar_values(touches, F.to_date("last_touch_date").cast("string"))
     if not days:
@@ -56,14 +62,51 @@ def restate_days(warehouse: Warehouse, touches: DataFrame, leads: DataFrame, tar
     months = {day.rpartition("-")[0] for day in days}
     warehouse.create(DAILY_METRICS)
     published = warehouse.read_partitions(DAILY_METRICS, months).select(*daily_report.AGGREGATE_COLUMNS)
-    of_days = leads.where(F.col(BY_TOUCH_MONTH.name).isin(months) & F.to_date("last_touch_date").isin(days))
-    aggregates = published.where(~F.col(daily_report.DAY).isin(days)).unionByName(
-        daily_report.daily_aggregates(of_days, CORRECTED)
-    )
+    of_days = F.col(BY_TOUCH_MONTH.name).isin(months) & F.to_date("last_touch_date").isin(days)
+    if merge:
+        aggregates = _corrected(published, merge.kept.where(of_days), merge.added, merge.displaced)
+    else:
+        recounted = daily_report.daily_aggregates(leads.where(of_days), CORRECTED)
+        aggregates = published.where(~F.col(daily_report.DAY).isin(days)).unionByName(recounted)
     report = daily_report.measure_against_targets(aggregates, targets, CORRECTED)
     warehouse.rewrite_partitions(DAILY_METRICS, months, report)
 
 
+def _corrected(published: DataFrame, kept: DataFrame, added: DataFrame, displaced: DataFrame) -> DataFrame:
+    """The daily aggregates of the kept and added leads, from the ``published`` ones of the kept and displaced leads.
+
+    A kept lead matters only if it shares its group and address with a changed one, or if its group loses its latest
+    conversion. Looking at any other kept lead as well, or at one twice, changes nothing.
+    """
+    group, latest = daily_report.GROUP, "ultimo_horario_conversao"
+
+    def signed(leads: DataFrame, sign: int) -> DataFrame:
+        values = "email", "last_touch_date", "converted_to_mql", "converted_to_sal", F.lit(sign).alias("sign")
+        return daily_report.reportable(leads).select(*daily_report.report_keys(CORRECTED), *values)
+
+    sign, clock = F.col("sign"), time_of_day(F.col("last_touch_date"))
+    leaving = signed(displaced, -1)
+    changed, lost = leaving.union(signed(added, 1)), leaving.groupBy(*group).agg(F.max(clock).alias("lost"))
+    standing = join_groups(published, lost, group, "left").withColumn(latest, F.nullif(latest, "lost")).drop("lost")
+    of_address, of_group = F.xxhash64(*group, "email"), F.xxhash64(*group)
+    hashes = changed.select(of_address).union(standing.where(F.isnull(latest)).select(of_group))
+    hashed = signed(kept, 0).withColumn("hash", F.explode(F.array(of_address, of_group)))
+    concerned, _ = split_marked(hashed, F.col("hash"), hashes)
+
+    by_address = changed.union(concerned.drop("hash")).groupBy(*group, "email")
+    occurs_after, occurred_before = (F.max(sign) >= 0).cast("int"), (F.min(sign) <= 0).cast("int")
+    corrections = by_address.agg(
+        F.sum(sign).alias("leads"),
+        F.when(F.isnull("email"), 0).otherwise(occurs_after - occurred_before).alias("emails_unicos"),
+        sum_where(F.col("converted_to_mql"), sign).alias("mqls"),
+        sum_where(F.col("converted_to_sal"), sign).alias("sals"),
+        time_of_day(F.max(F.when(sign >= 0, F.col("last_touch_date")))).alias(latest),
+    )
+    counts = [F.sum(name).alias(name) for name in ("leads", "emails_unicos", "mqls", "sals")]
+    totals = stack([standing, corrections.drop("email")]).groupBy(*group).agg(*counts, F.max(latest).alias(latest))
+    return DAILY_METRICS.typed(totals.where("leads > 0"), *daily_report.AGGREGATE_COLUMNS)
+
+
 def backfill_month(warehouse: Warehouse, month: str, leads: DataFrame, targets: DataFrame) -> None:
     """Replace the report's rows for ``month`` (``yyyy-MM``) with those of clean ``leads``, and no others."""
     if not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", month):

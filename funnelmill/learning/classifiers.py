@@ -7,13 +7,11 @@ number of campaigns or domains, and null or unseen values need no special care.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.analytics.leads import dated
+from funnelmill.learning import regression
 from funnelmill.rules import GRADES
 from funnelmill.sources.scratch import materialize
 
@@ -56,19 +54,12 @@ def _terms(columns: Sequence[str]) -> Column:
 
 def _fit_and_predict(examples: DataFrame, feature_slots: int) -> DataFrame:
     """Learn ``label`` from ``terms`` where ``trains``; give the other rows ``chances`` and a ``prediction``."""
-    examples = materialize(examples)
+    slots = F.array_distinct(F.transform("terms", lambda term: F.pmod(F.hash(term), F.lit(feature_slots))))
+    examples = materialize(examples.withColumn("slots", slots).drop("terms"))
     training, others = examples.where("trains"), examples.where("NOT trains")
-    size = training.count()
-    if size == 0:
-        return others.where(F.lit(False)).selectExpr("*", "array(0D) AS chances", "0D AS prediction")
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=feature_slots, binary=True)
-    regression = LogisticRegression(
-        regParam=PENALTY / size, standardization=False, tol=TOLERANCE, maxIter=MAX_ITERATIONS
-    )
-    model = regression.fit(hashing.transform(training))
-    if model.summary.totalIterations >= MAX_ITERATIONS:
-        raise RuntimeError(f"The model did not converge in {MAX_ITERATIONS} iterations.")
-    return model.transform(hashing.transform(others)).withColumn("chances", vector_to_array(F.col("probability")))
+    if training.isEmpty():
+        return others.where(F.lit(False)).selectExpr("*", "array(0D) AS chances", "0 AS prediction")
+    return regression.fit(training, feature_slots, PENALTY, TOLERANCE, MAX_ITERATIONS).predict(others)
 
 
 def score_mql_propensity(leads: DataFrame, cutoff: date, feature_slots: int = FEATURE_SLOTS) -> DataFrame:
@@ -95,5 +86,5 @@ def propose_grades(leads: DataFrame, cutoff: date, feature_slots: int = FEATURE_
         (F.array_position(F.lit(list(GRADES)), known) - 1).cast("double").alias("label"),
         (known.isNotNull() & (F.to_date("last_touch_date") < cutoff)).eqNullSafe(True).alias("trains"),
     )
-    predicted = F.get(F.lit(list(GRADES)), F.col("prediction").cast("int")).alias("predicted_grade")
+    predicted = F.get(F.lit(list(GRADES)), F.col("prediction")).alias("predicted_grade")
     return _fit_and_predict(examples, feature_slots).select("id", "known_grade", predicted)

@@ -1,9 +1,13 @@
-"""Weighted PageRank, iterated to convergence."""
+"""Weighted PageRank, iterated to convergence.
+
+Nodes are numbered, and the links are stored once, grouped by target. A step sends the scores to the links and adds
+up what each target receives on the spot, so it shuffles rows per node rather than per link.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.operators.joins import broadcast_if_small, with_group_value
+from funnelmill.operators.joins import join_salted
 from funnelmill.sources.scratch import LoopState, materialize
 
 # Steps that run as one Spark plan before the scores are stored and checked.
@@ -13,6 +17,9 @@ MAX_PASSES = 500
 # The links of a node are dealt into shards of about this size, so that a hub keeps many tasks busy.
 LINKS_PER_SHARD = 100_000
 
+# Scores, of two numbers each, are broadcast for up to this many nodes. Beyond that, the numbered links are shuffled.
+MAX_BROADCAST_NODES = 2_000_000
+
 
 def pagerank(
     links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, links_per_shard: int = LINKS_PER_SHARD
@@ -22,46 +29,64 @@ def pagerank(
     A node without outgoing links passes its score evenly to all nodes. Scores sum to 1, and iteration
     stops when a pass changes them by less than ``tolerance`` in total.
     """
-    links = materialize(_sharded(materialize(links), links_per_shard))
-    nodes = _nodes(links)
-    links = broadcast_if_small(links.select("source", "shard", "target", "weight"))
+    links = materialize(links.where("source IS NOT NULL"))
+    nodes = materialize(_nodes(links, links_per_shard))
+    links = materialize(_numbered(links, nodes))
     # Incoming weight is a close first guess, which saves passes.
-    state = LoopState(nodes.withColumns({"score": F.col("in_weight") + 1.0, "previous": F.lit(0.0)}))
+    state = LoopState(nodes.selectExpr("node", "out_weight", "shards", "in_weight + 1D AS score", "0D AS previous"))
     for _ in range(MAX_PASSES):
         count, total, stranded, change = state.rows.selectExpr(
             "count(*)", "sum(score)", "sum(if(shards = 0, score, 0))", "sum(abs(score - previous))"
         ).first()
         scores = state.rows.withColumn("score", F.col("score") / F.lit(total))
         if count == 0 or change < tolerance:
-            return scores.select("node", "in_weight", "score")
+            return scores.join(nodes, "node").selectExpr("name AS node", "in_weight", "score")
         # What all nodes get alike is held fixed for a pass; rescaling above makes up the difference.
         even_share = (1 - damping + damping * stranded / total) / count
         base = scores.withColumns({"previous": F.col("score"), "score": F.lit(even_share)})
         for _ in range(STEPS_PER_PASS):
-            scores = _step(scores, links, base, damping)
+            scores = _step(scores, links, base, damping, count <= MAX_BROADCAST_NODES)
         state.advance(scores)
     raise RuntimeError(f"PageRank did not converge in {MAX_PASSES} passes.")
 
 
-def _sharded(links: DataFrame, links_per_shard: int) -> DataFrame:
-    counted = with_group_value(links, "source", "out_links", F.sum, F.lit(1), "target")
-    shards = F.ceil(F.col("out_links") / links_per_shard)
-    return counted.withColumns({"shards": shards, "shard": F.pmod(F.xxhash64("target"), shards)})
+def _nodes(links: DataFrame, links_per_shard: int) -> DataFrame:
+    """Each node's ``name``, its number as ``node``, and the weight, count and shards of its links either way."""
+    ends = links.selectExpr("stack(2, source, 0L, weight, true, target, weight, 0L, false) AS (name, got, sent, sends)")
+    totals = ends.groupBy("name").agg(
+        F.sum("got").alias("in_weight"),
+        F.sum("sent").alias("out_weight"),
+        F.count_if(~F.col("sends")).alias("in_links"),
+        F.count_if("sends").alias("out_links"),
+    )
+    return totals.select(
+        "*",
+        F.monotonically_increasing_id().alias("node"),
+        F.ceil(F.col("out_links") / links_per_shard).alias("shards"),
+        F.ceil(F.col("in_links") / links_per_shard).alias("in_shards"),
+    )
 
 
-def _nodes(links: DataFrame) -> DataFrame:
-    ends = "stack(2, source, 0L, weight, shards, target, weight, 0L, 0L) AS (node, incoming, outgoing, shards)"
-    totals = F.sum("incoming").alias("in_weight"), F.sum("outgoing").alias("out_weight")
-    return links.selectExpr(ends).groupBy("node").agg(*totals, F.max("shards").alias("shards"))
+def _numbered(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links between node numbers. Those into one node lie together, in several shards if it is a hub."""
+    sources = nodes.selectExpr("name AS source", "node AS sender", "shards")
+    sent = join_salted(links, sources, nodes.selectExpr("name AS source", "out_links AS count"))
+    # In an array, a null target matches like any other.
+    sent = sent.selectExpr("array(target) AS target", "sender", "shards", "weight")
+    targets = nodes.selectExpr("array(name) AS target", "node", "in_shards")
+    both = join_salted(sent, targets, nodes.selectExpr("array(name) AS target", "in_links AS count"))
+    grouped = both.repartition("node", F.pmod(F.xxhash64("sender"), "in_shards"))
+    return grouped.selectExpr("sender AS source", "pmod(xxhash64(node), shards) AS shard", "node AS target", "weight")
 
 
-def _step(scores: DataFrame, links: DataFrame, base: DataFrame, damping: float) -> DataFrame:
+def _step(scores: DataFrame, links: DataFrame, base: DataFrame, damping: float, broadcast: bool) -> DataFrame:
     """Pass the scores along the links once. ``base`` adds the even share and each node's other columns."""
-    senders = scores.where("shards > 0").selectExpr(
-        "node AS source", "explode(sequence(0L, shards - 1)) AS shard", "score / out_weight AS per_weight"
-    )
-    passed = links.join(senders, ["source", "shard"])
+    senders = scores.where("shards > 0").selectExpr("node AS source", "shards", "score / out_weight AS per_weight")
+    if broadcast:
+        passed = links.join(F.broadcast(senders), "source")
+    else:
+        passed = links.join(senders.selectExpr("*", "explode(sequence(0L, shards - 1)) AS shard"), ["source", "shard"])
     received = passed.selectExpr("target AS node", f"{damping}D * weight * per_weight AS score")
-    carried = [F.expr(f"max({name}) AS {name}") for name in ("in_weight", "out_weight", "shards", "previous")]
+    carried = [F.expr(f"max({name}) AS {name}") for name in ("out_weight", "shards", "previous")]
     everything = base.unionByName(received, allowMissingColumns=True)
     return everything.groupBy("node").agg(F.sum("score").alias("score"), *carried)

@@ -83,7 +83,7 @@ class DailyRun:
     def clean_funnel(self) -> None:
         """Replace the clean funnel."""
         raw = self.warehouse.read(tables.RAW_FUNNEL)
-        self.warehouse.replace(tables.CLEAN_FUNNEL, cleaning.clean_funnel(raw, self.rules))
+        self.warehouse.replace(tables.CLEAN_FUNNEL, cleaning.clean_funnel(raw, self.rules, wide=True))
 
     def clean_targets(self) -> None:
         """Replace the clean targets."""

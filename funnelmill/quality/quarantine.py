@@ -47,7 +47,7 @@ def clean_with_quarantine(warehouse: Warehouse, raw: DataFrame) -> None:
         warehouse.reload(QUARANTINE, raw.join(broadcast_if_small(materialize(rejections(raw))), "seq"))
 
     def store_accepted() -> None:
-        accepted = first_per_id(raw).where(_own_fault().isNull())
+        accepted = first_per_id(raw, wide=True).where(_own_fault().isNull())
         warehouse.replace(CLEAN_FUNNEL, with_declared_types(accepted, CLEAN_FUNNEL, CORRECTED))
 
     run_together(warehouse.spark, [store_rejected, store_accepted])

@@ -76,5 +76,5 @@ def recover_unreadable_times(spark: SparkSession, data_dir: str, formats: Sequen
     """Store the clean funnel with extra time formats, and list what they recover and what stays unreadable."""
     warehouse, rules = Warehouse.scratch(spark), Rules(time_formats=tuple(formats))
     raw = FUNNEL.read_as_stored(spark, data_dir)
-    warehouse.replace(CLEAN_FUNNEL, cleaning.clean_funnel(raw, rules))
+    warehouse.replace(CLEAN_FUNNEL, cleaning.clean_funnel(raw, rules, wide=True))
     return recovered_times(raw, warehouse.read(CLEAN_FUNNEL), rules)

@@ -7,7 +7,7 @@ from funnelmill import model
 from funnelmill.functions import parsing
 from funnelmill.functions.dates import month_of
 from funnelmill.functions.measures import names_where, pass_or_fail, ratio
-from funnelmill.operators.rows import add_up, stack, with_key
+from funnelmill.operators.rows import add_up, split_repeats, stack, with_key
 from funnelmill.plans.cleaning import first_per_id, with_declared_types
 from funnelmill.plans.contract import CHECKS, lead_faults
 from funnelmill.rules import CORRECTED, STANDARD, Rules
@@ -67,12 +67,10 @@ def column_profile(raw: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 def id_conflicts(raw: DataFrame) -> DataFrame:
     """Each repeated id, the columns in which its copies disagree, and the conversions lost with them.
 
-    Ids that occur once are dropped by ``seq`` before the wide comparison, and equal copies are merged
+    Nearly all ids that occur once are dropped by their hash before any shuffle of rows, and equal copies are merged
     before they are shuffled, so an id that is re-sent without end weighs on no single task.
     """
-    keyed = with_key(raw, "id")
-    ids = keyed.groupBy("id").agg(F.count("*").alias("copies"), F.min("seq").alias("seq"))
-    repeated = keyed.join(ids.where("copies = 1"), "seq", "anti")
+    repeated, _ = split_repeats(with_key(raw, "id"), ["id"])
     variants = repeated.groupBy(*RAW_FUNNEL.columns).agg(F.count("*").alias("copies"), F.min("seq").alias("seq"))
 
     def differs(name: str) -> Column:
@@ -82,7 +80,7 @@ def id_conflicts(raw: DataFrame) -> DataFrame:
         converted = parsing.read_flag(F.col(name), strict=True)
         return F.max(converted) & ~F.min_by(converted, "seq")
 
-    return variants.groupBy("id").agg(
+    compared = variants.groupBy("id").agg(
         F.sum("copies").alias("copies"),
         F.min("seq").alias("kept_seq"),
         F.count("*").alias("variants"),
@@ -90,6 +88,7 @@ def id_conflicts(raw: DataFrame) -> DataFrame:
         lost("converted_to_mql").alias("lost_mql"),
         lost("converted_to_sal").alias("lost_sal"),
     )
+    return compared.where("copies > 1")
 
 
 def reconcile(raw: DataFrame, clean: DataFrame, report: DataFrame, rules: Rules = STANDARD) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelmill.model import INTEGER, Table
+from funnelmill.operators.bitmaps import without_keys
 from funnelmill.sources.files import StoredPath
 from funnelmill.sources.scratch import scratch_folder
 from funnelmill.sources.versions import Part, Version
@@ -19,6 +20,9 @@ from funnelmill.sources.versions import Part, Version
 # Once a table uses more slots than this, its newer parts are folded into one.
 MAX_SLOTS = 32
 
+# The keys of removed rows are broadcast while their files are no larger than this; after that, a bitmap of them is.
+MAX_BROADCAST_REMOVAL_BYTES = 2 * 2**20
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -61,6 +65,10 @@ class Warehouse:
         """Whether the table has been created."""
         return self._version(table).number > 0
 
+    def revision(self, table: Table) -> int:
+        """A number that rises with every write to the table."""
+        return self._version(table).number
+
     def create(self, *tables: Table) -> None:
         """Create the absent tables, typed and empty. Existing tables and their rows are left alone."""
         for table in tables:
@@ -175,7 +183,11 @@ class Warehouse:
         rows = reader.schema(schema).parquet(*folders)
         if not version.removals:
             return rows
-        return rows.join(self._removals(table, version), _address(table), "anti").select(rows.columns)
+        removals = self._removals(table, version)
+        size = sum(StoredPath(self.spark, self._slot(table, slot)).size() for slot in version.removals)
+        if size > MAX_BROADCAST_REMOVAL_BYTES:
+            return without_keys(rows, removals).select(rows.columns)
+        return rows.join(F.broadcast(removals), _address(table), "anti").select(rows.columns)
 
     def _removals(self, table: Table, version: Version) -> DataFrame:
         schema = StructType([table.stored_schema.add("slot", INTEGER)[name] for name in _address(table)])

@@ -39,7 +39,7 @@ def select_by_name_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw row that stands for each id."""
-    return cleaning.first_per_id(FUNNEL.read(spark, data_dir))
+    return cleaning.first_per_id(FUNNEL.read(spark, data_dir), wide=True)
 
 
 def dedup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
