@@ -85,5 +85,5 @@ def audience_overlap(leads: DataFrame) -> DataFrame:
 def feeder_rank(leads: DataFrame) -> DataFrame:
     """PageRank of campaigns, where each lead votes from its last-touch for its first-touch campaign."""
     handed_over = leads.where("campaign_first_touch != campaign_last_touch")
-    links = handed_over.groupBy("campaign_last_touch", "campaign_first_touch").count()
+    links = handed_over.select("campaign_last_touch", "campaign_first_touch", F.lit(1).cast("bigint"))
     return pagerank(links.toDF("source", "target", "weight")).toDF("campaign", "fed_leads", "score")

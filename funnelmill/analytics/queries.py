@@ -77,7 +77,7 @@ def campaign_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_feeder_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaigns scored by how much they feed others with leads, directly or through chains."""
-    return campaigns.feeder_rank(read_leads(spark, data_dir))
+    return campaigns.feeder_rank(read_leads(spark, data_dir, wide=True))
 
 
 def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

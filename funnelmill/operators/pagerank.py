@@ -1,13 +1,13 @@
 """Weighted PageRank, iterated to convergence.
 
-Nodes are numbered, and the links are stored once, grouped by target. A step sends the scores to the links and adds
-up what each target receives on the spot, so it shuffles rows per node rather than per link.
+Nodes are numbered by a hash that is checked to tell them all apart, so no link is shuffled or stored with its names.
+The links are stored once, grouped by target. A step sends the scores to the links and adds up what each target
+receives on the spot, so it shuffles rows per node rather than per link.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelmill.operators.joins import join_salted
 from funnelmill.sources.scratch import LoopState, materialize
 
 # Steps that run as one Spark plan before the scores are stored and checked.
@@ -20,6 +20,9 @@ LINKS_PER_SHARD = 100_000
 # Scores, of two numbers each, are broadcast for up to this many nodes. Beyond that, the numbered links are shuffled.
 MAX_BROADCAST_NODES = 2_000_000
 
+# Even among a billion nodes, only one attempt in about forty gives two of them the same number.
+NUMBERING_ATTEMPTS = 20
+
 
 def pagerank(
     links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, links_per_shard: int = LINKS_PER_SHARD
@@ -27,11 +30,12 @@ def pagerank(
     """``node``, ``in_weight`` and ``score`` for both ends of ``links`` (``source``, ``target``, ``weight``).
 
     A node without outgoing links passes its score evenly to all nodes. Scores sum to 1, and iteration
-    stops when a pass changes them by less than ``tolerance`` in total.
+    stops when a pass changes them by less than ``tolerance`` in total. The weights of repeated links
+    add up. ``links`` is read more than once and must give the same rows each time.
     """
-    links = materialize(links.where("source IS NOT NULL"))
-    nodes = materialize(_nodes(links, links_per_shard))
-    links = materialize(_numbered(links, nodes))
+    links = links.where("source IS NOT NULL")
+    nodes, seed = _nodes(links, links_per_shard)
+    links = materialize(_numbered(links, nodes, seed))
     # Incoming weight is a close first guess, which saves passes.
     state = LoopState(nodes.selectExpr("node", "out_weight", "shards", "in_weight + 1D AS score", "0D AS previous"))
     for _ in range(MAX_PASSES):
@@ -50,33 +54,36 @@ def pagerank(
     raise RuntimeError(f"PageRank did not converge in {MAX_PASSES} passes.")
 
 
-def _nodes(links: DataFrame, links_per_shard: int) -> DataFrame:
-    """Each node's ``name``, its number as ``node``, and the weight, count and shards of its links either way."""
+def _number(name: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), name)
+
+
+def _nodes(links: DataFrame, links_per_shard: int) -> tuple[DataFrame, int]:
+    """Each node's ``name``, its number as ``node``, and its weight and shards either way; and the numbers' seed."""
     ends = links.selectExpr("stack(2, source, 0L, weight, true, target, weight, 0L, false) AS (name, got, sent, sends)")
     totals = ends.groupBy("name").agg(
         F.sum("got").alias("in_weight"),
         F.sum("sent").alias("out_weight"),
-        F.count_if(~F.col("sends")).alias("in_links"),
-        F.count_if("sends").alias("out_links"),
-    )
-    return totals.select(
-        "*",
-        F.monotonically_increasing_id().alias("node"),
-        F.ceil(F.col("out_links") / links_per_shard).alias("shards"),
-        F.ceil(F.col("in_links") / links_per_shard).alias("in_shards"),
+        F.ceil(F.count_if("sends") / links_per_shard).alias("shards"),
+        F.ceil(F.count_if(~F.col("sends")) / links_per_shard).alias("in_shards"),
     )
+    for seed in range(NUMBERING_ATTEMPTS):
+        nodes = materialize(totals.withColumn("node", _number("name", seed)))
+        if nodes.groupBy("node").count().where("count > 1").isEmpty():
+            return nodes, seed
+    raise RuntimeError(f"The nodes did not get distinct numbers in {NUMBERING_ATTEMPTS} attempts.")
 
 
-def _numbered(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The links between node numbers. Those into one node lie together, in several shards if it is a hub."""
-    sources = nodes.selectExpr("name AS source", "node AS sender", "shards")
-    sent = join_salted(links, sources, nodes.selectExpr("name AS source", "out_links AS count"))
-    # In an array, a null target matches like any other.
-    sent = sent.selectExpr("array(target) AS target", "sender", "shards", "weight")
-    targets = nodes.selectExpr("array(name) AS target", "node", "in_shards")
-    both = join_salted(sent, targets, nodes.selectExpr("array(name) AS target", "in_links AS count"))
-    grouped = both.repartition("node", F.pmod(F.xxhash64("sender"), "in_shards"))
-    return grouped.selectExpr("sender AS source", "pmod(xxhash64(node), shards) AS shard", "node AS target", "weight")
+def _numbered(links: DataFrame, nodes: DataFrame, seed: int) -> DataFrame:
+    """The distinct links between node numbers. Those into one node lie together, in several shards if it is a hub."""
+    ends = [_number(end, seed).alias(end) for end in ("source", "target")]
+    merged = links.groupBy(*ends).agg(F.sum("weight").alias("weight"))
+    for end, shards in (("source", "shards"), ("target", "in_shards")):
+        # A hub has more than a full shard of links, so there are few.
+        hubs = nodes.where(F.col(shards) > 1).select(F.col("node").alias(end), shards)
+        merged = merged.join(F.broadcast(hubs), end, "left").fillna({shards: 1})
+    grouped = merged.repartition("target", F.pmod(F.xxhash64("source"), "in_shards"))
+    return grouped.selectExpr("source", "pmod(xxhash64(target), shards) AS shard", "target", "weight")
 
 
 def _step(scores: DataFrame, links: DataFrame, base: DataFrame, damping: float, broadcast: bool) -> DataFrame:

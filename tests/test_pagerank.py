@@ -1,11 +1,13 @@
 """PageRank leaves its links in place while it can broadcast the scores, and is exact either way."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from funnelmill.analytics.queries import campaign_feeder_rank
 from funnelmill.operators import pagerank
 from tests.brute_force import solve_pagerank
 from tests.shuffles import shuffles_at_scale
-from tests.support import frame, rows_of
+from tests.support import data_folder, frame, lead, rows_of
 
 LINKS = {(source, target): 5 + source * target % 3 for source in range(20) for target in range(20)}
 
@@ -25,3 +27,20 @@ def test_links_are_shuffled_only_to_number_and_group_them(spark):
 def test_scores_too_many_to_broadcast_are_joined_by_shard(spark, monkeypatch):
     monkeypatch.setattr(pagerank, "MAX_BROADCAST_NODES", 0)
     assert scores(spark) == pytest.approx(solve_pagerank(LINKS), rel=1e-8)
+
+
+def test_nodes_whose_numbers_collide_are_numbered_again(spark, monkeypatch):
+    number = pagerank._number
+    monkeypatch.setattr(pagerank, "_number", lambda name, seed: number(name, seed) if seed else F.col(name) % 3)
+    assert scores(spark) == pytest.approx(solve_pagerank(LINKS), rel=1e-8)
+
+
+def test_campaign_names_are_not_shuffled_with_each_lead_or_link(spark, tmp_path):
+    rows = [
+        lead(seq, str(seq), campaign_last_touch=f"c{source}", campaign_first_touch=f"c{target}")
+        for seq, (source, target) in enumerate([*LINKS, *LINKS])
+    ]
+    with shuffles_at_scale(spark) as shuffled:
+        ranks = campaign_feeder_rank(spark, data_folder(tmp_path, funnel_raw=rows))
+    assert shuffled["campaign_first_touch"] == 0
+    assert dict(rows_of(ranks, "campaign", "fed_leads")) == {f"c{number}": 38 for number in range(20)}
