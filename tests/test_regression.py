@@ -29,3 +29,18 @@ def test_few_iterations_reach_the_optimum(spark, classes):
     expected = plain.fit(vectors).transform(vectors).select("id", vector_to_array(F.col("probability")))
     found = fitted.predict(examples).select("id", "chances")
     assert np.allclose([row[1] for row in rows_of(found)], [row[1] for row in rows_of(expected)], atol=1e-5)
+
+
+def test_long_texts_that_recur_do_not_hold_back_their_words_elsewhere(spark, monkeypatch):
+    random = Random(7)
+    leanings = [random.random() for _ in range(1500)]
+    texts = [random.sample(range(1500), length) for length in (80, 150, 300, 600)]
+    rows = [([word], int(random.random() < leanings[word])) for word in random.choices(range(1500), k=6000)]
+    rows += [(text, random.randrange(2)) for text in texts for _ in range(50)]
+    examples = frame(spark, "slots array<int>, label int", rows).coalesce(1)
+    fitted = regression.fit(examples, 1500, classifiers.PENALTY, classifiers.TOLERANCE, max_iterations=20)
+
+    monkeypatch.setattr(regression, "COMMON_SLOTS", 1501)
+    monkeypatch.setattr(regression, "LONG_EXAMPLE_SLOTS", 1501)
+    by_all_pairs = regression.fit(examples, 1500, classifiers.PENALTY, classifiers.TOLERANCE, max_iterations=20)
+    assert np.allclose(fitted.weights, by_all_pairs.weights, atol=1e-5)
