@@ -32,6 +32,7 @@ class Warehouse:
         layer_names: Other names for the layers raw, clean and delivery.
         table_names: Other names for tables, by their own.
         in_catalog: Every write also brings the table's entry in the Spark catalog up to date.
+        compression: The Parquet codec of new files. The default suits tables that are mostly text.
     """
 
     spark: SparkSession
@@ -39,6 +40,7 @@ class Warehouse:
     layer_names: Mapping[str, str] = field(default_factory=dict)
     table_names: Mapping[str, str] = field(default_factory=dict)
     in_catalog: bool = False
+    compression: str = "zstd"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -210,7 +212,7 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, slot: int) -> list[Part]:
         """Fill a free slot and return its part, or none if a partitioned table gets no rows."""
         writer = rows.write.partitionBy(*table.partition_columns).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self._slot(table, slot))
+        writer.mode("overwrite").parquet(self._slot(table, slot), compression=self.compression)
         folder = StoredPath(self.spark, self._slot(table, slot))
         partitions = folder.partitions(table.partitioning.name) if table.partitioning else []
         return [Part(slot, partitions, folder.size())] if partitions or not table.partitioning else []
