@@ -3,6 +3,7 @@
 It follows the corrected rules, because only that daily report can be restated in part.
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from funnelmill import tables
 from funnelmill.incremental.current import CURRENT_FUNNEL, PendingMerge, current_leads, merge_exports
 from funnelmill.incremental.refresh import restate_days
+from funnelmill.incremental.tallies import CAMPAIGN_TALLIES, correct_rankings, count_rankings
 from funnelmill.model import BIGINT, TEXT, Field, Table
 from funnelmill.operators.rows import add_up
 from funnelmill.plans import contract, daily_report, delivery
@@ -54,8 +56,7 @@ def start_updates(warehouse: Warehouse, raw_funnel: DataFrame, monthly_targets:
     """Store the leads of a full export, the monthly targets and the three reports, with no gate."""
     warehouse.reload(CURRENT_FUNNEL, current_leads(raw_funnel, CORRECTED, wide=True))
     warehouse.replace(tables.MONTHLY_TARGETS, monthly_targets)
-    reports = delivery.reports_of(warehouse.read(CURRENT_FUNNEL), warehouse.read(tables.MONTHLY_TARGETS), CORRECTED)
-    delivery.publish_reports(warehouse, reports, CORRECTED)
+    run_together(warehouse.spark, _reports_afresh(warehouse, warehouse.read(CURRENT_FUNNEL)))
     _agreement(warehouse).write_text(_revisions(warehouse))
 
 
@@ -64,8 +65,8 @@ def apply_update(warehouse: Warehouse, export: DataFrame, day: date) -> None:
     """Merge the raw rows of the export of ``day``, restate the reports, and add a row to the ``UPDATE_LOG``.
 
     A run that stopped is completed by repeating it. Leads that it had merged are then logged as replaced.
-    The daily report is corrected by what the merge changes. It is computed afresh if it or the funnel has been
-    written since the last complete run.
+    The reports are corrected by what the merge changes. They are computed afresh if the funnel, the daily report or
+    the rankings' tallies have been written since the last complete run.
 
     Raises:
         ContractBroken: The export failed. Its rows are kept in ``REJECTED_EXPORTS`` and none is merged.
@@ -82,28 +83,35 @@ def apply_update(warehouse: Warehouse, export: DataFrame, day: date) -> None:
     agreed, counts = _agreement(warehouse).read_text() == _revisions(warehouse), {}
 
     def restate(merge: PendingMerge) -> None:
-        targets, reports = warehouse.read(tables.MONTHLY_TARGETS), delivery.rankings_of(merge.result, CORRECTED)
         if agreed:
+            targets = warehouse.read(tables.MONTHLY_TARGETS)
             days = partial(restate_days, warehouse, merge.touches, merge.result, targets, merge)
+            rankings = partial(correct_rankings, warehouse, merge.added, merge.displaced)
         else:
-            afresh = daily_report.daily_metrics(merge.result, targets, CORRECTED)
-            days = partial(delivery.publish_daily_report, warehouse, afresh, CORRECTED)
-        rankings = partial(delivery.publish_reports, warehouse, reports, CORRECTED)
+            days, rankings = _reports_afresh(warehouse, merge.result)
         tally = merge.offered.selectExpr("count_if(NOT known) AS inserted", "count_if(known) AS replaced")
         counts.update(run_together(warehouse.spark, [tally.first, days, rankings])[0].asDict())
 
-    merge_exports(warehouse, export, CORRECTED, before_writing=restate, recalled=daily_report.FUNNEL_COLUMNS)
+    merge_exports(warehouse, export, CORRECTED, before_writing=restate, recalled=delivery.REPORTED_COLUMNS)
     _agreement(warehouse).write_text(_revisions(warehouse))
     _log(warehouse, day, "PASS", **counts)
 
 
+def _reports_afresh(warehouse: Warehouse, leads: DataFrame) -> list[Callable[[], None]]:
+    """The actions that publish the daily report and the rankings of all ``leads``."""
+    report = daily_report.daily_metrics(leads, warehouse.read(tables.MONTHLY_TARGETS), CORRECTED)
+    days = partial(delivery.publish_daily_report, warehouse, report, CORRECTED)
+    return [days, partial(count_rankings, warehouse, leads)]
+
+
 def _agreement(warehouse: Warehouse) -> StoredPath:
-    """The marker with the :func:`_revisions` at which the daily report was last known to agree with the funnel."""
+    """The marker with the :func:`_revisions` at which the reports were last known to agree with the funnel."""
     return StoredPath(warehouse.spark, f"{warehouse.path(CURRENT_FUNNEL)}/_reported")
 
 
 def _revisions(warehouse: Warehouse) -> str:
-    return str({warehouse.name(table): warehouse.revision(table) for table in (CURRENT_FUNNEL, tables.DAILY_METRICS)})
+    in_step = CURRENT_FUNNEL, tables.DAILY_METRICS, CAMPAIGN_TALLIES
+    return str({warehouse.name(table): warehouse.revision(table) for table in in_step})
 
 
 def _log(warehouse: Warehouse, day: date, status: str, inserted: int, replaced: int) -> None:

@@ -36,5 +36,9 @@ def of_ranked_type(funnel: DataFrame, rules: Rules = STANDARD) -> DataFrame:
 def top_campaigns_of_lead_type(funnel: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """The campaigns with the most leads of the ranked lead type."""
     of_type = of_ranked_type(funnel, rules).where(F.isnotnull(CAMPAIGN))
-    counts = TOP_HR_CAMPAIGNS.typed(of_type.groupBy(CAMPAIGN).agg(F.count("id").alias("leads_hr")))
-    return top_k(counts, ["leads_hr"], [CAMPAIGN], rules.ranking_size)
+    return top_by_leads_of_type(of_type.groupBy(CAMPAIGN).agg(F.count("id").alias("leads_hr")), rules)
+
+
+def top_by_leads_of_type(counts: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The head of ``counts``, which has each campaign's leads of the ranked lead type as ``leads_hr``."""
+    return top_k(TOP_HR_CAMPAIGNS.typed(counts), ["leads_hr"], [CAMPAIGN], rules.ranking_size)

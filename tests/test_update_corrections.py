@@ -1,12 +1,15 @@
 """An update corrects the daily report exactly, without shuffling the leads that it does not concern."""
 
+from dataclasses import replace
 from datetime import date
 
 from funnelmill import CORRECTED, Warehouse, tables
+from funnelmill.incremental import current
 from funnelmill.incremental.current import CURRENT_FUNNEL
 from funnelmill.incremental.daily_update import apply_update, start_updates
 from funnelmill.plans.cleaning import clean_targets
 from funnelmill.plans.daily_report import daily_metrics, monthly_targets
+from funnelmill.plans.delivery import rankings_of
 from funnelmill.sources import warehouse as storage
 from funnelmill.sources.datasets import FUNNEL, TARGETS
 from tests.shuffles import shuffles_at_scale
@@ -40,6 +43,8 @@ def assert_report_is_current(warehouse, leads):
     assert funnel.count() == leads
     afresh = daily_metrics(funnel, warehouse.read(tables.MONTHLY_TARGETS), CORRECTED)
     assert_same_rows(warehouse.published(tables.DAILY_METRICS), afresh)
+    for table, ranking in rankings_of(funnel, CORRECTED).items():
+        assert_same_rows(warehouse.published(table), ranking)
 
 
 def test_updates_shuffle_neither_the_funnel_nor_whole_days(spark, warehouse, monkeypatch):
@@ -57,3 +62,22 @@ def test_a_stopped_update_leaves_no_trace_in_the_report_of_another(spark, wareho
         apply_update(warehouse, frame(spark, FUNNEL, EXPORT), date(2024, 4, 1))
     apply_update(warehouse, frame(spark, FUNNEL, [lead(7, "other", "2024-01-05 12:00:00")]), date(2024, 4, 2))
     assert_report_is_current(warehouse, len(STORED) + 1)
+
+
+def test_rankings_are_corrected_without_reading_the_merged_funnel(spark, warehouse, monkeypatch):
+    pending = current.PendingMerge
+
+    def without_result(*parts):
+        merge = pending(*parts)
+        return replace(merge, result=merge.result.limit(0))
+
+    start(warehouse)
+    monkeypatch.setattr(current, "PendingMerge", without_result)
+    moved = [
+        lead(1, "shared", campaign_last_touch="autumn", converted_to_sal="1"),
+        lead(2, "alone", campaign_last_touch="winter", lead_type=None),
+        lead(3, "latest", campaign_last_touch=None),
+    ]
+    for day, export in enumerate([moved, [lead(4, "shared", icp_score="B")]], 1):
+        apply_update(warehouse, frame(spark, FUNNEL, export), date(2024, 4, day))
+        assert_report_is_current(warehouse, len(STORED))
