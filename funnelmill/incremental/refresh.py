@@ -92,6 +92,8 @@ def _corrected(published: DataFrame, kept: DataFrame, added: DataFrame, displace
     hashes = changed.select(of_address).union(standing.where(F.isnull(latest)).select(of_group))
     hashed = signed(kept, 0).withColumn("hash", F.explode(F.array(of_address, of_group)))
     concerned, _ = split_marked(hashed, F.col("hash"), hashes)
+    # Leads that matter only for their time give up their address, so each task sends one row for the group.
+    concerned = concerned.withColumn("email", F.when(F.col("hash") == of_address, F.col("email")))
 
     by_address = changed.union(concerned.drop("hash")).groupBy(*group, "email")
     occurs_after, occurred_before = (F.max(sign) >= 0).cast("int"), (F.min(sign) <= 0).cast("int")
