@@ -7,11 +7,11 @@ belong to the first full load, which counts as the oldest export.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from funnelmill.model import Partitioning, Table
-from funnelmill.operators.joins import filter_by_keys
+from funnelmill.operators import joins
 from funnelmill.operators.rows import keep_first, with_key
 from funnelmill.plans.cleaning import with_declared_types
 from funnelmill.rules import STANDARD, Rules
@@ -46,17 +46,17 @@ class PendingMerge:
         touches: The ``last_touch_date`` of every row that it adds or displaces.
         result: The stored table as it will be.
         kept: The stored rows that stay.
-        added: The rows that it adds.
-        displaced: The recalled columns of the rows that give way to them.
-        offered: Each incoming ``id``, winning or not, and whether it is ``known`` to the table.
+        changes: The recalled columns of the rows that it adds, with ``sign`` 1, and of those that give way, with -1.
+        new_ids: The number of incoming ids that the table lacks.
+        known_ids: The number of those that it has, whether their rows win or not.
     """
 
     touches: DataFrame
     result: DataFrame
     kept: DataFrame
-    added: DataFrame
-    displaced: DataFrame
-    offered: DataFrame
+    changes: DataFrame
+    new_ids: int
+    known_ids: int
 
 
 def current_rows(exports: DataFrame, wide: bool = False) -> DataFrame:
@@ -97,14 +97,24 @@ def merge_exports(
         return
 
     incoming = table.conform(current_leads(exports, rules))
-    rivals = filter_by_keys(stored, exports.select("id"), "semi")
+    id_bytes = joins.measured_bytes(exports.select("id"))
+    rivals = joins.filter_by_keys(stored, exports.select("id"), "semi", id_bytes)
     remembered = dict.fromkeys(["id", "export_date", "seq", "last_touch_date", "slot", *recalled])
-    offered = materialize(incoming.join(rivals.select("id", F.struct(*remembered).alias("stored")), "id", "left"))
-    winners = offered.where(_BEATS_STORED_ROW)
+    offered = incoming.join(rivals.select("id", F.struct(*remembered).alias("stored")), "id", "left")
+    ids, counts = Observation(), (F.count_if(F.isnull("stored")).alias("new"), F.count("stored").alias("known"))
+    winners = materialize(offered.observe(ids, *counts) if before_writing else offered).where(_BEATS_STORED_ROW)
     added, displaced = winners.drop("stored"), winners.where("stored IS NOT NULL").select("stored.*")
     if before_writing:
-        touches = added.select("last_touch_date").union(displaced.select("last_touch_date"))
-        kept = filter_by_keys(stored, displaced.select("id"), "anti").drop("slot")
-        ids = offered.selectExpr("id", "stored IS NOT NULL AS known")
-        before_writing(PendingMerge(touches, kept.unionByName(added), kept, added, displaced, ids))
+        # The displaced ids are among the incoming ones, so they need measuring only if those cannot be broadcast.
+        bound = id_bytes if id_bytes <= joins.MAX_BROADCAST_BYTES else None
+        kept = joins.filter_by_keys(stored, displaced.select("id"), "anti", bound).drop("slot")
+        changes = _signed_changes(winners, [name for name in remembered if name != "slot"])
+        touches = changes.select("last_touch_date")
+        before_writing(PendingMerge(touches, kept.unionByName(added), kept, changes, ids.get["new"], ids.get["known"]))
     warehouse.amend(table, added, displaced)
+
+
+def _signed_changes(winners: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each winning row with ``sign`` 1 and the ``stored`` row that it displaces with -1, from a single pass."""
+    sides = winners.withColumn("sign", F.explode(F.lit([1, -1]))).where("sign = 1 OR stored IS NOT NULL")
+    return sides.selectExpr(*(f"if(sign = 1, `{name}`, stored.`{name}`) AS `{name}`" for name in names), "sign")

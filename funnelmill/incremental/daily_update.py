@@ -86,11 +86,11 @@ def apply_update(warehouse: Warehouse, export: DataFrame, day: date) -> None:
         if agreed:
             targets = warehouse.read(tables.MONTHLY_TARGETS)
             days = partial(restate_days, warehouse, merge.touches, merge.result, targets, merge)
-            rankings = partial(correct_rankings, warehouse, merge.added, merge.displaced)
+            rankings = partial(correct_rankings, warehouse, merge.changes)
         else:
             days, rankings = _reports_afresh(warehouse, merge.result)
-        tally = merge.offered.selectExpr("count_if(NOT known) AS inserted", "count_if(known) AS replaced")
-        counts.update(run_together(warehouse.spark, [tally.first, days, rankings])[0].asDict())
+        run_together(warehouse.spark, [days, rankings])
+        counts.update(inserted=merge.new_ids, replaced=merge.known_ids)
 
     merge_exports(warehouse, export, CORRECTED, before_writing=restate, recalled=delivery.REPORTED_COLUMNS)
     _agreement(warehouse).write_text(_revisions(warehouse))
@@ -116,7 +116,7 @@ def _revisions(warehouse: Warehouse) -> str:
 
 def _log(warehouse: Warehouse, day: date, status: str, inserted: int, replaced: int) -> None:
     addends = [
-        warehouse.read(CURRENT_FUNNEL).selectExpr("1 AS clean_rows"),
+        warehouse.row_addends(CURRENT_FUNNEL).toDF("clean_rows"),
         warehouse.read(tables.DAILY_METRICS).selectExpr("1 AS daily_rows", *_REPORT_SUMS),
         warehouse.read(tables.TOP_CAMPAIGNS).selectExpr("leads AS top_leads"),
         warehouse.read(tables.TOP_HR_CAMPAIGNS).selectExpr("leads_hr AS top_hr_leads"),

@@ -6,7 +6,7 @@ The standard report cannot be restated in part, because it holds each day severa
 import re
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.functions.dates import month_of, time_of_day
@@ -64,7 +64,7 @@ def restate_days(
     published = warehouse.read_partitions(DAILY_METRICS, months).select(*daily_report.AGGREGATE_COLUMNS)
     of_days = F.col(BY_TOUCH_MONTH.name).isin(months) & F.to_date("last_touch_date").isin(days)
     if merge:
-        aggregates = _corrected(published, merge.kept.where(of_days), merge.added, merge.displaced)
+        aggregates = _corrected(published, merge.kept.where(of_days), merge.changes)
     else:
         recounted = daily_report.daily_aggregates(leads.where(of_days), CORRECTED)
         aggregates = published.where(~F.col(daily_report.DAY).isin(days)).unionByName(recounted)
@@ -72,7 +72,7 @@ def restate_days(
     warehouse.rewrite_partitions(DAILY_METRICS, months, report)
 
 
-def _corrected(published: DataFrame, kept: DataFrame, added: DataFrame, displaced: DataFrame) -> DataFrame:
+def _corrected(published: DataFrame, kept: DataFrame, changes: DataFrame) -> DataFrame:
     """The daily aggregates of the kept and added leads, from the ``published`` ones of the kept and displaced leads.
 
     A kept lead matters only if it shares its group and address with a changed one, or if its group loses its latest
@@ -80,17 +80,17 @@ def _corrected(published: DataFrame, kept: DataFrame, added: DataFrame, displace
     """
     group, latest = daily_report.GROUP, "ultimo_horario_conversao"
 
-    def signed(leads: DataFrame, sign: int) -> DataFrame:
-        values = "email", "last_touch_date", "converted_to_mql", "converted_to_sal", F.lit(sign).alias("sign")
+    def signed(leads: DataFrame, sign: Column) -> DataFrame:
+        values = "email", "last_touch_date", "converted_to_mql", "converted_to_sal", sign.alias("sign")
         return daily_report.reportable(leads).select(*daily_report.report_keys(CORRECTED), *values)
 
-    sign, clock = F.col("sign"), time_of_day(F.col("last_touch_date"))
-    leaving = signed(displaced, -1)
-    changed, lost = leaving.union(signed(added, 1)), leaving.groupBy(*group).agg(F.max(clock).alias("lost"))
-    standing = join_groups(published, lost, group, "left").withColumn(latest, F.nullif(latest, "lost")).drop("lost")
+    sign, touched = F.col("sign"), F.col("last_touch_date")
+    changed = signed(changes, sign)
+    last_leaving = changed.where(sign < 0).groupBy(*group).agg(time_of_day(F.max(touched)).alias("lost"))
+    losing_latest = join_groups(published, last_leaving, group).where(F.col("lost") >= F.col(latest))
     of_address, of_group = F.xxhash64(*group, "email"), F.xxhash64(*group)
-    hashes = changed.select(of_address).union(standing.where(F.isnull(latest)).select(of_group))
-    hashed = signed(kept, 0).withColumn("hash", F.explode(F.array(of_address, of_group)))
+    hashes = changed.select(of_address).union(losing_latest.select(of_group))
+    hashed = signed(kept, F.lit(0)).withColumn("hash", F.explode(F.array(of_address, of_group)))
     concerned, _ = split_marked(hashed, F.col("hash"), hashes)
     # Leads that matter only for their time give up their address, so each task sends one row for the group.
     concerned = concerned.withColumn("email", F.when(F.col("hash") == of_address, F.col("email")))
@@ -102,10 +102,13 @@ def _corrected(published: DataFrame, kept: DataFrame, added: DataFrame, displace
         F.when(F.isnull("email"), 0).otherwise(occurs_after - occurred_before).alias("emails_unicos"),
         sum_where(F.col("converted_to_mql"), sign).alias("mqls"),
         sum_where(F.col("converted_to_sal"), sign).alias("sals"),
-        time_of_day(F.max(F.when(sign >= 0, F.col("last_touch_date")))).alias(latest),
+        F.max(F.when(sign >= 0, touched)).alias("staying"),
+        F.max(F.when(sign < 0, touched)).alias("leaving"),
     )
     counts = [F.sum(name).alias(name) for name in ("leads", "emails_unicos", "mqls", "sals")]
-    totals = stack([standing, corrections.drop("email")]).groupBy(*group).agg(*counts, F.max(latest).alias(latest))
+    standing = F.nullif(F.max(latest), time_of_day(F.max("leaving")))
+    new_latest = F.greatest(standing, time_of_day(F.max("staying"))).alias(latest)
+    totals = stack([published, corrections.drop("email")]).groupBy(*group).agg(*counts, new_latest)
     return DAILY_METRICS.typed(totals.where("leads > 0"), *daily_report.AGGREGATE_COLUMNS)
 
 

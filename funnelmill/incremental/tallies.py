@@ -1,6 +1,6 @@
 """The counts behind both rankings, stored so that a merge can correct them without reading the funnel."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill import tables
@@ -29,12 +29,12 @@ def count_rankings(warehouse: Warehouse, leads: DataFrame) -> None:
     _publish(warehouse, _addends(leads, 1))
 
 
-def correct_rankings(warehouse: Warehouse, added: DataFrame, displaced: DataFrame) -> None:
-    """Apply one merge, which must be all that the stored tallies lack, and publish both rankings."""
-    _publish(warehouse, warehouse.read(CAMPAIGN_TALLIES), _addends(added, 1), _addends(displaced, -1))
+def correct_rankings(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Apply a merge's signed ``changes``, which must be all that the stored tallies lack, and publish both rankings."""
+    _publish(warehouse, warehouse.read(CAMPAIGN_TALLIES), _addends(changes, F.col("sign")))
 
 
-def _addends(leads: DataFrame, sign: int) -> DataFrame:
+def _addends(leads: DataFrame, sign: Column | int) -> DataFrame:
     counted = {
         "leads": F.isnotnull("id"),
         "mqls": F.col("converted_to_mql"),

@@ -21,13 +21,18 @@ def with_ranks(rows: DataFrame, counts: Sequence[str]) -> DataFrame:
 
     Ranks are computed on a histogram of the counts. That is always small enough to broadcast: counts
     that add up to n take at most sqrt(2n) + 1 distinct values, under 1.5 million for a trillion leads.
+    The entries of all counts are numbered in one sequence, so the histogram is built and broadcast once.
     """
+
+    def entry(measure: Column | int, value: str) -> Column:
+        return F.col(value).cast("bigint") * len(counts) + measure
+
     values = rows.select(F.posexplode(F.array(*counts)).alias("measure", "value"))
     greater = Window.partitionBy("measure").orderBy(F.desc("value"))
     histogram = values.groupBy("measure", "value").count()
     ranks = histogram.withColumn("rank", F.sum("count").over(greater) - F.col("count") + 1)
-    ranked = rows
+    ranked, entries = rows, ranks.select(entry(F.col("measure"), "value"), "rank")
     for index, name in enumerate(counts):
-        lookup = ranks.where(F.col("measure") == index).selectExpr(f"value AS {name}", f"rank AS rank_{name}")
-        ranked = ranked.join(F.broadcast(lookup), name, "left")
+        lookup = F.broadcast(entries.toDF("_entry", f"rank_{name}"))
+        ranked = ranked.withColumn("_entry", entry(index, name)).join(lookup, "_entry", "left")
     return ranked.select(*rows.columns, *(f"rank_{name}" for name in counts))

@@ -87,11 +87,18 @@ class Warehouse:
 
     def locate(self, table: Table) -> DataFrame:
         """Like :meth:`read`, but a partitioned table's rows come with the ``slot`` that :meth:`amend` asks for."""
-        version = self._version(table)
-        if not version.number:
-            raise FileNotFoundError(f"There is no table at {self.path(table)}.")
+        version = self._created_version(table)
         return self._rows(table, version, version.parts)
 
+    def row_addends(self, table: Table) -> DataFrame:
+        """One column that adds up to the table's number of rows: 1 for each row in its files, -1 for each removal.
+
+        A removal names exactly one row, so no key has to be read or joined; the files' footers are enough.
+        """
+        version = self._created_version(table)
+        written = self._rows(table, replace(version, removals=[]), version.parts).selectExpr("1 AS addend")
+        return written.union(self._removals(table, version).selectExpr("-1")) if version.removals else written
+
     def read_partitions(self, table: Table, partitions: Collection[str]) -> DataFrame:
         """Like :meth:`read`, but only the named partitions are opened."""
         return self.read(table).where(F.col(table.partitioning.name).isin(*partitions))
@@ -170,6 +177,12 @@ class Warehouse:
             raise FileExistsError(f"{self.path(table)} holds plain Parquet. Append its rows to a new warehouse.")
         return Version(0, table.stored_schema.jsonValue(), [], [])
 
+    def _created_version(self, table: Table) -> Version:
+        version = self._version(table)
+        if not version.number:
+            raise FileNotFoundError(f"There is no table at {self.path(table)}.")
+        return version
+
     def _slot(self, table: Table, slot: int) -> str:
         return f"{self.path(table)}/slot={slot}"
 
