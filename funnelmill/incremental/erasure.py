erase_contacts: filter the stored funnels instead of cleaning again

Symptom: An erasure read the whole raw funnel twice to rewrite it, and three more times to deduplicate and parse rows that were already stored clean.
Evidence: On 1 million funnel rows the measuring tool counted 21,717,258 rows read, 94 stages, 43 scans, 244 MB of shuffle and 116 CPU seconds; the two rewrites read 5.0 million of those rows.
Fix: Erased rows are dropped from the stored clean funnel if it is current and follows the corrected rules, otherwise it is rebuilt as before; a list of erased rows that is no larger than a full bitmap is broadcast in its place, so each table is read once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1557 -> 1331 s, shuffle 1.98 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 5.41 -> 4.11 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 7389 -> 5680 s, shuffle 12.75 -> 12.07 GB, spill 0.00 -> 0.00 GB, read 32.97 -> 32.09 GB, longest task 54 -> 42 s, peak JVM execution memory of a task 545 -> 545 MB; with hot keys, at 1 GB of input CPU 1717 -> 1412 s, shuffle 1.98 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 4.08 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from funnelmill import tables
 from funnelmill.functions.csv_text import field_positions, split_fields
 from funnelmill.functions.parsing import read_contact
-from funnelmill.operators.bitmaps import with_keys, without_keys
-from funnelmill.plans.delivery import rebuild_from_raw
+from funnelmill.operators import joins
+from funnelmill.operators.bitmaps import BITMAP_BYTES, with_keys, without_keys
+from funnelmill.plans.cleaning import clean_funnel
+from funnelmill.plans.delivery import is_cleaned, rebuild_from_raw
 from funnelmill.plans.landing import audit_table
 from funnelmill.quality.quarantine import QUARANTINE
 from funnelmill.rules import CORRECTED
@@ -29,7 +31,8 @@ def erase(warehouse: Warehouse, addresses: DataFrame) -> None:
 
     A row goes if it has a listed address, whatever its case and surrounding spaces, or the id of a row that has
     one. Blank ids link nothing. The reports are restated under the corrected rules, and the files of earlier
-    versions are blanked. A run that stopped is completed by repeating it.
+    versions are blanked. A run that stopped is completed by repeating it. The remaining rows are cleaned again only
+    if the clean funnel is out of date or follows other rules.
 
     A rejected CSV record goes if it has such an id, or a listed address in any field, since its fields may have
     shifted. The tables that merges and streams keep are not searched.
@@ -39,18 +42,33 @@ def erase(warehouse: Warehouse, addresses: DataFrame) -> None:
     keys = warehouse.read(tables.RAW_FUNNEL).select("seq", "id", contact)
     own = materialize(with_keys(keys, listed).drop("contact"))
     ids = own.where("trim(id) != ''").select("id").distinct()
-    erased = materialize(own.select("seq").union(with_keys(keys, ids).select("seq")))
+    unlinked = own.where("id IS NULL OR trim(id) = ''")
+    erased = materialize(unlinked.select("seq").union(with_keys(keys, ids).select("seq")))
+    few, in_step = joins.measured_bytes(erased) <= BITMAP_BYTES, is_cleaned(warehouse, CORRECTED)
 
     # The raw funnel comes last, because a repeated run finds the rows to erase there.
     holding = [table for table in (_AUDIT, QUARANTINE, tables.RAW_FUNNEL) if warehouse.exists(table)]
     for table in holding:
         rows = warehouse.read(table)
-        rest = _without_records(rows, listed, ids) if table == _AUDIT else without_keys(rows, erased)
+        rest = _without_records(rows, listed, ids) if table == _AUDIT else without_keys(rows, erased, few)
         warehouse.replace(table, rest)
-    rebuild_from_raw(warehouse, CORRECTED)
+    rebuild_from_raw(warehouse, CORRECTED, _remaining_leads(warehouse, erased, few) if in_step else None)
     run_together(warehouse.spark, [partial(warehouse.blank_free_slots, table) for table in {*holding, *ERASED_TABLES}])
 
 
+def _remaining_leads(warehouse: Warehouse, erased: DataFrame, few: bool) -> DataFrame:
+    """The clean rows of a raw funnel that has just lost the ``erased`` rows, from the clean funnel before that.
+
+    An id goes with all its rows, unless it consists of spaces. Then its next row takes the place of the erased one.
+    There is only one such id of each length, so these can be broadcast.
+    """
+    raw, clean = warehouse.read(tables.RAW_FUNNEL), warehouse.read(tables.CLEAN_FUNNEL)
+    # Parquet can skip pages by the prefix, but not by the trimmed value.
+    blank = clean.where("startswith(id, ' ') AND trim(id) = ''")
+    successors = with_keys(raw, with_keys(blank, erased, few).select("id"), few=True)
+    return without_keys(clean, erased, few).unionByName(clean_funnel(successors, CORRECTED))
+
+
 def _without_records(audit: DataFrame, contacts: DataFrame, ids: DataFrame) -> DataFrame:
     """A load's audit without the rejected records that hold one of the contacts or ids."""
     key, fields = ["file", "csv_header", "rejected_record"], split_fields(F.col("rejected_record"))

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 BITMAP_WORDS = 2**20
 _BITS_PER_KEY = 3
 
+# What a full bitmap holds: a number and 64 bits for each word.
+BITMAP_BYTES = 16 * BITMAP_WORDS
+
 
 def _place(hashed: Column) -> tuple[Column, Column]:
     """The word of the bitmap that stands for a hash, and its bits in that word."""
@@ -38,13 +41,24 @@ def _split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFra
     return split_marked(rows, hashed, keys.select(hashed))
 
 
-def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """A semi join on all columns of ``keys``, which are read twice, that shuffles little more than its result."""
+def with_keys(rows: DataFrame, keys: DataFrame, few: bool = False) -> DataFrame:
+    """A semi join on all columns of ``keys``, which are read twice, that shuffles little more than its result.
+
+    For ``few``, see :func:`without_keys`.
+    """
+    if few:
+        return rows.join(F.broadcast(keys), keys.columns, "semi")
     marked, _ = _split_by_keys(rows, keys)
     return marked.join(keys, keys.columns, "semi")
 
 
-def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """An anti join on all columns of ``keys`` that shuffles little more than it removes. Both sides are read twice."""
+def without_keys(rows: DataFrame, keys: DataFrame, few: bool = False) -> DataFrame:
+    """An anti join on all columns of ``keys`` that shuffles little more than it removes. Both sides are read twice.
+
+    Set ``few`` if the keys are known to take no more than ``BITMAP_BYTES``. They are then broadcast in place of
+    their bitmap, so both sides are read once and nothing is shuffled.
+    """
+    if few:
+        return rows.join(F.broadcast(keys), keys.columns, "anti")
     marked, others = _split_by_keys(rows, keys)
     return marked.join(keys, keys.columns, "anti").unionByName(others)

@@ -9,7 +9,7 @@ from uuid import uuid4
 from funnelmill import tables
 from funnelmill.plans import cleaning, daily_report, rankings
 from funnelmill.plans.contract import contract_report, enforce_contract
-from funnelmill.plans.delivery import publish_daily_report
+from funnelmill.plans.delivery import publish_daily_report, store_clean_funnel
 from funnelmill.plans.landing import land_csv
 from funnelmill.rules import STANDARD, Rules
 from funnelmill.session import run_together
@@ -82,8 +82,7 @@ class DailyRun:
 
     def clean_funnel(self) -> None:
         """Replace the clean funnel."""
-        raw = self.warehouse.read(tables.RAW_FUNNEL)
-        self.warehouse.replace(tables.CLEAN_FUNNEL, cleaning.clean_funnel(raw, self.rules, wide=True))
+        store_clean_funnel(self.warehouse, self.rules)
 
     def clean_targets(self) -> None:
         """Replace the clean targets."""

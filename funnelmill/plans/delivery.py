@@ -15,6 +15,7 @@ from funnelmill.plans.cleaning import clean_funnel, clean_targets
 from funnelmill.rules import STANDARD, Rules
 from funnelmill.session import run_together
 from funnelmill.sources import csv_files
+from funnelmill.sources.files import StoredPath
 from funnelmill.sources.jdbc import Database
 from funnelmill.sources.scratch import materialize
 from funnelmill.sources.warehouse import Warehouse
@@ -50,9 +51,35 @@ def rankings_of(funnel: DataFrame, rules: Rules = STANDARD) -> Reports:
     }
 
 
-def rebuild_from_raw(warehouse: Warehouse, rules: Rules = STANDARD) -> None:
-    """Replace the clean layer from the stored raw tables and publish the three reports, with no gate."""
-    warehouse.replace(tables.CLEAN_FUNNEL, clean_funnel(warehouse.read(tables.RAW_FUNNEL), rules, wide=True))
+def store_clean_funnel(warehouse: Warehouse, rules: Rules = STANDARD, cleaned: DataFrame | None = None) -> None:
+    """Replace the clean funnel with the clean rows of the stored raw one. Pass them as ``cleaned`` if you have them."""
+    if cleaned is None:
+        cleaned = clean_funnel(warehouse.read(tables.RAW_FUNNEL), rules, wide=True)
+    warehouse.replace(tables.CLEAN_FUNNEL, cleaned)
+    _origin(warehouse).write_text(_funnel_state(warehouse, rules))
+
+
+def is_cleaned(warehouse: Warehouse, rules: Rules) -> bool:
+    """Whether the clean funnel was made from the raw one under ``rules``, and neither has been written since."""
+    return _origin(warehouse).read_text() == _funnel_state(warehouse, rules)
+
+
+def _origin(warehouse: Warehouse) -> StoredPath:
+    """The marker with the :func:`_funnel_state` in which :func:`store_clean_funnel` last left the warehouse."""
+    return StoredPath(warehouse.spark, f"{warehouse.path(tables.CLEAN_FUNNEL)}/_origin")
+
+
+def _funnel_state(warehouse: Warehouse, rules: Rules) -> str:
+    funnels = tables.RAW_FUNNEL, tables.CLEAN_FUNNEL
+    return str([{warehouse.name(table): warehouse.revision(table) for table in funnels}, rules])
+
+
+def rebuild_from_raw(warehouse: Warehouse, rules: Rules = STANDARD, cleaned: DataFrame | None = None) -> None:
+    """Replace the clean layer from the stored raw tables and publish the three reports, with no gate.
+
+    For ``cleaned``, see :func:`store_clean_funnel`.
+    """
+    store_clean_funnel(warehouse, rules, cleaned)
     warehouse.replace(tables.CLEAN_TARGETS, clean_targets(warehouse.read(tables.RAW_TARGETS), rules))
     warehouse.replace(tables.MONTHLY_TARGETS, daily_report.monthly_targets(warehouse.read(tables.CLEAN_TARGETS), rules))
     reports = reports_of(warehouse.read(tables.CLEAN_FUNNEL), warehouse.read(tables.MONTHLY_TARGETS), rules)
