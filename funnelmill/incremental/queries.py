@@ -16,7 +16,7 @@ from funnelmill.model import Table
 from funnelmill.operators.rows import stack
 from funnelmill.plans import daily_report
 from funnelmill.plans.contract import ContractBroken
-from funnelmill.plans.delivery import publish_daily_report, rebuild_from_raw, totals
+from funnelmill.plans.delivery import publish_daily_report, rebuild_from_raw, reported_leads, totals
 from funnelmill.plans.queries import cleaned_funnel, pivoted_targets
 from funnelmill.rules import CORRECTED
 from funnelmill.sources.csv_archive import export_dates
@@ -24,7 +24,7 @@ from funnelmill.sources.csv_files import bind_columns
 from funnelmill.sources.datasets import FUNNEL, FUNNEL_ARCHIVE, FUNNEL_UPDATES, TARGETS, read_all_exports
 from funnelmill.sources.scratch import materialize
 from funnelmill.sources.warehouse import Warehouse
-from funnelmill.tables import DAILY_METRICS, LAYER_TABLES, MONTHLY_TARGETS, RAW_FUNNEL, RAW_TARGETS
+from funnelmill.tables import DAILY_METRICS, LAYER_TABLES, MONTHLY_TARGETS, RAW_FUNNEL, RAW_TARGETS, REPORTS
 
 
 def upsert_clean_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,16 +117,21 @@ def query_warehouse_by_name(
         in_catalog=True,
     )
 
-    def measure(table: Table, run_no: int) -> DataFrame:
+    def labelled_rows(table: Table) -> DataFrame:
         month = month_of(F.col(daily_report.DAY)) if table == DAILY_METRICS else F.lit(None).cast("string")
-        months = spark.sql("SELECT * FROM IDENTIFIER(?)", [warehouse.name(table)]).groupBy(month.alias("mes_ano"))
-        labels = F.lit(run_no).alias("run_no"), F.lit(warehouse.short_name(table)).alias("table_name")
-        return months.agg(*totals(table)).select(*labels, "*")
+        rows = spark.sql("SELECT * FROM IDENTIFIER(?)", [warehouse.name(table)])
+        return rows.select(F.lit(stored.index(table)), month, reported_leads(table)).toDF("table", "mes_ano", "leads")
+
+    def measure(run_no: int) -> DataFrame:
+        sizes = stack(map(labelled_rows, stored)).groupBy("table", "mes_ano").agg(*totals(DAILY_METRICS))
+        name = F.get(F.lit([warehouse.short_name(table) for table in stored]), "table").alias("table_name")
+        leads = F.when(F.col("table").isin(*map(stored.index, REPORTS)), F.col("total_leads")).alias("total_leads")
+        return sizes.select(F.lit(run_no).alias("run_no"), name, "mes_ano", "row_count", leads)
 
     current, measured = current_rows(read_all_exports(spark, data_dir), wide=True).drop("export_date"), []
     for run_no, raw in enumerate([FUNNEL.read(spark, data_dir), current], 1):
         warehouse.replace(RAW_FUNNEL, raw)
         warehouse.replace(RAW_TARGETS, TARGETS.read(spark, data_dir))
         rebuild_from_raw(warehouse)
-        measured.append(materialize(stack(measure(table, run_no) for table in stored)))
+        measured.append(materialize(measure(run_no)))
     return stack(measured)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from funnelmill import tables
 from funnelmill.model import Table, schema_of
 from funnelmill.operators.ranking import best_first
+from funnelmill.operators.rows import add_up
 from funnelmill.plans import daily_report, rankings
 from funnelmill.plans.cleaning import clean_funnel, clean_targets
 from funnelmill.rules import STANDARD, Rules
@@ -17,7 +18,7 @@ from funnelmill.session import run_together
 from funnelmill.sources import csv_files
 from funnelmill.sources.files import StoredPath
 from funnelmill.sources.jdbc import Database
-from funnelmill.sources.scratch import materialize
+from funnelmill.sources.scratch import materialize, scratch_scope
 from funnelmill.sources.warehouse import Warehouse
 from funnelmill.tables import DAILY_METRICS, TOP_CAMPAIGNS, TOP_HR_CAMPAIGNS
 
@@ -44,10 +45,12 @@ def reports_of(funnel: DataFrame, monthly_targets: DataFrame, rules: Rules = STA
 
 
 def rankings_of(funnel: DataFrame, rules: Rules = STANDARD) -> Reports:
-    """The two rankings of a stored clean funnel."""
+    """The two rankings of a stored clean funnel, which is counted once for both."""
+    ranked_type = F.when(F.col("lead_type") == rules.ranked_lead_type, F.col("lead_type")).alias("lead_type")
+    counts = materialize(rankings.campaign_counts(funnel, ranked_type))
     return {
-        TOP_CAMPAIGNS: rankings.top_campaigns(rankings.campaign_counts(funnel), rules),
-        TOP_HR_CAMPAIGNS: rankings.top_campaigns_of_lead_type(funnel, rules),
+        TOP_CAMPAIGNS: rankings.top_campaigns(add_up([counts.drop("lead_type")], rankings.PAIR), rules),
+        TOP_HR_CAMPAIGNS: rankings.top_campaigns_of_lead_type(counts, rules, counted=True),
     }
 
 
@@ -74,6 +77,7 @@ def _funnel_state(warehouse: Warehouse, rules: Rules) -> str:
     return str([{warehouse.name(table): warehouse.revision(table) for table in funnels}, rules])
 
 
+@scratch_scope()
 def rebuild_from_raw(warehouse: Warehouse, rules: Rules = STANDARD, cleaned: DataFrame | None = None) -> None:
     """Replace the clean layer from the stored raw tables and publish the three reports, with no gate.
 
@@ -98,9 +102,14 @@ def publish_reports(warehouse: Warehouse, reports: Reports, rules: Rules = STAND
     run_together(warehouse.spark, [partial(publish, table, rows) for table, rows in reports.items()])
 
 
+def reported_leads(table: Table) -> Column:
+    """The leads that a row of a report stands for; null in any other table."""
+    return F.col("leads_hr" if table == TOP_HR_CAMPAIGNS else "leads") if table in tables.REPORTS else F.lit(None)
+
+
 def totals(table: Table) -> list[Column]:
     """Aggregates that measure a table: its ``row_count``, and its ``total_leads`` if it is a report."""
-    leads = F.zeroifnull(F.sum("leads_hr" if table == TOP_HR_CAMPAIGNS else "leads"))
+    leads = F.zeroifnull(F.sum(reported_leads(table)))
     total = leads if table in tables.REPORTS else F.lit(None).cast("bigint")
     return [F.count("*").alias("row_count"), total.alias("total_leads")]
 

@@ -1,6 +1,6 @@
 """Campaign rankings by last touch."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelmill.operators.ranking import top_k, with_ranks
@@ -13,9 +13,9 @@ PAIR = (CAMPAIGN, "icp_score")
 COUNTS = ("leads", "mqls", "sals")
 
 
-def campaign_counts(funnel: DataFrame) -> DataFrame:
-    """Leads, MQLs and SALs of each campaign and grade pair in a clean funnel."""
-    return funnel.where(F.isnotnull(CAMPAIGN)).groupBy(*PAIR).agg(*stage_counts())
+def campaign_counts(funnel: DataFrame, *split_by: Column) -> DataFrame:
+    """Leads, MQLs and SALs of each campaign and grade pair in a clean funnel, perhaps split by further keys."""
+    return funnel.where(F.isnotnull(CAMPAIGN)).groupBy(*PAIR, *split_by).agg(*stage_counts())
 
 
 def campaign_ranks(counts: DataFrame) -> DataFrame:
@@ -33,10 +33,11 @@ def of_ranked_type(funnel: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return funnel.where(F.col("lead_type") == rules.ranked_lead_type)
 
 
-def top_campaigns_of_lead_type(funnel: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The campaigns with the most leads of the ranked lead type."""
+def top_campaigns_of_lead_type(funnel: DataFrame, rules: Rules = STANDARD, counted: bool = False) -> DataFrame:
+    """The campaigns with the most leads of the ranked lead type. A ``counted`` row stands for its ``leads``."""
+    leads = F.sum("leads") if counted else F.count("id")
     of_type = of_ranked_type(funnel, rules).where(F.isnotnull(CAMPAIGN))
-    return top_by_leads_of_type(of_type.groupBy(CAMPAIGN).agg(F.count("id").alias("leads_hr")), rules)
+    return top_by_leads_of_type(of_type.groupBy(CAMPAIGN).agg(leads.alias("leads_hr")), rules)
 
 
 def top_by_leads_of_type(counts: DataFrame, rules: Rules = STANDARD) -> DataFrame:
